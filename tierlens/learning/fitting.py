@@ -1,0 +1,47 @@
+"""What the models have in common."""
+
+import logging
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+logger = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class Scored:
+    """A model's output rows and the figures by which to judge it. A figure is None if there was nothing to measure."""
+
+    rows: DataFrame
+    metrics: Mapping[str, float | None]
+
+    def logged(self, model: str) -> DataFrame:
+        """Log the figures and hand back the rows."""
+        logger.info("%s: %s", model, dict(self.metrics))
+        return self.rows
+
+
+def feature_vector(features: Sequence[Column | str]) -> Column:
+    """Numeric columns as the vector that Spark's estimators take."""
+    return array_to_vector(F.array(*features).cast("array<double>"))
+
+
+def fit_weights(examples: DataFrame, features: Sequence[str], target: Column) -> dict[str, float]:
+    """The least-squares weight of each feature, from one distributed pass; all 0 if there is nothing to learn.
+
+    Weights are cut to six digits, so that the order in which partial sums meet does not show in predictions.
+    """
+    training = examples.select(feature_vector(features).alias("features"), target.cast("double").alias("label"))
+    if training.where("label != 0").isEmpty():
+        return dict.fromkeys(features, 0.0)
+    model = LinearRegression(solver="normal", fitIntercept=False).fit(training)
+    return {name: float(f"{weight:.6g}") for name, weight in zip(features, model.coefficients, strict=True)}
+
+
+def weighted_sum(weights: Mapping[str, float]) -> Column:
+    """The prediction of a linear model."""
+    return sum((weight * F.col(feature) for feature, weight in weights.items()), F.lit(0.0))

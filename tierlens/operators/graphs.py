@@ -1,0 +1,200 @@
+"""Graph algorithms as joins and aggregations, so that no graph or neighbourhood has to fit in one task.
+
+Loops write their state to the shared folder after every step and bring back only a few totals. Where an operator takes
+``scope``, those columns separate many independent graphs that are solved together.
+"""
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tierlens.operators.joins import every_slice, lookup, one_slice
+from tierlens.operators.ranking import first_per_key, top_per_group
+from tierlens.scratch import materialize, materialize_measured
+
+LINKS_PER_SLICE = 500_000
+
+
+def follow_chains(starts: DataFrame, links: DataFrame) -> DataFrame:
+    """Every ``node`` reachable from ``starts`` along ``links``, which give each ``node`` at most one ``next``.
+
+    Each step doubles the distance that a link spans, so a chain of n nodes takes about log2(n) steps. Chains may
+    merge or loop.
+    """
+    reached = starts.select("node")
+    jumps = links.select("node", "next").dropna()
+    known = 0
+    while True:
+        state = jumps.unionByName(reached.withColumn("is_reached", F.lit(True)), allowMissingColumns=True)
+        state = state.groupBy("node").agg(F.max("next").alias("next"), F.max("is_reached").alias("is_reached"))
+        state, totals = materialize_measured(state, reached=F.count("is_reached"))
+        if totals["reached"] == known:
+            return state.where("is_reached").select("node")
+        known = totals["reached"]
+        reached = state.where("is_reached").select(F.explode(F.array("node", "next")).alias("node")).dropna()
+        hops = state.select("node", "next").dropna()
+        jumps = lookup(hops.toDF("node", "via"), hops.toDF("via", "next"), ["via"], "inner").drop("via")
+
+
+def connected_components(links: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Label each linked ``node`` with a ``component``, which is one of the component's nodes.
+
+    ``links`` has ``node`` and ``neighbour``, with every link in both directions. Each step merges every node into the
+    neighbour with the lowest hash, which shrinks any graph by a constant factor on average, long paths included
+    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    """
+    merges = []
+    links, totals = materialize_measured(links.select(*scope, "node", "neighbour"), links=F.count("*"))
+    while totals["links"] or not merges:
+        seed = len(merges)
+        lowest = F.min(F.least(_with_priority("node", seed), _with_priority("neighbour", seed)))
+        merge = links.groupBy(*scope, "node").agg(lowest["name"].alias("component"))
+        merges.append(merge)
+        contracted = _relabel(_relabel(links, merge, scope, "node"), merge, scope, "neighbour")
+        links, totals = materialize_measured(contracted.where("node != neighbour").distinct(), links=F.count("*"))
+    labels = merges.pop()
+    while merges:
+        labels = _relabel(merges.pop(), labels, scope, "component")
+    return labels
+
+
+def label_communities(links: DataFrame, scope: Sequence[str], max_steps: int = 10) -> DataFrame:
+    """Give each linked ``node`` the ``label`` of a densely linked community, by weighted label propagation.
+
+    ``links`` has ``node``, ``neighbour`` and a positive ``weight``, with every link in both directions. Labels spread
+    until none changes; ``max_steps`` ends the rare case of nodes that keep swapping theirs.
+    """
+    links = materialize(links)
+    labels = links.select(*scope, "node", F.col("node").alias("label")).distinct()
+    for _ in range(max_steps):
+        labels, totals = materialize_measured(spread_labels(links, labels, scope), moved=F.count_if("has_moved"))
+        if not totals["moved"]:
+            break
+    return labels.drop("has_moved")
+
+
+def spread_labels(links: DataFrame, labels: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Let each linked node take the label with the most weight among its neighbours, and say if it ``has_moved``.
+
+    A node's own label counts as much as its heaviest link, so that two nodes settle on one label instead of swapping.
+    """
+    own = links.groupBy(*scope, "node").agg(F.max("weight").alias("weight")).withColumn("neighbour", F.col("node"))
+    voters = labels.select(*scope, F.col("node").alias("neighbour"), "label")
+    tallies = (
+        lookup(links.unionByName(own), voters, [*scope, "neighbour"], "inner")
+        .groupBy(*scope, "node", "label")
+        .agg((-F.round(F.sum("weight"), 9)).alias("lightness"), F.every(F.expr("node != neighbour")).alias("has_moved"))
+    )
+    return first_per_key(tallies, [*scope, "node"], ["lightness", "label"]).drop("lightness")
+
+
+def in_both_directions(links: DataFrame) -> DataFrame:
+    """Turn each link between ``low`` and ``high`` into two rows with ``node`` and ``neighbour``."""
+    ends = (("low", "high"), ("high", "low"))
+    directions = F.array(*(F.struct(F.col(a).alias("node"), F.col(b).alias("neighbour")) for a, b in ends))
+    return links.select("*", F.inline(directions)).drop("low", "high")
+
+
+def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
+    """The weighted PageRank ``score`` and the number of ``out_links`` of every ``node``.
+
+    ``links`` has one row per ``source`` and ``target`` with a positive ``weight``. Restarts, and the scores of nodes
+    without outgoing links, are spread evenly. Every score ends within the relative ``tolerance`` of its limit.
+    """
+    links = materialize(links)
+    ends = links.select(F.col("source").alias("node"), "weight").unionByName(
+        links.select(F.col("target").alias("node")), allowMissingColumns=True
+    )
+    nodes = ends.groupBy("node").agg(F.count("weight").alias("out_links"), F.sum("weight").alias("out_weight"))
+    # Scores average 1 while iterating, and are scaled to sum to 1 at the end.
+    stranded = F.sum(F.when(F.col("out_links") == 0, F.col("score")).otherwise(0.0))
+    scores, totals = materialize_measured(nodes.withColumn("score", F.lit(1.0)), nodes=F.count("*"), stranded=stranded)
+    node_count = max(totals["nodes"], 1)
+    # A score's remaining error is at most the last step's largest change times the mean length of the walks to it.
+    settled = tolerance * (1 - damping) / (1 + math.log(node_count))
+
+    # The links are shuffled and sorted once. A hub's links are cut into slices, each of which gets a copy of its score.
+    slices = F.greatest(F.ceil(F.col("out_links") / LINKS_PER_SLICE), F.lit(1))
+    shares = (
+        lookup(links.withColumnRenamed("source", "node"), scores, ["node"], "inner")
+        .withColumns({"slice": one_slice("target", slices), "share": F.col("weight") / F.col("out_weight")})
+        .select("node", "slice", "target", "share")
+        .repartition("node", "slice")
+        .sortWithinPartitions("node", "slice")
+        .persist()
+    )
+    try:
+        while totals.get("change", math.inf) > settled:
+            received = (
+                shares.join(scores.select("node", "score", every_slice(slices).alias("slice")), ["node", "slice"])
+                .groupBy(F.col("target").alias("node"))
+                .agg(F.sum(F.col("score") * F.col("share")).alias("received"))
+            )
+            restart = 1 - damping + damping * totals["stranded"] / node_count
+            updated = (
+                scores.select("node", "out_links", F.col("score").alias("previous"))
+                .join(received, "node", "left")
+                .withColumn("score", restart + damping * F.coalesce("received", F.lit(0.0)))
+            )
+            change = F.coalesce(F.max(F.abs(1 - F.col("previous") / F.col("score"))), F.lit(0.0))
+            scores, totals = materialize_measured(updated, stranded=stranded, change=change)
+    finally:
+        shares.unpersist()
+    return scores.select("node", (F.col("score") / node_count).alias("score"), "out_links")
+
+
+def strongest_triangles(links: DataFrame, scope: Sequence[str], k: int) -> DataFrame:
+    """The ``k`` triangles of each graph whose weakest link is heaviest: ``position``, ``members`` and ``strength``.
+
+    ``links`` has each undirected link once, as ``low`` < ``high`` with a ``weight``. A first pass looks only at each
+    graph's heaviest links. If they hold ``k`` triangles, no link lighter than the weakest of those can matter, so the
+    exact second pass sees a small part of a dense graph. Otherwise it sees all of it.
+    """
+    links = materialize(links)
+    heaviest = top_per_group(links, scope, [F.desc("weight"), "low", "high"], 6 * k).drop("position")
+    floors = (
+        _top_triangles(materialize(heaviest), scope, k)
+        .where(F.col("position") == k)
+        .select(*scope, F.col("strength").alias("floor"))
+    )
+    contenders = lookup(links, floors, scope).where("floor IS NULL OR weight >= floor").drop("floor")
+    return _top_triangles(materialize(contenders), scope, k)
+
+
+def _top_triangles(links: DataFrame, scope: Sequence[str], k: int) -> DataFrame:
+    """Find each triangle from its corner with the fewest links, so that a hub's neighbours are never paired up."""
+    degrees = links.select(*scope, F.explode(F.array("low", "high")).alias("node")).groupBy(*scope, "node").count()
+    sized = links
+    for end in ("low", "high"):
+        sized = lookup(sized, degrees.toDF(*scope, end, f"{end}_degree"), [*scope, end], "inner")
+    from_low = F.col("low_degree") <= F.col("high_degree")
+    arms = sized.select(
+        *scope,
+        F.when(from_low, F.col("low")).otherwise(F.col("high")),
+        F.when(from_low, F.col("high")).otherwise(F.col("low")),
+        "weight",
+    )
+    triangles = (
+        arms.toDF(*scope, "corner", "low", "low_weight")
+        .join(arms.toDF(*scope, "corner", "high", "high_weight"), [*scope, "corner"])
+        .where("low < high")
+        .join(links, [*scope, "low", "high"])
+        .select(
+            *scope,
+            F.sort_array(F.array("corner", "low", "high")).alias("members"),
+            F.least("low_weight", "high_weight", "weight").alias("strength"),
+        )
+    )
+    return top_per_group(triangles, scope, [F.desc("strength"), "members"], k)
+
+
+def _with_priority(column: str, seed: int) -> Column:
+    return F.struct(F.xxhash64(column, F.lit(seed)).alias("priority"), F.col(column).alias("name"))
+
+
+def _relabel(rows: DataFrame, labels: DataFrame, scope: Sequence[str], column: str) -> DataFrame:
+    """Replace the nodes in ``column`` by their component, where ``labels`` has one."""
+    renaming = labels.select(*scope, F.col("node").alias(column), F.col("component").alias("_label"))
+    return lookup(rows, renaming, [*scope, column]).withColumn(column, F.coalesce("_label", column)).drop("_label")
