@@ -7,7 +7,7 @@ style a lasting name. Every month's own graph then moves the entities that sided
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierlens.analytics.network import partnerships
+from tierlens.analytics.network import by_pair, partnerships
 from tierlens.analytics.teams import TEAM_SIZE
 from tierlens.analytics.usage import played
 from tierlens.operators.graphs import in_both_directions, label_communities, spread_labels
@@ -22,17 +22,16 @@ def affinities(edges: DataFrame, usage: DataFrame) -> DataFrame:
 
     The ``weight`` is the logarithm of that excess. It keeps an entity that is on every team from merging all styles.
     """
-    ends = ("pokemon_name", "teammate_name")
     popularity = played(usage).select(*ENTITY, F.log("usage_pct"))
     pairs = partnerships(edges)
-    for end in ends:
+    for end in ("pokemon_name", "teammate_name"):
         pairs = lookup(pairs, popularity.toDF(*SNAPSHOT, end, f"{end}_log"), [*SNAPSHOT, end], "inner")
     excess = F.log("usage_rate") - F.col("pokemon_name_log") - F.col("teammate_name_log")
-    pairs = pairs.groupBy(*SNAPSHOT, F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
-    pairs = materialize(pairs.agg(F.avg(excess).alias("excess")))
+    pairs = materialize(by_pair(pairs).agg(F.avg(excess).alias("excess")))
     typical = pairs.groupBy(*SNAPSHOT).agg(F.avg("excess").alias("typical"))
     weight = F.round(F.col("excess") - F.col("typical"), 9).alias("weight")
-    return lookup(pairs, typical, SNAPSHOT, "inner").select(*SNAPSHOT, "low", "high", weight).where("weight > 0")
+    compared = lookup(pairs, materialize(typical), SNAPSHOT, "inner")
+    return compared.select(*SNAPSHOT, "low", "high", weight).where("weight > 0")
 
 
 def archetype_members(edges: DataFrame, usage: DataFrame) -> DataFrame:
@@ -53,7 +52,8 @@ def archetype_members(edges: DataFrame, usage: DataFrame) -> DataFrame:
         .agg(F.min(F.struct(-F.col("usage"), "node"))["node"].alias("archetype"))
     )
     moved = spread_labels(in_both_directions(monthly), entities, SNAPSHOT).withColumnRenamed("label", "monthly_label")
-    members = entities.join(moved, [*SNAPSHOT, "node"], "left").withColumn("label", F.coalesce("monthly_label", "label"))
+    members = entities.join(moved, [*SNAPSHOT, "node"], "left")
+    members = members.withColumn("label", F.coalesce("monthly_label", "label"))
     return lookup(members, names, ["tier", "label"]).select(
         *SNAPSHOT, F.col("node").alias("pokemon_name"), "archetype", "usage_pct"
     )

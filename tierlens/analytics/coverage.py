@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierlens.analytics.teams import lineup
+from tierlens.analytics.rosters import lineup
 from tierlens.analytics.usage import in_latest_month, played, weighted_mean
 from tierlens.functions.names import caseless
 from tierlens.operators.columns import as_list
@@ -142,11 +142,16 @@ def roster_threats(
 
 
 def attack_type_pressure(usage: DataFrame, dim_pokemon: DataFrame, matchups: DataFrame) -> DataFrame:
-    """How hard each attacking type hits the entities of each snapshot, weighted by how much they are played."""
+    """How hard each attacking type hits the entities of each snapshot, weighted by how much they are played.
+
+    Entities are reduced to their combinations of types and brought together by snapshot first, so the rows that the
+    attacking types multiply are never shuffled.
+    """
     typings = (
         with_entity(played(usage), dim_pokemon, TYPES, "inner")
         .groupBy(*SNAPSHOT, *TYPES)
         .agg(F.sum("usage_pct").alias("weight"))
+        .repartition(*SNAPSHOT)
     )
     multiplier = F.col("multiplier")
     return (

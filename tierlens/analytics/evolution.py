@@ -10,7 +10,7 @@ from tierlens.plans.matching import with_entity
 from tierlens.sources.tables import SNAPSHOT
 
 _NODE = "struct<species: variant, evolves_to: variant>"
-_LEVELS = f"array<array<struct<path: string, species: string, parent: string, children: array<{_NODE}>>>>"
+_LEVELS = f"array<array<struct<path: string, species: variant, parent: variant, children: array<{_NODE}>>>>"
 
 
 def evolution_tree(evolutions: DataFrame) -> DataFrame:
@@ -30,8 +30,8 @@ def evolution_tree(evolutions: DataFrame) -> DataFrame:
             "chain_id",
             F.col("path").alias("node_path"),
             F.col("depth").cast("long"),
-            F.col("species").alias("species_name"),
-            F.col("parent").alias("parent_species"),
+            text_at("species", "$.name").alias("species_name"),
+            text_at("parent", "$.name").alias("parent_species"),
             "base_species",
             (~F.exists("children", lambda child: child.isNotNull())).alias("is_final"),
         )
@@ -61,7 +61,7 @@ def _visit(node: Column, path: Column, parent: Column) -> Column:
     children = F.coalesce(F.try_variant_get(node["evolves_to"], "$", f"array<{_NODE}>"), F.array())
     described = F.struct(
         path.alias("path"),
-        text_at(node["species"], "$.name").alias("species"),
+        node["species"].alias("species"),
         parent.alias("parent"),
         children.alias("children"),
     )

@@ -3,11 +3,11 @@
 ``move_usage`` is ``fct_moveset`` or any table with its tier, month, names and weight.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierlens.analytics.usage import UNKNOWN, in_latest_month, latest_months, share_of_snapshot, weighted_mean
-from tierlens.functions.documents import is_string, list_at, object_at
+from tierlens.functions.documents import list_at, object_at, string_at
 from tierlens.functions.names import slug
 from tierlens.operators.joins import lookup
 from tierlens.operators.ranking import latest_per_key, top_per_group
@@ -71,13 +71,13 @@ def set_moves(sets: DataFrame) -> DataFrame:
         .select("source_url", "pokemon_name", "tier", F.explode(object_at("sets")).alias("set_name", "one_set"))
         .select(*one_set, F.posexplode(list_at("one_set", "$.moves")).alias("slot", "slot_moves"))
         .select(*one_set, "slot", F.posexplode(choices).alias("choice", "move"))
-        .where(is_string("move"))
         .select(
             *one_set,
             (F.col("slot") + 1).cast("long").alias("slot"),
             (F.col("choice") + 1).cast("long").alias("choice"),
-            F.col("move").cast("string").alias("move_name"),
+            string_at("move").alias("move_name"),
         )
+        .dropna(subset="move_name")
     )
 
 

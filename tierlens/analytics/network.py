@@ -1,6 +1,6 @@
 """The teammate graph: which pairs, cores and groups stand out, and who is central."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tierlens.analytics.teams import heaviest_edges
@@ -16,11 +16,16 @@ def partnerships(edges: DataFrame) -> DataFrame:
     return edges.where("usage_rate > 0 AND pokemon_name != teammate_name").select(*EDGE, "usage_rate")
 
 
+def by_pair(edges: DataFrame) -> GroupedData:
+    """Group the two directions of each snapshot's edges under their ends ``low`` and ``high``."""
+    ends = ("pokemon_name", "teammate_name")
+    return edges.groupBy(*SNAPSHOT, F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
+
+
 def mutual_links(edges: DataFrame) -> DataFrame:
     """The pairs ``low`` < ``high`` that have an edge in both directions. The smaller rate is their ``weight``."""
-    ends = ("pokemon_name", "teammate_name")
     return (
-        edges.groupBy(*SNAPSHOT, F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
+        by_pair(edges)
         .agg(F.min("usage_rate").alias("weight"), F.count("*").alias("directions"))
         .where("directions = 2")
         .drop("directions")
@@ -61,10 +66,9 @@ def teammate_cores(edges: DataFrame, k: int) -> DataFrame:
 def teammate_groups(edges: DataFrame, favourites: int) -> DataFrame:
     """Group each snapshot's entities through chains of pairs that are among each other's favourite partners."""
     kept = partnerships(edges)
-    links = in_both_directions(mutual_links(heaviest_edges(kept, favourites)))
+    links = in_both_directions(mutual_links(heaviest_edges(kept, favourites))).select(*SNAPSHOT, "node", "neighbour")
     nodes = kept.select(*SNAPSHOT, F.explode(F.array("pokemon_name", "teammate_name")).alias("node")).distinct()
-    labelled = nodes.join(connected_components(links, SNAPSHOT), [*SNAPSHOT, "node"], "left")
-    labelled = materialize(labelled.withColumn("component", F.coalesce("component", "node")))
+    labelled = materialize(connected_components(links.union(nodes.withColumn("neighbour", F.col("node"))), SNAPSHOT))
     group = [*SNAPSHOT, "component"]
     groups = labelled.groupBy(group).agg(F.min("node").alias("group_name"), F.count("*").alias("group_size"))
     return lookup(labelled, groups, group, "inner").select(

@@ -4,7 +4,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierlens.analytics import archetypes, coverage, evolution, moves, network, summaries, team_search, teams, usage
+from tierlens.analytics import (
+    archetypes,
+    coverage,
+    evolution,
+    moves,
+    network,
+    rosters,
+    summaries,
+    team_search,
+    teams,
+    usage,
+)
 from tierlens.functions.tiers import MAIN_FORMAT
 from tierlens.plans.warehouse import Warehouse
 from tierlens.sources.store import TableStore
@@ -95,13 +106,13 @@ def similar_movepools(spark: SparkSession, data_dir: str, threshold: float = 0.8
 def top_team(spark: SparkSession, data_dir: str, tier: str = DEFAULT_TIER, month: str = DEFAULT_MONTH) -> DataFrame:
     """The best-ranked entity of a tier and month and its five heaviest teammates."""
     warehouse = Warehouse.at(spark, data_dir)
-    return teams.top_team(warehouse.stage_usage, warehouse.stage_teammates, tier, month)
+    return teams.top_team(warehouse.stage_usage, warehouse.raw.read(RAW_TEAMMATES), tier, month)
 
 
 def top_team_all_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top team of every tier and month."""
     warehouse = Warehouse.at(spark, data_dir)
-    return teams.top_teams(warehouse.stage_usage, warehouse.stage_teammates)
+    return teams.top_teams(warehouse.stage_usage, warehouse.raw.read(RAW_TEAMMATES))
 
 
 def greedy_team(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,8 +131,8 @@ def balanced_team_search(spark: SparkSession, data_dir: str, beam_width: int = 8
 
 def roster_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members for the free slots of every saved team."""
-    warehouse = Warehouse.at(spark, data_dir)
-    return teams.roster_suggestions(warehouse.raw.read(TEAM_ROSTERS), warehouse.stage_teammates)
+    store = TableStore(spark, data_dir)
+    return rosters.roster_suggestions(store.read(TEAM_ROSTERS), store.read(RAW_TEAMMATES))
 
 
 def type_coverage(spark: SparkSession, data_dir: str, team: Sequence[str] = DEFAULT_TEAM) -> DataFrame:
@@ -133,23 +144,23 @@ def type_coverage(spark: SparkSession, data_dir: str, team: Sequence[str] = DEFA
 def top_team_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type coverage of the top team of every tier and month."""
     warehouse = Warehouse.at(spark, data_dir)
-    members = teams.top_teams(warehouse.stage_usage, warehouse.stage_teammates)
+    members = teams.top_teams(warehouse.stage_usage, warehouse.raw.read(RAW_TEAMMATES))
     return coverage.team_coverage(members, SNAPSHOT, warehouse.dim_pokemon, warehouse.type_matchups)
 
 
 def roster_type_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type coverage of every saved team."""
     warehouse = Warehouse.at(spark, data_dir)
-    rosters = warehouse.raw.read(TEAM_ROSTERS)
-    return coverage.roster_type_coverage(rosters, warehouse.dim_pokemon, warehouse.type_matchups)
+    saved = warehouse.raw.read(TEAM_ROSTERS)
+    return coverage.roster_type_coverage(saved, warehouse.dim_pokemon, warehouse.type_matchups)
 
 
 def roster_threats(spark: SparkSession, data_dir: str, max_rank: int = 20) -> DataFrame:
     """The top entities of its tier that each saved team cannot hit super-effectively."""
     warehouse = Warehouse.at(spark, data_dir)
-    rosters = warehouse.raw.read(TEAM_ROSTERS)
+    saved = warehouse.raw.read(TEAM_ROSTERS)
     return coverage.roster_threats(
-        rosters, warehouse.stage_usage, warehouse.dim_pokemon, warehouse.type_matchups, max_rank
+        saved, warehouse.stage_usage, warehouse.dim_pokemon, warehouse.type_matchups, max_rank
     )
 
 

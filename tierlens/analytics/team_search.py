@@ -3,20 +3,22 @@
 Each of the three parts of a team's score runs from 0 to 1:
 
 - usage: the members' usage, relative to that of the snapshot's most used entities;
-- synergy: the mean rate over all ordered pairs of members, relative to the snapshot's heaviest edge;
+- synergy: the mean rate over all pairs of members, both directions added, relative to the snapshot's heaviest pair;
 - coverage: the share of battle types that the members' own types hit super-effectively.
 
 Finding the very best team is NP-hard, so this is a beam search: each step tries every played entity on each of the best
 partial teams. The work is linear in the size of a snapshot, and a wide enough beam is exhaustive.
 """
 
+import math
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierlens.analytics.coverage import entity_reach, type_chart
-from tierlens.analytics.network import partnerships
+from tierlens.analytics.network import by_pair, partnerships
 from tierlens.analytics.teams import TEAM_SIZE
 from tierlens.analytics.usage import played
 from tierlens.operators.graphs import in_both_directions
@@ -55,10 +57,16 @@ def balanced_teams(
         usage.sparkSession,
         [lambda: _candidates(usage, dim_pokemon, type_chart(matchups), size), lambda: _links(edges, size)],
     )
-    beam = _best(candidates.withColumns({"members": F.array("node"), "synergy_score": F.lit(0.0)}), balance, beam_width)
+    singles = candidates.withColumns({"members": F.array("node"), "synergy_score": F.lit(0.0)})
+    beams = [materialize(_best(_scored(singles, balance), beam_width))]
     for slot in range(2, size + 1):
-        beam = materialize(_best(_extended(beam, candidates, links), balance, beam_width, copies=slot))
-    return _best(beam, balance, 1).select(*SNAPSHOT, "members", "score", *_PARTS)
+        extended = _scored(_extended(beams[-1], beam_width, candidates, links), balance)
+        # A team can be reached by adding any one of its members last, so this many rows hold enough distinct teams.
+        leading = top_per_group(extended, SNAPSHOT, [F.desc("score"), "team", "node"], beam_width * slot)
+        leading = leading.withColumn("members", F.sort_array(F.concat("members", F.array("node"))))
+        beams.append(materialize(_best(latest_per_key(leading, [*SNAPSHOT, "members"], ["score"]), beam_width)))
+    winners = reduce(DataFrame.union, beams).where("team = 1").withColumn("size", F.size("members"))
+    return latest_per_key(winners, SNAPSHOT, ["size"]).select(*SNAPSHOT, "members", "score", *_PARTS)
 
 
 def _candidates(usage: DataFrame, dim_pokemon: DataFrame, chart: DataFrame, size: int) -> DataFrame:
@@ -79,47 +87,48 @@ def _candidates(usage: DataFrame, dim_pokemon: DataFrame, chart: DataFrame, size
 
 
 def _links(edges: DataFrame, size: int) -> DataFrame:
-    """The synergy that a ``node`` adds to a team for each ``neighbour`` already on it, once per directed edge."""
-    pairs = materialize(partnerships(edges).toDF(*SNAPSHOT, "low", "high", "rate"))
+    """The synergy that a ``node`` adds to a team for each ``neighbour`` already on it."""
+    pairs = materialize(by_pair(partnerships(edges)).agg(F.sum("usage_rate").alias("rate")))
     heaviest = pairs.groupBy(*SNAPSHOT).agg(F.max("rate").alias("heaviest"))
-    gain = F.col("rate") / F.col("heaviest") / max(size * (size - 1), 1)
-    scaled = lookup(pairs, heaviest, SNAPSHOT, "inner").select(*SNAPSHOT, "low", "high", gain.alias("gain"))
-    return in_both_directions(materialize(scaled))
-
-
-def _extended(beam: DataFrame, candidates: DataFrame, links: DataFrame) -> DataFrame:
-    """Every team of the beam with every possible further member, and as it is, in case there is none."""
-    members = beam.select(*SNAPSHOT, "members", F.explode("members").alias("neighbour"))
-    gains = (
-        lookup(links, members, [*SNAPSHOT, "neighbour"], "inner")
-        .groupBy(*SNAPSHOT, "members", "node")
-        .agg(F.sum("gain").alias("gain"))
+    gain = F.col("rate") / F.col("heaviest") / max(math.comb(size, 2), 1)
+    scaled = lookup(pairs, materialize(heaviest), SNAPSHOT, "inner")
+    return in_both_directions(scaled.select(*SNAPSHOT, "low", "high", gain.alias("gain")))
+
+
+def _extended(beam: DataFrame, width: int, candidates: DataFrame, links: DataFrame) -> DataFrame:
+    """Every team of the beam with every ``node`` that could join it, and the parts of the score if it did.
+
+    The teams share most of their members, so each member's links are read once for all of them.
+    """
+    seats = (
+        beam.select(*SNAPSHOT, "team", F.explode("members").alias("neighbour"))
+        .groupBy(*SNAPSHOT, "neighbour")
+        .agg(F.collect_list("team").alias("teams"))
+    )
+    per_team = (F.expr(f"sum(gain) FILTER (WHERE array_contains(teams, {team}L))") for team in range(1, width + 1))
+    gains = lookup(links, seats, [*SNAPSHOT, "neighbour"], "inner").groupBy(*SNAPSHOT, "node")
+    recruits = candidates.select(*SNAPSHOT, "node", F.struct("usage_score", "hits_hard").alias("recruit")).join(
+        gains.agg(F.array(*per_team).alias("gains")), [*SNAPSHOT, "node"], "left"
     )
-    recruits = candidates.select(*SNAPSHOT, "node", F.struct("usage_score", "hits_hard").alias("recruit"))
-    grown = (
+    return (
         lookup(recruits, beam, SNAPSHOT, "inner")
-        .where(~F.array_contains("members", F.col("node")))
-        .join(gains, [*SNAPSHOT, "members", "node"], "left")
+        .where("NOT array_contains(members, node)")
         .withColumns(
             {
-                "members": F.sort_array(F.concat("members", F.array("node"))),
-                "usage_score": F.col("usage_score") + F.col("recruit.usage_score"),
-                "synergy_score": F.col("synergy_score") + F.coalesce("gain", F.lit(0.0)),
-                "hits_hard": F.col("hits_hard").bitwiseOR(F.col("recruit.hits_hard")),
+                "usage_score": F.expr("usage_score + recruit.usage_score"),
+                "synergy_score": F.expr("synergy_score + coalesce(gains[int(team) - 1], 0)"),
+                "hits_hard": F.expr("hits_hard | recruit.hits_hard"),
             }
         )
     )
-    return grown.select(beam.columns).union(beam)
 
 
-def _best(teams: DataFrame, balance: Balance, width: int, copies: int = 1) -> DataFrame:
-    """The ``width`` fullest and best distinct teams of each snapshot, where a team occurs up to ``copies`` times."""
+def _scored(teams: DataFrame, balance: Balance) -> DataFrame:
     weighted = sum(weight * F.col(part) for weight, part in zip(balance, _PARTS, strict=True))
-    scored = (
-        teams.withColumn("coverage_score", F.bit_count("hits_hard") / F.col("battle_types"))
-        .withColumn("score", F.round(weighted / sum(balance), 9))
-        .select(*SNAPSHOT, "members", "score", *_PARTS, "hits_hard", "battle_types")
-    )
-    order = [F.size("members").desc(), F.desc("score"), "members"]
-    distinct = latest_per_key(top_per_group(scored, SNAPSHOT, order, width * copies), [*SNAPSHOT, "members"], ["score"])
-    return top_per_group(distinct, SNAPSHOT, order, width).drop("position")
+    covered = teams.withColumn("coverage_score", F.expr("bit_count(hits_hard) / battle_types"))
+    return covered.withColumn("score", weighted / sum(balance))
+
+
+def _best(teams: DataFrame, width: int) -> DataFrame:
+    best = top_per_group(teams, SNAPSHOT, [F.desc("score"), "members"], width, position="team")
+    return best.select(*SNAPSHOT, "team", "members", "score", *_PARTS, "hits_hard", "battle_types")

@@ -1,13 +1,12 @@
-"""Building and completing teams from usage and teammate edges."""
+"""Building teams from usage and teammate edges."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierlens.analytics.usage import in_latest_month
-from tierlens.functions.names import caseless
 from tierlens.operators.columns import with_column_once
 from tierlens.operators.joins import lookup
 from tierlens.operators.ranking import first_per_key, top_per_group
+from tierlens.plans.staging import stage_teammates
 from tierlens.scratch import materialize
 from tierlens.sources.tables import ENTITY, SNAPSHOT
 
@@ -25,9 +24,13 @@ def heaviest_edges(edges: DataFrame, k: int) -> DataFrame:
 
 
 def top_teams(usage: DataFrame, edges: DataFrame, size: int = TEAM_SIZE) -> DataFrame:
-    """Each snapshot's lead followed by the lead's heaviest teammates. Any edge qualifies, even one to itself."""
+    """Each snapshot's lead followed by the lead's heaviest teammates. Any edge qualifies, even one to itself.
+
+    ``edges`` may be raw or staged. Raw is cheaper, because then only the leads' edges are deduplicated.
+    """
     lead = leads(usage)
-    teammates = heaviest_edges(edges.join(lead, list(ENTITY), "left_semi"), size - 1).select(
+    from_lead = stage_teammates(lookup(edges, lead, ENTITY, "left_semi"))
+    teammates = heaviest_edges(from_lead, size - 1).select(
         *SNAPSHOT,
         (F.col("position") + 1).alias("slot"),
         F.col("teammate_name").alias("pokemon_name"),
@@ -68,30 +71,6 @@ def greedy_teams(usage: DataFrame, edges: DataFrame, size: int = TEAM_SIZE) -> D
     )
 
 
-def lineup(members: str = "members") -> Column:
-    """A saved team's distinct, lower-cased, non-null names in a fixed order."""
-    return F.sort_array(F.array_distinct(F.transform(F.array_compact(members), lambda name: caseless(name))))
-
-
-def roster_suggestions(rosters: DataFrame, edges: DataFrame, size: int = TEAM_SIZE) -> DataFrame:
-    """One suggestion per free slot of each saved team: the non-members its members are paired with most heavily.
-
-    Teams with the same tier and members are scored once.
-    """
-    teams = with_column_once(rosters, "lineup", lineup()).where(F.size("lineup").between(1, size - 1))
-    pairings = in_latest_month(edges).where("usage_rate > 0").withColumn("member", caseless("pokemon_name"))
-    members = teams.select("tier", "lineup").distinct().withColumn("member", F.explode("lineup"))
-    scores = (
-        lookup(members, pairings, ["tier", "member"], "inner")
-        .where(~F.array_contains("lineup", caseless("teammate_name")))
-        .groupBy("tier", "lineup", "teammate_name")
-        .agg(F.round(F.sum("usage_rate"), 6).alias("score"))
-    )
-    best = top_per_group(scores, ["tier", "lineup"], [F.desc("score"), "teammate_name"], size - 1)
-    best = best.where(F.col("position") <= size - F.size("lineup"))
-    return lookup(teams, best, ["tier", "lineup"], "inner").select("team_id", "position", "teammate_name", "score")
-
-
 def _member(name: Column, linked_to: Column, rate: Column) -> Column:
     return F.struct(
         name.alias("pokemon_name"),

@@ -9,6 +9,7 @@ from tierlens.operators.periods import compare_periods
 from tierlens.operators.ranking import top_per_group
 from tierlens.plans.marts import TYPES
 from tierlens.plans.matching import with_entity
+from tierlens.scratch import materialize
 from tierlens.sources.tables import SERIES, SNAPSHOT
 
 UNKNOWN = "unknown"
@@ -109,8 +110,8 @@ def played(usage: DataFrame) -> DataFrame:
 
 
 def latest_months(rows: DataFrame) -> DataFrame:
-    """Each tier with the latest month in which it has rows."""
-    return rows.groupBy("tier").agg(F.max("month").alias("month"))
+    """Each tier with the latest month in which it has rows. It is stored, so that a join to it sees its true size."""
+    return materialize(rows.select(*SNAPSHOT).distinct().groupBy("tier").agg(F.max("month").alias("month")))
 
 
 def in_latest_month(rows: DataFrame) -> DataFrame:

@@ -1,9 +1,12 @@
 """Reading JSON whose shape is not guaranteed.
 
 Values are parsed as variants and converted one by one, so a mistyped field becomes null without taking its
-neighbours with it. The ``*_at`` functions take a variant and a path inside it.
+neighbours with it. The ``*_at`` functions take a variant, by name or as SQL, and a path inside it. They are written as
+SQL because models use dozens of them, and a chain of Column calls takes many times longer to build.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,37 +14,40 @@ from pyspark.sql import functions as F
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def node_at(document: Column | str, path: str = "$") -> Column:
-    """The value at ``path``, still as a variant."""
-    return F.try_variant_get(document, path, "variant")
+def field_of(json_text: str, name: str) -> str:
+    """SQL for one top-level field of a JSON text, as a variant. The other fields are skipped, not converted."""
+    return f"from_json({json_text}, '`{name}` variant').`{name}`"
 
 
-def is_string(node: Column | str) -> Column:
-    """Whether a variant holds a JSON string."""
-    return F.schema_of_variant(node) == "STRING"
+def string_at(document: str, path: str = "$") -> Column:
+    """A JSON string; null for anything else."""
+    node = _node(document, path)
+    return F.expr(f"CASE WHEN schema_of_variant({node}) = 'STRING' THEN cast({node} AS string) END")
 
 
-def text_at(document: Column | str, path: str = "$") -> Column:
-    """A scalar as text; null for objects and lists."""
-    node = node_at(document, path)
-    return F.when(~F.schema_of_variant(node).contains("<"), node.cast("string"))
+def text_at(document: str, path: str = "$") -> Column:
+    """Any scalar as text; null for objects and lists. Only a text that starts like those has its type looked up."""
+    text = f"try_variant_get({document}, '{path}', 'string')"
+    is_scalar = f"left({text}, 1) NOT IN ('{{', '[') OR schema_of_variant({_node(document, path)}) = 'STRING'"
+    return F.expr(f"CASE WHEN {is_scalar} THEN {text} END")
 
 
-def integer_at(document: Column | str, path: str = "$") -> Column:
+def integer_at(document: str, path: str = "$") -> Column:
     """A whole number, or a string of digits, as a long; null for anything else."""
-    return F.regexp_substr(F.try_variant_get(document, path, "string"), F.lit(r"\A-?[0-9]+\z")).try_cast("long")
+    text = f"try_variant_get({document}, '{path}', 'string')"
+    return F.expr(f"try_cast(regexp_substr({text}, '(?s)^-?[0-9]+(?!.)') AS bigint)")
 
 
-def number_at(document: Column | str, path: str = "$") -> Column:
+def number_at(document: str, path: str = "$") -> Column:
     """A JSON number as a double; null for anything else, numeric strings included."""
-    node = node_at(document, path)
-    return F.when(~F.schema_of_variant(node).isin("STRING", "BOOLEAN"), node.try_cast("double"))
+    node = _node(document, path)
+    return F.expr(f"if(schema_of_variant({node}) IN ('STRING', 'BOOLEAN'), NULL, try_cast({node} AS double))")
 
 
-def boolean_at(document: Column | str, path: str = "$") -> Column:
+def boolean_at(document: str, path: str = "$") -> Column:
     """``true`` or ``false``, quoted or not; null for anything else."""
-    text = F.try_variant_get(document, path, "string")
-    return F.when(text.isin("true", "false"), text == "true")
+    text = f"try_variant_get({document}, '{path}', 'string')"
+    return F.expr(f"CASE {text} WHEN 'true' THEN true WHEN 'false' THEN false END")
 
 
 def list_at(document: Column | str, path: str = "$") -> Column:
@@ -54,41 +60,48 @@ def object_at(document: Column | str, path: str = "$") -> Column:
     return F.try_variant_get(document, path, "map<string, variant>")
 
 
-def texts_in(json_list: Column | str, path: str) -> Column:
-    """The non-null texts at ``path`` in the elements of a list given as JSON text, in list order."""
-    texts = F.transform(list_at(F.try_parse_json(json_list)), lambda element: text_at(element, path))
-    return F.coalesce(F.array_compact(texts), F.array())
+def texts_in(json_list: str, *fields: str) -> Column:
+    """The non-null texts under the nested ``fields`` of each element of a list given as JSON text, in list order."""
+    element = "".join(f"struct<{field}: " for field in fields) + "string" + ">" * len(fields)
+    texts = ".".join([f"try_variant_get(try_parse_json({json_list}), '$', 'array<{element}>')", *fields])
+    return F.expr(f"coalesce(array_compact({texts}), array())")
 
 
-def parse_whole(text: Column) -> Column:
-    """The variant of a text that is exactly one JSON value in which no object repeats a key; otherwise null."""
-    return _unseal(list_at(F.try_parse_json(_seal(text))), text).getField("value")
+def is_json(text: Column) -> Column:
+    """Whether a text is exactly one JSON value. Its objects may repeat keys."""
+    return F.get(F.from_json(_sealed(text), "array<string>", STRICT_JSON), 1).eqNullSafe(_seal(text))
 
 
-def is_json(text: Column) -> Column:
-    """Whether a text is exactly one JSON value. Unlike in ``parse_whole``, objects may repeat keys."""
-    return _unseal(F.from_json(_seal(text), "array<string>", STRICT_JSON), text).isNotNull()
+def is_json_with_unique_keys(text: Column) -> Column:
+    """Whether a text is exactly one JSON value in which no object repeats a key."""
+    return F.try_variant_get(F.try_parse_json(_sealed(text)), "$[1]._seal", "bigint").eqNullSafe(F.xxhash64(text))
+
+
+def whole_object(text: Column, fields: Iterable[str]) -> Column:
+    """A struct with a variant for each of ``fields``, if the text is exactly one JSON object; otherwise null."""
+    layout = "array<struct<" + "".join(f"`{field}`: variant, " for field in fields) + "_seal: bigint>>"
+    parsed = F.array(F.from_json(_sealed(text), layout, STRICT_JSON))
+    intact = F.filter(parsed, lambda elements: F.get(elements, 1)["_seal"] == F.xxhash64(text))
+    return F.get(F.get(intact, 0), 0)
 
 
 def is_json_object(text: Column) -> Column:
     """Whether a text is exactly one JSON object."""
-    return F.coalesce(text.rlike(r"\A\s*\{"), F.lit(False)) & is_json(text)
+    return text.rlike(r"\A\s*\{") & is_json(text)
 
 
-def _seal(text: Column) -> Column:
-    """Wrap a text as ``[text, checksum]``.
+def _node(document: str, path: str) -> str:
+    return document if path == "$" else f"try_variant_get({document}, '{path}')"
 
-    Spark's parsers stop after the first value and ignore whatever follows. The wrapped list parses to exactly those
-    two elements only if nothing follows.
-    """
-    return F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]"))
 
+def _sealed(text: Column) -> Column:
+    """Wrap a text as the JSON list ``[text, seal]``.
 
-def _unseal(parsed: Column, text: Column) -> Column:
-    """A struct with the ``value`` inside an intact seal, else null. The lambda keeps ``parsed`` to one evaluation."""
+    Spark's parsers stop after the first value and ignore whatever follows. The seal, which holds a checksum of the
+    text, comes out as the list's second element only if the text is exactly one value.
+    """
+    return F.concat(F.lit("["), text, F.lit(","), _seal(text), F.lit("]"))
 
-    def content(elements: Column) -> Column:
-        intact = (F.size(elements) == 2) & (F.get(elements, 1).cast("string") == F.xxhash64(text).cast("string"))
-        return F.when(intact, F.struct(F.get(elements, 0).alias("value")))
 
-    return F.get(F.transform(F.array(parsed), content), 0)
+def _seal(text: Column) -> Column:
+    return F.concat(F.lit('{"_seal":'), F.xxhash64(text).cast("string"), F.lit("}"))

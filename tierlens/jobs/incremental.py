@@ -56,8 +56,10 @@ def merge_teammates(store: TableStore, raw_edges: DataFrame, batch: str) -> None
     Each edge in the batch is labelled with the batch's name and whether it was inserted, updated or confirmed.
     """
     version = F.struct(*staging.EDGE_PRECEDENCE)
-    stored = store.read_for_update(CURRENT_TEAMMATES, months_of=raw_edges)
-    both = stored.select(*EDGE, version.alias("old"), F.struct("batch", "action").alias("label")).unionByName(
+    snapshots = materialize(raw_edges.select(*SNAPSHOT).distinct())
+    stored = store.read_for_update(CURRENT_TEAMMATES, months_of=snapshots)
+    reloaded, untouched = (lookup(stored, snapshots, SNAPSHOT, how) for how in ("left_semi", "left_anti"))
+    both = reloaded.select(*EDGE, version.alias("old"), F.struct("batch", "action").alias("label")).unionByName(
         raw_edges.select(*EDGE, version.alias("new")), allowMissingColumns=True
     )
     winner = F.greatest("old", "new")
@@ -73,7 +75,7 @@ def merge_teammates(store: TableStore, raw_edges: DataFrame, batch: str) -> None
         .agg(*(F.max(column).alias(column) for column in ("old", "new", "label")))
         .select(*EDGE, winner.alias("winner"), label.alias("label"))
     )
-    store.replace_months(CURRENT_TEAMMATES, merged.select(*EDGE, "winner.*", "label.*"))
+    store.replace_months(CURRENT_TEAMMATES, merged.select(*EDGE, "winner.*", "label.*").unionByName(untouched))
 
 
 def teammates_after(store: TableStore, batch: str) -> DataFrame:
@@ -86,13 +88,13 @@ def teammates_after(store: TableStore, batch: str) -> DataFrame:
 
 def replace_snapshots(store: TableStore, raw_documents: DataFrame) -> None:
     """Replace all of ``current_moves`` for each snapshot in the batch, unless a later load of it is already stored."""
-    _store_moves(store, _incoming_moves(store, raw_documents))
+    store.upsert(CURRENT_MOVES, _incoming_moves(store, raw_documents), SNAPSHOT)
 
 
 def replace_snapshots_audited(store: TableStore, raw_documents: DataFrame) -> DataFrame:
     """Do ``replace_snapshots`` and report, for every stored snapshot, how many moves appeared, vanished or changed."""
     incoming = _incoming_moves(store, raw_documents)
-    replaced = lookup(store.read(CURRENT_MOVES), _loads(incoming), SNAPSHOT, "left_semi")
+    replaced = lookup(store.read_for_update(CURRENT_MOVES, months_of=incoming), _loads(incoming), SNAPSHOT, "left_semi")
     value = F.when(F.isnotnull("move_name"), F.struct("move_usage_pct"))
     old, new = F.col("old"), F.col("new")
     changes = materialize(
@@ -108,7 +110,7 @@ def replace_snapshots_audited(store: TableStore, raw_documents: DataFrame) -> Da
             F.count_if(old != new).alias("changed"),
         )
     )
-    _store_moves(store, incoming)
+    store.upsert(CURRENT_MOVES, incoming, SNAPSHOT)
     sizes = store.read(CURRENT_MOVES).groupBy(*SNAPSHOT).agg(F.count("move_name").alias("rows_after"))
     return (
         sizes.join(changes, list(SNAPSHOT), "left")
@@ -175,10 +177,6 @@ def _incoming_moves(store: TableStore, raw_documents: DataFrame) -> DataFrame:
     return materialize(moves.unionByName(loads, allowMissingColumns=True))
 
 
-def _store_moves(store: TableStore, incoming: DataFrame) -> None:
-    store.upsert(CURRENT_MOVES, incoming, SNAPSHOT)
-
-
 def _loads(moves: DataFrame) -> DataFrame:
     return moves.where(F.isnull("move_name")).select(*LOAD)
 

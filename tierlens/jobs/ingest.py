@@ -13,21 +13,28 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierlens.functions.documents import is_json
 from tierlens.functions.tiers import format_of, generation_of, is_regular_tier
 from tierlens.operators.joins import lookup
 from tierlens.scratch import materialize, materialize_measured
 from tierlens.session import run_together
 from tierlens.sources import catalog, feeds, files
 from tierlens.sources.feeds import FAILED, LOADED, SKIPPED
-from tierlens.sources.snapshots import shred_teammates, shred_usage
+from tierlens.sources.snapshots import is_valid_snapshot, shred_teammates, shred_usage
 from tierlens.sources.store import TableStore
-from tierlens.sources.tables import RAW_MOVESETS, RAW_SETS, RAW_TEAMMATES, RAW_USAGE, SNAPSHOT, Table
+from tierlens.sources.tables import CATALOG_TABLES, RAW_MOVESETS, RAW_SETS, RAW_TEAMMATES, RAW_USAGE, SNAPSHOT, Table
 
 logger = logging.getLogger(__name__)
 
 UNLOADED_RESPONSES = Table(
     "unloaded_responses",
-    {"ingested_at": "timestamp", "source_url": "string", "outcome": "string", "http_status": "int", "payload": "string"},
+    {
+        "ingested_at": "timestamp",
+        "source_url": "string",
+        "outcome": "string",
+        "http_status": "int",
+        "payload": "string",
+    },
 )
 REJECTED_TEAMMATES = Table("rejected_teammates", RAW_TEAMMATES.columns)
 REJECTED_LINES = Table(
@@ -96,29 +103,30 @@ def load_snapshots(
     if suffix is not None:
         attempts = attempts.where(format_of("tier") == suffix)
     attempts = attempts.withColumn("generation", generation_of("tier"))
-    judged = materialize(feeds.judge_snapshots(lookup(attempts, schedule, ["generation", "month"], "left_semi")))
+    scheduled = lookup(attempts, schedule, ["generation", "month"], "left_semi")
+    return _append_snapshots(feeds.judge_snapshots(scheduled), run)
 
-    documents = feeds.loadable_snapshots(judged)
-    edges = shred_teammates(documents)
+
+def load_snapshot_files(folder: str, run: Run) -> LoadReport:
+    """Load every snapshot in a mirror of the statistics site. Its path in the folder stands in for its URL."""
+    landed = files.scan_snapshots(run.store.spark, folder, run.ingested_at)
+    judged = _judged_by(landed, is_valid_snapshot(F.col("payload")))
+    return _append_snapshots(judged.withColumnRenamed("source_path", "source_url"), run)
+
+
+def load_document_files(folder: str, run: Run, whole_files: bool = False) -> LoadReport:
+    """Append the JSON documents in ``folder/<raw table>/`` to the catalog and sets tables of those names."""
+    targets = {table.name: table for table in (*CATALOG_TABLES, RAW_SETS)}
+    landed = files.scan_documents(run.store.spark, folder, run.ingested_at, whole_files)
+    is_good = F.col("raw_table").isin(*targets) & is_json(F.col("payload"))
+    judged, totals = materialize_measured(_judged_by(landed, is_good), **_outcome_counts())
+    good = judged.where(F.col("outcome") == LOADED)
     run.append(
-        (RAW_USAGE, shred_usage(documents)),
-        (RAW_MOVESETS, documents),
-        (RAW_TEAMMATES, edges.where(F.isnotnull("usage_rate"))),
-        (REJECTED_TEAMMATES, edges.where(F.isnull("usage_rate"))),
+        *((table, good.where(F.col("raw_table") == name)) for name, table in targets.items()),
         (UNLOADED_RESPONSES, unloaded(judged)),
     )
-
-    stored = (run.stored(table).select(*SNAPSHOT, F.lit(count).alias("count")) for count, table in ROW_COUNTS.items())
-    counts = (
-        reduce(DataFrame.union, stored)
-        .groupBy(*SNAPSHOT)
-        .agg(*(F.count_if(F.col("count") == count).alias(count) for count in ROW_COUNTS))
-    )
-    details = judged.select(*SNAPSHOT, "outcome").join(counts, list(SNAPSHOT), "left").fillna(0)
-    sums = {count: F.coalesce(F.sum(count), F.lit(0)) for count in ROW_COUNTS}
-    details, totals = materialize_measured(details, **_outcome_counts(), **sums)
-    logger.info("Loaded snapshots: %s", totals)
-    return LoadReport(details, unloaded(judged), totals)
+    logger.info("Loaded documents: %s", totals)
+    return LoadReport(judged.select("raw_table", "source_url", "outcome"), unloaded(judged), totals)
 
 
 def load_sets(responses: DataFrame, run: Run) -> LoadReport:
@@ -188,5 +196,35 @@ def unloaded(judged: DataFrame) -> DataFrame:
     return judged.where(F.col("outcome") != LOADED).select("source_url", "outcome", "http_status", "payload")
 
 
+def _append_snapshots(judged: DataFrame, run: Run) -> LoadReport:
+    judged = materialize(judged)
+    documents = feeds.loadable_snapshots(judged)
+    edges = shred_teammates(documents)
+    run.append(
+        (RAW_USAGE, shred_usage(documents)),
+        (RAW_MOVESETS, documents),
+        (RAW_TEAMMATES, edges.where(F.isnotnull("usage_rate"))),
+        (REJECTED_TEAMMATES, edges.where(F.isnull("usage_rate"))),
+        (UNLOADED_RESPONSES, unloaded(judged)),
+    )
+
+    stored = (run.stored(table).select(*SNAPSHOT, F.lit(count).alias("count")) for count, table in ROW_COUNTS.items())
+    counts = (
+        reduce(DataFrame.union, stored)
+        .groupBy(*SNAPSHOT)
+        .agg(*(F.count_if(F.col("count") == count).alias(count) for count in ROW_COUNTS))
+    )
+    details = judged.select(*SNAPSHOT, "outcome").join(counts, list(SNAPSHOT), "left").fillna(0)
+    sums = {count: F.coalesce(F.sum(count), F.lit(0)) for count in ROW_COUNTS}
+    details, totals = materialize_measured(details, **_outcome_counts(), **sums)
+    logger.info("Loaded snapshots: %s", totals)
+    return LoadReport(details, unloaded(judged), totals)
+
+
+def _judged_by(landed_files: DataFrame, is_good: Column) -> DataFrame:
+    outcome = F.when(is_good, LOADED).otherwise(FAILED)
+    return landed_files.withColumns({"outcome": outcome, "http_status": F.lit(None).cast("int")})
+
+
 def _outcome_counts() -> dict[str, Column]:
     return {outcome: F.count_if(F.col("outcome") == outcome) for outcome in (LOADED, SKIPPED, FAILED)}

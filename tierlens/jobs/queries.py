@@ -42,8 +42,8 @@ def snapshot_backfill(
 def load_summary(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """Run a backfill and total its snapshots and stored rows, by outcome and overall."""
     totals = (F.sum(count).alias(count) for count in ingest.ROW_COUNTS)
-    summary = snapshot_backfill(spark, data_dir, run_time).rollup("outcome").agg(F.count("*").alias("snapshots"), *totals)
-    return summary.fillna({"outcome": "total"})
+    details = snapshot_backfill(spark, data_dir, run_time)
+    return details.rollup("outcome").agg(F.count("*").alias("snapshots"), *totals).fillna({"outcome": "total"})
 
 
 def snapshot_outcomes(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
@@ -60,7 +60,8 @@ def catalog_ingest(
     """Load the catalog into empty raw tables, and report on each endpoint and their total."""
     responses = TableStore(spark, data_dir).read(tables.CATALOG_RESPONSES)
     report = ingest.load_catalog(responses, Run(TableStore.temporary(spark), run_time), endpoint)
-    total = report.details.agg(F.lit("total").alias("endpoint"), *(F.sum(count).alias(count) for count in report.totals))
+    sums = (F.sum(count).alias(count) for count in report.totals)
+    total = report.details.agg(F.lit("total").alias("endpoint"), *sums)
     return report.details.unionByName(total, allowMissingColumns=True)
 
 
@@ -81,7 +82,7 @@ def monthly_refresh(spark: SparkSession, data_dir: str, run_time: datetime = DEF
     """Do the monthly run on a copy of the raw tables, and return the result of every check."""
     source, store = TableStore(spark, data_dir), TableStore.temporary(spark)
     maintenance.copy_tables(source, store)
-    return refresh(source, store, run_time).quality.checks
+    return refresh(source, store, run_time).quality.as_dataframe(spark)
 
 
 def refresh_restart(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:

@@ -53,8 +53,6 @@ def refresh(landing: TableStore, store: TableStore, run_time: datetime) -> Refre
 
 def check_models(warehouse: Warehouse, store: TableStore, checked_at: datetime) -> QualityReport:
     """Run all declared checks and keep their results in ``quality_results``."""
-    results = quality_report(warehouse.model, rules.ALL).checks
-    store.replace(QUALITY_RESULTS, results.withColumn("checked_at", F.lit(checked_at)))
-    report = QualityReport(store.read(QUALITY_RESULTS).drop("checked_at"))
-    report.log()
+    report = quality_report(warehouse.model, rules.ALL)
+    store.replace(QUALITY_RESULTS, report.as_dataframe(store.spark).withColumn("checked_at", F.lit(checked_at)))
     return report

@@ -6,8 +6,8 @@ Every target in a tier's history is a candidate for every source there. Its scor
 - ``walk``: the chance of reaching it in two steps along regular partners;
 - ``courted``: whether it already lists the source as a teammate.
 
-The last two are zero for most pairs, and those pairs are ordered by popularity alone. Scoring the pairs that have either,
-plus just enough of the most popular targets, therefore finds exactly the best candidates without forming all pairs.
+The last two are zero for most pairs, and those pairs are ordered by popularity alone. Scoring the pairs that have
+either, plus just enough of the most popular targets, finds exactly the best candidates without forming all pairs.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -27,6 +27,8 @@ FEATURES = ("popularity", "walk", "courted")
 # How many of an entity's most frequent partners count as regular, for the first and the second step of a walk.
 REGULAR_PARTNERS = (6, 20)
 
+PLACES_PER_PIECE = 10_000
+
 _PAIR = [*SERIES, "teammate_name"]
 
 
@@ -36,7 +38,7 @@ def recommend_partners(edges: DataFrame, k: int) -> Scored:
     The weights are learned one month earlier, by predicting the last month of the history from the months before it.
     The metrics are the hits of the model and of simply recommending the most popular targets.
     """
-    history, held_out = _split_off_latest_month(materialize(partnerships(edges)))
+    history, held_out = _split_off_latest_month(pair_histories(edges))
     weights, candidates = run_together(
         edges.sparkSession, [lambda: learn_weights(history, k), lambda: _with_hits(shortlist(history, k), held_out)]
     )
@@ -50,6 +52,12 @@ def recommend_partners(edges: DataFrame, k: int) -> Scored:
     return Scored(best, {**metrics, "popularity_hits": popularity_hits})
 
 
+def pair_histories(edges: DataFrame) -> DataFrame:
+    """One row per directed pair of a tier, with the rate of each month in which it was ``seen``."""
+    seen = F.collect_list(F.struct("month", "usage_rate")).alias("seen")
+    return materialize(partnerships(edges).groupBy(_PAIR).agg(seen))
+
+
 def learn_weights(history: DataFrame, k: int) -> dict[str, float]:
     """The weight of each feature. None is negative, which the shortlist relies on."""
     earlier, latest = _split_off_latest_month(history)
@@ -59,13 +67,13 @@ def learn_weights(history: DataFrame, k: int) -> dict[str, float]:
 
 def shortlist(history: DataFrame, k: int) -> DataFrame:
     """The new pairs that can be among a source's ``k`` best under any non-negative weights, with their features."""
-    known = materialize(history.groupBy(_PAIR).agg(F.count("*").alias("months"), F.max("usage_rate").alias("rate")))
+    known = materialize(history.selectExpr(*_PAIR, "size(seen) AS months", "array_max(seen.usage_rate) AS rate"))
     sources = known.groupBy(*SERIES).agg(F.count("*").alias("partners"), F.sum("months").alias("edges"))
     targets = _ranked_targets(known)
 
     # Among the first places, at most a source's own partners and itself are ruled out.
-    places = F.explode(F.sequence(F.lit(1).cast("long"), F.col("partners") + 1 + k))
-    popular = lookup(sources.select(*SERIES, places.alias("place")), targets, ["tier", "place"], "inner")
+    places = _first_places(sources.withColumn("places", F.col("partners") + 1 + k))
+    popular = lookup(places, targets, ["tier", "place"], "inner")
     reversed_pairs = known.select("tier", "teammate_name", "pokemon_name").toDF(*_PAIR)
     courted = lookup(reversed_pairs, sources, SERIES, "left_semi")
     evidence = (
@@ -80,6 +88,13 @@ def shortlist(history: DataFrame, k: int) -> DataFrame:
     return lookup(evidence, targets, ["tier", "teammate_name"], "inner").select(*_PAIR, *FEATURES)
 
 
+def _first_places(sources: DataFrame) -> DataFrame:
+    """Each ``place`` from 1 to a source's ``places``. A hub's long run is dealt out to many tasks in pieces."""
+    pieces = sources.withColumn("start", F.expr(f"explode(sequence(1, places, {PLACES_PER_PIECE}))"))
+    run = f"explode(sequence(start, least(start + {PLACES_PER_PIECE - 1}, places))) AS place"
+    return pieces.repartition(*SERIES, "start").selectExpr(*SERIES, run)
+
+
 def _ranked_targets(known: DataFrame) -> DataFrame:
     incoming = known.groupBy("tier", "teammate_name").agg(F.sum("months").alias("incoming"))
     block = F.struct((-F.col("incoming")).alias("rarity"), F.left("teammate_name", F.lit(1)).alias("initial"))
@@ -90,20 +105,33 @@ def _ranked_targets(known: DataFrame) -> DataFrame:
 
 
 def _walks(known: DataFrame, sources: DataFrame) -> DataFrame:
-    regular = top_per_group(known, SERIES, [F.desc("months"), F.desc("rate"), "teammate_name"], max(REGULAR_PARTNERS))
-    steps = regular.join(sources, list(SERIES)).withColumn("chance", F.col("months") / F.col("edges"))
-    first, second = (steps.where(F.col("position") <= count).select(*_PAIR, "chance") for count in REGULAR_PARTNERS)
-    first, second = first.toDF(*SERIES, "via", "first"), second.toDF("tier", "via", "teammate_name", "second")
-    return lookup(first, second, ["tier", "via"], "inner").withColumn("walk", F.col("first") * F.col("second"))
+    """Second steps travel as one list per first step, and are unfolded only where a source's walks are summed."""
+    first_steps, second_steps = REGULAR_PARTNERS
+    regular = top_per_group(known, SERIES, [F.desc("months"), F.desc("rate"), "teammate_name"], second_steps)
+    step = F.struct("position", "teammate_name", (F.col("months") / F.col("edges")).alias("chance"))
+    steps = regular.join(sources, list(SERIES)).groupBy(*SERIES).agg(F.collect_list(step).alias("steps"))
+    first = steps.select(*SERIES, F.inline("steps")).where(F.col("position") <= first_steps).drop("position")
+    return (
+        lookup(first.toDF(*SERIES, "via", "first"), steps.toDF("tier", "via", "steps"), ["tier", "via"], "inner")
+        .repartition(*SERIES)
+        .select(*SERIES, "first", F.inline("steps"))
+        .groupBy(_PAIR)
+        .agg(F.sum(F.col("first") * F.col("chance")).alias("walk"))
+    )
 
 
 def _evidence(pairs: DataFrame, **given: Column) -> DataFrame:
     return pairs.select(*_PAIR, *(given.get(name, F.lit(0.0)).alias(name) for name in ("walk", "courted", "known")))
 
 
-def _split_off_latest_month(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
-    dated = lookup(edges, latest_months(edges).withColumnRenamed("month", "latest"), ["tier"], "inner")
-    return dated.where("month < latest").drop("latest"), dated.where("month = latest").drop("latest")
+def _split_off_latest_month(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The pair histories as they were before each tier's latest month, and the pairs seen in that month."""
+    latest = latest_months(pairs.withColumn("month", F.array_max("seen.month")))
+    dated = lookup(pairs, latest, ["tier"], "inner")
+    earlier = dated.where(F.array_min("seen.month") < F.col("month")).select(
+        *_PAIR, F.filter("seen", lambda sighting: sighting["month"] < F.col("month")).alias("seen")
+    )
+    return earlier, dated.where(F.array_max("seen.month") == F.col("month"))
 
 
 def _with_hits(candidates: DataFrame, outcome: DataFrame) -> DataFrame:

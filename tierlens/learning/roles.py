@@ -20,7 +20,9 @@ def stat_roles(dim_pokemon: DataFrame, roles: int, seed: int = 0) -> DataFrame:
     profiles, totals = materialize_measured(profiles, entities=F.count("*"))
     if totals["entities"]:
         points = profiles.withColumn("features", feature_vector(STATS))
-        assigned = KMeans(k=roles, seed=seed, maxIter=100, predictionCol="role").fit(points).transform(points)
+        # The default solver fails when there are fewer distinct profiles than roles.
+        estimator = KMeans(k=roles, seed=seed, maxIter=100, solver="row", predictionCol="role")
+        assigned = estimator.fit(points).transform(points)
     else:
         assigned = profiles.withColumn("role", F.lit(0))
     means = assigned.groupBy("role").agg(F.struct(*(F.avg(stat).alias(stat) for stat in STATS)).alias("mean"))

@@ -2,7 +2,7 @@
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,12 +38,14 @@ def classify_viability(dim_pokemon: DataFrame, usage: DataFrame, top_rank: int)
         weak=F.count_if(~label & ~is_test),
         testable=F.least(F.count_if(label & is_test), F.count_if(~label & is_test)),
     )
-    examples = examples.withColumns({"features": _features(), "target": label.cast("double")})
+    examples = examples.withColumn("target", label.cast("double"))
 
     if counts["viable"] and counts["weak"]:
-        estimator = LogisticRegression(labelCol="target", probabilityCol="odds", regParam=0.02, tol=1e-4)
-        model = estimator.fit(examples.where(label.isNotNull() & ~is_test))
-        scored = model.transform(examples).withColumn("probability", vector_to_array("odds")[1])
+        training = examples.where(label.isNotNull() & ~is_test).withColumn("features", array_to_vector(_features()))
+        model = LogisticRegression(labelCol="target", regParam=0.02, tol=1e-4).fit(training)
+        terms = F.zip_with(_features(), F.lit(model.coefficients.toArray()), lambda value, weight: value * weight)
+        log_odds = F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term)
+        scored = examples.withColumn("probability", 1 / (1 + F.exp(-log_odds)))
     else:
         base_rate = (counts["viable"] + 1) / (counts["viable"] + counts["weak"] + 2)
         scored = examples.withColumn("probability", F.lit(base_rate))
@@ -58,8 +60,6 @@ def _features() -> Column:
     stats = [F.coalesce(stat, F.lit(0)).cast("double") for stat in STATS]
     missing = sum(F.isnull(stat).cast("double") for stat in STATS)
     offence = F.coalesce(F.greatest("attack", "sp_attack"), F.lit(0))
-    buckets = F.transform(F.array_compact(F.array(*TYPES)), lambda name: F.pmod(F.hash(name), F.lit(TYPE_INDICATORS)))
-    indicators = F.transform(
-        F.sequence(F.lit(0), F.lit(TYPE_INDICATORS - 1)), lambda bucket: F.array_contains(buckets, bucket).cast("double")
-    )
-    return array_to_vector(F.concat(F.array(*stats, sum(stats), missing, offence), indicators))
+    buckets = ", ".join(f"if({column} IS NULL, -1, pmod(hash({column}), {TYPE_INDICATORS}))" for column in TYPES)
+    indicators = F.expr(f"transform(sequence(0, {TYPE_INDICATORS - 1}), bucket -> double(bucket IN ({buckets})))")
+    return F.concat(F.array(*stats, sum(stats), missing, offence), indicators)

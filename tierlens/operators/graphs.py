@@ -1,6 +1,6 @@
 """Graph algorithms as joins and aggregations, so that no graph or neighbourhood has to fit in one task.
 
-Loops write their state to the shared folder after every step and bring back only a few totals. Where an operator takes
+Loops write their state to the shared folder as they go and bring back only a few totals. Where an operator takes
 ``scope``, those columns separate many independent graphs that are solved together.
 """
 
@@ -15,6 +15,7 @@ from tierlens.operators.ranking import first_per_key, top_per_group
 from tierlens.scratch import materialize, materialize_measured
 
 LINKS_PER_SLICE = 500_000
+STEPS_PER_WRITE = 4
 
 
 def follow_chains(starts: DataFrame, links: DataFrame) -> DataFrame:
@@ -41,9 +42,9 @@ def follow_chains(starts: DataFrame, links: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Label each linked ``node`` with a ``component``, which is one of the component's nodes.
 
-    ``links`` has ``node`` and ``neighbour``, with every link in both directions. Each step merges every node into the
-    neighbour with the lowest hash, which shrinks any graph by a constant factor on average, long paths included
-    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    ``links`` has ``node`` and ``neighbour``, with every link in both directions; a lone node is linked to itself.
+    Each step merges every node into the neighbour with the lowest hash, which shrinks any graph by a constant factor on
+    average, long paths included (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
     merges = []
     links, totals = materialize_measured(links.select(*scope, "node", "neighbour"), links=F.count("*"))
@@ -66,28 +67,18 @@ def label_communities(links: DataFrame, scope: Sequence[str], max_steps: int = 1
     ``links`` has ``node``, ``neighbour`` and a positive ``weight``, with every link in both directions. Labels spread
     until none changes; ``max_steps`` ends the rare case of nodes that keep swapping theirs.
     """
-    links = materialize(links)
-    labels = links.select(*scope, "node", F.col("node").alias("label")).distinct()
+    votes = materialize(_with_own_votes(links, scope))
+    labels = votes.where("node = neighbour").select(*scope, "node", F.col("node").alias("label"))
     for _ in range(max_steps):
-        labels, totals = materialize_measured(spread_labels(links, labels, scope), moved=F.count_if("has_moved"))
+        labels, totals = materialize_measured(_count_votes(votes, labels, scope), moved=F.count_if("has_moved"))
         if not totals["moved"]:
             break
     return labels.drop("has_moved")
 
 
 def spread_labels(links: DataFrame, labels: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Let each linked node take the label with the most weight among its neighbours, and say if it ``has_moved``.
-
-    A node's own label counts as much as its heaviest link, so that two nodes settle on one label instead of swapping.
-    """
-    own = links.groupBy(*scope, "node").agg(F.max("weight").alias("weight")).withColumn("neighbour", F.col("node"))
-    voters = labels.select(*scope, F.col("node").alias("neighbour"), "label")
-    tallies = (
-        lookup(links.unionByName(own), voters, [*scope, "neighbour"], "inner")
-        .groupBy(*scope, "node", "label")
-        .agg((-F.round(F.sum("weight"), 9)).alias("lightness"), F.every(F.expr("node != neighbour")).alias("has_moved"))
-    )
-    return first_per_key(tallies, [*scope, "node"], ["lightness", "label"]).drop("lightness")
+    """One step of label propagation: each linked node takes the label with the most weight among its neighbours."""
+    return _count_votes(_with_own_votes(links, scope), labels, scope).drop("has_moved")
 
 
 def in_both_directions(links: DataFrame) -> DataFrame:
@@ -103,46 +94,27 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
     ``links`` has one row per ``source`` and ``target`` with a positive ``weight``. Restarts, and the scores of nodes
     without outgoing links, are spread evenly. Every score ends within the relative ``tolerance`` of its limit.
     """
-    links = materialize(links)
-    ends = links.select(F.col("source").alias("node"), "weight").unionByName(
-        links.select(F.col("target").alias("node")), allowMissingColumns=True
-    )
+    links = materialize(links.withColumnRenamed("source", "node"))
+    ends = links.select("node", "weight").union(links.select("target", F.lit(None)))
     nodes = ends.groupBy("node").agg(F.count("weight").alias("out_links"), F.sum("weight").alias("out_weight"))
-    # Scores average 1 while iterating, and are scaled to sum to 1 at the end.
-    stranded = F.sum(F.when(F.col("out_links") == 0, F.col("score")).otherwise(0.0))
-    scores, totals = materialize_measured(nodes.withColumn("score", F.lit(1.0)), nodes=F.count("*"), stranded=stranded)
-    node_count = max(totals["nodes"], 1)
+    # Scores start at 1 and are scaled to sum to 1 only at the end.
+    score = F.col("score")
+    mass = {"total": F.sum(score), "restart": F.avg(score * F.when(F.col("out_links") > 0, 1 - damping).otherwise(1.0))}
+    scores, totals = materialize_measured(nodes.withColumn("score", F.lit(1.0)), **mass)
+    if not totals["total"]:
+        return scores.select("node", "score", "out_links")
     # A score's remaining error is at most the last step's largest change times the mean length of the walks to it.
-    settled = tolerance * (1 - damping) / (1 + math.log(node_count))
-
-    # The links are shuffled and sorted once. A hub's links are cut into slices, each of which gets a copy of its score.
-    slices = F.greatest(F.ceil(F.col("out_links") / LINKS_PER_SLICE), F.lit(1))
-    shares = (
-        lookup(links.withColumnRenamed("source", "node"), scores, ["node"], "inner")
-        .withColumns({"slice": one_slice("target", slices), "share": F.col("weight") / F.col("out_weight")})
-        .select("node", "slice", "target", "share")
-        .repartition("node", "slice")
-        .sortWithinPartitions("node", "slice")
-        .persist()
-    )
+    settled = tolerance * (1 - damping) / (1 + math.log(totals["total"]))
+
+    shares = _link_shares(links, scores).persist()
     try:
         while totals.get("change", math.inf) > settled:
-            received = (
-                shares.join(scores.select("node", "score", every_slice(slices).alias("slice")), ["node", "slice"])
-                .groupBy(F.col("target").alias("node"))
-                .agg(F.sum(F.col("score") * F.col("share")).alias("received"))
-            )
-            restart = 1 - damping + damping * totals["stranded"] / node_count
-            updated = (
-                scores.select("node", "out_links", F.col("score").alias("previous"))
-                .join(received, "node", "left")
-                .withColumn("score", restart + damping * F.coalesce("received", F.lit(0.0)))
-            )
-            change = F.coalesce(F.max(F.abs(1 - F.col("previous") / F.col("score"))), F.lit(0.0))
-            scores, totals = materialize_measured(updated, stranded=stranded, change=change)
+            for _ in range(STEPS_PER_WRITE):
+                scores = _pass_on_scores(shares, scores, damping, totals["restart"])
+            scores, totals = materialize_measured(scores, change=F.max(F.abs(1 - F.col("previous") / score)), **mass)
     finally:
         shares.unpersist()
-    return scores.select("node", (F.col("score") / node_count).alias("score"), "out_links")
+    return scores.select("node", (score / totals["total"]).alias("score"), "out_links")
 
 
 def strongest_triangles(links: DataFrame, scope: Sequence[str], k: int) -> DataFrame:
@@ -153,29 +125,82 @@ def strongest_triangles(links: DataFrame, scope: Sequence[str], k: int) -> DataF
     exact second pass sees a small part of a dense graph. Otherwise it sees all of it.
     """
     links = materialize(links)
-    heaviest = top_per_group(links, scope, [F.desc("weight"), "low", "high"], 6 * k).drop("position")
+    heaviest = materialize(top_per_group(links, scope, [F.desc("weight"), "low", "high"], 6 * k))
     floors = (
-        _top_triangles(materialize(heaviest), scope, k)
+        _top_triangles(heaviest, heaviest.select(*scope, "low", "high", "weight"), scope, k)
         .where(F.col("position") == k)
         .select(*scope, F.col("strength").alias("floor"))
     )
-    contenders = lookup(links, floors, scope).where("floor IS NULL OR weight >= floor").drop("floor")
-    return _top_triangles(materialize(contenders), scope, k)
+    contenders = materialize(lookup(links, floors, scope).where("floor IS NULL OR weight >= floor").drop("floor"))
+    return _top_triangles(contenders, _from_smaller_end(contenders, scope), scope, k)
+
+
+def _with_own_votes(links: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """A node's own label counts as much as its heaviest link, so that two nodes agree on one instead of swapping."""
+    own = links.groupBy(*scope, "node").agg(F.max("weight").alias("weight"))
+    return links.unionByName(own.withColumn("neighbour", F.col("node")))
+
+
+def _count_votes(votes: DataFrame, labels: DataFrame, scope: Sequence[str]) -> DataFrame:
+    voters = labels.selectExpr(*scope, "node AS neighbour", "label")
+    tallies = (
+        lookup(votes, voters, [*scope, "neighbour"], "inner")
+        .groupBy(*scope, "node", "label")
+        .agg(F.expr("-round(sum(weight), 9) AS lightness"), F.expr("every(node != neighbour) AS has_moved"))
+    )
+    return first_per_key(tallies, [*scope, "node"], ["lightness", "label"]).drop("lightness")
 
 
-def _top_triangles(links: DataFrame, scope: Sequence[str], k: int) -> DataFrame:
-    """Find each triangle from its corner with the fewest links, so that a hub's neighbours are never paired up."""
+def _link_shares(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The share of its score that each node passes to each target, shuffled and sorted once for all steps.
+
+    A hub's links are cut into slices. Every node also gets an empty link to itself that carries its ``own_links``, so
+    that it stays in the result even if nothing points at it.
+    """
+    shares = lookup(links, nodes, ["node"], "inner").select(
+        "node",
+        "target",
+        one_slice("target", _slices()).alias("slice"),
+        (F.col("weight") / F.col("out_weight")).alias("share"),
+    )
+    to_itself = nodes.selectExpr("node", "node AS target", "0 AS slice", "0 AS share", "out_links AS own_links")
+    shares = shares.unionByName(to_itself, allowMissingColumns=True)
+    return shares.repartition("node", "slice").sortWithinPartitions("node", "slice")
+
+
+def _pass_on_scores(shares: DataFrame, scores: DataFrame, damping: float, restart: float) -> DataFrame:
+    return (
+        shares.join(scores.select("node", "score", every_slice(_slices()).alias("slice")), ["node", "slice"])
+        .groupBy("target")
+        .agg(
+            restart + damping * F.expr("sum(score * share)"),
+            F.expr("max(score) FILTER (WHERE own_links IS NOT NULL)"),
+            F.max("own_links"),
+        )
+        .toDF("node", "score", "previous", "out_links")
+    )
+
+
+def _slices() -> Column:
+    return F.expr(f"1 + out_links DIV {LINKS_PER_SLICE}")
+
+
+def _from_smaller_end(links: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Point each link away from its end with fewer links, so that a hub's neighbours are never paired up."""
     degrees = links.select(*scope, F.explode(F.array("low", "high")).alias("node")).groupBy(*scope, "node").count()
-    sized = links
     for end in ("low", "high"):
-        sized = lookup(sized, degrees.toDF(*scope, end, f"{end}_degree"), [*scope, end], "inner")
+        links = lookup(links, degrees.toDF(*scope, end, f"{end}_degree"), [*scope, end], "inner")
     from_low = F.col("low_degree") <= F.col("high_degree")
-    arms = sized.select(
+    return links.select(
         *scope,
         F.when(from_low, F.col("low")).otherwise(F.col("high")),
         F.when(from_low, F.col("high")).otherwise(F.col("low")),
         "weight",
     )
+
+
+def _top_triangles(links: DataFrame, arms: DataFrame, scope: Sequence[str], k: int) -> DataFrame:
+    """Close pairs of ``arms`` into triangles. The arms are the links, directed so that they form no cycle."""
     triangles = (
         arms.toDF(*scope, "corner", "low", "low_weight")
         .join(arms.toDF(*scope, "corner", "high", "high_weight"), [*scope, "corner"])

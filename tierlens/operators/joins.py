@@ -13,9 +13,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     of ``rows``. It can only split a join whose inputs both come straight from a shuffle, which is not the case when
     the table was just aggregated by the same key. Joining on the key's hash as well rules that reuse out.
     """
-    key_hash = F.xxhash64(*on)
-    joined = rows.withColumn("_key_hash", key_hash).join(table.withColumn("_key_hash", key_hash), [*on, "_key_hash"], how)
-    return joined.drop("_key_hash")
+    left, right = (side.withColumn("_key_hash", F.xxhash64(*on)) for side in (rows, table))
+    return left.join(right, [*on, "_key_hash"], how).drop("_key_hash")
 
 
 def salted_join(

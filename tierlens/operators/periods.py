@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tierlens.operators.joins import lookup
 
 
-def compare_periods(rows: DataFrame, group: Sequence[str], period: str, member: str, values: Sequence[str]) -> DataFrame:
+def compare_periods(
+    rows: DataFrame, group: Sequence[str], period: str, member: str, values: Sequence[str]
+) -> DataFrame:
     """Line up every observed period of a group with the one before it, member by member.
 
     ``rows`` holds at most one row per group, period and member. The result has the group, the period,

@@ -1,6 +1,6 @@
 """Choosing and numbering rows within groups, without ever sending a whole group to one task."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,12 +13,12 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]
 
     The remaining columns break ties from left to right, so the choice never depends on the order of the input.
     """
-    return _extreme_per_key(rows, keys, order_by, F.max)
+    return _extreme_per_key(rows, keys, order_by, "max")
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """One whole row per key: the least by ``order_by`` and then by the remaining columns."""
-    return _extreme_per_key(rows, keys, order_by, F.min)
+    return _extreme_per_key(rows, keys, order_by, "min")
 
 
 def top_per_group(
@@ -48,9 +48,8 @@ def number_in_blocks(
     return numbered.drop("_block", "_ahead")
 
 
-def _extreme_per_key(
-    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], extreme: Callable[[Column], Column]
-) -> DataFrame:
+def _extreme_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], extreme: str) -> DataFrame:
     tie_breakers = [column for column in rows.columns if column not in (*keys, *order_by)]
-    winners = rows.groupBy(*keys).agg(extreme(F.struct(*order_by, *tie_breakers)).alias("_winner"))
-    return winners.select(*(column if column in keys else f"_winner.{column}" for column in rows.columns))
+    compared = ", ".join(f"`{column}`" for column in (*order_by, *tie_breakers))
+    winners = rows.groupBy(*keys).agg(F.expr(f"{extreme}(struct({compared})) AS _winner"))
+    return winners.selectExpr(*(f"`{column}`" if column in keys else f"_winner.`{column}`" for column in rows.columns))

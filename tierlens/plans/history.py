@@ -1,6 +1,6 @@
 """The entity dimension over time, recovered from repeated catalog loads."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tierlens.plans.marts import STATS, TYPES, with_types_and_stats
@@ -12,21 +12,23 @@ TRACKED = ("pokemon_name", *TYPES, *STATS)
 def catalog_history(raw_pokemon: DataFrame) -> DataFrame:
     """One row per version of an entity. A load starts a version if a tracked value differs from the load before.
 
-    Copies are removed first, so the windows see one narrow row per id and load.
+    Copies are removed first and unchanged reloads day by day, so however often an id is loaded, the window over its
+    whole history sees only its versions and one row per day.
     """
     loads = with_types_and_stats(stage_pokemon(current_documents(raw_pokemon, per_load=True))).select(
         "pokemon_id", "ingested_at", F.struct(*TRACKED).alias("tracked")
     )
+    within_day = Window.partitionBy("pokemon_id", F.to_date("ingested_at")).orderBy("ingested_at")
     in_order = Window.partitionBy("pokemon_id").orderBy("ingested_at")
-    is_change = ~F.col("tracked").eqNullSafe(F.lag("tracked").over(in_order))
-    return (
-        loads.withColumn("is_change", is_change)
-        .where("is_change")
-        .select(
-            "pokemon_id",
-            F.row_number().over(in_order).cast("long").alias("version"),
-            F.col("ingested_at").alias("valid_from"),
-            F.lead("ingested_at").over(in_order).alias("valid_to"),
-            "tracked.*",
-        )
+    return _changes(_changes(loads, within_day), in_order).select(
+        "pokemon_id",
+        F.row_number().over(in_order).cast("long").alias("version"),
+        F.col("ingested_at").alias("valid_from"),
+        F.lead("ingested_at").over(in_order).alias("valid_to"),
+        "tracked.*",
     )
+
+
+def _changes(loads: DataFrame, in_order: WindowSpec) -> DataFrame:
+    is_change = ~F.col("tracked").eqNullSafe(F.lag("tracked").over(in_order))
+    return loads.withColumn("is_change", is_change).where("is_change").drop("is_change")

@@ -17,7 +17,7 @@ NEUTRAL = 1.0
 
 def learnable_moves() -> Column:
     """The move names of a staged entity, in list order and with repeats."""
-    return texts_in("moves_json", "$.move.name")
+    return texts_in("moves_json", "move", "name")
 
 
 def movepool(pokemon: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def type_matchups(types: DataFrame, max_id: int = LAST_BATTLE_TYPE_ID) -> DataFr
     A pair gives one row per mention, or one neutral row without any. ``types`` has one row per id, so ``max_id``
     bounds both axes and the matrix can be unfolded from a single row.
     """
-    lists = (texts_in(name, "$.name").alias(name) for name in MULTIPLIERS)
+    lists = (texts_in(name, "name").alias(name) for name in MULTIPLIERS)
     axis = types.where(F.col("type_id") <= max_id).agg(F.collect_list(F.struct("type_name", *lists)).alias("types"))
     pairs = axis.select(F.col("types.type_name").alias("defenders"), F.inline("types")).withColumn(
         "defending_type", F.explode("defenders")

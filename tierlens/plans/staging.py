@@ -7,7 +7,7 @@ converted is null and leaves the other fields alone.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierlens.functions.documents import boolean_at, integer_at, node_at, text_at
+from tierlens.functions.documents import boolean_at, field_of, integer_at, text_at
 from tierlens.functions.keys import surrogate_key
 from tierlens.operators.columns import with_column_once
 from tierlens.operators.ranking import latest_per_key
@@ -31,8 +31,7 @@ DOCUMENT_PRECEDENCE = ("ingested_at", "payload")
 
 def current_documents(raw: DataFrame, per_load: bool = False) -> DataFrame:
     """The latest document of each catalog id, or of each id and load. Documents without an id are left out."""
-    document_id = integer_at(F.from_json("payload", "id variant")["id"])
-    identified = with_column_once(raw, "id", document_id).where(F.col("id").isNotNull())
+    identified = with_column_once(raw, "id", integer_at(field_of("payload", "id"))).where("id IS NOT NULL")
     if per_load:
         return latest_per_key(identified, ["id", "ingested_at"], ["payload"]).drop("id")
     return latest_per_key(identified, ["id"], DOCUMENT_PRECEDENCE).drop("id")
@@ -110,7 +109,7 @@ def stage_evolutions(raw: DataFrame) -> DataFrame:
         raw,
         "id variant, chain string",
         chain_id=integer_at("doc.id"),
-        base_species=text_at(F.from_json("doc.chain", "species variant")["species"], "$.name"),
+        base_species=text_at(field_of("doc.chain", "species"), "$.name"),
         chain_json=_subtree("chain"),
     )
 
@@ -146,12 +145,11 @@ def stage_sets(raw: DataFrame) -> DataFrame:
 def _project(raw: DataFrame, layout: str, **columns: Column) -> DataFrame:
     """Parse each payload once into ``doc`` and select ``columns`` from it, followed by the row's provenance."""
     parsed = with_column_once(raw, "doc", F.from_json("payload", layout))
-    return parsed.select(*(value.alias(name) for name, value in columns.items()), "ingested_at", "source_url")
+    provenance = ("ingested_at", "source_url")
+    return parsed.select(*columns.values(), *provenance).toDF(*columns, *provenance)
 
 
 def _subtree(path: str) -> Column:
     """The JSON text of a field declared as a string. Only a scalar, which loses its quotes, needs a second parse."""
-    text = F.col(f"doc.{path}")
-    return F.when(text.isNull() | F.left(text, F.lit(1)).isin("[", "{"), text).otherwise(
-        F.to_json(node_at(F.try_parse_json("payload"), f"$.{path}"))
-    )
+    scalar = f"to_json(try_variant_get(try_parse_json(payload), '$.{path}'))"
+    return F.expr(f"if(left(doc.{path}, 1) NOT IN ('{{', '['), {scalar}, doc.{path})")

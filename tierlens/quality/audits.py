@@ -3,16 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierlens.functions.documents import object_at
 from tierlens.functions.names import fold
-from tierlens.operators.columns import with_column_once
 from tierlens.operators.joins import lookup
 from tierlens.operators.periods import compare_periods
 from tierlens.operators.ranking import latest_per_key
 from tierlens.operators.similarity import within_one_edit
 from tierlens.plans.matching import with_entity, with_move
 from tierlens.scratch import materialize
-from tierlens.sources.snapshots import untyped_entries
+from tierlens.sources.snapshots import with_weights
 from tierlens.sources.tables import LOAD, SNAPSHOT
 
 
@@ -23,15 +21,15 @@ def load_reconciliation(raw_movesets: DataFrame, raw_usage: DataFrame, raw_teamm
     """
 
     def add_teammates(total: Column, entry: Column) -> Column:
-        return total + F.coalesce(F.array_size(F.map_keys(object_at(entry, "$.Teammates"))), F.lit(0))
+        return total + F.coalesce(F.array_size(F.map_keys(entry["Teammates"])), F.lit(0))
 
     documents = raw_movesets.groupBy(*LOAD).agg(F.count("*").alias("documents"), F.max("payload").alias("payload"))
-    entries = F.coalesce(F.map_values(untyped_entries("payload")), F.array())
-    loads = with_column_once(documents, "entries", entries).select(
+    entries = F.coalesce(F.map_values("entries"), F.array())
+    loads = with_weights(documents, "Teammates").select(
         *LOAD,
         "documents",
-        F.size("entries").cast("long").alias("expected_usage"),
-        F.aggregate("entries", F.lit(0).cast("long"), add_teammates).alias("expected_teammates"),
+        F.size(entries).cast("long").alias("expected_usage"),
+        F.aggregate(entries, F.lit(0).cast("long"), add_teammates).alias("expected_teammates"),
     )
     for raw, count in ((raw_usage, "usage_rows"), (raw_teammates, "teammate_rows")):
         loads = loads.join(raw.groupBy(*LOAD).agg(F.count("*").alias(count)), list(LOAD), "full")
@@ -90,7 +88,7 @@ def name_resolution(usage: DataFrame, dim_pokemon: DataFrame) -> DataFrame:
     """Propose an entity for each unmatched usage name: the closest whose folded name or species is within one edit."""
     entities = materialize(dim_pokemon.select("pokemon_id", "pokemon_name", "species_name"))
     names = with_entity(usage.select("pokemon_name").distinct(), entities, ["pokemon_id"])
-    missed = materialize(names.where(F.isnull("pokemon_id")).select("pokemon_name", fold("pokemon_name").alias("sought")))
+    missed = materialize(names.where("pokemon_id IS NULL").select("pokemon_name", fold("pokemon_name").alias("sought")))
     spellings = entities.select(
         "pokemon_id",
         F.col("pokemon_name").alias("catalog_name"),

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from tierlens.plans.warehouse import Warehouse
 from tierlens.quality import audits, checks, rules
-from tierlens.quality.report import QualityReport, quality_report
-from tierlens.scratch import materialize
+from tierlens.quality.report import quality_report
 from tierlens.sources import tables
 from tierlens.sources.store import TableStore
 
@@ -111,9 +110,7 @@ def move_legality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _report(spark: SparkSession, data_dir: str, expectations: Iterable[rules.Expectations]) -> DataFrame:
-    report = QualityReport(materialize(quality_report(Warehouse.at(spark, data_dir).model, expectations).checks))
-    report.log()
-    return report.checks
+    return quality_report(Warehouse.at(spark, data_dir).model, expectations).as_dataframe(spark)
 
 
 def _combine(violations: dict[tuple[str, str], DataFrame]) -> DataFrame:

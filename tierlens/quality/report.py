@@ -1,54 +1,59 @@
-"""Evaluating any number of checks in one job, with one pass over each model.
+"""Evaluating all checks of a model in one pass over it.
 
-Each row of a model emits *evidence* for the checks it matters to: a check's number and a value. All evidence is counted
-by a single aggregation, after which a check's failures follow from its counts alone.
+Each row emits *evidence* for the checks it matters to: a check's number and a value. A single aggregation counts the
+evidence, after which a check's failures follow from its counts alone. The models are checked side by side.
 """
 
 import logging
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from itertools import groupby
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierlens.quality.rules import Expectations
+from tierlens.session import run_together
 
 logger = logging.getLogger(__name__)
 
-NOT_NULL, UNIQUE, ACCEPTED_VALUES, RELATIONSHIPS = "not_null", "unique", "accepted_values", "relationships"
-_ROW_COUNT = "row_count"
+# What each kind of check counts among its evidence as failures.
+_FAILURES = {"not_null": "rows", "unique": "repeated_values", "accepted_values": "values", "relationships": "rows"}
+
+
+class CheckResult(NamedTuple):
+    """What one check found, and the size of the model that it looked at."""
+
+    model: str
+    column_name: str
+    check_name: str
+    failures: int
+    model_rows: int
 
 
 @dataclass(frozen=True)
 class QualityReport:
-    """One row per check, passing ones included, with its ``failures`` and the ``model_rows`` it looked at."""
+    """The result of every check, passing ones included."""
 
-    checks: DataFrame
+    results: Sequence[CheckResult]
 
     @property
-    def failed(self) -> DataFrame:
+    def failed(self) -> list[CheckResult]:
         """The checks that found something."""
-        return self.checks.where("failures > 0")
+        return [result for result in self.results if result.failures]
 
     @property
     def passed(self) -> bool:
         """Whether every check passed."""
-        return self.failed.isEmpty()
+        return not self.failed
 
-    def log(self) -> None:
-        """Log the overall verdict."""
-        if self.passed:
-            logger.info("All quality checks passed")
-        else:
-            logger.warning("%d quality checks failed", self.failed.count())
+    def as_dataframe(self, spark: SparkSession) -> DataFrame:
+        """One row per check."""
+        return spark.createDataFrame(pa.Table.from_pylist([result._asdict() for result in self.results]))
 
 
-@dataclass(frozen=True)
-class _Check:
-    model: str
+class _Check(NamedTuple):
     column: str
     kind: str
     evidence: Column
@@ -56,59 +61,56 @@ class _Check:
 
 
 def quality_report(model: Callable[[str], DataFrame], expectations: Iterable[Expectations]) -> QualityReport:
-    """Run every check on the models that ``model`` returns by name.
+    """Run every check on the models that ``model`` returns by name, and log the overall verdict.
 
     Not-null and relationship checks count rows; unique and accepted-values checks count distinct values.
     """
-    checks = list(enumerate(check for expected in expectations for check in _checks_of(expected)))
-    evidence = reduce(DataFrame.unionByName, _evidence(model, checks))
-    tallies = (
-        evidence.where(F.isnotnull("value"))
-        .groupBy("check", "value")
-        .agg(F.count("*").alias("rows"), F.max("is_parent").alias("has_parent"))
-        .where(~F.col("has_parent"))
-        .groupBy("check")
-        .agg(F.sum("rows").alias("rows"), F.count("*").alias("values"), F.count_if(F.col("rows") > 1).alias("repeated"))
-    )
-    described = [
-        {"check": number, "model": check.model, "column_name": check.column, "check_name": check.kind}
-        for number, check in checks
-    ]
-    kind = F.col("check_name")
-    failures = F.when(kind == UNIQUE, F.col("repeated")).when(kind == ACCEPTED_VALUES, F.col("values"))
-    model_rows = F.max(F.when(kind == _ROW_COUNT, F.col("rows"))).over(Window.partitionBy("model"))
-    return QualityReport(
-        evidence.sparkSession.createDataFrame(pa.Table.from_pylist(described))
-        .join(tallies, "check", "left")
-        .fillna(0)
-        .withColumns({"failures": failures.otherwise(F.col("rows")), "model_rows": model_rows})
-        .where(kind != _ROW_COUNT)
-        .select("model", "column_name", "check_name", "failures", "model_rows")
-    )
+    suites = [(expected.model, list(_checks_of(expected))) for expected in expectations]
+    tallies = [_tally(model, name, checks) for name, checks in suites]
+    collected = run_together(tallies[0].sparkSession, [tally.collect for tally in tallies])
+
+    results = []
+    for (name, checks), rows in zip(suites, collected, strict=True):
+        counts = {(row.check, count): row[count] for row in rows for count in _FAILURES.values()}
+        model_rows = counts.get((len(checks), "rows"), 0)
+        for number, check in enumerate(checks):
+            failures = counts.get((number, _FAILURES[check.kind]), 0)
+            results.append(CheckResult(name, check.column, check.kind, failures, model_rows))
+    report = QualityReport(results)
+    level = logging.INFO if report.passed else logging.WARNING
+    logger.log(level, "%d of %d quality checks failed", len(report.failed), len(results))
+    return report
 
 
 def _checks_of(expected: Expectations) -> Iterator[_Check]:
     """Each check with the value that a row gives as evidence; null if it gives none."""
-    name = expected.model
-    yield _Check(name, "*", _ROW_COUNT, F.lit(""))
     for column in (*expected.keys, *expected.not_null):
-        yield _Check(name, column, NOT_NULL, F.when(F.isnull(column), ""))
+        yield _Check(column, "not_null", F.expr(f"if(`{column}` IS NULL, '', NULL)"))
     for column in expected.keys:
-        yield _Check(name, column, UNIQUE, F.col(column))
+        yield _Check(column, "unique", _as_text(column))
     for column, accepted in expected.accepted_values.items():
-        yield _Check(name, column, ACCEPTED_VALUES, F.when(~F.col(column).isin(*accepted), F.col(column)))
+        yield _Check(column, "accepted_values", F.when(~F.col(column).isin(*accepted), _as_text(column)))
     for column, parent in expected.relationships.items():
-        yield _Check(name, column, RELATIONSHIPS, F.col(column), parent)
+        yield _Check(column, "relationships", _as_text(column), parent)
 
 
-def _evidence(model: Callable[[str], DataFrame], checks: list[tuple[int, _Check]]) -> Iterator[DataFrame]:
-    """The evidence of each model, then the parent values that cancel the evidence of each relationship."""
-    for name, of_model in groupby(checks, key=lambda numbered: numbered[1].model):
-        pairs = [(F.lit(number), check.evidence.cast("string")) for number, check in of_model]
-        stacked = F.stack(F.lit(len(pairs)), *(part for pair in pairs for part in pair))
-        yield model(name).select(stacked.alias("check", "value"), F.lit(False).alias("is_parent"))
-    for number, check in checks:
+def _tally(model: Callable[[str], DataFrame], name: str, checks: Sequence[_Check]) -> DataFrame:
+    """At most one row of counts per check. One more, to which every row gives evidence, counts the model."""
+    values = F.posexplode(F.array(*(check.evidence for check in checks), F.lit(""))).alias("check", "value")
+    evidence = model(name).select(values, F.lit(False).alias("is_parent"))
+    for number, check in enumerate(checks):
         if check.parent:
             parent, column = check.parent
-            value = F.col(column).cast("string")
-            yield model(parent).select(F.lit(number).alias("check"), value.alias("value"), F.lit(True).alias("is_parent"))
+            evidence = evidence.union(model(parent).select(F.lit(number), _as_text(column), F.lit(True)))
+    return (
+        evidence.where("value IS NOT NULL")
+        .groupBy("check", "value")
+        .agg(F.expr("count(*) AS rows"), F.expr("max(is_parent) AS has_parent"))
+        .where("NOT has_parent")
+        .groupBy("check")
+        .agg(F.expr("sum(rows) AS rows"), F.expr("count(*) AS values"), F.expr("count_if(rows > 1) AS repeated_values"))
+    )
+
+
+def _as_text(column: str) -> Column:
+    return F.expr(f"cast(`{column}` AS string)")

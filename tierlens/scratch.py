@@ -5,7 +5,7 @@ import threading
 import uuid
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tierlens.filesystem import Location
 
@@ -34,10 +34,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Materialize ``rows`` and evaluate aggregates over them in the same pass, as loops need for their stop test."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, *(measure.alias(name) for name, measure in measures.items())))
-    return stored, observation.get
+    """Materialize ``rows`` and evaluate aggregates over them, as loops need for their stop test."""
+    stored = materialize(rows)
+    return stored, dict(zip(measures, stored.agg(*measures.values()).first(), strict=True))
 
 
 def _shared_folder(spark: SparkSession) -> str:

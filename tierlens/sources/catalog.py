@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierlens.functions.documents import is_json_object, list_at, text_at
+from tierlens.functions.documents import field_of, is_json_object, list_at, text_at
 from tierlens.operators.graphs import follow_chains
 from tierlens.operators.joins import lookup
 from tierlens.sources import tables
@@ -38,7 +38,7 @@ def walked_pages(judged: DataFrame) -> DataFrame:
     """
     first_pages = judged.where(F.col("source_url").endswith("&offset=0")).select(F.col("source_url").alias("node"))
     links = judged.where(F.col("outcome") == LOADED).select(
-        F.col("source_url").alias("node"), text_at(F.from_json("payload", "next variant")["next"]).alias("next")
+        F.col("source_url").alias("node"), text_at(field_of("payload", "next")).alias("next")
     )
     visited = follow_chains(first_pages, links).select(F.col("node").alias("source_url"))
     return with_responses(_with_endpoint(visited), judged)
@@ -46,7 +46,7 @@ def walked_pages(judged: DataFrame) -> DataFrame:
 
 def listed_resources(pages: DataFrame) -> DataFrame:
     """One row per stub on each good page: its position there, its name, its ``source_url`` and its raw table."""
-    stubs = F.posexplode(list_at(F.from_json("payload", "results variant")["results"])).alias("index", "stub")
+    stubs = F.posexplode(list_at(F.expr(field_of("payload", "results")))).alias("index", "stub")
     return (
         pages.where(F.col("outcome") == LOADED)
         .select(F.col("source_url").alias("page_url"), "endpoint", stubs)

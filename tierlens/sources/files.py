@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierlens.functions.documents import integer_at, is_string, node_at, number_at, parse_whole
+from tierlens.functions.documents import integer_at, is_json, number_at, string_at, whole_object
 from tierlens.operators.columns import with_column_once
 from tierlens.sources.snapshots import locate_snapshots
 from tierlens.sources.tables import Table
@@ -41,20 +41,20 @@ def scan_rows(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     The result has the typed ``row``, its ``outcome``, the ``source_url`` of its file and, unless it can be appended,
     the ``line`` itself.
     """
-    lines = with_column_once(_read_texts(spark, folder, whole_files=False), "document", parse_whole(F.col("payload")))
-    nodes = {column: node_at("document", f"$.{column}") for column in table.columns}
-    row = F.struct(*(_convert(node, table.columns[column]).alias(column) for column, node in nodes.items()))
-    is_null = {column: F.col("row")[column].isNull() for column in table.columns}
-    is_mistyped = [is_null[column] & node.isNotNull() & ~F.is_variant_null(node) for column, node in nodes.items()]
+    text = F.col("payload")
+    lines = with_column_once(_read_texts(spark, folder, whole_files=False), "fields", whole_object(text, table.columns))
+    row = F.struct(*(_convert(f"fields.{name}", sql_type).alias(name) for name, sql_type in table.columns.items()))
+    is_complete = " AND ".join(f"row.{name} IS NOT NULL" for name in table.columns)
+    is_mistyped = " OR ".join(f"row.{name} IS NULL AND to_json(fields.{name}) != 'null'" for name in table.columns)
     outcome = (
-        F.when(F.col("document").isNull(), MALFORMED)
-        .when(F.array_contains(F.array(*is_mistyped), True), WRONG_TYPE)
-        .when(F.array_contains(F.array(*is_null.values()), True), MISSING_FIELD)
-        .otherwise(APPENDED)
+        F.when(F.expr(is_complete), APPENDED)
+        .when(~is_json(text), MALFORMED)
+        .when(F.expr(is_mistyped), WRONG_TYPE)
+        .otherwise(MISSING_FIELD)
+    )
+    return with_column_once(lines, "row", row).select(
+        "row", outcome.alias("outcome"), "source_url", F.when(~F.expr(is_complete), text).alias("line")
     )
-    judged = with_column_once(lines, "row", row).withColumn("outcome", outcome)
-    line = F.when(F.col("outcome") != APPENDED, F.col("payload"))
-    return judged.select("row", "outcome", "source_url", line.alias("line"))
 
 
 def _read_texts(spark: SparkSession, folder: str, whole_files: bool) -> DataFrame:
@@ -63,9 +63,6 @@ def _read_texts(spark: SparkSession, folder: str, whole_files: bool) -> DataFram
     return located.where(F.col("payload") != "")
 
 
-def _convert(node: Column, sql_type: str) -> Column:
-    if sql_type == "double":
-        return number_at(node)
-    if sql_type == "bigint":
-        return integer_at(node)
-    return F.when(is_string(node), node.try_cast(sql_type))
+def _convert(field: str, sql_type: str) -> Column:
+    read = {"double": number_at, "bigint": integer_at}.get(sql_type, string_at)
+    return read(field).try_cast(sql_type)

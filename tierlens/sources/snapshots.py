@@ -7,15 +7,15 @@ handled inside its own row, so nothing here shuffles. The shredders keep every i
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierlens.functions.documents import STRICT_JSON, number_at, object_at, parse_whole
+from tierlens.functions.documents import STRICT_JSON, is_json_with_unique_keys
 from tierlens.functions.tiers import rating_of
+from tierlens.operators.columns import with_column_once
 
 # The end of a snapshot's URL or file path: /{month}/chaos/{tier}-{rating}.json
 SNAPSHOT_PATH = r"/(([0-9]{4}-[0-9]{2})/chaos/([a-z0-9]+)-([0-9]+)\.json)\z"
 
 _USAGE_FIELDS = "usage: double, `Raw count`: bigint"
-_TEAMMATES_FIELD = "Teammates: map<string, double>"
-_MOVES_FIELD = "Moves: map<string, double>"
+_WEIGHTS = "map<string, double>"
 
 
 def locate_snapshots(rows: DataFrame, location: str) -> DataFrame:
@@ -28,9 +28,8 @@ def locate_snapshots(rows: DataFrame, location: str) -> DataFrame:
 
 def is_valid_snapshot(text: Column) -> Column:
     """Whether a text is one JSON object, without repeated keys, whose known fields are absent, null or well typed."""
-    layout = f"data map<string, struct<{_USAGE_FIELDS}, {_TEAMMATES_FIELD}, {_MOVES_FIELD}>>, _mismatch string"
-    typed = F.from_json(text, layout, {**STRICT_JSON, "columnNameOfCorruptRecord": "_mismatch"})
-    return parse_whole(text).isNotNull() & typed["_mismatch"].isNull()
+    typed = _parse(text, f"{_USAGE_FIELDS}, Teammates: {_WEIGHTS}, Moves: {_WEIGHTS}")
+    return is_json_with_unique_keys(text) & typed["mismatch"].isNull()
 
 
 def ranked_entries(payload: Column | str) -> Column:
@@ -46,7 +45,7 @@ def ranked_entries(payload: Column | str) -> Column:
             F.coalesce(entry["value"]["Raw count"], F.lit(0)).alias("raw_count"),
         )
 
-    return F.sort_array(F.transform(F.map_entries(_typed_entries(payload, _USAGE_FIELDS)), sortable))
+    return F.sort_array(F.transform(F.map_entries(_parse(payload, _USAGE_FIELDS)["data"]), sortable))
 
 
 def shred_usage(snapshots: DataFrame) -> DataFrame:
@@ -62,28 +61,39 @@ def shred_usage(snapshots: DataFrame) -> DataFrame:
 
 
 def shred_teammates(snapshots: DataFrame) -> DataFrame:
-    """One directed edge per entity and teammate of each valid snapshot, with its rate as published, even if null."""
-    carried = snapshots.drop("payload").columns
-    entries = F.explode(_typed_entries("payload", _TEAMMATES_FIELD)).alias("pokemon_name", "entry")
-    return snapshots.select(*carried, entries).select(
-        *carried, "pokemon_name", F.explode("entry.Teammates").alias("teammate_name", "usage_rate")
-    )
+    """One directed edge per entity and teammate of each snapshot, with its rate as published, even if null."""
+    return _shred_weights(snapshots, "Teammates", "teammate_name", "usage_rate")
 
 
 def shred_moves(snapshots: DataFrame) -> DataFrame:
-    """One row per entity and move of each snapshot, valid or not. A weight that is not a number is null."""
-    carried = snapshots.drop("payload").columns
+    """One row per entity and move of each snapshot. A weight that is not a number is null."""
+    return _shred_weights(snapshots, "Moves", "move_name", "move_usage_pct")
+
+
+def with_weights(snapshots: DataFrame, field: str) -> DataFrame:
+    """Replace ``payload`` by ``entries``: a map from each entity to a struct with its object of numbers, ``field``.
+
+    One odd value makes the typed parser give up on its neighbours too. Such documents, which are rare, are read again
+    value by value, at about half the speed.
+    """
+    number = "CASE WHEN schema_of_variant(value) NOT IN ('STRING', 'BOOLEAN') THEN try_cast(value AS double) END"
+    weights = f"transform_values(try_variant_get(entry, '$.{field}', 'map<string, variant>'), (key, value) -> {number})"
+    untyped = "from_json(payload, 'data map<string, variant>').data"
+    value_by_value = f"transform_values({untyped}, (name, entry) -> struct({weights} AS {field}))"
     return (
-        snapshots.select(*carried, F.explode(untyped_entries("payload")).alias("pokemon_name", "entry"))
-        .select(*carried, "pokemon_name", F.explode(object_at("entry", "$.Moves")).alias("move_name", "weight"))
-        .select(*carried, "pokemon_name", "move_name", number_at("weight").alias("move_usage_pct"))
+        with_column_once(snapshots, "typed", _parse("payload", f"{field}: {_WEIGHTS}"))
+        .withColumn("entries", F.expr(f"if(typed.mismatch IS NULL, typed.data, {value_by_value})"))
+        .drop("payload", "typed")
     )
 
 
-def untyped_entries(payload: Column | str) -> Column:
-    """A map from entity to variant, for stored documents in which one odd entry must not hide the others."""
-    return F.from_json(payload, "data map<string, variant>")["data"]
+def _shred_weights(snapshots: DataFrame, field: str, name: str, weight: str) -> DataFrame:
+    carried = snapshots.drop("payload").columns
+    entries = with_weights(snapshots, field).select(*carried, F.explode("entries").alias("pokemon_name", "entry"))
+    return entries.select(*carried, "pokemon_name", F.explode(f"entry.{field}").alias(name, weight))
 
 
-def _typed_entries(payload: Column | str, fields: str) -> Column:
-    return F.from_json(payload, f"data map<string, struct<{fields}>>")["data"]
+def _parse(payload: Column | str, fields: str) -> Column:
+    """The typed ``data`` of a snapshot, and a ``mismatch`` that is null if the document fits the types."""
+    layout = f"data map<string, struct<{fields}>>, mismatch string"
+    return F.from_json(payload, layout, {**STRICT_JSON, "columnNameOfCorruptRecord": "mismatch"})

@@ -36,8 +36,7 @@ class TableStore:
     def create(self, table: Table) -> None:
         """Create the table, empty, if it is absent."""
         if not self.exists(table):
-            no_rows = self.spark.range(0).select(*(F.lit(None).alias(column) for column in table.columns))
-            self.append(table, no_rows)
+            self.append(table, self._no_rows(table))
 
     def read(self, table: Table) -> DataFrame:
         """The table under its declared schema."""
@@ -74,17 +73,17 @@ class TableStore:
         _writer(table, rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path(table))
 
     def read_for_update(self, table: Table, months_of: DataFrame | None = None) -> DataFrame:
-        """The table as an update must see it: created if absent, and with any interrupted update completed.
+        """The table as an update must see it: empty if absent, and with any interrupted update completed.
 
         With ``months_of``, only the folders of the months in those rows are read.
         """
-        self.create(table)
+        if not self.exists(table):
+            return self._no_rows(table)
         self._publish_pending(table)
-        stored = self.read(table)
         if months_of is None:
-            return stored
+            return self.read(table)
         months = [row.month for row in months_of.select("month").distinct().collect()]
-        return stored.where(F.col("month").isin(months))
+        return self.read(table).where(F.col("month").isin(months))
 
     def replace_months(self, table: Table, rows: DataFrame) -> None:
         """Replace the months that occur in ``rows``, which may be read from the table, and leave the others alone.
@@ -92,7 +91,10 @@ class TableStore:
         The rows are saved beside the table first. If the application dies while the month folders are being swapped,
         the next ``read_for_update`` finishes the swap from that copy.
         """
-        rows.select(*table.columns).write.mode("overwrite").parquet(self._pending_path(table))
+        if not self.exists(table):
+            self.append(table, rows)
+            return
+        _stored_rows(table, rows).write.mode("overwrite").parquet(self._pending_path(table))
         self._publish_pending(table)
 
     def upsert(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -101,6 +103,9 @@ class TableStore:
         kept = lookup(stored, rows.select(*keys).distinct(), keys, "left_anti")
         self.replace_months(table, kept.unionByName(rows.select(*table.columns)))
 
+    def _no_rows(self, table: Table) -> DataFrame:
+        return self.spark.createDataFrame([], table.schema).limit(0)
+
     def _pending_path(self, table: Table) -> str:
         return f"{self.root}/{table.name}.pending"
 
@@ -121,17 +126,19 @@ def _as_declared(rows: DataFrame, table: Table) -> DataFrame:
 
 
 def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
-    rows = rows.select(*(_stored_value(table, column).alias(column) for column in table.columns))
+    rows = _stored_rows(table, rows)
     if not table.by_month:
         return rows.write
     # Rebalancing merges small months and splits large ones. Sorting by tier lets a filter on it skip row groups.
     return rows.hint("rebalance", "month").sortWithinPartitions("month", "tier").write.partitionBy("month")
 
 
-def _stored_value(table: Table, column: str) -> Column:
-    sql_type = table.columns[column]
-    value = F.col(column).cast(sql_type)
-    if not table.required:
-        return value
-    # The last alternative is never reached. It proves the column non-null, so that Parquet records it as required.
-    return F.coalesce(value, F.raise_error(f"{table.name}.{column} is required"), F.lit(0).cast(sql_type))
+def _stored_rows(table: Table, rows: DataFrame) -> DataFrame:
+    values = []
+    for column, sql_type in table.columns.items():
+        value = f"cast(`{column}` AS {sql_type})"
+        if table.required:
+            # The last alternative is never reached. It proves the column non-null, so Parquet records it as required.
+            value = f"coalesce({value}, raise_error('{table.name}.{column} is required'), cast(0 AS {sql_type}))"
+        values.append(f"{value} AS `{column}`")
+    return rows.selectExpr(*values)

@@ -45,7 +45,7 @@ def matched_pairs(store: TableStore) -> DataFrame:
 
 
 def _match(batch: Batch) -> None:
-    batch.append(PAIR_INPUTS, _greatest(batch.rows))
+    batch.append(PAIR_INPUTS, batch.rows)
     loads = batch.rows.select(*LOAD).distinct()
     inputs, delivered = (
         lookup(batch.target.read_for_update(table, months_of=loads), loads, LOAD, "left_semi")

@@ -52,7 +52,8 @@ def ingest_snapshots(responses: DataFrame, target: TableStore, interval: str | N
 def _load(batch: Batch) -> None:
     """Load the responses not seen before. The record of loads is written last, so a replay finishes the raw tables."""
     loaded, invalid = (batch.target.read(table).select("response_id") for table in (STREAMED_LOADS, INVALID_SNAPSHOTS))
-    unseen = batch.rows.dropDuplicates(["response_id"]).join(loaded.union(invalid), "response_id", "left_anti").persist()
+    responses = batch.rows.dropDuplicates(["response_id"])
+    unseen = responses.join(loaded.union(invalid), "response_id", "left_anti").persist()
     documents = unseen.where("is_valid")
     usage = shred_usage(documents)
     edges = shred_teammates(documents).dropna(subset="usage_rate")

@@ -65,7 +65,8 @@ def usage_movers(store: TableStore) -> DataFrame:
 def _revise_movers(batch: Batch) -> None:
     revisions = batch.target.read(with_batch_id(MOVER_REVISIONS))
     known = _last_revisions(revisions.join(batch.rows.select(*SERIES).distinct(), list(SERIES), "left_semi"))
-    current = latest_per_key(known.select(*SERIES, F.inline("months")).unionByName(batch.rows), ENTITY, USAGE_PRECEDENCE)
+    observations = known.select(*SERIES, F.inline("months")).unionByName(batch.rows)
+    current = latest_per_key(observations, ENTITY, USAGE_PRECEDENCE)
     revised = (
         top_per_group(current, SERIES, [F.desc("month")], 2)
         .groupBy(*SERIES)
