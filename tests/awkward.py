@@ -75,6 +75,8 @@ _CATALOG_RESPONSES = responses(
     (f"{CATALOG_URL}/pokemon/2/", 200, "[]"),
     (f"{CATALOG_URL}/pokemon/3/", 200, '{"id": 3}'),
     (f"{CATALOG_URL}/pokemon/3/", 404, "gone"),
+    *[(f"{CATALOG_URL}/type/1/", status, None) for status in (503, 200, 429, None)],
+    *[(f"{CATALOG_URL}/type/2/", 502, None)] * 70,
     (f"{CATALOG_URL}/move/1/", None, None),
     (f"{CATALOG_URL}/move/1/", 200, '\n{"id": 1}\n'),
 )
@@ -122,6 +124,8 @@ TABLES = {
     "raw_abilities": [
         document({"id": 1, "name": "grit", "is_main_series": False, "pokemon": [{"z": 1, "a": 2}]}),
         document({"id": "1", "name": None, "generation": {"name": "generation-i"}}, loaded=1),
+        document({"id": 2, "name": "iron-will"}),
+        document({"id": 3, "name": "?"}),
         document({}),
     ],
     "raw_evolutions": [
@@ -179,7 +183,7 @@ TABLES = {
                 "Broken": 5,
                 "Alpha": {"Moves": {"Cinder Jab": 80, "cinderjab": "60", "": 5, "Stray": 5, "x": None, "y": True}},
                 "Beta Max": {"Moves": {"Gloom Orb": 70}, "Teammates": {"Alpha": 50, "Gamma": None}},
-                "Gamma": {"Moves": [1]},
+                "Gamma": {"Moves": [1], "Abilities": {"Iron Will": 3, "ironwill": 1, "": 4, "Unused": 0, "Odd": "1"}},
                 "Zorvanth": {"Moves": {"gloom-orb": 1e3, "nothing": {}}},
             },
             loaded=98,

@@ -7,8 +7,10 @@ from tests.comparison import assert_matches_sql, connect, rows
 from tests.samples import day, write_tables
 from tierlens import Warehouse, crosscheck
 from tierlens.jobs import maintenance, queries
+from tierlens.jobs.build import build_marts
 from tierlens.jobs.refresh import QUALITY_RESULTS, refresh
 from tierlens.plans.marts import MARTS
+from tierlens.registry import named_queries
 from tierlens.sources import tables
 from tierlens.sources.queries import DEFAULT_RUN_TIME
 from tierlens.sources.store import TableStore
@@ -43,7 +45,7 @@ def test_refresh_stores_the_marts_despite_failed_checks_and_a_second_run_changes
     assert not report.quality.passed
     assert report.snapshots.totals["failed"] == 4
     stored_results = store.read(QUALITY_RESULTS).drop("checked_at")
-    assert_matches_sql(stored_results, expected, crosscheck.statement("quality_report_all"))
+    assert_matches_sql(stored_results, expected, crosscheck.statement("quality_report"))
 
     refresh(landing, store, day(200))
     for mart in MARTS:
@@ -51,6 +53,18 @@ def test_refresh_stores_the_marts_despite_failed_checks_and_a_second_run_changes
     assert_matches_sql(spark.table("usage_trends"), expected, crosscheck.statement("usage_trends"))
 
 
+def test_reports_read_the_stored_marts_and_a_rebuild_replaces_them(spark, landing, store):
+    maintenance.copy_tables(landing, store)
+    build_marts(TableStore(spark, write_tables(Path(landing.root, "empty"), {})), store)
+    assert Warehouse.at(spark, store.root).usage.isEmpty()
+
+    build_marts(store, store)
+    for name in ("top_moves", "move_class_mix", "cross_generation", "type_usage_share", "unmatched_names"):
+        report = named_queries()[name](spark, store.root)
+        assert not any("/raw_" in path for path in report.inputFiles())
+        assert_matches_sql(report, connect(Path(landing.root)), crosscheck.statement(name))
+
+
 def test_a_restarted_refresh_ends_like_an_unbroken_one(spark, data_root):
     folder = data_root / "sf0.01"
     counts = queries.refresh_restart(spark, str(folder))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.comparison import rows
 from tests.samples import day, edge, frame
 from tierlens import scratch
-from tierlens.filesystem import Location
+from tierlens.sources.store import TableStore
 from tierlens.sources.tables import EDGE, RAW_TEAMMATES
 
 
@@ -48,12 +48,18 @@ def test_upsert_rewrites_only_the_months_it_touches(spark, store):
     assert data_files(store, "2026-01") == january
 
 
-def test_an_update_that_died_while_swapping_folders_is_completed(spark, store):
+def test_an_update_that_died_while_swapping_folders_is_completed_once(spark, store, monkeypatch):
+    def die_halfway(*_):
+        for replaced in data_files(store, "2026-03"):
+            replaced.unlink()
+        raise InterruptedError
+
     store.append(RAW_TEAMMATES, frame(spark, RAW_TEAMMATES, [edge("A", "B", 1), edge("A", "C", 2)]))
-    store.upsert(RAW_TEAMMATES, frame(spark, RAW_TEAMMATES, [edge("A", "B", 3)]), EDGE)
-    for lost in (*data_files(store, "2026-03"), Path(store.root, "raw_teammates.pending", "_PUBLISHED")):
-        lost.unlink()
-    assert rows(store.read_for_update(RAW_TEAMMATES), "usage_rate") == [(2,), (3,)]
+    with monkeypatch.context() as outage, pytest.raises(InterruptedError):
+        outage.setattr(TableStore, "_publish", die_halfway)
+        store.upsert(RAW_TEAMMATES, frame(spark, RAW_TEAMMATES, [edge("A", "B", 3)]), EDGE)
+    store.upsert(RAW_TEAMMATES, frame(spark, RAW_TEAMMATES, [edge("A", "D", 4)]), EDGE)
+    assert rows(store.read_for_update(RAW_TEAMMATES), "usage_rate") == [(2,), (3,), (4,)]
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):
@@ -66,8 +72,3 @@ def test_a_cluster_must_name_its_shared_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=scratch.SHARED_FOLDER_SETTING):
         scratch.new_folder(session)
-
-
-def test_an_existing_folder_is_never_made_temporary(spark, tmp_path):
-    with pytest.raises(FileExistsError):
-        Location(spark, str(tmp_path)).make_temporary_folder()

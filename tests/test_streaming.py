@@ -34,7 +34,7 @@ def run_roughly(spark, tmp_path, store):
     def run(start, *followed):
         deliver(followed, 0)
         start(*(source.stream(table, files_per_batch=1) for table in followed)).awaitTermination()
-        commits = list(Path(store.root).glob("*.stream/checkpoint/commits/*"))
+        commits = list(Path(store.root).glob("*.checkpoint/commits/*"))
         assert commits
         for commit in commits:
             commit.unlink()

@@ -1,9 +1,9 @@
-"""Which moves are used, recommended and learnable.
+"""Which moves and abilities are used, recommended and learnable.
 
 ``move_usage`` is ``fct_moveset`` or any table with its tier, month, names and weight.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierlens.analytics.usage import UNKNOWN, in_latest_month, latest_months, share_of_snapshot, weighted_mean
@@ -14,9 +14,9 @@ from tierlens.operators.ranking import latest_per_key, top_per_group
 from tierlens.operators.similarity import similar_sets
 from tierlens.plans.intermediate import learnable_moves
 from tierlens.plans.marts import TYPES
-from tierlens.plans.matching import with_entity, with_move
+from tierlens.plans.matching import with_ability, with_entity, with_move
 from tierlens.plans.staging import DOCUMENT_PRECEDENCE
-from tierlens.sources.snapshots import shred_moves
+from tierlens.sources.snapshots import shred_abilities, shred_moves
 from tierlens.sources.tables import ENTITY, SNAPSHOT
 
 MOVE_ATTRIBUTES = ("move_type", "damage_class", "power", "accuracy")
@@ -56,6 +56,17 @@ def move_class_mix(move_usage: DataFrame, dim_pokemon: DataFrame, dim_moves: Dat
     )
 
 
+def ability_usage(movesets: DataFrame, dim_abilities: DataFrame) -> DataFrame:
+    """Each ability's share of an entity's ability weight in each snapshot, linked to the ability dimension.
+
+    The shares of an entity come from one document, so the window needs no shuffle of its own.
+    """
+    used = shred_abilities(movesets.select(*SNAPSHOT, "payload")).where("weight > 0")
+    shares = used.withColumn("share", F.col("weight") / F.sum("weight").over(Window.partitionBy(*ENTITY)))
+    linked = with_ability(shares, dim_abilities, ["ability_key"])
+    return linked.select(*ENTITY, "ability_name", "ability_key", "weight", "share")
+
+
 def set_moves(sets: DataFrame) -> DataFrame:
     """One row per move in the latest document of each sets URL.
 

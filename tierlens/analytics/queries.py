@@ -1,4 +1,4 @@
-"""The reports, run over the raw tables in ``data_dir``."""
+"""The reports, run over the warehouse in ``data_dir``. Marts that have not been built are derived on the way."""
 
 from collections.abc import Sequence
 
@@ -47,24 +47,24 @@ def cross_generation(
     k: int = 20,
 ) -> DataFrame:
     """The entities that reach the top ranks of a format in several generations."""
-    return usage.cross_generation(Warehouse.at(spark, data_dir).stage_usage, tier_name, max_rank, min_generations, k)
+    return usage.cross_generation(Warehouse.at(spark, data_dir).usage, tier_name, max_rank, min_generations, k)
 
 
 def snapshot_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each tier changes from one month to the next."""
-    return usage.snapshot_turnover(Warehouse.at(spark, data_dir).stage_usage)
+    return usage.snapshot_turnover(Warehouse.at(spark, data_dir).usage)
 
 
 def type_usage_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each type's share of usage in every tier and month."""
     warehouse = Warehouse.at(spark, data_dir)
-    return usage.type_usage_share(warehouse.stage_usage, warehouse.dim_pokemon)
+    return usage.type_usage_share(warehouse.usage, warehouse.dim_pokemon)
 
 
 def stat_profile_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usage-weighted strength and speed of what is played, by generation, tier and month."""
     warehouse = Warehouse.at(spark, data_dir)
-    return usage.stat_profile_rollup(warehouse.stage_usage, warehouse.dim_pokemon)
+    return usage.stat_profile_rollup(warehouse.usage, warehouse.dim_pokemon)
 
 
 def top_moves(
@@ -92,6 +92,12 @@ def move_class_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return moves.move_class_mix(warehouse.move_usage, warehouse.dim_pokemon, warehouse.dim_moves)
 
 
+def ability_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which abilities each entity is played with in every tier and month."""
+    warehouse = Warehouse.at(spark, data_dir)
+    return moves.ability_usage(warehouse.stage_movesets, warehouse.dim_abilities)
+
+
 def recommended_set_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moves of the latest recommended sets, and how much each is really used."""
     warehouse = Warehouse.at(spark, data_dir)
@@ -106,26 +112,26 @@ def similar_movepools(spark: SparkSession, data_dir: str, threshold: float = 0.8
 def top_team(spark: SparkSession, data_dir: str, tier: str = DEFAULT_TIER, month: str = DEFAULT_MONTH) -> DataFrame:
     """The best-ranked entity of a tier and month and its five heaviest teammates."""
     warehouse = Warehouse.at(spark, data_dir)
-    return teams.top_team(warehouse.stage_usage, warehouse.raw.read(RAW_TEAMMATES), tier, month)
+    return teams.top_team(warehouse.usage, warehouse.raw.read(RAW_TEAMMATES), tier, month)
 
 
 def top_team_all_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top team of every tier and month."""
     warehouse = Warehouse.at(spark, data_dir)
-    return teams.top_teams(warehouse.stage_usage, warehouse.raw.read(RAW_TEAMMATES))
+    return teams.top_teams(warehouse.usage, warehouse.raw.read(RAW_TEAMMATES))
 
 
 def greedy_team(spark: SparkSession, data_dir: str) -> DataFrame:
     """A team for every tier and month, grown by adding the strongest teammate of any member."""
     warehouse = Warehouse.at(spark, data_dir)
-    return teams.greedy_teams(warehouse.stage_usage, warehouse.stage_teammates)
+    return teams.greedy_teams(warehouse.usage, warehouse.stage_teammates)
 
 
 def balanced_team_search(spark: SparkSession, data_dir: str, beam_width: int = 8) -> DataFrame:
     """The team of every tier and month that best balances usage, teammate strength and type coverage."""
     warehouse = Warehouse.at(spark, data_dir)
     return team_search.balanced_teams(
-        warehouse.stage_usage, warehouse.stage_teammates, warehouse.dim_pokemon, warehouse.type_matchups, beam_width
+        warehouse.usage, warehouse.stage_teammates, warehouse.dim_pokemon, warehouse.type_matchups, beam_width
     )
 
 
@@ -144,7 +150,7 @@ def type_coverage(spark: SparkSession, data_dir: str, team: Sequence[str] = DEFA
 def top_team_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type coverage of the top team of every tier and month."""
     warehouse = Warehouse.at(spark, data_dir)
-    members = teams.top_teams(warehouse.stage_usage, warehouse.raw.read(RAW_TEAMMATES))
+    members = teams.top_teams(warehouse.usage, warehouse.raw.read(RAW_TEAMMATES))
     return coverage.team_coverage(members, SNAPSHOT, warehouse.dim_pokemon, warehouse.type_matchups)
 
 
@@ -160,20 +166,20 @@ def roster_threats(spark: SparkSession, data_dir: str, max_rank: int = 20) -> Da
     warehouse = Warehouse.at(spark, data_dir)
     saved = warehouse.raw.read(TEAM_ROSTERS)
     return coverage.roster_threats(
-        saved, warehouse.stage_usage, warehouse.dim_pokemon, warehouse.type_matchups, max_rank
+        saved, warehouse.usage, warehouse.dim_pokemon, warehouse.type_matchups, max_rank
     )
 
 
 def attack_type_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each attacking type hits what is played in every tier and month."""
     warehouse = Warehouse.at(spark, data_dir)
-    return coverage.attack_type_pressure(warehouse.stage_usage, warehouse.dim_pokemon, warehouse.type_matchups)
+    return coverage.attack_type_pressure(warehouse.usage, warehouse.dim_pokemon, warehouse.type_matchups)
 
 
 def teammate_synergy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each teammate pair scored against what the teammate's popularity would predict."""
     warehouse = Warehouse.at(spark, data_dir)
-    return network.teammate_synergy(warehouse.stage_teammates, warehouse.stage_usage)
+    return network.teammate_synergy(warehouse.stage_teammates, warehouse.usage)
 
 
 def teammate_cores(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -194,7 +200,7 @@ def teammate_centrality(spark: SparkSession, data_dir: str, damping: float = 0.8
 def archetype_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The play style that each entity belongs to in every tier and month."""
     warehouse = Warehouse.at(spark, data_dir)
-    return archetypes.archetype_members(warehouse.stage_teammates, warehouse.stage_usage)
+    return archetypes.archetype_members(warehouse.stage_teammates, warehouse.usage)
 
 
 def team_archetypes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -226,4 +232,4 @@ def family_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usage rolled up to evolution families."""
     warehouse = Warehouse.at(spark, data_dir)
     tree = evolution.evolution_tree(warehouse.current_evolutions)
-    return evolution.family_usage(warehouse.stage_usage, warehouse.dim_pokemon, tree)
+    return evolution.family_usage(warehouse.usage, warehouse.dim_pokemon, tree)

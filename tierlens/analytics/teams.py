@@ -1,6 +1,6 @@
 """Building teams from usage and teammate edges."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierlens.operators.columns import with_column_once
@@ -52,54 +52,34 @@ def greedy_teams(usage: DataFrame, edges: DataFrame, size: int = TEAM_SIZE) -> D
     At most ``size - 2`` of a member's edges lead to other members while a slot is free, so its ``size - 1`` heaviest
     are all that can ever be chosen. A team is therefore one small row, extended by one join per slot.
     """
-    offer = F.struct((-F.col("usage_rate")).alias("lightness"), "teammate_name", "usage_rate")
     offers = materialize(
         heaviest_edges(edges.where("pokemon_name != teammate_name"), size - 1)
         .groupBy(*ENTITY)
-        .agg(F.collect_list(offer).alias("offers"))
-    )
-    teams = leads(usage).select(
-        *ENTITY,
-        F.array(_member(F.col("pokemon_name"), F.lit(None), F.lit(None))).alias("members"),
-        F.array().alias("open_edges"),
+        .agg(F.collect_list(F.struct("teammate_name", "usage_rate")).alias("offers"))
     )
+    lead = "struct(pokemon_name, string(NULL) AS linked_to, double(NULL) AS co_occurrence_rate)"
+    teams = leads(usage).selectExpr(*ENTITY, f"array({lead}) AS members", "array() AS open_edges")
     for slot in range(1, size):
         teams = _add_best_offer(teams.join(offers, list(ENTITY), "left"), slot)
     members = teams.select(*SNAPSHOT, F.posexplode("members").alias("index", "member"))
-    return members.where(F.col("member.pokemon_name").isNotNull()).select(
-        *SNAPSHOT, (F.col("index") + 1).cast("long").alias("slot"), "member.*"
-    )
-
-
-def _member(name: Column, linked_to: Column, rate: Column) -> Column:
-    return F.struct(
-        name.alias("pokemon_name"),
-        linked_to.cast("string").alias("linked_to"),
-        rate.cast("double").alias("co_occurrence_rate"),
-    )
+    return members.where("member.pokemon_name IS NOT NULL").selectExpr(*SNAPSHOT, "index + 1L AS slot", "member.*")
 
 
 def _add_best_offer(teams: DataFrame, slot: int) -> DataFrame:
-    """Open the ``offers`` of the newest member, who is in ``slot``, and follow the best open edge.
+    """Open the ``offers`` of the newest member, who is ``pokemon_name`` in ``slot``, and follow the best open edge.
 
-    A team without open edges gets a member with a null name, as it will in every later slot.
+    An open edge's fields are in the order of preference. A team without any gets a member with a null name, as it will
+    in every later slot.
     """
-
-    def as_open_edge(offer: Column) -> Column:
-        return F.struct(
-            offer["lightness"].alias("lightness"),
-            offer["teammate_name"].alias("target"),
-            F.lit(slot).alias("source_slot"),
-            F.col("pokemon_name").alias("source"),
-            offer["usage_rate"].alias("rate"),
-        )
-
-    offered = F.concat("open_edges", F.transform(F.coalesce("offers", F.array()), as_open_edge))
-    still_open = F.filter(offered, lambda edge: ~F.array_contains(F.col("members.pokemon_name"), edge["target"]))
-    best = F.array_min("open_edges")
-    return with_column_once(teams, "open_edges", still_open).select(
-        *SNAPSHOT,
-        best["target"].alias("pokemon_name"),
-        F.array_append("members", _member(best["target"], best["source"], best["rate"])).alias("members"),
-        "open_edges",
+    open_edge = f"""struct(
+        -offer.usage_rate AS lightness, offer.teammate_name AS target, {slot} AS source_slot,
+        pokemon_name AS source, offer.usage_rate AS rate
+    )"""
+    offered = f"concat(open_edges, transform(coalesce(offers, array()), offer -> {open_edge}))"
+    still_open = F.expr(f"filter({offered}, edge -> NOT array_contains(members.pokemon_name, edge.target))")
+    recruit = "struct(best.target AS pokemon_name, best.source AS linked_to, best.rate AS co_occurrence_rate)"
+    return (
+        with_column_once(teams, "open_edges", still_open)
+        .withColumn("best", F.array_min("open_edges"))
+        .selectExpr(*SNAPSHOT, "best.target AS pokemon_name", f"members || array({recruit}) AS members", "open_edges")
     )

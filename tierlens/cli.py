@@ -16,12 +16,12 @@ from tierlens.jobs import ingest
 from tierlens.jobs.build import build_marts, mart_summary
 from tierlens.jobs.maintenance import compact_snapshot_tables
 from tierlens.jobs.refresh import check_models, refresh
-from tierlens.plans.marts import MARTS
 from tierlens.plans.warehouse import Warehouse
 from tierlens.quality.report import QualityReport
 from tierlens.registry import named_queries
 from tierlens.session import build_session
 from tierlens.sources import catalog, feeds, tables
+from tierlens.sources.responses import FAILED
 from tierlens.sources.store import TableStore
 from tierlens.streaming import health, pairs, snapshots, usage
 
@@ -138,7 +138,7 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> None:
 def _check(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run every quality check."""
     store = TableStore(spark, options.warehouse)
-    return _verdict(check_models(_with_stored_marts(store), store, options.run_time))
+    return _verdict(check_models(Warehouse(store, built=store), store, options.run_time))
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -171,8 +171,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
         case "teammate-pairs":
             start, inputs = pairs.match_teammate_pairs, [follow(tables.RAW_TEAMMATES), follow(tables.RAW_USAGE)]
         case _:
-            logs = (tables.FEED_RESPONSES, tables.CATALOG_RESPONSES)
-            start, inputs = health.count_fetches, [{log.name: follow(log) for log in logs}]
+            start, inputs = health.count_fetches, [{log.name: follow(log) for log in tables.RESPONSE_LOGS}]
     start(*inputs, target, interval=options.interval).awaitTermination()
 
 
@@ -190,7 +189,7 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run Spark SQL over the twenty models."""
-    _with_stored_marts(TableStore(spark, options.warehouse)).create_views()
+    Warehouse.at(spark, options.warehouse).create_views()
     _deliver(spark.sql(options.statement), options.output)
 
 
@@ -198,12 +197,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> ingest.Run:
     return ingest.Run(TableStore(spark, options.warehouse), options.run_time)
 
 
-def _with_stored_marts(store: TableStore) -> Warehouse:
-    return Warehouse(store).use_stored(store, filter(store.exists, MARTS))
-
-
 def _show_failures(report: ingest.LoadReport) -> None:
-    failed = report.unloaded.where(report.unloaded.outcome == feeds.FAILED)
+    failed = report.unloaded.where(report.unloaded.outcome == FAILED)
     if not failed.isEmpty():
         print(f"Some documents failed. All of them are kept in the table {ingest.UNLOADED_RESPONSES.name}.")
         failed.select("source_url", "http_status").show(truncate=False)

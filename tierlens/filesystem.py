@@ -1,5 +1,7 @@
 """The few file operations that DataFrame readers and writers lack, on any file system Spark is configured for."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -7,6 +9,7 @@ class Location:
     """A path on the local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -18,13 +21,27 @@ class Location:
         """Whether there is a plain file here."""
         return self._files.isFile(self._path)
 
+    def children(self) -> list[str]:
+        """The paths inside this folder; none if it is absent."""
+        entries = self._files.listStatus(self._path) if self.exists() else []
+        return [f"{self.path}/{entry.getPath().getName()}" for entry in entries]
+
     def touch(self) -> None:
         """Create an empty marker file, unless one exists."""
         self._files.createNewFile(self._path)
 
-    def make_temporary_folder(self) -> None:
-        """Create a folder that is removed when the application ends. An existing path is refused, never adopted."""
-        if self.exists():
-            raise FileExistsError(self._path.toString())
+
+class NewFolder(Location):
+    """A folder made just now under a unique name. Nothing else can be removed through this module."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, f"{parent.rstrip('/')}/tierlens-{uuid.uuid4().hex}")
         self._files.mkdirs(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder and its contents."""
+        self._files.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        """Remove the folder and its contents when the application ends."""
         self._files.deleteOnExit(self._path)

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 NULL_PLACEHOLDER = "_surrogate_key_null_"
 
 
-def surrogate_key(*columns: str, null_placeholder: str = NULL_PLACEHOLDER) -> Column:
-    """The hex MD5 of the columns' text joined by ``-``.
+def surrogate_key(*columns: str) -> Column:
+    """The hex MD5 of the columns' text joined by ``-``, with a placeholder for null.
 
     Values that contain a hyphen can collide, so rows are always deduplicated on their natural key instead.
     """
-    parts = (F.coalesce(F.col(column).cast("string"), F.lit(null_placeholder)) for column in columns)
-    return F.md5(F.concat_ws("-", *parts))
+    parts = ", ".join(f"coalesce(cast(`{column}` AS string), '{NULL_PLACEHOLDER}')" for column in columns)
+    return F.expr(f"md5(concat_ws('-', {parts}))")

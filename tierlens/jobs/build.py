@@ -18,10 +18,9 @@ def build_marts(raw: TableStore, output: TableStore) -> Warehouse:
     The dimensions go first, so that the facts join stored tables whose size the planner knows. The warehouse that is
     returned reads its marts from ``output``.
     """
-    warehouse = Warehouse(raw)
+    warehouse = Warehouse(raw, built=output)
     for layer in (DIMENSIONS, FACTS):
-        run_together(raw.spark, (partial(output.replace, mart, warehouse.model(mart.name)) for mart in layer))
-        warehouse.use_stored(output, layer)
+        run_together(raw.spark, (partial(output.replace, mart, warehouse.derive(mart)) for mart in layer))
     warehouse.create_views()
     return warehouse
 

@@ -19,7 +19,7 @@ from tierlens.operators.joins import lookup
 from tierlens.scratch import materialize, materialize_measured
 from tierlens.session import run_together
 from tierlens.sources import catalog, feeds, files
-from tierlens.sources.feeds import FAILED, LOADED, SKIPPED
+from tierlens.sources.responses import FAILED, LOADED, SKIPPED, loaded, loaded_if
 from tierlens.sources.snapshots import is_valid_snapshot, shred_teammates, shred_usage
 from tierlens.sources.store import TableStore
 from tierlens.sources.tables import CATALOG_TABLES, RAW_MOVESETS, RAW_SETS, RAW_TEAMMATES, RAW_USAGE, SNAPSHOT, Table
@@ -97,8 +97,7 @@ def load_snapshots(
 
     Without a directory listing there are no months, and nothing is loaded. An edge without a rate is rejected.
     """
-    era_ends = feeds.ERA_ENDS if generation is None else {generation: feeds.ERA_ENDS[generation]}
-    schedule = materialize(feeds.era_months(feeds.discover_months(responses), months, era_ends))
+    schedule = materialize(feeds.era_months(feeds.discover_months(responses), months, generation))
     attempts = feeds.snapshot_responses(responses).where(is_regular_tier("tier"))
     if suffix is not None:
         attempts = attempts.where(format_of("tier") == suffix)
@@ -120,9 +119,8 @@ def load_document_files(folder: str, run: Run, whole_files: bool = False) -> Loa
     landed = files.scan_documents(run.store.spark, folder, run.ingested_at, whole_files)
     is_good = F.col("raw_table").isin(*targets) & is_json(F.col("payload"))
     judged, totals = materialize_measured(_judged_by(landed, is_good), **_outcome_counts())
-    good = judged.where(F.col("outcome") == LOADED)
     run.append(
-        *((table, good.where(F.col("raw_table") == name)) for name, table in targets.items()),
+        *((table, loaded(judged).where(F.col("raw_table") == name)) for name, table in targets.items()),
         (UNLOADED_RESPONSES, unloaded(judged)),
     )
     logger.info("Loaded documents: %s", totals)
@@ -145,10 +143,9 @@ def load_catalog(responses: DataFrame, run: Run, endpoint: str | None = None) ->
     stubs = catalog.listed_resources(pages).select("endpoint", "source_url").dropna()
     mentions = materialize(catalog.with_responses(stubs, judged))
 
-    good = mentions.where(F.col("outcome") == LOADED)
     failed = unloaded(mentions).union(unloaded(pages))
     run.append(
-        *((table, good.where(F.col("endpoint") == name)) for name, table in targets.items()),
+        *((table, loaded(mentions).where(F.col("endpoint") == name)) for name, table in targets.items()),
         (UNLOADED_RESPONSES, failed),
     )
 
@@ -222,8 +219,7 @@ def _append_snapshots(judged: DataFrame, run: Run) -> LoadReport:
 
 
 def _judged_by(landed_files: DataFrame, is_good: Column) -> DataFrame:
-    outcome = F.when(is_good, LOADED).otherwise(FAILED)
-    return landed_files.withColumns({"outcome": outcome, "http_status": F.lit(None).cast("int")})
+    return landed_files.withColumns({"outcome": loaded_if(is_good), "http_status": F.lit(None).cast("int")})
 
 
 def _outcome_counts() -> dict[str, Column]:

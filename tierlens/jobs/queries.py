@@ -93,7 +93,7 @@ def refresh_restart(spark: SparkSession, data_dir: str, run_time: datetime = DEF
         refresh(source, _StoreThatOnlyTakesUsage(spark, store.root), run_time)
     refresh(source, store, run_time)
 
-    warehouse = Warehouse(store).use_stored(store)
+    warehouse = Warehouse(store, built=store)
     counts = [
         warehouse.fct_usage.groupBy(*SNAPSHOT).agg(
             F.count("*").alias("usage_rows"), F.sum("raw_count").alias("raw_count_total")

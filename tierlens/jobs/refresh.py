@@ -52,7 +52,8 @@ def refresh(landing: TableStore, store: TableStore, run_time: datetime) -> Refre
 
 
 def check_models(warehouse: Warehouse, store: TableStore, checked_at: datetime) -> QualityReport:
-    """Run all declared checks and keep their results in ``quality_results``."""
+    """Run all declared checks and add their results to ``quality_results``."""
     report = quality_report(warehouse.model, rules.ALL)
-    store.replace(QUALITY_RESULTS, report.as_dataframe(store.spark).withColumn("checked_at", F.lit(checked_at)))
+    results = report.as_dataframe(store.spark).withColumn("checked_at", F.lit(checked_at))
+    store.append_once(QUALITY_RESULTS, results, this_load=F.col("checked_at") == checked_at)
     return report

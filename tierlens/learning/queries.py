@@ -1,4 +1,4 @@
-"""The models, fitted on the raw tables in ``data_dir``. Their test figures are logged."""
+"""The models, fitted on the warehouse in ``data_dir``. Their test figures are logged."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +11,7 @@ from tierlens.plans.warehouse import Warehouse
 
 def usage_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entity's predicted usage in its tier's latest month, beside the actual and the previous figure."""
-    return forecast_usage(Warehouse.at(spark, data_dir).stage_usage).logged("Usage forecast")
+    return forecast_usage(Warehouse.at(spark, data_dir).usage).logged("Usage forecast")
 
 
 def stat_role_clusters(spark: SparkSession, data_dir: str, roles: int = 6) -> DataFrame:
@@ -27,4 +27,4 @@ def teammate_recommendations(spark: SparkSession, data_dir: str, k: int = 5) ->
 def viability_classifier(spark: SparkSession, data_dir: str, top_rank: int = 6) -> DataFrame:
     """Each entity's chance of reaching the top ranks, judged from its stats and types."""
     warehouse = Warehouse.at(spark, data_dir)
-    return classify_viability(warehouse.dim_pokemon, warehouse.stage_usage, top_rank).logged("Viability classifier")
+    return classify_viability(warehouse.dim_pokemon, warehouse.usage, top_rank).logged("Viability classifier")

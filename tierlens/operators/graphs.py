@@ -108,13 +108,16 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
 
     shares = _link_shares(links, scores).persist()
     try:
-        while totals.get("change", math.inf) > settled:
+        while True:
             for _ in range(STEPS_PER_WRITE):
                 scores = _pass_on_scores(shares, scores, damping, totals["restart"])
             scores, totals = materialize_measured(scores, change=F.max(F.abs(1 - F.col("previous") / score)), **mass)
+            if totals["change"] <= settled:
+                return scores.select("node", (score / totals["total"]).alias("score"), "out_links")
+            # Scores swing back and forth between a hub and its spokes. Blending the last two steps cancels that.
+            scores = scores.withColumn("score", (score + damping * F.col("previous")) / (1 + damping))
     finally:
         shares.unpersist()
-    return scores.select("node", (score / totals["total"]).alias("score"), "out_links")
 
 
 def strongest_triangles(links: DataFrame, scope: Sequence[str], k: int) -> DataFrame:

@@ -8,30 +8,37 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierlens.functions.names import caseless, slug
+from tierlens.functions.names import caseless, fold, slug
 from tierlens.operators.joins import lookup
 from tierlens.operators.ranking import first_per_key
 
-Spelling = Callable[[str], Column]
+Spelling = Callable[[Column | str], Column]
 
 
 def with_entity(
     rows: DataFrame, dim_pokemon: DataFrame, columns: Sequence[str], how: str = "left", spelling: Spelling = caseless
 ) -> DataFrame:
     """Add ``columns`` of the entity that ``pokemon_name`` stands for. With ``how="inner"``, drop unmatched rows."""
-    index = _name_index(dim_pokemon, spelling("pokemon_name"), "pokemon_id", columns)
-    return lookup(rows.withColumn("_name", spelling("pokemon_name")), index, ["_name"], how).drop("_name")
+    return _link(rows, spelling("pokemon_name"), _name_index(dim_pokemon, "pokemon", columns, spelling), how)
 
 
 def with_move(
     rows: DataFrame, dim_moves: DataFrame, columns: Sequence[str], how: str = "left", spelling: Spelling = caseless
 ) -> DataFrame:
     """Add ``columns`` of the move that ``move_name`` stands for. Its spaces match the catalog's hyphens."""
-    index = _name_index(dim_moves, spelling("move_name"), "move_id", columns)
-    named = rows.withColumn("_name", slug("move_name")).withColumn("_name", spelling("_name"))
-    return lookup(named, index, ["_name"], how).drop("_name")
+    return _link(rows, spelling(slug("move_name")), _name_index(dim_moves, "move", columns, spelling), how)
 
 
-def _name_index(dimension: DataFrame, name: Column, id_column: str, columns: Sequence[str]) -> DataFrame:
-    named = dimension.select(name.alias("_name"), F.col(id_column).alias("_id"), *columns)
-    return first_per_key(named, ["_name"], ["_id"]).drop("_id")
+def with_ability(rows: DataFrame, dim_abilities: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add ``columns`` of the ability that ``ability_name`` stands for, whether or not its words are run together."""
+    index = _name_index(dim_abilities, "ability", columns, fold).where("_name != ''")
+    return _link(rows, fold("ability_name"), index, "left")
+
+
+def _name_index(dimension: DataFrame, prefix: str, columns: Sequence[str], spelling: Spelling) -> DataFrame:
+    named = dimension.withColumns({"_name": spelling(f"{prefix}_name"), "_id": F.col(f"{prefix}_id")})
+    return first_per_key(named.select("_name", "_id", *columns), ["_name"], ["_id"]).drop("_id")
+
+
+def _link(rows: DataFrame, name: Column, index: DataFrame, how: str) -> DataFrame:
+    return lookup(rows.withColumn("_name", name), index, ["_name"], how).drop("_name")

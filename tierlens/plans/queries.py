@@ -1,4 +1,4 @@
-"""Each model of the warehouse, derived from the raw tables in ``data_dir``."""
+"""Each model of the warehouse in ``data_dir``. A mart that has not been built is derived from the raw tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 

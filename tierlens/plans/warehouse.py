@@ -10,7 +10,7 @@ from tierlens.plans import intermediate, marts, staging
 from tierlens.sources import tables
 from tierlens.sources.snapshots import shred_moves
 from tierlens.sources.store import TableStore
-from tierlens.sources.tables import SNAPSHOT, Table
+from tierlens.sources.tables import ENTITY, Table
 
 STAGING_MODELS = (
     "stage_pokemon",
@@ -30,22 +30,19 @@ MODELS = (*STAGING_MODELS, *INTERMEDIATE_MODELS, *(mart.name for mart in marts.M
 class Warehouse:
     """Every model as a lazy DataFrame over the raw tables. Only the tables that a model needs have to exist.
 
-    The models are described in ``staging``, ``intermediate`` and ``marts``.
+    A mart is read from ``built`` if it is stored there, and derived otherwise. The models themselves are described in
+    ``staging``, ``intermediate`` and ``marts``.
     """
 
-    def __init__(self, raw: TableStore) -> None:
+    def __init__(self, raw: TableStore, built: TableStore | None = None) -> None:
         self.raw = raw
+        self.built = built
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str) -> Self:
-        """The warehouse over the raw tables in ``folder``."""
-        return cls(TableStore(spark, folder))
-
-    def use_stored(self, store: TableStore, stored: Iterable[Table] = marts.MARTS) -> Self:
-        """From now on, read these marts from ``store`` instead of deriving them."""
-        for mart in stored:
-            setattr(self, mart.name, store.read(mart))
-        return self
+        """The warehouse in ``folder``, with its marts as they were last built there."""
+        store = TableStore(spark, folder)
+        return cls(store, built=store)
 
     def model(self, name: str) -> DataFrame:
         """The model of that name."""
@@ -104,10 +101,17 @@ class Warehouse:
         """One staged evolution chain per id."""
         return staging.stage_evolutions(self._current(tables.RAW_EVOLUTIONS))
 
+    @cached_property
+    def usage(self) -> DataFrame:
+        """The rows of ``fct_usage`` without its keys, which need no catalog if they have to be derived."""
+        rows = self.fct_usage if self._is_stored(marts.FCT_USAGE) else self.stage_usage
+        return rows.select(*ENTITY, "usage_pct", "rank", "raw_count")
+
     @cached_property
     def move_usage(self) -> DataFrame:
-        """The rows of ``fct_moveset`` without its keys, for reports that would not use the joins."""
-        return shred_moves(self.stage_movesets.select(*SNAPSHOT, "payload"))
+        """The rows of ``fct_moveset`` without its keys, which need no catalog if they have to be derived."""
+        rows = self.fct_moveset if self._is_stored(marts.FCT_MOVESET) else shred_moves(self.stage_movesets)
+        return rows.select(*ENTITY, "move_name", "move_usage_pct")
 
     @cached_property
     def dated_moves(self) -> DataFrame:
@@ -132,31 +136,56 @@ class Warehouse:
 
     @cached_property
     def dim_pokemon(self) -> DataFrame:
-        return marts.dim_pokemon(self.current_pokemon)
+        return self._mart(marts.DIM_POKEMON)
 
     @cached_property
     def dim_moves(self) -> DataFrame:
-        return marts.dim_moves(staging.stage_moves(self._current(tables.RAW_MOVES)))
+        return self._mart(marts.DIM_MOVES)
 
     @cached_property
     def dim_abilities(self) -> DataFrame:
-        return marts.dim_abilities(staging.stage_abilities(self._current(tables.RAW_ABILITIES)))
+        return self._mart(marts.DIM_ABILITIES)
 
     @cached_property
     def dim_tiers(self) -> DataFrame:
-        return marts.dim_tiers(self.stage_usage)
+        return self._mart(marts.DIM_TIERS)
 
     @cached_property
     def dim_months(self) -> DataFrame:
-        return marts.dim_months(self.stage_usage)
+        return self._mart(marts.DIM_MONTHS)
 
     @cached_property
     def fct_usage(self) -> DataFrame:
-        return marts.fct_usage(self.stage_usage, self.dim_pokemon)
+        return self._mart(marts.FCT_USAGE)
 
     @cached_property
     def fct_moveset(self) -> DataFrame:
-        return marts.fct_moveset(self.dated_moves, self.dim_pokemon, self.dim_moves)
+        return self._mart(marts.FCT_MOVESET)
+
+    def derive(self, mart: Table) -> DataFrame:
+        """Compute a mart from the models below it, even if it is stored."""
+        match mart:
+            case marts.DIM_POKEMON:
+                return marts.dim_pokemon(self.current_pokemon)
+            case marts.DIM_MOVES:
+                return marts.dim_moves(staging.stage_moves(self._current(tables.RAW_MOVES)))
+            case marts.DIM_ABILITIES:
+                return marts.dim_abilities(staging.stage_abilities(self._current(tables.RAW_ABILITIES)))
+            case marts.DIM_TIERS:
+                return marts.dim_tiers(self.raw.read(tables.RAW_USAGE))
+            case marts.DIM_MONTHS:
+                return marts.dim_months(self.raw.read(tables.RAW_USAGE))
+            case marts.FCT_USAGE:
+                return marts.fct_usage(self.stage_usage, self.dim_pokemon)
+            case marts.FCT_MOVESET:
+                return marts.fct_moveset(self.dated_moves, self.dim_pokemon, self.dim_moves)
+        raise KeyError(f"{mart.name} is not a mart.")
+
+    def _is_stored(self, mart: Table) -> bool:
+        return self.built is not None and self.built.is_complete(mart)
+
+    def _mart(self, mart: Table) -> DataFrame:
+        return self.built.read(mart) if self._is_stored(mart) else self.derive(mart)
 
     def _current(self, table: Table) -> DataFrame:
         return staging.current_documents(self.raw.read(table))

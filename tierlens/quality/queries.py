@@ -1,4 +1,4 @@
-"""Quality reports, violations and audits over the raw tables in ``data_dir``."""
+"""Quality reports, violations and audits over the warehouse in ``data_dir``."""
 
 from collections.abc import Iterable
 from functools import reduce
@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierlens.plans.warehouse import Warehouse
-from tierlens.quality import audits, checks, rules
-from tierlens.quality.report import quality_report
+from tierlens.quality import audits, checks, report, rules
 from tierlens.sources import tables
 from tierlens.sources.store import TableStore
 
@@ -28,7 +27,7 @@ def quality_report_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _report(spark, data_dir, rules.MARTS).drop("model_rows")
 
 
-def quality_report_all(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The declared checks on all twenty models, with each model's size."""
     return _report(spark, data_dir, rules.ALL)
 
@@ -100,7 +99,7 @@ def unmatched_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def name_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """A proposed catalog entity for each usage name that matching by case misses."""
     warehouse = Warehouse.at(spark, data_dir)
-    return audits.name_resolution(warehouse.stage_usage, warehouse.dim_pokemon)
+    return audits.name_resolution(warehouse.usage, warehouse.dim_pokemon)
 
 
 def move_legality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +109,7 @@ def move_legality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _report(spark: SparkSession, data_dir: str, expectations: Iterable[rules.Expectations]) -> DataFrame:
-    return quality_report(Warehouse.at(spark, data_dir).model, expectations).as_dataframe(spark)
+    return report.quality_report(Warehouse.at(spark, data_dir).model, expectations).as_dataframe(spark)
 
 
 def _combine(violations: dict[tuple[str, str], DataFrame]) -> DataFrame:

@@ -2,12 +2,11 @@
 
 import tempfile
 import threading
-import uuid
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from tierlens.filesystem import Location
+from tierlens.filesystem import NewFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -16,9 +15,9 @@ _choosing_folder = threading.Lock()
 
 def new_folder(spark: SparkSession) -> str:
     """Make a fresh folder inside the cluster's shared folder. It is removed when the application ends."""
-    path = f"{_shared_folder(spark).rstrip('/')}/tierlens-{uuid.uuid4().hex}"
-    Location(spark, path).make_temporary_folder()
-    return path
+    folder = NewFolder(spark, _shared_folder(spark))
+    folder.remove_at_exit()
+    return folder.path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -47,7 +46,7 @@ def _shared_folder(spark: SparkSession) -> str:
             return configured
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-        path = f"file://{tempfile.gettempdir()}/tierlens-{uuid.uuid4().hex}"
-        Location(spark, path).make_temporary_folder()
-        context.setCheckpointDir(path)
+        folder = NewFolder(spark, f"file://{tempfile.gettempdir()}")
+        folder.remove_at_exit()
+        context.setCheckpointDir(folder.path)
         return context.getCheckpointDir()

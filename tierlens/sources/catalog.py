@@ -7,7 +7,7 @@ from tierlens.functions.documents import field_of, is_json_object, list_at, text
 from tierlens.operators.graphs import follow_chains
 from tierlens.operators.joins import lookup
 from tierlens.sources import tables
-from tierlens.sources.feeds import FAILED, HTTP_OK, LOADED, last_responses
+from tierlens.sources.responses import FAILED, HTTP_OK, last_responses, loaded, loaded_if
 
 # The raw table that each catalog endpoint is loaded into.
 ENDPOINT_TABLES = {
@@ -22,8 +22,7 @@ ENDPOINT_TABLES = {
 def judge_responses(responses: DataFrame) -> DataFrame:
     """The last attempt for each URL with its ``outcome``: loaded if it brought a JSON object, else failed."""
     is_good = (F.col("http_status") == HTTP_OK) & is_json_object(F.col("payload"))
-    outcome = F.when(is_good, LOADED).otherwise(FAILED)
-    return last_responses(responses).select("source_url", "http_status", "payload", outcome.alias("outcome"))
+    return last_responses(responses).select("source_url", "http_status", "payload", loaded_if(is_good).alias("outcome"))
 
 
 def landed_pages(judged: DataFrame) -> DataFrame:
@@ -37,7 +36,7 @@ def walked_pages(judged: DataFrame) -> DataFrame:
     A page that is absent or bad ends its walk and is returned as failed.
     """
     first_pages = judged.where(F.col("source_url").endswith("&offset=0")).select(F.col("source_url").alias("node"))
-    links = judged.where(F.col("outcome") == LOADED).select(
+    links = loaded(judged).select(
         F.col("source_url").alias("node"), text_at(field_of("payload", "next")).alias("next")
     )
     visited = follow_chains(first_pages, links).select(F.col("node").alias("source_url"))
@@ -48,7 +47,7 @@ def listed_resources(pages: DataFrame) -> DataFrame:
     """One row per stub on each good page: its position there, its name, its ``source_url`` and its raw table."""
     stubs = F.posexplode(list_at(F.expr(field_of("payload", "results")))).alias("index", "stub")
     return (
-        pages.where(F.col("outcome") == LOADED)
+        loaded(pages)
         .select(F.col("source_url").alias("page_url"), "endpoint", stubs)
         .select(
             "page_url",

@@ -1,9 +1,6 @@
-"""Making sense of the response log of the statistics feeds: month listings, snapshots and recommended sets.
+"""Making sense of the response log of the statistics feeds: month listings, snapshots and recommended sets."""
 
-Fetching is left to a crawler that logs each attempt. A URL may have many attempts, and its last one counts.
-"""
-
-from collections.abc import Mapping, Sequence
+import json
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,13 +8,11 @@ from pyspark.sql import functions as F
 from tierlens.functions.documents import is_json
 from tierlens.functions.tiers import format_of, is_regular_tier, rating_of
 from tierlens.operators.columns import as_list
-from tierlens.operators.ranking import latest_per_key, top_per_group
+from tierlens.operators.ranking import top_per_group
+from tierlens.sources.responses import HTTP_NOT_FOUND, HTTP_OK, SKIPPED, last_responses, loaded, loaded_if
 from tierlens.sources.snapshots import is_valid_snapshot, locate_snapshots
 from tierlens.sources.tables import SNAPSHOT
 
-LOADED, SKIPPED, FAILED = "loaded", "skipped", "failed"
-HTTP_OK, HTTP_NOT_FOUND = 200, 404
-
 # The last month loaded for each generation. The current generation has no end.
 ERA_ENDS = {
     1: "2017-10",
@@ -36,12 +31,6 @@ MONTHS_PER_GENERATION = 12
 STANDARD_SUFFIXES = ("ou", "uu", "ru", "nu", "pu", "ubers", "lc")
 
 
-def last_responses(responses: DataFrame, keys: Sequence[str] = ("url",)) -> DataFrame:
-    """The last attempt for each key, with its URL and body named as raw tables name them."""
-    last = latest_per_key(responses, keys, ["fetched_at", "response_id"])
-    return last.withColumnsRenamed({"url": "source_url", "body": "payload"})
-
-
 def discover_months(responses: DataFrame) -> DataFrame:
     """The distinct months that any successfully fetched directory listing links to."""
     listings = responses.where((F.col("http_status") == HTTP_OK) & F.col("url").endswith("/stats/"))
@@ -49,15 +38,12 @@ def discover_months(responses: DataFrame) -> DataFrame:
     return listings.select(F.explode(links).alias("month")).distinct()
 
 
-def era_months(
-    months: DataFrame, count: int = MONTHS_PER_GENERATION, era_ends: Mapping[int, str | None] = ERA_ENDS
-) -> DataFrame:
-    """Each generation's latest ``count`` months up to and including the end of its era."""
-    eras = [
-        F.struct(F.lit(generation).cast("long").alias("generation"), F.lit(end).cast("string").alias("era_end"))
-        for generation, end in era_ends.items()
-    ]
-    in_era = months.select("month", F.inline(F.array(*eras))).where("era_end IS NULL OR month <= era_end")
+def era_months(months: DataFrame, count: int = MONTHS_PER_GENERATION, generation: int | None = None) -> DataFrame:
+    """The latest ``count`` months up to and including the end of its era, for each generation or for one."""
+    generations = list(ERA_ENDS) if generation is None else [generation]
+    eras = json.dumps([{"generation": era, "era_end": ERA_ENDS[era]} for era in generations])
+    each_era = F.inline(F.from_json(F.lit(eras), "array<struct<generation: bigint, era_end: string>>"))
+    in_era = months.select("month", each_era).where("era_end IS NULL OR month <= era_end")
     return top_per_group(in_era, ["generation"], [F.desc("month")], count).select("generation", "month")
 
 
@@ -67,8 +53,8 @@ def known_suffixes(snapshots: DataFrame) -> DataFrame:
     return standard.union(snapshots.where(is_regular_tier("tier")).select(format_of("tier"))).distinct()
 
 
-def snapshot_manifest(schedule: DataFrame, suffixes: DataFrame, loaded: DataFrame, base_url: str) -> DataFrame:
-    """Every snapshot that a backfill should expect, and whether ``loaded`` already holds it.
+def snapshot_manifest(schedule: DataFrame, suffixes: DataFrame, stored: DataFrame, base_url: str) -> DataFrame:
+    """Every snapshot that a backfill should expect, and whether ``stored`` already holds it.
 
     ``schedule`` is a result of ``era_months``, so it has a fixed number of rows per generation.
     """
@@ -79,7 +65,7 @@ def snapshot_manifest(schedule: DataFrame, suffixes: DataFrame, loaded: DataFram
         .select(tier.alias("tier"), "month", "generation", rating_of(tier).alias("rating"))
         .withColumn("source_url", F.format_string("%s/%s/chaos/%s-%s.json", F.lit(base_url), "month", "tier", "rating"))
     )
-    present = loaded.select(*SNAPSHOT).distinct().withColumn("already_loaded", F.lit(True))
+    present = stored.select(*SNAPSHOT).distinct().withColumn("already_loaded", F.lit(True))
     return expected.join(present, list(SNAPSHOT), "left").fillna({"already_loaded": False})
 
 
@@ -91,17 +77,14 @@ def snapshot_responses(responses: DataFrame) -> DataFrame:
 def judge_snapshots(attempts: DataFrame) -> DataFrame:
     """The last attempt for each snapshot with its ``outcome``. One that was never published is skipped, not failed."""
     status = F.col("http_status")
-    outcome = (
-        F.when(status == HTTP_NOT_FOUND, SKIPPED)
-        .when((status == HTTP_OK) & is_valid_snapshot(F.col("payload")), LOADED)
-        .otherwise(FAILED)
-    )
+    is_good = (status == HTTP_OK) & is_valid_snapshot(F.col("payload"))
+    outcome = F.when(status == HTTP_NOT_FOUND, SKIPPED).otherwise(loaded_if(is_good))
     return last_responses(attempts, SNAPSHOT).withColumn("outcome", outcome)
 
 
 def loadable_snapshots(judged: DataFrame) -> DataFrame:
     """The documents among judged snapshots that can be shredded."""
-    return judged.where(F.col("outcome") == LOADED).select(*SNAPSHOT, "source_url", "payload")
+    return loaded(judged).select(*SNAPSHOT, "source_url", "payload")
 
 
 def snapshot_outcomes(attempts: DataFrame, judged: DataFrame) -> DataFrame:
@@ -120,4 +103,4 @@ def judge_sets(responses: DataFrame) -> DataFrame:
     """The last attempt for each recommended-sets URL with its ``outcome``. JSON of any shape is loaded."""
     is_good = (F.col("http_status") == HTTP_OK) & is_json(F.col("payload"))
     last = last_responses(responses.where(F.col("url").contains("/sets/")))
-    return last.withColumn("outcome", F.when(is_good, LOADED).otherwise(FAILED))
+    return last.withColumn("outcome", loaded_if(is_good))

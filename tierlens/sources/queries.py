@@ -5,9 +5,9 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierlens.sources import catalog, feeds, snapshots
+from tierlens.sources import catalog, feeds, responses, snapshots
 from tierlens.sources.store import TableStore
-from tierlens.sources.tables import CATALOG_RESPONSES, FEED_RESPONSES, RAW_MOVESETS, SNAPSHOT
+from tierlens.sources.tables import CATALOG_RESPONSES, FEED_RESPONSES, RAW_MOVESETS, RESPONSE_LOGS, SNAPSHOT
 
 # A fixed stamp keeps previews and trial runs repeatable. Real loads pass their own.
 DEFAULT_RUN_TIME = datetime(2026, 5, 7, 6, tzinfo=UTC)
@@ -19,17 +19,27 @@ def discover_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.discover_months(_feed_responses(spark, data_dir)).orderBy(F.desc("month"))
 
 
-def era_months(spark: SparkSession, data_dir: str, months: int = feeds.MONTHS_PER_GENERATION) -> DataFrame:
+def era_months(
+    spark: SparkSession, data_dir: str, months: int = feeds.MONTHS_PER_GENERATION, generation: int | None = None
+) -> DataFrame:
     """The published months that a backfill takes for each generation."""
-    return feeds.era_months(feeds.discover_months(_feed_responses(spark, data_dir)), months)
+    return feeds.era_months(feeds.discover_months(_feed_responses(spark, data_dir)), months, generation)
 
 
 def snapshot_manifest(
-    spark: SparkSession, data_dir: str, months: int = feeds.MONTHS_PER_GENERATION, base_url: str = DEFAULT_STATS_URL
+    spark: SparkSession,
+    data_dir: str,
+    months: int = feeds.MONTHS_PER_GENERATION,
+    generation: int | None = None,
+    suffix: str | None = None,
+    base_url: str = DEFAULT_STATS_URL,
 ) -> DataFrame:
     """Every snapshot that a backfill should expect, and whether it is already loaded."""
     loaded = TableStore(spark, data_dir).read(RAW_MOVESETS)
-    return feeds.snapshot_manifest(era_months(spark, data_dir, months), feeds.known_suffixes(loaded), loaded, base_url)
+    suffixes = feeds.known_suffixes(loaded)
+    if suffix is not None:
+        suffixes = suffixes.where(F.col("suffix") == suffix)
+    return feeds.snapshot_manifest(era_months(spark, data_dir, months, generation), suffixes, loaded, base_url)
 
 
 def load_outcomes(spark: SparkSession, data_dir: str, months: int = feeds.MONTHS_PER_GENERATION) -> DataFrame:
@@ -42,6 +52,11 @@ def resource_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.resource_manifest(catalog.judge_responses(TableStore(spark, data_dir).read(CATALOG_RESPONSES)))
 
 
+def retry_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The URLs that last failed for a passing reason, and when to fetch each again."""
+    return responses.retry_queue({log.name: TableStore(spark, data_dir).read(log) for log in RESPONSE_LOGS})
+
+
 def shred_usage(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """The ranked usage rows of all valid landed snapshots."""
     return snapshots.shred_usage(_stamped_snapshots(spark, data_dir, run_time))

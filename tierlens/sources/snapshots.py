@@ -1,6 +1,6 @@
 """Recognising, validating and cutting up usage snapshots.
 
-A snapshot is ``{"data": {entity: {"usage", "Raw count", "Teammates": {...}, "Moves": {...}}}}``. Each document is
+A snapshot is ``{"data": {entity: {"usage", "Raw count", "Teammates", "Moves", "Abilities"}}}``. Each document is
 handled inside its own row, so nothing here shuffles. The shredders keep every input column except ``payload``.
 """
 
@@ -70,6 +70,11 @@ def shred_moves(snapshots: DataFrame) -> DataFrame:
     return _shred_weights(snapshots, "Moves", "move_name", "move_usage_pct")
 
 
+def shred_abilities(snapshots: DataFrame) -> DataFrame:
+    """One row per entity and ability of each snapshot. A weight that is not a number is null."""
+    return _shred_weights(snapshots, "Abilities", "ability_name", "weight")
+
+
 def with_weights(snapshots: DataFrame, field: str) -> DataFrame:
     """Replace ``payload`` by ``entries``: a map from each entity to a struct with its object of numbers, ``field``.
 

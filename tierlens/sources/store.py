@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tierlens import scratch
-from tierlens.filesystem import Location
+from tierlens.filesystem import Location, NewFolder
 from tierlens.operators.joins import lookup
 from tierlens.sources.tables import Table
 
@@ -33,6 +33,10 @@ class TableStore:
         """Whether the table has been created."""
         return Location(self.spark, self.path(table)).exists()
 
+    def is_complete(self, table: Table) -> bool:
+        """Whether the table exists and is not in the middle of being replaced."""
+        return Location(self.spark, f"{self.path(table)}/_SUCCESS").exists()
+
     def create(self, table: Table) -> None:
         """Create the table, empty, if it is absent."""
         if not self.exists(table):
@@ -79,7 +83,7 @@ class TableStore:
         """
         if not self.exists(table):
             return self._no_rows(table)
-        self._publish_pending(table)
+        self._finish_interrupted_update(table)
         if months_of is None:
             return self.read(table)
         months = [row.month for row in months_of.select("month").distinct().collect()]
@@ -94,8 +98,11 @@ class TableStore:
         if not self.exists(table):
             self.append(table, rows)
             return
-        _stored_rows(table, rows).write.mode("overwrite").parquet(self._pending_path(table))
-        self._publish_pending(table)
+        pending = NewFolder(self.spark, self._pending_path(table))
+        _stored_rows(table, rows).write.mode("append").parquet(pending.path)
+        Location(self.spark, f"{pending.path}/_READY").touch()
+        self._publish(table, pending.path)
+        pending.remove()
 
     def upsert(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
         """Store ``rows`` in place of all rows with the same ``keys``, which must include ``month``."""
@@ -109,13 +116,16 @@ class TableStore:
     def _pending_path(self, table: Table) -> str:
         return f"{self.root}/{table.name}.pending"
 
-    def _publish_pending(self, table: Table) -> None:
-        pending = self._pending_path(table)
-        published = Location(self.spark, f"{pending}/_PUBLISHED")
-        if Location(self.spark, f"{pending}/_SUCCESS").exists() and not published.exists():
-            rows = self.spark.read.schema(table.schema).parquet(pending)
-            _writer(table, rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path(table))
-            published.touch()
+    def _publish(self, table: Table, pending: str) -> None:
+        rows = self.spark.read.schema(table.schema).parquet(pending)
+        _writer(table, rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path(table))
+        Location(self.spark, f"{pending}/_PUBLISHED").touch()
+
+    def _finish_interrupted_update(self, table: Table) -> None:
+        for pending in Location(self.spark, self._pending_path(table)).children():
+            ready, published = (Location(self.spark, f"{pending}/{marker}") for marker in ("_READY", "_PUBLISHED"))
+            if ready.exists() and not published.exists():
+                self._publish(table, pending)
 
 
 def _as_declared(rows: DataFrame, table: Table) -> DataFrame:

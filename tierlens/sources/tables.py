@@ -76,6 +76,7 @@ RAW_TABLES = (*CATALOG_TABLES, *SNAPSHOT_TABLES, RAW_SETS)
 
 FEED_RESPONSES = Table("feed_responses", _RESPONSE)
 CATALOG_RESPONSES = Table("catalog_responses", _RESPONSE)
+RESPONSE_LOGS = (FEED_RESPONSES, CATALOG_RESPONSES)
 
 TEAM_ROSTERS = Table(
     "team_rosters",

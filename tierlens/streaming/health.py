@@ -1,22 +1,16 @@
 """The health of the feeds while their responses land."""
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tierlens.sources.feeds import HTTP_NOT_FOUND, HTTP_OK
+from tierlens.sources.responses import FETCH_RESULTS, fetch_results
 from tierlens.sources.store import TableStore
 from tierlens.sources.tables import Table
 from tierlens.streaming.runner import start
 
-# The HTTP statuses after which a fetch is worth trying again, as it is after a failed connection.
-RETRYABLE_STATUSES = (429, 500, 502, 503, 504)
-
-RESULTS = ("ok", "not_found", "retryable", "refused")
-
 _COUNTER = {"source": "string", "window_start": "timestamp", "result": "string", "id_range": "bigint"}
 
 # A row is added whenever a counter is touched. Counters never fall, so the greatest value is the current one.
@@ -31,17 +25,9 @@ def count_fetches(
     Response ids are remembered as bitmaps over ranges of ids. That is exact, takes a few bits per response when ids
     follow time, combines copies before the shuffle and spreads a busy window over many tasks.
     """
-    status = F.col("http_status")
-    result = (
-        F.when(status == HTTP_OK, "ok")
-        .when(status == HTTP_NOT_FOUND, "not_found")
-        .when(status.isNull() | status.isin(*RETRYABLE_STATUSES), "retryable")
-        .otherwise("refused")
-    )
-    labelled = (rows.drop("url", "body").withColumn("source", F.lit(source)) for source, rows in responses.items())
     counters = (
-        reduce(DataFrame.unionByName, labelled)
-        .withColumns({"result": result, "id_range": F.bitmap_bucket_number("response_id")})
+        fetch_results(responses)
+        .withColumn("id_range", F.bitmap_bucket_number("response_id"))
         .groupBy("source", F.window("fetched_at", window), "result", "id_range")
         .agg(F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position("response_id"))).alias("responses"))
         .withColumn("window_start", F.col("window.start"))
@@ -54,5 +40,5 @@ def count_fetches(
 def fetch_health(store: TableStore) -> DataFrame:
     """The responses of each source and window, in all and by result, as of the last batch."""
     current = store.read(FETCH_COUNTS).groupBy(*_COUNTER).agg(F.max("responses").alias("count"))
-    by_result = (F.sum(F.when(F.col("result") == name, F.col("count")).otherwise(0)).alias(name) for name in RESULTS)
+    by_result = (F.expr(f"sum(if(result = '{name}', count, 0)) AS {name}") for name in FETCH_RESULTS)
     return current.groupBy("source", "window_start").agg(F.sum("count").alias("responses"), *by_result)

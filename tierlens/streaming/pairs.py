@@ -46,13 +46,13 @@ def matched_pairs(store: TableStore) -> DataFrame:
 
 def _match(batch: Batch) -> None:
     batch.append(PAIR_INPUTS, batch.rows)
-    loads = batch.rows.select(*LOAD).distinct()
+    loads = batch.keep("loads", batch.rows.select(*LOAD).distinct())
     inputs, delivered = (
         lookup(batch.target.read_for_update(table, months_of=loads), loads, LOAD, "left_semi")
         for table in (PAIR_INPUTS, PAIR_REVISIONS)
     )
     pairs = _greatest(inputs.where(F.isnotnull("teammate_name"))).withColumnRenamed("value", "co_occurrence_rate")
-    usage = _greatest(inputs.where(F.isnull("teammate_name"))).select(*LOAD, "pokemon_name", "value")
+    usage = batch.keep("usage", _greatest(inputs.where(F.isnull("teammate_name"))).drop("teammate_name"))
     for end in ("pokemon", "teammate"):
         pairs = lookup(pairs, usage.toDF(*LOAD, f"{end}_name", f"{end}_usage_pct"), [*LOAD, f"{end}_name"], "inner")
     batch.append(PAIR_REVISIONS, pairs.join(delivered, list(PAIR_REVISIONS.columns), "left_anti"))

@@ -40,6 +40,6 @@ def stream_teammate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The successes, gaps and errors of both response logs in ten-minute windows."""
     source, target = TableStore(spark, data_dir), TableStore.temporary(spark)
-    logs = {table.name: source.stream(table) for table in (tables.FEED_RESPONSES, tables.CATALOG_RESPONSES)}
+    logs = {log.name: source.stream(log) for log in tables.RESPONSE_LOGS}
     health.count_fetches(logs, target).awaitTermination()
     return health.fetch_health(target)

@@ -2,11 +2,13 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tierlens import scratch
 from tierlens.sources.store import TableStore
 from tierlens.sources.tables import Table
 
@@ -18,10 +20,22 @@ class Batch:
     Only the first batch after a start can have been handled before, in whole or in part; that is ``may_be_replay``.
     """
 
-    rows: DataFrame
+    arrived: DataFrame
     number: int
     may_be_replay: bool
     target: TableStore
+    scratch_folder: str
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The batch's rows, computed once."""
+        return self.keep("rows", self.arrived)
+
+    def keep(self, name: str, rows: DataFrame) -> DataFrame:
+        """Store rows for repeated use and with a size that the planner knows. The next batch reuses their space."""
+        path = f"{self.scratch_folder}/{name}"
+        rows.write.mode("overwrite").parquet(path)
+        return self.target.spark.read.schema(rows.schema).parquet(path)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table exactly once. They are stored with this batch's number in a column ``batch_id``."""
@@ -47,18 +61,16 @@ def start(
 ) -> StreamingQuery:
     """Start or resume the stream ``name``, whose progress is kept in ``target``.
 
-    With an ``interval`` such as ``"1 minute"`` it runs until stopped; without, it catches up and ends. Each batch is
-    saved before it is handled, so it is computed once and has a known size for the planner.
+    With an ``interval`` such as ``"1 minute"`` it runs until stopped; without, it catches up and ends.
     """
-    folder = f"{target.root}/{name}.stream"
+    scratch_folder = scratch.new_folder(target.spark)
     is_first = True
 
     def handle(batch: DataFrame, number: int) -> None:
         nonlocal is_first
-        batch.write.mode("overwrite").parquet(f"{folder}/batch")
-        on_batch(Batch(target.spark.read.schema(batch.schema).parquet(f"{folder}/batch"), number, is_first, target))
+        on_batch(Batch(batch, number, is_first, target, scratch_folder))
         is_first = False
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", f"{folder}/checkpoint")
+    writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", f"{target.root}/{name}.checkpoint")
     return writer.foreachBatch(handle).trigger(**trigger).start()

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tierlens.session import run_together
 from tierlens.sources import feeds
+from tierlens.sources.responses import HTTP_OK
 from tierlens.sources.snapshots import is_valid_snapshot, shred_teammates, shred_usage
 from tierlens.sources.store import TableStore
 from tierlens.sources.tables import LOAD, RAW_MOVESETS, RAW_TEAMMATES, RAW_USAGE, SNAPSHOT, Table
@@ -38,7 +39,7 @@ def ingest_snapshots(responses: DataFrame, target: TableStore, interval: str | N
     """
     target.create(STREAMED_LOADS)
     target.create(INVALID_SNAPSHOTS)
-    documents = feeds.snapshot_responses(responses.where(F.col("http_status") == feeds.HTTP_OK)).select(
+    documents = feeds.snapshot_responses(responses.where(F.col("http_status") == HTTP_OK)).select(
         "response_id",
         *SNAPSHOT,
         F.date_trunc("second", "fetched_at").alias("ingested_at"),
