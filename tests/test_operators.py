@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tests.comparison import rows
 from tests.samples import frame
-from tierlens.operators import graphs, similarity
+from tierlens.operators import similarity
+from tierlens.operators.graphs import centrality, chains, grouping, triangles
 from tierlens.operators.ranking import first_per_key, latest_per_key, number_in_blocks
 
 
@@ -34,7 +35,7 @@ def test_chains_may_be_long_merge_loop_or_dangle(spark):
     long_chain = [(node, node + 1) for node in range(100)]
     others = [(200, 50), (300, 301), (301, 302), (302, 301), (400, 401), (500, None), (600, 600)]
     starts = frame(spark, "node int", [(0,), (0,), (200,), (300,), (500,), (600,)])
-    reached = graphs.follow_chains(starts, frame(spark, "node int, next int", long_chain + others))
+    reached = chains.follow_chains(starts, frame(spark, "node int, next int", long_chain + others))
     assert [node for (node,) in rows(reached)] == [*range(101), 200, 300, 301, 302, 500, 600]
 
 
@@ -47,15 +48,15 @@ def test_components_of_a_long_path_a_star_and_a_random_graph(spark):
         merged = expected[scope, low] | expected[scope, high]
         expected.update(dict.fromkeys(merged, merged))
 
-    both_ways = graphs.in_both_directions(frame(spark, "scope string, low int, high int", links))
+    both_ways = grouping.in_both_directions(frame(spark, "scope string, low int, high int", links))
     found = defaultdict(set)
-    for scope, node, component in rows(graphs.connected_components(both_ways, ["scope"]), "scope", "node", "component"):
-        found[scope, component].add((scope, node))
+    for row in grouping.connected_components(both_ways, ["scope"]).collect():
+        found[row.scope, row.component].add((row.scope, row.node))
     assert set(map(frozenset, found.values())) == set(expected.values())
 
 
 def test_pagerank_solves_the_linear_system_even_when_hubs_are_sliced(spark, monkeypatch):
-    monkeypatch.setattr(graphs, "LINKS_PER_SLICE", 4)
+    monkeypatch.setattr(centrality, "LINKS_PER_SLICE", 4)
     generator = random.Random(3)
     weights = {(generator.randrange(20), generator.randrange(25)): generator.randint(1, 9) for _ in range(60)}
     weights |= {(0, node): 1 for node in range(1, 25)} | {(25, 26): 1, (26, 25): 1, (27, 25): 2}
@@ -66,7 +67,7 @@ def test_pagerank_solves_the_linear_system_even_when_hubs_are_sliced(spark, monk
     exact = np.linalg.solve(np.eye(28) - 0.85 * passing / passing.sum(axis=0), np.full(28, 0.15 / 28))
 
     links = frame(spark, "source int, target int, weight bigint", [(*ends, weight) for ends, weight in weights.items()])
-    nodes, scores, out_links = zip(*rows(graphs.pagerank(links)), strict=True)
+    nodes, scores, out_links = zip(*rows(centrality.pagerank(links)), strict=True)
     assert scores == pytest.approx(exact, rel=1e-3)
     assert sum(scores) == pytest.approx(1)
     assert list(out_links) == [sum(source == node for source, _ in weights) for node in nodes]
@@ -88,7 +89,7 @@ def test_strongest_triangles_in_dense_tied_and_sparse_graphs(spark):
 
     links = [(scope, *pair, weight) for scope, graph in weights.items() for pair, weight in graph.items()]
     weighted = frame(spark, "scope string, low int, high int, weight double", links)
-    found = graphs.strongest_triangles(weighted, ["scope"], 3)
+    found = triangles.strongest_triangles(weighted, ["scope"], 3)
     assert rows(found, "scope", "position", "members", "strength") == expected
 
 

@@ -39,6 +39,15 @@ def test_append_once_completes_a_partial_load_with_its_repeats(spark, store):
     assert rows(store.read(RAW_TEAMMATES), "teammate_name") == [("B",), ("B",), ("C",)]
 
 
+def test_output_that_a_killed_application_never_committed_stays_out(spark, store):
+    store.append(RAW_TEAMMATES, frame(spark, RAW_TEAMMATES, [edge("A", "B", 1)]))
+    left_behind = Path(store.path(RAW_TEAMMATES), "_temporary", "0", "task_1_0001_m_000000", "month=2026-03")
+    left_behind.mkdir(parents=True)
+    (left_behind / "part-0.parquet").write_bytes(data_files(store, "2026-03")[0].read_bytes())
+    store.append(RAW_TEAMMATES, frame(spark, RAW_TEAMMATES, [edge("A", "C", 1)]))
+    assert rows(store.read(RAW_TEAMMATES), "teammate_name") == [("B",), ("C",)]
+
+
 def test_upsert_rewrites_only_the_months_it_touches(spark, store):
     edges = [edge("A", "B", 1, "2026-01"), edge("A", "B", 2), edge("A", "C", 3)]
     store.append(RAW_TEAMMATES, frame(spark, RAW_TEAMMATES, edges))

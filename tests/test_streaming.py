@@ -7,7 +7,7 @@ import pytest
 
 from tests import awkward
 from tests.comparison import assert_matches_sql, connect, rows
-from tests.samples import day, land, usage, write_tables
+from tests.samples import day, frame, land, usage, write_tables
 from tierlens import Warehouse, crosscheck
 from tierlens.sources import tables
 from tierlens.sources.store import TableStore
@@ -92,20 +92,19 @@ def test_fetch_health_tells_apart_any_response_ids(spark, tmp_path, store):
     assert rows(health.fetch_health(store), "responses") == [(len(ids),)]
 
 
-def test_movers_are_revised_only_by_rows_that_matter_while_the_stream_runs(spark, tmp_path, store):
+def test_movers_are_revised_only_by_rows_that_matter_while_the_stream_runs(spark, store):
     steps = [
+        (usage("A", "2026-03", 0.5), (None, None), 1),
         (usage("A", "2026-01", 0.125), ("2026-01", 0.375), 2),
         (usage("A", "2026-02", 0.25, loaded=2), ("2026-02", 0.25), 3),
         (usage("A", "2026-02", 0.75, loaded=1), ("2026-02", 0.25), 3),
         (usage("A", "2026-01", 0.75, loaded=3), ("2026-02", 0.25), 3),
     ]
-    land(tmp_path, tables.RAW_USAGE, [usage("A", "2026-03", 0.5)])
-    raw = TableStore(spark, str(tmp_path)).stream(tables.RAW_USAGE)
-    stream = usage_streams.track_usage_movers(raw, store, interval="100 milliseconds")
+    store.create(tables.RAW_USAGE)
+    stream = usage_streams.track_usage_movers(store.stream(tables.RAW_USAGE), store, interval="100 milliseconds")
     try:
-        stream.processAllAvailable()
         for row, change, revisions in steps:
-            land(tmp_path, tables.RAW_USAGE, [row])
+            store.append(tables.RAW_USAGE, frame(spark, tables.RAW_USAGE, [row]))
             stream.processAllAvailable()
             assert rows(usage_streams.usage_movers(store), "prev_month", "usage_pct_delta") == [change]
             assert store.read(usage_streams.MOVER_REVISIONS).count() == revisions

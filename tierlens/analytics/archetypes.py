@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tierlens.analytics.network import by_pair, partnerships
 from tierlens.analytics.teams import TEAM_SIZE
 from tierlens.analytics.usage import played
-from tierlens.operators.graphs import in_both_directions, label_communities, spread_labels
+from tierlens.operators.graphs.grouping import in_both_directions, label_communities, spread_labels
 from tierlens.operators.joins import lookup
 from tierlens.operators.ranking import top_per_group
 from tierlens.scratch import materialize

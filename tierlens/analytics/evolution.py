@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tierlens.functions.documents import text_at
 from tierlens.operators.joins import lookup
 from tierlens.operators.ranking import first_per_key
-from tierlens.plans.matching import with_entity
+from tierlens.plans.matching import with_known_entity
 from tierlens.sources.tables import SNAPSHOT
 
 _NODE = "struct<species: variant, evolves_to: variant>"
@@ -44,8 +44,7 @@ def family_usage(usage: DataFrame, dim_pokemon: DataFrame, tree: DataFrame) -> D
     entities = lookup(dim_pokemon, first_per_key(species, ["species_name"], ["chain_id"]), ["species_name"])
     best = F.min(F.struct("rank", "pokemon_name"))
     return (
-        with_entity(usage, entities, ["chain_id", "base_species"], "inner")
-        .dropna(subset="chain_id")
+        with_known_entity(usage, entities, ["chain_id", "base_species"], "chain_id")
         .groupBy(*SNAPSHOT, "chain_id", "base_species")
         .agg(
             F.count("*").alias("members"),

@@ -6,7 +6,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierlens.analytics.usage import UNKNOWN, in_latest_month, latest_months, share_of_snapshot, weighted_mean
+from tierlens.analytics.usage import UNKNOWN, latest_months, share_of_snapshot, weighted_mean
 from tierlens.functions.documents import list_at, object_at, string_at
 from tierlens.functions.names import slug
 from tierlens.operators.joins import lookup
@@ -94,13 +94,13 @@ def set_moves(sets: DataFrame) -> DataFrame:
 
 def recommended_set_moves(sets: DataFrame, movesets: DataFrame) -> DataFrame:
     """Each recommended move beside its real weight in the tier's latest snapshot. Older snapshots are not parsed."""
-    recommended = set_moves(sets)
+    recommended, latest = set_moves(sets), latest_months(movesets)
     observed = (
-        shred_moves(in_latest_month(movesets))
+        shred_moves(lookup(movesets, latest, SNAPSHOT, "left_semi"))
         .groupBy("tier", "pokemon_name", slug("move_name").alias("slug"))
         .agg(F.max("move_usage_pct").alias("observed_usage"))
     )
-    dated = lookup(recommended, latest_months(movesets), ["tier"]).withColumn("slug", slug("move_name"))
+    dated = lookup(recommended, latest, ["tier"]).withColumn("slug", slug("move_name"))
     compared = lookup(dated, observed, ["tier", "pokemon_name", "slug"])
     return compared.select(*recommended.columns, "month", "observed_usage")
 

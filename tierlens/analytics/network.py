@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from tierlens.analytics.teams import heaviest_edges
 from tierlens.analytics.usage import played
-from tierlens.operators.graphs import connected_components, in_both_directions, pagerank, strongest_triangles
+from tierlens.operators.graphs.centrality import pagerank
+from tierlens.operators.graphs.grouping import connected_components, in_both_directions
+from tierlens.operators.graphs.triangles import strongest_triangles
 from tierlens.operators.joins import lookup
 from tierlens.scratch import materialize
 from tierlens.sources.tables import EDGE, ENTITY, SNAPSHOT

@@ -40,7 +40,7 @@ def roster_suggestions(rosters: DataFrame, edges: DataFrame, size: int = TEAM_SI
     Teams with the same tier and members are scored once. ``edges`` may be raw or staged.
     """
     teams = with_column_once(rosters, "lineup", lineup()).where(F.size("lineup").between(1, size - 1))
-    lineups = teams.groupBy("tier", "lineup").agg(F.min("team_id").alias("lineup_id"))
+    lineups = materialize(teams.groupBy("tier", "lineup").agg(F.min("team_id").alias("lineup_id")))
     members = lineups.withColumn("free_slots", size - F.size("lineup")).withColumn("member", F.explode("lineup"))
     pairings = materialize(
         stage_teammates(in_latest_month(edges))

@@ -21,7 +21,7 @@ from tierlens.analytics.coverage import entity_reach, type_chart
 from tierlens.analytics.network import by_pair, partnerships
 from tierlens.analytics.teams import TEAM_SIZE
 from tierlens.analytics.usage import played
-from tierlens.operators.graphs import in_both_directions
+from tierlens.operators.graphs.grouping import in_both_directions
 from tierlens.operators.joins import lookup
 from tierlens.operators.ranking import latest_per_key, top_per_group
 from tierlens.plans.matching import with_entity

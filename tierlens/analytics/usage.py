@@ -8,7 +8,7 @@ from tierlens.operators.joins import lookup
 from tierlens.operators.periods import compare_periods
 from tierlens.operators.ranking import top_per_group
 from tierlens.plans.marts import TYPES
-from tierlens.plans.matching import with_entity
+from tierlens.plans.matching import with_entity, with_known_entity
 from tierlens.scratch import materialize
 from tierlens.sources.tables import SERIES, SNAPSHOT
 
@@ -89,8 +89,7 @@ def stat_profile_rollup(usage: DataFrame, dim_pokemon: DataFrame) -> DataFrame:
         .otherwise("all")
     )
     profiles = (
-        with_entity(played(usage), dim_pokemon, ["pokemon_id", "base_stat_total", "speed"], "inner")
-        .where(F.col("base_stat_total").isNotNull())
+        with_known_entity(played(usage), dim_pokemon, ["pokemon_id", "base_stat_total", "speed"], "base_stat_total")
         .withColumn("generation", generation_of("tier"))
         .rollup("generation", *SNAPSHOT)
         .agg(
@@ -111,7 +110,8 @@ def played(usage: DataFrame) -> DataFrame:
 
 def latest_months(rows: DataFrame) -> DataFrame:
     """Each tier with the latest month in which it has rows. It is stored, so that a join to it sees its true size."""
-    return materialize(rows.select(*SNAPSHOT).distinct().groupBy("tier").agg(F.max("month").alias("month")))
+    snapshots = rows.select(*SNAPSHOT).distinct()
+    return materialize(top_per_group(snapshots, ["tier"], [F.desc("month")], 1).drop("position"))
 
 
 def in_latest_month(rows: DataFrame) -> DataFrame:

@@ -1 +1 @@
-"""Batch jobs that write tables. Any of them can be run again after a failure, with no clean-up in between."""
+"""Batch jobs that write tables. Loads, rebuilds and updates can be run again after a failure without clean-up."""

@@ -73,6 +73,10 @@ class Run:
     store: TableStore
     ingested_at: datetime
 
+    def __post_init__(self) -> None:
+        if self.ingested_at.tzinfo is None:
+            raise ValueError("A run's time needs a time zone; otherwise it would depend on the machine.")
+
     def append(self, *writes: tuple[Table, DataFrame]) -> None:
         """Stamp each set of rows and add it to its table, all at once."""
         run_together(self.store.spark, (partial(self._append, table, rows) for table, rows in writes))
@@ -130,7 +134,7 @@ def load_document_files(folder: str, run: Run, whole_files: bool = False) -> Loa
 def load_sets(responses: DataFrame, run: Run) -> LoadReport:
     """Append the latest answer of each recommended-sets URL, unchanged, if it is JSON."""
     judged, totals = materialize_measured(feeds.judge_sets(responses), **_outcome_counts())
-    run.append((RAW_SETS, judged.where(F.col("outcome") == LOADED)), (UNLOADED_RESPONSES, unloaded(judged)))
+    run.append((RAW_SETS, loaded(judged)), (UNLOADED_RESPONSES, unloaded(judged)))
     logger.info("Loaded recommended sets: %s", totals)
     return LoadReport(judged.select("source_url", "outcome"), unloaded(judged), totals)
 

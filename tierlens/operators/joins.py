@@ -13,8 +13,14 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     of ``rows``. It can only split a join whose inputs both come straight from a shuffle, which is not the case when
     the table was just aggregated by the same key. Joining on the key's hash as well rules that reuse out.
     """
-    left, right = (side.withColumn("_key_hash", F.xxhash64(*on)) for side in (rows, table))
-    return left.join(right, [*on, "_key_hash"], how).drop("_key_hash")
+    key_hash = F.xxhash64(*on)
+    rows, table = rows.withColumn("_key_hash", key_hash), table.withColumn("_key_hash", key_hash)
+    if how != "inner":
+        return rows.join(table, [*on, "_key_hash"], how).drop("_key_hash")
+    # In a plain inner join Spark may broadcast the rows instead, whose size it underestimates after an explode. Each
+    # hot key would then meet its partner in a single task.
+    joined = rows.join(table.withColumn("_found", key_hash), [*on, "_key_hash"], "left")
+    return joined.where("_found <=> _key_hash").drop("_key_hash", "_found")
 
 
 def salted_join(

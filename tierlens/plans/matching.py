@@ -22,6 +22,12 @@ def with_entity(
     return _link(rows, spelling("pokemon_name"), _name_index(dim_pokemon, "pokemon", columns, spelling), how)
 
 
+def with_known_entity(rows: DataFrame, dim_pokemon: DataFrame, columns: Sequence[str], known: str) -> DataFrame:
+    """Like ``with_entity``, but keep only the rows whose entity has a value in ``known``, one of the ``columns``."""
+    index = _name_index(dim_pokemon, "pokemon", columns, caseless).where(F.isnotnull(known))
+    return _link(rows, caseless("pokemon_name"), index, "inner")
+
+
 def with_move(
     rows: DataFrame, dim_moves: DataFrame, columns: Sequence[str], how: str = "left", spelling: Spelling = caseless
 ) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierlens.functions.documents import field_of, is_json_object, list_at, text_at
-from tierlens.operators.graphs import follow_chains
+from tierlens.operators.graphs.chains import follow_chains
 from tierlens.operators.joins import lookup
 from tierlens.sources import tables
 from tierlens.sources.responses import FAILED, HTTP_OK, last_responses, loaded, loaded_if

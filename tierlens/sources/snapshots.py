@@ -94,8 +94,11 @@ def with_weights(snapshots: DataFrame, field: str) -> DataFrame:
 
 def _shred_weights(snapshots: DataFrame, field: str, name: str, weight: str) -> DataFrame:
     carried = snapshots.drop("payload").columns
-    entries = with_weights(snapshots, field).select(*carried, F.explode("entries").alias("pokemon_name", "entry"))
-    return entries.select(*carried, "pokemon_name", F.explode(f"entry.{field}").alias(name, weight))
+    return (
+        with_weights(snapshots, field)
+        .selectExpr(*carried, "explode_outer(entries) AS (pokemon_name, entry)")
+        .selectExpr(*carried, "pokemon_name", f"explode(entry.{field}) AS ({name}, {weight})")
+    )
 
 
 def _parse(payload: Column | str, fields: str) -> Column:

@@ -1,5 +1,6 @@
 """Reading and writing the Parquet tables of one folder."""
 
+import random
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
@@ -48,7 +49,9 @@ class TableStore:
 
     def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of its files, those that land later included."""
-        reader = self.spark.readStream.schema(table.schema)
+        # Month folders yield their column last. A stream that starts before the first folder exists must expect that.
+        month_last = dict(sorted(table.columns.items(), key=lambda column: column[0] == "month"))
+        reader = self.spark.readStream.schema(Table(table.name, month_last).schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         path = self.path(table)
@@ -59,7 +62,9 @@ class TableStore:
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows, creating the table if it is absent. Nothing is added if a required value is missing."""
-        _writer(table, rows).mode("append").parquet(self.path(table))
+        # Under the default attempt id, the commit would also pick up the task output that a killed application left.
+        writer = _writer(table, rows).option("mapreduce.job.application.attempt.id", random.randrange(1, 2**31))
+        writer.mode("append").parquet(self.path(table))
 
     def append_once(self, table: Table, rows: DataFrame, this_load: Column) -> None:
         """Append the rows that an earlier attempt at the same load did not store, which makes a retry safe.
@@ -74,6 +79,7 @@ class TableStore:
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole contents of the table. They must not be read from it."""
+        self._finish_interrupted_update(table)
         _writer(table, rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path(table))
 
     def read_for_update(self, table: Table, months_of: DataFrame | None = None) -> DataFrame:

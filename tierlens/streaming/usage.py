@@ -14,12 +14,18 @@ from tierlens.streaming.runner import Batch, start, with_batch_id
 
 LIVE_USAGE_FACT = Table("live_usage_fact", {**marts.FCT_USAGE.columns, "ingested_at": "timestamp"}, by_month=True)
 
-# A row is added whenever the two latest months of a series change. They are listed newest first.
+# A row is added whenever the two latest months of a series change. "months" holds those two, newest first.
 MOVER_REVISIONS = Table(
     "mover_revisions",
     {
-        "tier": "string",
         "pokemon_name": "string",
+        "tier": "string",
+        "month": "string",
+        "usage_pct": "double",
+        "rank": "bigint",
+        "prev_month": "string",
+        "usage_pct_delta": "double",
+        "rank_change": "bigint",
         "months": "array<struct<month string, ingested_at timestamp, usage_pct double, rank bigint, raw_count bigint>>",
     },
 )
@@ -51,19 +57,11 @@ def track_usage_movers(raw_usage: DataFrame, target: TableStore, interval: str |
 
 def usage_movers(store: TableStore) -> DataFrame:
     """Each series' latest month and its change since the month before, as of the last batch."""
-    latest, previous = F.get("months", 0), F.get("months", 1)
-    return _last_revisions(store.read(with_batch_id(MOVER_REVISIONS))).select(
-        "pokemon_name",
-        "tier",
-        *(latest[column].alias(column) for column in ("month", "usage_pct", "rank")),
-        previous["month"].alias("prev_month"),
-        (latest["usage_pct"] - previous["usage_pct"]).alias("usage_pct_delta"),
-        (previous["rank"] - latest["rank"]).alias("rank_change"),
-    )
+    return _last_revisions(store.read(with_batch_id(MOVER_REVISIONS))).drop("months")
 
 
 def _revise_movers(batch: Batch) -> None:
-    revisions = batch.target.read(with_batch_id(MOVER_REVISIONS))
+    revisions = batch.target.read(with_batch_id(MOVER_REVISIONS)).select(*SERIES, "months", "batch_id")
     known = _last_revisions(revisions.join(batch.rows.select(*SERIES).distinct(), list(SERIES), "left_semi"))
     observations = known.select(*SERIES, F.inline("months")).unionByName(batch.rows)
     current = latest_per_key(observations, ENTITY, USAGE_PRECEDENCE)
@@ -72,7 +70,18 @@ def _revise_movers(batch: Batch) -> None:
         .groupBy(*SERIES)
         .agg(F.sort_array(F.collect_list(F.struct("month", *USAGE_PRECEDENCE)), asc=False).alias("months"))
     )
-    batch.append(MOVER_REVISIONS, revised.join(known, [*SERIES, "months"], "left_anti"))
+    changed = revised.join(known, [*SERIES, "months"], "left_anti").selectExpr(
+        "*", "months[0] AS latest", "get(months, 1) AS previous"
+    )
+    movers = changed.selectExpr(
+        *SERIES,
+        "months",
+        "latest.*",
+        "previous.month AS prev_month",
+        "latest.usage_pct - previous.usage_pct AS usage_pct_delta",
+        "previous.rank - latest.rank AS rank_change",
+    )
+    batch.append(MOVER_REVISIONS, movers)
 
 
 def _last_revisions(revisions: DataFrame) -> DataFrame:
