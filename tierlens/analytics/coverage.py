@@ -1,8 +1,4 @@
-"""How well teams and attacking types hit what they face.
-
-Each battle type gets one bit, so a set of types is a single integer. Combining a team's members is then a bitwise OR
-in an ordinary aggregate, and no team is ever joined to the whole type matrix.
-"""
+"""How well teams and attacking types hit what they face. Sets of types are bit sets, as ``type_chart`` explains."""
 
 from collections.abc import Sequence
 
@@ -10,60 +6,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierlens.analytics.rosters import lineup
+from tierlens.analytics.type_chart import REACH, SUPER_EFFECTIVE, UNCHARTED, TypeChart
 from tierlens.analytics.usage import in_latest_month, played, weighted_mean
 from tierlens.functions.names import caseless
-from tierlens.operators.columns import as_list
 from tierlens.operators.joins import lookup
 from tierlens.plans.intermediate import NEUTRAL
 from tierlens.plans.marts import TYPES
 from tierlens.plans.matching import with_entity
-from tierlens.scratch import materialize
 from tierlens.sources.tables import SNAPSHOT
 
-SUPER_EFFECTIVE = 2.0
-
-# The set of defending types that an attacker hits with at least each multiplier.
-REACH = {"hits_hard": SUPER_EFFECTIVE, "hits_fully": NEUTRAL, "hits_at_all": 0.5}
-
 # The set of attacking types that hit a defender, with both its types, with at least each multiplier.
 EXPOSURE = {"weak_to": SUPER_EFFECTIVE, "open_to": NEUTRAL, "halves": 0.5, "quarters": 0.25}
 
-# The lowest bit stands for all types outside the matrix, which are neutral against everything.
-_UNCHARTED_BIT = 1
-_MAX_TYPES = 63
-
-
-def type_chart(matchups: DataFrame) -> DataFrame:
-    """One row per battle type: its ``bit``, the ``REACH`` of its attacks and its multiplier ``against`` each type.
-
-    A pair that the matrix lists twice counts with its larger multiplier.
-    """
-    cells = matchups.groupBy("attacking_type", "defending_type").agg(F.max("effectiveness").alias("multiplier"))
-    axis = F.sort_array(F.collect_set(F.struct(F.col("defending_type").alias("name"))))
-    cells = cells.agg(axis.alias("axis"), F.collect_list(F.struct(*cells.columns)).alias("cells"))
-    against = F.when(F.isnotnull("defending_type"), F.struct("defending_type", "multiplier"))
-    return materialize(
-        cells.select("axis", F.inline("cells"))
-        .groupBy(F.col("attacking_type").alias("type_name"), _bit_on_axis("attacking_type").alias("bit"))
-        .agg(
-            *_bits_by_multiplier(REACH, _bit_on_axis("defending_type")),
-            F.map_from_entries(F.collect_list(against)).alias("against"),
-        )
-    )
-
-
-def entity_reach(dim_pokemon: DataFrame, chart: DataFrame) -> DataFrame:
-    """Add each entity's ``own_types`` and the ``REACH`` of their attacks, all as bit sets."""
-    bit_sets = F.struct(F.col("bit").alias("own_types"), *REACH)
-    by_name = F.map_from_entries(as_list(chart.dropna(subset="type_name").select("type_name", bit_sets.alias("sets"))))
-
-    def of_type(column: str, bit_set: str) -> Column:
-        uncharted = F.when(F.isnotnull(column), _UNCHARTED_BIT if bit_set == "own_types" else 0)
-        return F.coalesce(F.try_element_at("_by_name", column)[bit_set], uncharted, F.lit(0))
-
-    combined = {name: of_type("type_1", name).bitwiseOR(of_type("type_2", name)) for name in ("own_types", *REACH)}
-    return dim_pokemon.withColumn("_by_name", by_name).withColumns(combined).drop("_by_name")
-
 
 def team_coverage(members: DataFrame, team: Sequence[str], dim_pokemon: DataFrame, matchups: DataFrame) -> DataFrame:
     """The best multiplier of each team's own types against each defending type.
@@ -71,7 +25,6 @@ def team_coverage(members: DataFrame, team: Sequence[str], dim_pokemon: DataFram
     ``members`` has the ``team`` columns and a ``pokemon_name``, which stands for every entity of that name. A team
     without a battle type gives no rows.
     """
-    chart = type_chart(matchups)
     best = F.col("best_effectiveness")
     status = (
         F.when(best >= SUPER_EFFECTIVE, "Super effective")
@@ -80,12 +33,12 @@ def team_coverage(members: DataFrame, team: Sequence[str], dim_pokemon: DataFram
         .otherwise("Immune")
     )
     return (
-        _team_reach(members, team, dim_pokemon, chart)
+        _team_reach(members, team, dim_pokemon, TypeChart(matchups))
         .withColumn("defender", F.explode("defenders"))
         .select(
             *team,
-            F.col("defender.type_name").alias("defending_type"),
-            _best_multiplier(REACH, F.col("defender.bit")).alias("best_effectiveness"),
+            F.col("defender.name").alias("defending_type"),
+            _best_multiplier(REACH, "defender.bit").alias("best_effectiveness"),
         )
         .withColumn("coverage_status", status)
     )
@@ -94,7 +47,8 @@ def team_coverage(members: DataFrame, team: Sequence[str], dim_pokemon: DataFram
 def type_coverage(team: Sequence[str], dim_pokemon: DataFrame, matchups: DataFrame) -> DataFrame:
     """The coverage of one team given by its names, weakest first. Names that the catalog lacks drop out."""
     names = F.explode(F.lit(list(team)).cast("array<string>")).alias("pokemon_name")
-    coverage = team_coverage(dim_pokemon.sparkSession.range(1).select(names), [], dim_pokemon, matchups)
+    on_team = dim_pokemon.where(caseless("pokemon_name").isin([caseless(F.lit(name)) for name in team]))
+    coverage = team_coverage(dim_pokemon.sparkSession.range(1).select(names), [], on_team, matchups)
     return coverage.orderBy("best_effectiveness", F.asc_nulls_last("defending_type"))
 
 
@@ -102,15 +56,15 @@ def roster_type_coverage(rosters: DataFrame, dim_pokemon: DataFrame, matchups: D
     """For every saved team, how many defending types it hits at each strength and which ones wall it."""
     members = rosters.select("team_id", F.explode_outer(lineup()).alias("pokemon_name"))
     hard, fully, at_all = (F.bit_count(bit_set).cast("long") for bit_set in REACH)
-    walls = F.filter("defenders", lambda defender: ~_overlap(defender["bit"], "hits_fully"))
-    return _team_reach(members, ["team_id"], dim_pokemon, type_chart(matchups)).select(
+    walls = F.expr("filter(defenders, defender -> (defender.bit & hits_fully) = 0)")
+    return _team_reach(members, ["team_id"], dim_pokemon, TypeChart(matchups)).select(
         "team_id",
         "matched_entities",
         hard.alias("super_effective"),
         (fully - hard).alias("neutral"),
         (at_all - fully).alias("resisted"),
         (F.size("defenders") - at_all).alias("immune"),
-        F.array_compact(walls["type_name"]).alias("walls"),
+        F.array_compact(walls["name"]).alias("walls"),
     )
 
 
@@ -118,24 +72,23 @@ def roster_threats(
     rosters: DataFrame, usage: DataFrame, dim_pokemon: DataFrame, matchups: DataFrame, max_rank: int
 ) -> DataFrame:
     """For every saved team, the top entities of its tier's latest month that none of its types hits hard."""
-    chart = type_chart(matchups)
+    chart = TypeChart(matchups)
     members = rosters.select("team_id", "tier", F.explode("members").alias("pokemon_name"))
     teams = (
-        with_entity(members, entity_reach(dim_pokemon, chart), ["own_types"], "inner")
+        with_entity(members, chart.with_reach(dim_pokemon), ["own_types"], "inner")
         .groupBy("team_id", "tier")
         .agg(F.bit_or("own_types").alias("own_types"))
         .where("own_types != 0")
     )
     ranked = in_latest_month(usage).where(F.col("rank") <= max_rank)
     opponents = (
-        _attacked(with_entity(ranked, dim_pokemon, TYPES, "inner"), chart)
+        chart.attacked(with_entity(ranked, dim_pokemon, TYPES, "inner"))
         .groupBy("tier", F.col("pokemon_name").alias("opponent_name"), F.col("rank").alias("opponent_rank"))
-        .agg(*_bits_by_multiplier(EXPOSURE, F.col("bit")))
-        .withColumn("open_to", F.col("open_to").bitwiseOR(_UNCHARTED_BIT))
+        .agg(*(F.expr(f"bit_or(if(multiplier >= {least}, bit, 0)) AS {name}") for name, least in EXPOSURE.items()))
     )
     return (
         lookup(teams, opponents, ["tier"], "inner")
-        .withColumn("best_multiplier", _best_multiplier(EXPOSURE, F.col("own_types")))
+        .withColumn("best_multiplier", _best_multiplier(EXPOSURE, "own_types"))
         .where(F.col("best_multiplier") < SUPER_EFFECTIVE)
         .select("team_id", "opponent_name", "opponent_rank", "best_multiplier")
     )
@@ -155,7 +108,8 @@ def attack_type_pressure(usage: DataFrame, dim_pokemon: DataFrame, matchups: Dat
     )
     multiplier = F.col("multiplier")
     return (
-        _attacked(typings, type_chart(matchups))
+        TypeChart(matchups)
+        .attacked(typings)
         .dropna(subset="attacking_type")
         .groupBy(*SNAPSHOT, "attacking_type")
         .agg(
@@ -166,52 +120,24 @@ def attack_type_pressure(usage: DataFrame, dim_pokemon: DataFrame, matchups: Dat
     )
 
 
-def _team_reach(members: DataFrame, team: Sequence[str], dim_pokemon: DataFrame, chart: DataFrame) -> DataFrame:
+def _team_reach(members: DataFrame, team: Sequence[str], dim_pokemon: DataFrame, chart: TypeChart) -> DataFrame:
     """Each team's ``matched_entities``, its ``REACH`` and the ``defenders`` to report: none if it cannot attack."""
-    unions = [F.coalesce(F.bit_or(bit_set), F.lit(0)).alias(bit_set) for bit_set in ("own_types", *REACH)]
+    unions = [F.expr(f"coalesce(bit_or({bit_set}), 0) AS {bit_set}") for bit_set in ("own_types", *REACH)]
     by_name = (
-        entity_reach(dim_pokemon, chart)
+        chart.with_reach(dim_pokemon)
         .groupBy(caseless("pokemon_name").alias("name"))
         .agg(F.count("*").alias("entities"), *unions)
     )
-    can_attack = _overlap(F.lit(~_UNCHARTED_BIT), "own_types")
+    can_attack = F.col("own_types") > UNCHARTED
     return (
         lookup(members.withColumn("name", caseless("pokemon_name")), by_name, ["name"])
         .groupBy(*team)
         .agg(F.coalesce(F.sum("entities"), F.lit(0)).alias("matched_entities"), *unions)
-        .withColumn("defenders", F.when(can_attack, as_list(chart.select("type_name", "bit"))).otherwise(F.array()))
+        .withColumn("defenders", F.when(can_attack, chart.defenders()).otherwise(F.array()))
     )
 
 
-def _attacked(defenders: DataFrame, chart: DataFrame) -> DataFrame:
-    """Repeat each defender for every ``attacking_type``, with that type's ``bit`` and ``multiplier`` against it."""
-    attackers = chart.agg(F.collect_list(F.struct(F.col("type_name").alias("attacking_type"), "bit", "against")))
-    first, second = (F.coalesce(F.try_element_at("against", column), F.lit(NEUTRAL)) for column in TYPES)
-    return (
-        defenders.withColumn("attackers", attackers.scalar())
-        .select(*defenders.columns, F.inline_outer("attackers"))
-        .withColumn("multiplier", first * second)
-    )
-
-
-def _bit_on_axis(column: str) -> Column:
-    position = F.array_position("axis", F.struct(F.col(column).alias("name"))).cast("int")
-    too_many = F.raise_error(f"Type coverage supports at most {_MAX_TYPES} battle types")
-    return F.when(position > _MAX_TYPES, too_many).otherwise(
-        F.call_function("shiftleft", F.lit(1).cast("long"), position)
-    )
-
-
-def _bits_by_multiplier(levels: dict[str, float], bit: Column) -> list[Column]:
-    return [
-        F.bit_or(F.when(F.col("multiplier") >= least, F.coalesce(bit, F.lit(0))).otherwise(0)).alias(bit_set)
-        for bit_set, least in levels.items()
-    ]
-
-
-def _best_multiplier(levels: dict[str, float], types: Column) -> Column:
-    return F.coalesce(*(F.when(_overlap(types, bit_set), least) for bit_set, least in levels.items()), F.lit(0.0))
-
-
-def _overlap(types: Column, bit_set: str) -> Column:
-    return types.bitwiseAND(F.col(bit_set)) != 0
+def _best_multiplier(levels: dict[str, float], types: str) -> Column:
+    """The multiplier of the first of ``levels`` whose bit set has any of ``types``; otherwise 0."""
+    cases = " ".join(f"WHEN ({types} & {bit_set}) != 0 THEN {least}D" for bit_set, least in levels.items())
+    return F.expr(f"CASE {cases} ELSE 0D END")

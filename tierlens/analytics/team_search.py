@@ -17,9 +17,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierlens.analytics.coverage import entity_reach, type_chart
 from tierlens.analytics.network import by_pair, partnerships
 from tierlens.analytics.teams import TEAM_SIZE
+from tierlens.analytics.type_chart import TypeChart
 from tierlens.analytics.usage import played
 from tierlens.operators.graphs.grouping import in_both_directions
 from tierlens.operators.joins import lookup
@@ -55,7 +55,7 @@ def balanced_teams(
     """The best team found in each snapshot, with its score and the parts of it. Fewer entities give a smaller team."""
     candidates, links = run_together(
         usage.sparkSession,
-        [lambda: _candidates(usage, dim_pokemon, type_chart(matchups), size), lambda: _links(edges, size)],
+        [lambda: _candidates(usage, dim_pokemon, TypeChart(matchups), size), lambda: _links(edges, size)],
     )
     singles = candidates.withColumns({"members": F.array("node"), "synergy_score": F.lit(0.0)})
     beams = [materialize(_best(_scored(singles, balance), beam_width))]
@@ -69,19 +69,19 @@ def balanced_teams(
     return latest_per_key(winners, SNAPSHOT, ["size"]).select(*SNAPSHOT, "members", "score", *_PARTS)
 
 
-def _candidates(usage: DataFrame, dim_pokemon: DataFrame, chart: DataFrame, size: int) -> DataFrame:
+def _candidates(usage: DataFrame, dim_pokemon: DataFrame, chart: TypeChart, size: int) -> DataFrame:
     """What each played entity would add to a team on its own. One that the catalog lacks adds no coverage."""
     entities = played(usage).select(*ENTITY, "usage_pct")
     most_used = top_per_group(entities, SNAPSHOT, [F.desc("usage_pct"), "pokemon_name"], size)
     attainable = most_used.groupBy(*SNAPSHOT).agg(F.sum("usage_pct").alias("attainable"))
-    typed = with_entity(entities, entity_reach(dim_pokemon, chart), ["hits_hard"])
+    typed = with_entity(entities, chart.with_reach(dim_pokemon), ["hits_hard"])
     return materialize(
         lookup(typed, attainable, SNAPSHOT, "inner").select(
             *SNAPSHOT,
             F.col("pokemon_name").alias("node"),
             (F.col("usage_pct") / F.col("attainable")).alias("usage_score"),
             F.coalesce("hits_hard", F.lit(0)).alias("hits_hard"),
-            F.lit(max(chart.count(), 1)).alias("battle_types"),
+            F.lit(max(len(chart), 1)).alias("battle_types"),
         )
     )
 

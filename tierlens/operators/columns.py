@@ -1,5 +1,7 @@
 """Adding columns that are costly to compute or come from a small table."""
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,11 @@ def with_column_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(costly)))
 
 
+def constant(value: list | dict, sql_type: str) -> Column:
+    """A small nested Python value as one literal of the given type."""
+    return F.from_json(F.lit(json.dumps(value)), sql_type)
+
+
 def as_list(bounded: DataFrame) -> Column:
     """All rows of a table as one sorted array of structs. Only for tables whose size does not grow with the data."""
     return bounded.agg(F.sort_array(F.collect_list(F.struct(*bounded.columns)))).scalar()

@@ -1,13 +1,11 @@
 """Making sense of the response log of the statistics feeds: month listings, snapshots and recommended sets."""
 
-import json
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierlens.functions.documents import is_json
 from tierlens.functions.tiers import format_of, is_regular_tier, rating_of
-from tierlens.operators.columns import as_list
+from tierlens.operators.columns import as_list, constant
 from tierlens.operators.ranking import top_per_group
 from tierlens.sources.responses import HTTP_NOT_FOUND, HTTP_OK, SKIPPED, last_responses, loaded, loaded_if
 from tierlens.sources.snapshots import is_valid_snapshot, locate_snapshots
@@ -41,8 +39,8 @@ def discover_months(responses: DataFrame) -> DataFrame:
 def era_months(months: DataFrame, count: int = MONTHS_PER_GENERATION, generation: int | None = None) -> DataFrame:
     """The latest ``count`` months up to and including the end of its era, for each generation or for one."""
     generations = list(ERA_ENDS) if generation is None else [generation]
-    eras = json.dumps([{"generation": era, "era_end": ERA_ENDS[era]} for era in generations])
-    each_era = F.inline(F.from_json(F.lit(eras), "array<struct<generation: bigint, era_end: string>>"))
+    eras = [{"generation": era, "era_end": ERA_ENDS[era]} for era in generations]
+    each_era = F.inline(constant(eras, "array<struct<generation: bigint, era_end: string>>"))
     in_era = months.select("month", each_era).where("era_end IS NULL OR month <= era_end")
     return top_per_group(in_era, ["generation"], [F.desc("month")], count).select("generation", "month")
 
