@@ -1,7 +1,7 @@
 """The models must beat their baselines on held-out data, and must never have seen that data."""
 
 import random
-from collections import Counter, defaultdict
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -74,36 +74,26 @@ def test_recommendations_beat_popularity(warehouse):
 
 
 def test_recommendations_equal_scoring_every_pair_of_the_history(spark, monkeypatch):
-    weights = {"popularity": 1.0, "walk": 0.25, "courted": 0.01}
-    monkeypatch.setattr(partners, "learn_weights", lambda history, k: weights)
-    monkeypatch.setattr(partners, "REGULAR_PARTNERS", (1, 2))
     monkeypatch.setattr(partners, "PLACES_PER_PIECE", 4)
     generator = random.Random(8)
-    names = [f"{letter}{number}" for letter in "ab" for number in range(12)]
-    history = {(*generator.sample(names, 2), generator.choice(["2026-01", "2026-02"])) for _ in range(110)}
-    history |= {("hub", name, "2026-01") for name in names[2:]}
+    names = [f"{letter}{number}" for letter in "ab" for number in range(15)]
+    history = {(*generator.sample(names, 2), generator.choice(["2026-01", "2026-02"])) for _ in range(90)}
+    history |= {("hub", name, "2026-01") for name in names[2:]} | {("loner", "hermit", "2026-02")}
     held_out = {tuple(generator.sample(names, 2)) for _ in range(150)}
     edges = [edge(a, b, 1, month) for a, b, month in history] + [edge(a, b, 1) for a, b in held_out]
     edges += [edge("a0", "a0", 1, "2026-05"), edge("a0", "a1", 0, "2026-05")]
 
-    known = defaultdict(Counter)
-    for source, target, _ in history:
-        known[source][target] += 1
+    months = Counter((source, target) for source, target, _ in history)
+    seen = [("gen9ou", *pair, count) for pair, count in months.items()]
+    past = frame(spark, "tier string, pokemon_name string, teammate_name string, months bigint", seen)
+    labels = dict(rows(partners.fit_communities(past), "node", "label"))
     incoming = Counter(target for _, target, _ in history)
-
-    def steps(source, count):
-        months = known.get(source, Counter())
-        return [(name, months[name] / months.total()) for name in sorted(months, key=lambda n: (-months[n], n))[:count]]
-
     expected = []
-    for source in sorted(known):
-        scores = {name: incoming[name] / len(history) + 0.01 * (source in known.get(name, ())) for name in incoming}
-        for via, first in steps(source, 1):
-            for name, second in steps(via, 2):
-                scores[name] += 0.25 * first * second
-        new = set(scores) - {source, *known[source]}
-        best = sorted(new, key=lambda name, scores=scores: (-round(scores[name], 9), -incoming[name], name))[:5]
-        expected += [(source, place, name, (source, name) in held_out) for place, name in enumerate(best, start=1)]
-
-    found = partners.recommend_partners(frame(spark, RAW_TEAMMATES, edges), 5).rows
-    assert rows(found, "pokemon_name", "position", "teammate_name", "hit") == expected
+    for source in sorted({source for source, _ in months}):
+        chosen = Counter(b for a, b, _ in history if labels.get(a, a) == labels.get(source, source))
+        new = [name for name in incoming if name != source and (source, name) not in months]
+        ranked = sorted((-(chosen[name] + incoming[name] / len(history)) / (chosen.total() + 1), name) for name in new)
+        for place, (cost, name) in enumerate(ranked[:5], start=1):
+            expected.append(("gen9ou", source, place, name, -cost, (source, name) in held_out))
+
+    assert rows(partners.recommend_partners(frame(spark, RAW_TEAMMATES, edges), 5).rows) == expected

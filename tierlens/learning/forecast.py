@@ -4,11 +4,13 @@ Usage is noisy around a slowly moving level, so last month's figure overshoots.
 back towards the series' earlier values.
 """
 
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierlens.analytics.usage import latest_months
-from tierlens.learning.fitting import Scored, fit_weights, weighted_sum
+from tierlens.learning.scoring import Scored
 from tierlens.operators.joins import lookup
 from tierlens.scratch import materialize, materialize_measured
 from tierlens.sources.tables import SERIES, SNAPSHOT
@@ -20,14 +22,13 @@ def forecast_usage(usage: DataFrame) -> Scored:
     """Predict each tier's latest month from its earlier ones, and compare the error with repeating the last value."""
     held_out = latest_months(usage).withColumn("is_held_out", F.lit(True))
     examples = materialize(lookup(_examples(usage), held_out, SNAPSHOT).fillna({"is_held_out": False}))
-    change = F.col("actual_usage_pct") - F.col("last_usage_pct")
-    weights = fit_weights(examples.where("NOT is_held_out"), FEATURES, change)
+    change = _fit_change(examples.where("NOT is_held_out"))
     predictions = examples.where("is_held_out").select(
         "pokemon_name",
         *SNAPSHOT,
         "actual_usage_pct",
         "last_usage_pct",
-        (F.col("last_usage_pct") + weighted_sum(weights)).alias("predicted_usage_pct"),
+        (F.col("last_usage_pct") + change).alias("predicted_usage_pct"),
     )
     errors = {"model_rmse": _rmse("predicted_usage_pct"), "last_value_rmse": _rmse("last_usage_pct")}
     return Scored(*materialize_measured(predictions, **errors))
@@ -49,5 +50,18 @@ def _examples(usage: DataFrame) -> DataFrame:
     ).dropna(subset="last_usage_pct")
 
 
+def _fit_change(examples: DataFrame) -> Column:
+    """The least-squares prediction of the change since the last month; none if there is nothing to learn from.
+
+    Weights are cut to six digits, so that the order in which partial sums meet does not show in predictions.
+    """
+    label = F.col("actual_usage_pct") - F.col("last_usage_pct")
+    training = examples.select(array_to_vector(F.array(*FEATURES)).alias("features"), label.alias("label"))
+    if training.where("label != 0").isEmpty():
+        return F.lit(0.0)
+    weights = LinearRegression(solver="normal", fitIntercept=False).fit(training).coefficients
+    return sum(float(f"{weight:.6g}") * F.col(feature) for feature, weight in zip(FEATURES, weights, strict=True))
+
+
 def _rmse(prediction: str) -> Column:
     return F.sqrt(F.avg(F.pow(F.col(prediction) - F.col("actual_usage_pct"), 2)))

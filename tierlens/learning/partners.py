@@ -1,139 +1,115 @@
 """Recommending partners that an entity has not been teamed with yet.
 
-Every target in a tier's history is a candidate for every source there. Its score is a learned, non-negative mix of
+Entities tend to take up the partners of entities like them. So the model first finds communities in each tier's
+history, and then estimates for each community the chance that one of its edges goes to a given target:
 
-- ``popularity``: the candidate's share of the tier's edges;
-- ``walk``: the chance of reaching it in two steps along regular partners;
-- ``courted``: whether it already lists the source as a teammate.
+    (the community's edges to the target + the target's share of the tier's edges) / (the community's edges + 1)
 
-The last two are zero for most pairs, and those pairs are ordered by popularity alone. Scoring the pairs that have
-either, plus just enough of the most popular targets, finds exactly the best candidates without forming all pairs.
+Every target in the tier's history is a candidate. All members of a community rank them alike, so each source reads only
+as far down that ranking as it needs to get past its own partners. That gives exactly its best candidates.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierlens.analytics.network import partnerships
 from tierlens.analytics.usage import latest_months
-from tierlens.learning.fitting import Scored, fit_weights, weighted_sum
+from tierlens.learning.scoring import Scored
+from tierlens.operators.graphs.grouping import above_chance, label_communities
 from tierlens.operators.joins import lookup
 from tierlens.operators.ranking import number_in_blocks, top_per_group
 from tierlens.scratch import materialize, materialize_measured
 from tierlens.session import run_together
 from tierlens.sources.tables import SERIES
 
-FEATURES = ("popularity", "walk", "courted")
-
-# How many of an entity's most frequent partners count as regular, for the first and the second step of a walk.
-REGULAR_PARTNERS = (6, 20)
-
+# Further steps of label propagation hardly improve the recommendations.
+COMMUNITY_STEPS = 4
 PLACES_PER_PIECE = 10_000
 
 _PAIR = [*SERIES, "teammate_name"]
+_COMMUNITY = ["tier", "label"]
 
 
 def recommend_partners(edges: DataFrame, k: int) -> Scored:
     """Each entity's ``k`` best new partners, and whether each pairing came true in the tier's held-out latest month.
 
-    The weights are learned one month earlier, by predicting the last month of the history from the months before it.
     The metrics are the hits of the model and of simply recommending the most popular targets.
     """
-    history, held_out = _split_off_latest_month(pair_histories(edges))
-    weights, candidates = run_together(
-        edges.sparkSession, [lambda: learn_weights(history, k), lambda: _with_hits(shortlist(history, k), held_out)]
-    )
-    by_popularity = [F.desc("popularity"), "teammate_name"]
-    scored = candidates.withColumn("score", F.round(weighted_sum(weights), 9))
-    best = top_per_group(scored, SERIES, [F.desc("score"), *by_popularity], k)
-    best, metrics = materialize_measured(
-        best.select(*SERIES, "position", "teammate_name", "score", "hit"), model_hits=F.count_if("hit")
-    )
-    popularity_hits = top_per_group(candidates, SERIES, by_popularity, k).where("hit").count()
-    return Scored(best, {**metrics, "popularity_hits": popularity_hits})
-
-
-def pair_histories(edges: DataFrame) -> DataFrame:
-    """One row per directed pair of a tier, with the rate of each month in which it was ``seen``."""
-    seen = F.collect_list(F.struct("month", "usage_rate")).alias("seen")
-    return materialize(partnerships(edges).groupBy(_PAIR).agg(seen))
-
-
-def learn_weights(history: DataFrame, k: int) -> dict[str, float]:
-    """The weight of each feature. None is negative, which the shortlist relies on."""
-    earlier, latest = _split_off_latest_month(history)
-    weights = fit_weights(_with_hits(shortlist(earlier, k), latest), FEATURES, F.col("hit"))
-    return {feature: max(weight, 0.0) for feature, weight in weights.items()}
-
-
-def shortlist(history: DataFrame, k: int) -> DataFrame:
-    """The new pairs that can be among a source's ``k`` best under any non-negative weights, with their features."""
-    known = materialize(history.selectExpr(*_PAIR, "size(seen) AS months", "array_max(seen.usage_rate) AS rate"))
-    sources = known.groupBy(*SERIES).agg(F.count("*").alias("partners"), F.sum("months").alias("edges"))
-    targets = _ranked_targets(known)
-
-    # Among the first places, at most a source's own partners and itself are ruled out.
-    places = _first_places(sources.withColumn("places", F.col("partners") + 1 + k))
-    popular = lookup(places, targets, ["tier", "place"], "inner")
-    reversed_pairs = known.select("tier", "teammate_name", "pokemon_name").toDF(*_PAIR)
-    courted = lookup(reversed_pairs, sources, SERIES, "left_semi")
-    evidence = (
-        _evidence(_walks(known, sources), walk=F.col("walk"))
-        .union(_evidence(courted, courted=F.lit(1.0)))
-        .union(_evidence(popular))
-        .union(_evidence(known, known=F.lit(1.0)))
-        .groupBy(_PAIR)
-        .agg(*(F.sum(column).alias(column) for column in ("walk", "courted", "known")))
-        .where("known = 0 AND pokemon_name != teammate_name")
-    )
-    return lookup(evidence, targets, ["tier", "teammate_name"], "inner").select(*_PAIR, *FEATURES)
-
-
-def _first_places(sources: DataFrame) -> DataFrame:
-    """Each ``place`` from 1 to a source's ``places``. A hub's long run is dealt out to many tasks in pieces."""
-    pieces = sources.withColumn("start", F.expr(f"explode(sequence(1, places, {PLACES_PER_PIECE}))"))
-    run = f"explode(sequence(start, least(start + {PLACES_PER_PIECE - 1}, places))) AS place"
-    return pieces.repartition(*SERIES, "start").selectExpr(*SERIES, run)
-
-
-def _ranked_targets(known: DataFrame) -> DataFrame:
-    incoming = known.groupBy("tier", "teammate_name").agg(F.sum("months").alias("incoming"))
-    block = F.struct((-F.col("incoming")).alias("rarity"), F.left("teammate_name", F.lit(1)).alias("initial"))
-    ranked = number_in_blocks(incoming, ["tier"], block, ["teammate_name"], "place")
-    totals = known.groupBy("tier").agg(F.sum("months").alias("edges"))
-    popularity = (F.col("incoming") / F.col("edges")).alias("popularity")
-    return materialize(lookup(ranked, totals, ["tier"], "inner").select("tier", "teammate_name", "place", popularity))
-
-
-def _walks(known: DataFrame, sources: DataFrame) -> DataFrame:
-    """Second steps travel as one list per first step, and are unfolded only where a source's walks are summed."""
-    first_steps, second_steps = REGULAR_PARTNERS
-    regular = top_per_group(known, SERIES, [F.desc("months"), F.desc("rate"), "teammate_name"], second_steps)
-    step = F.struct("position", "teammate_name", (F.col("months") / F.col("edges")).alias("chance"))
-    steps = regular.join(sources, list(SERIES)).groupBy(*SERIES).agg(F.collect_list(step).alias("steps"))
-    first = steps.select(*SERIES, F.inline("steps")).where(F.col("position") <= first_steps).drop("position")
-    return (
-        lookup(first.toDF(*SERIES, "via", "first"), steps.toDF("tier", "via", "steps"), ["tier", "via"], "inner")
-        .repartition(*SERIES)
-        .select(*SERIES, "first", F.inline("steps"))
-        .groupBy(_PAIR)
-        .agg(F.sum(F.col("first") * F.col("chance")).alias("walk"))
+    history, held_out = _split_off_latest_month(edges)
+    sources, popular = run_together(edges.sparkSession, [lambda: _sources(history), lambda: _by_popularity(history)])
+    baseline = materialize(_first_new(sources, popular, ["tier"], history, k))
+    favoured = _first_new(sources, _by_community(history, sources, popular), _COMMUNITY, history, k)
+
+    # The popular targets fill the slots that a small community leaves open.
+    candidates = favoured.union(baseline).groupBy(*_PAIR, "label").agg(F.max("strength").alias("strength"))
+    sizes = sources.groupBy(_COMMUNITY).agg(F.sum("edges").alias("edges"))
+    best = lookup(_best(candidates, held_out, k), sizes, _COMMUNITY, "inner").selectExpr(
+        *SERIES, "position", "teammate_name", "strength / (edges + 1) AS score", "hit"
     )
+    best, metrics = materialize_measured(best, model_hits=F.count_if("hit"))
+    return Scored(best, {**metrics, "popularity_hits": _best(baseline, held_out, k).where("hit").count()})
+
+
+def fit_communities(history: DataFrame) -> DataFrame:
+    """The community ``label`` of each ``node`` of a tier, from the number of ``months`` in which pairs were seen."""
+    links = history.selectExpr("tier", "pokemon_name AS low", "teammate_name AS high", "months AS weight")
+    return label_communities(above_chance(links, ["tier"]), ["tier"], COMMUNITY_STEPS)
+
 
+def _split_off_latest_month(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The pairs seen before each tier's latest month, with their number of ``months``, and those seen in it."""
+    by_pair = partnerships(edges).groupBy(_PAIR)
+    pairs = materialize(by_pair.agg(F.count("*").alias("seen"), F.max("month").alias("month")))
+    latest = latest_months(pairs).withColumnRenamed("month", "latest")
+    dated = lookup(pairs, latest, ["tier"]).selectExpr(*_PAIR, "seen", "month <=> latest AS hit")
+    history = dated.selectExpr(*_PAIR, "seen - int(hit) AS months").where("months > 0")
+    return materialize(history), dated.where("hit").drop("seen")
 
-def _evidence(pairs: DataFrame, **given: Column) -> DataFrame:
-    return pairs.select(*_PAIR, *(given.get(name, F.lit(0.0)).alias(name) for name in ("walk", "courted", "known")))
 
+def _sources(history: DataFrame) -> DataFrame:
+    """Each source's number of ``partners`` and ``edges``, and its community, which may be itself alone."""
+    sources = history.groupBy(*SERIES).agg(F.count("*").alias("partners"), F.sum("months").alias("edges"))
+    labelled = sources.join(fit_communities(history).withColumnRenamed("node", "pokemon_name"), list(SERIES), "left")
+    return materialize(labelled.withColumn("label", F.coalesce("label", "pokemon_name")))
 
-def _split_off_latest_month(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The pair histories as they were before each tier's latest month, and the pairs seen in that month."""
-    latest = latest_months(pairs.withColumn("month", F.array_max("seen.month")))
-    dated = lookup(pairs, latest, ["tier"], "inner")
-    earlier = dated.where(F.array_min("seen.month") < F.col("month")).select(
-        *_PAIR, F.filter("seen", lambda sighting: sighting["month"] < F.col("month")).alias("seen")
+
+def _by_popularity(history: DataFrame) -> DataFrame:
+    incoming = history.groupBy("tier", "teammate_name").agg(F.sum("months").alias("incoming"))
+    totals = history.groupBy("tier").agg(F.sum("months").alias("total"))
+    return _ranked(lookup(incoming, totals, ["tier"]).withColumn("strength", F.expr("incoming / total")), ["tier"])
+
+
+def _by_community(history: DataFrame, sources: DataFrame, popular: DataFrame) -> DataFrame:
+    labelled = lookup(history, sources, SERIES)
+    incoming = labelled.groupBy(*_COMMUNITY, "teammate_name").agg(F.sum("months").alias("edges"))
+    smoothed = lookup(incoming, popular, ["tier", "teammate_name"]).withColumn("strength", F.expr("edges + strength"))
+    return _ranked(smoothed, _COMMUNITY)
+
+
+def _ranked(targets: DataFrame, group: Sequence[str]) -> DataFrame:
+    block = F.expr("struct(-strength AS weakness, left(teammate_name, 1) AS initial)")
+    targets = targets.select(*group, "teammate_name", "strength")
+    return materialize(number_in_blocks(targets, group, block, ["teammate_name"], "place"))
+
+
+def _first_new(sources: DataFrame, ranking: DataFrame, group: Sequence[str], history: DataFrame, k: int) -> DataFrame:
+    """At least the first ``k`` targets in a ranking that are new to each source.
+
+    At most a source's partners and itself are ruled out. A hub's long run of places is dealt out to tasks in pieces.
+    """
+    last = f"partners + 1 + {k}"
+    piece = f"sequence(start, least(start + {PLACES_PER_PIECE} - 1, {last}))"
+    places = (
+        sources.selectExpr("*", f"explode(sequence(1, {last}, {PLACES_PER_PIECE})) AS start")
+        .repartition(*SERIES, "start")
+        .selectExpr(*SERIES, "label", f"explode({piece}) AS place")
     )
-    return earlier, dated.where(F.array_max("seen.month") == F.col("month"))
+    offered = lookup(places, ranking, [*group, "place"], "inner").where("NOT pokemon_name <=> teammate_name")
+    return offered.join(history, _PAIR, "left_anti").select(*_PAIR, "label", "strength")
 
 
-def _with_hits(candidates: DataFrame, outcome: DataFrame) -> DataFrame:
-    came_true = outcome.select(*_PAIR, F.lit(True).alias("hit"))
-    return materialize(candidates.join(came_true, _PAIR, "left").fillna({"hit": False}))
+def _best(candidates: DataFrame, held_out: DataFrame, k: int) -> DataFrame:
+    best = top_per_group(candidates, SERIES, [F.desc("strength"), "teammate_name"], k)
+    return best.join(held_out, _PAIR, "left").fillna({"hit": False})

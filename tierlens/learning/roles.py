@@ -1,10 +1,10 @@
 """Roles such as wall or sweeper, found by clustering how entities distribute their base stats."""
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierlens.learning.fitting import feature_vector
 from tierlens.operators.joins import lookup
 from tierlens.plans.marts import STATS
 from tierlens.scratch import materialize_measured
@@ -19,7 +19,7 @@ def stat_roles(dim_pokemon: DataFrame, roles: int, seed: int = 0) -> DataFrame:
     profiles = dim_pokemon.where("base_stat_total > 0").select("pokemon_id", "base_stat_total", *shares)
     profiles, totals = materialize_measured(profiles, entities=F.count("*"))
     if totals["entities"]:
-        points = profiles.withColumn("features", feature_vector(STATS))
+        points = profiles.withColumn("features", array_to_vector(F.array(*STATS)))
         # The default solver fails when there are fewer distinct profiles than roles.
         estimator = KMeans(k=roles, seed=seed, maxIter=100, solver="row", predictionCol="role")
         assigned = estimator.fit(points).transform(points)

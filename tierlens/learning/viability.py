@@ -6,7 +6,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierlens.learning.fitting import Scored
+from tierlens.learning.scoring import Scored
 from tierlens.plans.marts import STATS, TYPES
 from tierlens.plans.matching import with_entity
 from tierlens.scratch import materialize, materialize_measured

@@ -16,6 +16,20 @@ def in_both_directions(links: DataFrame) -> DataFrame:
     return links.select("*", F.inline(directions)).drop("low", "high")
 
 
+def above_chance(links: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """The links, in both directions, that weigh more than their ends' totals predict, with that excess as ``weight``.
+
+    This is each link's part in the graph's modularity. Without it, a hub would pull all nodes into one community.
+    """
+    pair = [*scope, "node", "neighbour"]
+    links = materialize(in_both_directions(links).groupBy(pair).agg(F.sum("weight").alias("weight")))
+    compared = lookup(links, links.groupBy(*scope).agg(F.sum("weight").alias("total")), scope)
+    for end in ("node", "neighbour"):
+        totals = links.groupBy(*scope, "node").sum("weight").toDF(*scope, end, f"{end}_total")
+        compared = lookup(compared, totals, [*scope, end])
+    return compared.selectExpr(*pair, "weight - node_total / total * neighbour_total AS weight").where("weight > 0")
+
+
 def connected_components(links: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Label each linked ``node`` with a ``component``, which is one of the component's nodes.
 
@@ -41,7 +55,7 @@ def label_communities(links: DataFrame, scope: Sequence[str], max_steps: int = 1
     """Give each linked ``node`` the ``label`` of a densely linked community, by weighted label propagation.
 
     ``links`` has ``node``, ``neighbour`` and a positive ``weight``, with every link in both directions. Labels spread
-    until none changes; ``max_steps`` ends the rare case of nodes that keep swapping theirs.
+    until none changes, or for ``max_steps``, since a few nodes can keep swapping theirs.
     """
     votes = materialize(_with_own_votes(links, scope))
     labels = votes.where("node = neighbour").select(*scope, "node", F.col("node").alias("label"))
