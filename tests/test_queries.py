@@ -33,7 +33,7 @@ def outcomes(request, spark, data_root, tmp_path_factory) -> Iterator[dict[tuple
         "empty": write_tables(tmp_path_factory.mktemp("empty"), {}),
     }
     cases = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
-    pool = ThreadPoolExecutor(6)
+    pool = ThreadPoolExecutor(10)
     yield {
         (case["name"], case["tables"]): pool.submit(run_and_compare, spark, case["name"], folders[case["tables"]])
         for case in cases

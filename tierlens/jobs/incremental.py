@@ -170,11 +170,13 @@ def repair_trends(store: TableStore, raw_usage: DataFrame) -> DataFrame:
 
 def _incoming_moves(store: TableStore, raw_documents: DataFrame) -> DataFrame:
     stored = _loads(store.read_for_update(CURRENT_MOVES, months_of=raw_documents))
-    fresh = lookup(raw_documents, stored.withColumnRenamed("ingested_at", "stored_at"), SNAPSHOT)
-    fresh = fresh.where("stored_at IS NULL OR ingested_at >= stored_at").drop("stored_at")
-    loads = fresh.groupBy(*SNAPSHOT).agg(F.max("ingested_at").alias("ingested_at"))
-    moves = shred_moves(staging.stage_movesets(fresh).select(*LOAD, "payload"))
-    return materialize(moves.unionByName(loads, allowMissingColumns=True))
+    fresh = (
+        staging.stage_movesets(raw_documents)
+        .join(stored.withColumnRenamed("ingested_at", "stored_at"), list(SNAPSHOT), "left")
+        .where("stored_at IS NULL OR ingested_at >= stored_at")
+        .select(*LOAD, "payload")
+    )
+    return materialize(shred_moves(fresh).unionByName(fresh.drop("payload"), allowMissingColumns=True))
 
 
 def _loads(moves: DataFrame) -> DataFrame:

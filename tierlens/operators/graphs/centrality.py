@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from tierlens.operators.joins import every_slice, lookup, one_slice
 from tierlens.scratch import materialize, materialize_measured
 
-LINKS_PER_SLICE = 500_000
+LINKS_PER_PARTITION = 250_000
+LINKS_PER_SLICE = 50_000
 STEPS_PER_WRITE = 4
 
+_SLICE = ["node", "slice"]
+
 
 def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """The weighted PageRank ``score`` and the number of ``out_links`` of every ``node``.
@@ -27,28 +30,27 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
     # passed along a link. It is measured at every write and held for the steps in between.
     score = F.col("score")
     mass = {"total": F.sum(score), "restart": F.avg(score * F.when(F.col("out_links") > 0, 1 - damping).otherwise(1.0))}
-    scores, totals = materialize_measured(nodes.withColumn("score", F.lit(1.0)), **mass)
+    scores, totals = materialize_measured(nodes.withColumn("score", F.lit(1.0)), links=F.sum("out_links"), **mass)
     if not totals["total"]:
         return scores.select("node", "score", "out_links")
     # A score's remaining error is at most the last step's largest change times the mean length of the walks to it.
     settled = tolerance * (1 - damping) / (1 + math.log(totals["total"]))
 
-    shares = _link_shares(links, scores).persist()
+    # The links are shuffled and sorted once for all steps. Cached partitions are never merged, so they are sized here.
+    shares = _link_shares(links, scores).repartition(math.ceil(totals["links"] / LINKS_PER_PARTITION), *_SLICE)
+    shares = shares.sortWithinPartitions(*_SLICE).persist()
     try:
-        while True:
+        while totals.get("change", math.inf) > settled:
             for _ in range(STEPS_PER_WRITE):
                 scores = _pass_on_scores(shares, scores, damping, totals["restart"])
             scores, totals = materialize_measured(scores, change=F.max(F.abs(1 - F.col("previous") / score)), **mass)
-            if totals["change"] <= settled:
-                return scores.select("node", (score / totals["total"]).alias("score"), "out_links")
-            # Scores swing back and forth between a hub and its spokes. Blending the last two steps cancels that.
-            scores = scores.withColumn("score", (score + damping * F.col("previous")) / (1 + damping))
     finally:
         shares.unpersist()
+    return scores.select("node", (score / totals["total"]).alias("score"), "out_links")
 
 
 def _link_shares(links: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The share of its score that each node passes to each target, shuffled and sorted once for all steps.
+    """The share of its score that each node passes to each target.
 
     A hub's links are cut into slices. Every node also gets an empty link to itself that carries its ``own_links``, so
     that it stays in the result even if nothing points at it.
@@ -60,13 +62,12 @@ def _link_shares(links: DataFrame, nodes: DataFrame) -> DataFrame:
         (F.col("weight") / F.col("out_weight")).alias("share"),
     )
     to_itself = nodes.selectExpr("node", "node AS target", "0 AS slice", "0 AS share", "out_links AS own_links")
-    shares = shares.unionByName(to_itself, allowMissingColumns=True)
-    return shares.repartition("node", "slice").sortWithinPartitions("node", "slice")
+    return shares.unionByName(to_itself, allowMissingColumns=True)
 
 
 def _pass_on_scores(shares: DataFrame, scores: DataFrame, damping: float, restart: float) -> DataFrame:
     return (
-        shares.join(scores.select("node", "score", every_slice(_slices()).alias("slice")), ["node", "slice"])
+        shares.join(scores.select("node", "score", every_slice(_slices()).alias("slice")), _SLICE)
         .groupBy("target")
         .agg(
             restart + damping * F.expr("sum(score * share)"),

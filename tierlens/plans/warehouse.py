@@ -77,7 +77,7 @@ class Warehouse:
 
     @cached_property
     def stage_usage(self) -> DataFrame:
-        return staging.stage_usage(self.raw.read(tables.RAW_USAGE))
+        return staging.stage_usage(self._raw_usage)
 
     @cached_property
     def stage_teammates(self) -> DataFrame:
@@ -172,15 +172,20 @@ class Warehouse:
             case marts.DIM_ABILITIES:
                 return marts.dim_abilities(staging.stage_abilities(self._current(tables.RAW_ABILITIES)))
             case marts.DIM_TIERS:
-                return marts.dim_tiers(self.raw.read(tables.RAW_USAGE))
+                return marts.dim_tiers(self._raw_usage)
             case marts.DIM_MONTHS:
-                return marts.dim_months(self.raw.read(tables.RAW_USAGE))
+                return marts.dim_months(self._raw_usage)
             case marts.FCT_USAGE:
                 return marts.fct_usage(self.stage_usage, self.dim_pokemon)
             case marts.FCT_MOVESET:
                 return marts.fct_moveset(self.dated_moves, self.dim_pokemon, self.dim_moves)
         raise KeyError(f"{mart.name} is not a mart.")
 
+    @cached_property
+    def _raw_usage(self) -> DataFrame:
+        """Three models share this read, so that its month folders are listed once."""
+        return self.raw.read(tables.RAW_USAGE)
+
     def _is_stored(self, mart: Table) -> bool:
         return self.built is not None and self.built.is_complete(mart)
 

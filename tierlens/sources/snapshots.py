@@ -32,31 +32,21 @@ def is_valid_snapshot(text: Column) -> Column:
     return is_json_with_unique_keys(text) & typed["mismatch"].isNull()
 
 
-def ranked_entries(payload: Column | str) -> Column:
-    """The entities of a valid snapshot with their usage, most used first. Ties keep the order of the document."""
-
-    def sortable(entry: Column, position: Column) -> Column:
-        usage = F.coalesce(entry["value"]["usage"], F.lit(0.0))
-        return F.struct(
-            (-usage).alias("descending_usage"),
-            position.alias("position"),
-            entry["key"].alias("pokemon_name"),
-            usage.alias("usage_pct"),
-            F.coalesce(entry["value"]["Raw count"], F.lit(0)).alias("raw_count"),
-        )
-
-    return F.sort_array(F.transform(F.map_entries(_parse(payload, _USAGE_FIELDS)["data"]), sortable))
-
-
 def shred_usage(snapshots: DataFrame) -> DataFrame:
-    """One row per entity of each valid snapshot, ranked 1 to n by usage. Missing figures count as 0."""
+    """One row per entity of each valid snapshot, ranked 1 to n by usage.
+
+    Ties keep the order of the document, and missing figures count as 0.
+    """
     carried = snapshots.drop("payload").columns
-    return snapshots.select(*carried, F.posexplode(ranked_entries("payload")).alias("index", "entry")).select(
-        *carried,
-        "entry.pokemon_name",
-        "entry.usage_pct",
-        (F.col("index") + 1).cast("long").alias("rank"),
-        "entry.raw_count",
+    sortable = """struct(
+        -coalesce(entry.value.usage, 0) AS descending_usage, position, entry.key AS pokemon_name,
+        coalesce(entry.value.usage, 0) AS usage_pct, coalesce(entry.value.`Raw count`, 0) AS raw_count
+    )"""
+    ranked = f"sort_array(transform(map_entries(typed.data), (entry, position) -> {sortable}))"
+    return (
+        with_column_once(snapshots, "typed", _parse("payload", _USAGE_FIELDS))
+        .selectExpr(*carried, f"posexplode({ranked}) AS (index, entry)")
+        .selectExpr(*carried, "entry.pokemon_name", "entry.usage_pct", "index + 1L AS rank", "entry.raw_count")
     )
 
 

@@ -54,7 +54,7 @@ def _load(batch: Batch) -> None:
     """Load the responses not seen before. The record of loads is written last, so a replay finishes the raw tables."""
     loaded, invalid = (batch.target.read(table).select("response_id") for table in (STREAMED_LOADS, INVALID_SNAPSHOTS))
     responses = batch.rows.dropDuplicates(["response_id"])
-    unseen = responses.join(loaded.union(invalid), "response_id", "left_anti").persist()
+    unseen = batch.keep("unseen", responses.join(loaded.union(invalid), "response_id", "left_anti"))
     documents = unseen.where("is_valid")
     usage = shred_usage(documents)
     edges = shred_teammates(documents).dropna(subset="usage_rate")
@@ -73,8 +73,5 @@ def _load(batch: Batch) -> None:
         .join(edges.groupBy("response_id").agg(F.count("*").alias("teammate_rows")), "response_id", "left")
         .fillna(0)
     )
-    try:
-        run_together(batch.target.spark, (partial(batch.append, table, rows) for table, rows in writes))
-        batch.append(STREAMED_LOADS, loads)
-    finally:
-        unseen.unpersist()
+    run_together(batch.target.spark, (partial(batch.append, table, rows) for table, rows in writes))
+    batch.append(STREAMED_LOADS, loads)
