@@ -17,7 +17,7 @@ def test_clean_tables_pass_all_declared_checks(spark, tmp_path):
         "raw_teammates": [edge("Alpha", "Beta", 1)],
         "raw_movesets": [snapshot({"Alpha": {"Moves": {"Jab": 1}}})],
     }
-    report = quality_report(Warehouse.at(spark, write_tables(tmp_path, clean)).model, rules.ALL)
+    report = quality_report(spark, Warehouse.at(spark, write_tables(tmp_path, clean)).model, rules.ALL)
     assert report.passed
     kinds = Counter(result.check_name for result in report.results)
     assert kinds == {"not_null": 103, "unique": 21, "accepted_values": 3, "relationships": 4}
@@ -32,7 +32,7 @@ def test_each_kind_of_check_counts_its_own_violations(spark):
     expected = rules.Expectations(
         "child", keys=["value"], accepted_values={"value": ["c"]}, relationships={"value": ("parent", "id")}
     )
-    report = quality_report(models.get, [expected])
+    report = quality_report(spark, models.get, [expected])
     assert not report.passed
     assert {result.check_name: result.failures for result in report.results} == {
         "not_null": 2,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierlens.plans.marts import DIMENSIONS, FACTS, MARTS
-from tierlens.plans.warehouse import Warehouse
+from tierlens.plans.warehouse import INTERMEDIATE_MODELS, STAGING_MODELS, Warehouse
 from tierlens.session import run_together
 from tierlens.sources.store import TableStore
 from tierlens.sources.tables import Table
@@ -19,9 +19,14 @@ def build_marts(raw: TableStore, output: TableStore) -> Warehouse:
     returned reads its marts from ``output``.
     """
     warehouse = Warehouse(raw, built=output)
-    for layer in (DIMENSIONS, FACTS):
-        run_together(raw.spark, (partial(output.replace, mart, warehouse.derive(mart)) for mart in layer))
-    warehouse.create_views()
+
+    def rebuild(mart: Table) -> None:
+        output.replace(mart, warehouse.derive(mart))
+
+    views = partial(warehouse.create_views, (*STAGING_MODELS, *INTERMEDIATE_MODELS))
+    run_together(raw.spark, [partial(rebuild, dimension) for dimension in DIMENSIONS])
+    run_together(raw.spark, [views, *(partial(rebuild, fact) for fact in FACTS)])
+    warehouse.create_views(mart.name for mart in MARTS)
     return warehouse
 
 
@@ -32,13 +37,13 @@ def mart_summary(warehouse: Warehouse) -> DataFrame:
 
 def _summarize(mart: Table, rows: DataFrame) -> DataFrame:
     own_key, *dimension_keys = (column for column in mart.columns if column.endswith("_key"))
-    is_unlinked = reduce(lambda so_far, key: so_far | F.isnull(key), dimension_keys, F.lit(False))
-    per_key = rows.groupBy(own_key).agg(F.count("*").alias("rows"), F.count_if(is_unlinked).alias("unlinked"))
-    return per_key.agg(
-        F.lit(mart.name).alias("mart"),
-        F.coalesce(F.sum("rows"), F.lit(0)).alias("row_count"),
-        F.count(own_key).alias("distinct_keys"),
-        F.min(own_key).alias("min_key"),
-        F.max(own_key).alias("max_key"),
-        F.coalesce(F.sum("unlinked"), F.lit(0)).alias("unlinked_rows"),
+    is_unlinked = " OR ".join(f"{key} IS NULL" for key in dimension_keys) or "false"
+    per_key = rows.groupBy(own_key).agg(F.expr("count(*) AS rows"), F.expr(f"count_if({is_unlinked}) AS unlinked"))
+    return per_key.selectExpr(
+        f"'{mart.name}' AS mart",
+        "coalesce(sum(rows), 0) AS row_count",
+        f"count({own_key}) AS distinct_keys",
+        f"min({own_key}) AS min_key",
+        f"max({own_key}) AS max_key",
+        "coalesce(sum(unlinked), 0) AS unlinked_rows",
     )

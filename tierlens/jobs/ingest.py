@@ -5,7 +5,7 @@ A bad document is set aside and never stops the others.
 """
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial, reduce
@@ -153,20 +153,16 @@ def load_catalog(responses: DataFrame, run: Run, endpoint: str | None = None) ->
         (UNLOADED_RESPONSES, failed),
     )
 
-    stored = (
-        run.stored(table).agg(F.lit(name).alias("endpoint"), F.count("*").alias("rows_loaded"))
-        for name, table in targets.items()
-    )
-    pages_read = pages.groupBy("endpoint").agg(F.count_if(F.col("outcome") == LOADED).alias("pages_read"))
-    failures = mentions.groupBy("endpoint").agg(F.count_if(F.col("outcome") == FAILED).alias("failures"))
+    # Each row below counts once for its kind. The first set has no kind, and keeps idle endpoints in the report.
+    events = [
+        run.store.spark.range(1).select(F.explode(F.lit(list(targets))), F.lit(None)).toDF("endpoint", "kind"),
+        loaded(pages).selectExpr("endpoint", "'pages_read'"),
+        *(run.stored(table).selectExpr(f"'{name}'", "'rows_loaded'") for name, table in targets.items()),
+        mentions.where(F.col("outcome") == FAILED).selectExpr("endpoint", "'failures'"),
+    ]
     counts = ("pages_read", "rows_loaded", "failures")
-    details = (
-        reduce(DataFrame.union, stored)
-        .join(pages_read, "endpoint", "left")
-        .join(failures, "endpoint", "left")
-        .select("endpoint", catalog.raw_table_of("endpoint").alias("raw_table"), *counts)
-        .fillna(0)
-    )
+    details = _count_by_kind(events, ["endpoint"], counts).withColumn("raw_table", catalog.raw_table_of("endpoint"))
+    details = details.select("endpoint", "raw_table", *counts)
     details, totals = materialize_measured(details, **{count: F.sum(count) for count in counts})
     logger.info("Loaded the catalog: %s", totals)
     return LoadReport(details, failed, totals)
@@ -209,19 +205,20 @@ def _append_snapshots(judged: DataFrame, run: Run) -> LoadReport:
         (UNLOADED_RESPONSES, unloaded(judged)),
     )
 
-    stored = (run.stored(table).select(*SNAPSHOT, F.lit(count).alias("count")) for count, table in ROW_COUNTS.items())
-    counts = (
-        reduce(DataFrame.union, stored)
-        .groupBy(*SNAPSHOT)
-        .agg(*(F.count_if(F.col("count") == count).alias(count) for count in ROW_COUNTS))
-    )
+    stored = (run.stored(table).selectExpr(*SNAPSHOT, f"'{count}' AS kind") for count, table in ROW_COUNTS.items())
+    counts = _count_by_kind(stored, SNAPSHOT, ROW_COUNTS)
     details = judged.select(*SNAPSHOT, "outcome").join(counts, list(SNAPSHOT), "left").fillna(0)
-    sums = {count: F.coalesce(F.sum(count), F.lit(0)) for count in ROW_COUNTS}
+    sums = {count: F.expr(f"coalesce(sum({count}), 0)") for count in ROW_COUNTS}
     details, totals = materialize_measured(details, **_outcome_counts(), **sums)
     logger.info("Loaded snapshots: %s", totals)
     return LoadReport(details, unloaded(judged), totals)
 
 
+def _count_by_kind(events: Iterable[DataFrame], keys: Sequence[str], kinds: Iterable[str]) -> DataFrame:
+    counts = (F.expr(f"count_if(kind = '{kind}') AS {kind}") for kind in kinds)
+    return reduce(DataFrame.union, events).groupBy(*keys).agg(*counts)
+
+
 def _judged_by(landed_files: DataFrame, is_good: Column) -> DataFrame:
     return landed_files.withColumns({"outcome": loaded_if(is_good), "http_status": F.lit(None).cast("int")})
 

@@ -13,16 +13,21 @@ def follow_chains(starts: DataFrame, links: DataFrame) -> DataFrame:
     Each step doubles the distance that a link spans, so a chain of n nodes takes about log2(n) steps. Chains may
     merge or loop.
     """
-    reached = starts.select("node")
-    jumps = links.select("node", "next").dropna()
+    reached = starts.selectExpr("node", "NULL AS next", "true AS is_reached")
+    jumps = links.where("next IS NOT NULL")
     known = 0
     while True:
-        state = jumps.unionByName(reached.withColumn("is_reached", F.lit(True)), allowMissingColumns=True)
-        state = state.groupBy("node").agg(F.max("next").alias("next"), F.max("is_reached").alias("is_reached"))
-        state, totals = materialize_measured(state, reached=F.count("is_reached"))
+        state, totals = materialize_measured(
+            reached.union(jumps.selectExpr("node", "next", "false"))
+            .groupBy("node")
+            .agg(F.expr("max(next) AS next"), F.expr("max(is_reached) AS is_reached")),
+            reached=F.count_if("is_reached"),
+        )
         if totals["reached"] == known:
             return state.where("is_reached").select("node")
         known = totals["reached"]
-        reached = state.where("is_reached").select(F.explode(F.array("node", "next")).alias("node")).dropna()
-        hops = state.select("node", "next").dropna()
-        jumps = lookup(hops.toDF("node", "via"), hops.toDF("via", "next"), ["via"], "inner").drop("via")
+        reached = state.where("is_reached").selectExpr(
+            "explode(array_compact(array(node, next))) AS node", "NULL AS next", "is_reached"
+        )
+        hops = state.where("next IS NOT NULL").drop("is_reached")
+        jumps = lookup(hops.toDF("node", "via"), hops.toDF("via", "next"), ["via"], "inner")

@@ -30,7 +30,7 @@ def top_per_group(
     ``spark.sql.optimizer.windowGroupLimitThreshold`` (1,000 by default).
     """
     numbered = rows.withColumn(position, F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by)))
-    return numbered.where(F.col(position) <= k).withColumn(position, F.col(position).cast("long"))
+    return numbered.where(f"{position} <= {k:d}").withColumn(position, F.expr(f"bigint({position})"))
 
 
 def number_in_blocks(

@@ -31,26 +31,28 @@ def type_matchups(types: DataFrame, max_id: int = LAST_BATTLE_TYPE_ID) -> DataFr
     A pair gives one row per mention, or one neutral row without any. ``types`` has one row per id, so ``max_id``
     bounds both axes and the matrix can be unfolded from a single row.
     """
-    lists = (texts_in(name, "name").alias(name) for name in MULTIPLIERS)
-    axis = types.where(F.col("type_id") <= max_id).agg(F.collect_list(F.struct("type_name", *lists)).alias("types"))
-    pairs = axis.select(F.col("types.type_name").alias("defenders"), F.inline("types")).withColumn(
-        "defending_type", F.explode("defenders")
+    lists = {name: texts_in(name, "name") for name in MULTIPLIERS}
+    mentions = " || ".join(
+        f"transform(filter({name}, named -> named = defending_type), named -> {multiplier}D)"
+        for name, multiplier in MULTIPLIERS.items()
+    )
+    return (
+        types.where(F.col("type_id") <= max_id)
+        .withColumns(lists)
+        .agg(F.collect_list(F.struct("type_name", *lists)).alias("types"))
+        .selectExpr("types.type_name AS defenders", "inline(types)")
+        .selectExpr("*", "explode(defenders) AS defending_type")
+        .selectExpr("type_name AS attacking_type", "defending_type", f"explode_outer({mentions}) AS effectiveness")
+        .fillna({"effectiveness": NEUTRAL})
     )
-    mentions = F.concat(*(_once_per_mention(name, multiplier) for name, multiplier in MULTIPLIERS.items()))
-    return pairs.select(
-        F.col("type_name").alias("attacking_type"), "defending_type", F.explode_outer(mentions).alias("effectiveness")
-    ).fillna({"effectiveness": NEUTRAL})
 
 
 def with_trend(usage: DataFrame) -> DataFrame:
     """Add the previous observed month of each series, however long ago, and the change since. Climbing is positive."""
     series = Window.partitionBy(*SERIES).orderBy("month")
     previous = {f"prev_{column}": F.lag(column).over(series) for column in ("month", "usage_pct", "rank")}
-    return usage.withColumns(previous).withColumns(
-        {
-            "usage_pct_delta": F.col("usage_pct") - F.col("prev_usage_pct"),
-            "rank_change": F.col("prev_rank") - F.col("rank"),
-        }
+    return usage.withColumns(previous).selectExpr(
+        "*", "usage_pct - prev_usage_pct AS usage_pct_delta", "prev_rank - rank AS rank_change"
     )
 
 
@@ -63,26 +65,18 @@ def teammate_pairs(teammates: DataFrame, usage: DataFrame) -> DataFrame:
     """Staged edges with the usage and rank of both ends; null for an end without usage."""
     pairs = teammates
     for end in ("pokemon", "teammate"):
-        standing = usage.select(
-            *SNAPSHOT,
-            F.col("pokemon_name").alias(f"{end}_name"),
-            F.col("usage_pct").alias(f"{end}_usage_pct"),
-            F.col("rank").alias(f"{end}_rank"),
+        standing = usage.selectExpr(
+            *SNAPSHOT, f"pokemon_name AS {end}_name", f"usage_pct AS {end}_usage_pct", f"rank AS {end}_rank"
         )
         pairs = lookup(pairs, standing, [*SNAPSHOT, f"{end}_name"])
-    return pairs.select(
+    return pairs.selectExpr(
         "teammate_id",
         "pokemon_name",
         "teammate_name",
         *SNAPSHOT,
-        F.col("usage_rate").alias("co_occurrence_rate"),
+        "usage_rate AS co_occurrence_rate",
         "pokemon_usage_pct",
         "pokemon_rank",
         "teammate_usage_pct",
         "teammate_rank",
     )
-
-
-def _once_per_mention(damage_list: str, multiplier: float) -> Column:
-    mentions = F.filter(damage_list, lambda name: name == F.col("defending_type"))
-    return F.array_repeat(F.lit(multiplier), F.size(mentions))

@@ -118,12 +118,12 @@ MARTS = (*DIMENSIONS, *FACTS)
 def dim_pokemon(pokemon: DataFrame) -> DataFrame:
     """The entity dimension, from one staged row per id."""
     keyed = with_types_and_stats(pokemon).withColumn("pokemon_key", surrogate_key("pokemon_id"))
-    return keyed.select(*DIM_POKEMON.columns)
+    return keyed.selectExpr(*DIM_POKEMON.columns)
 
 
 def with_types_and_stats(pokemon: DataFrame) -> DataFrame:
     """Add types and base stats to staged entities, by list position. The total is null unless all six are known."""
-    lists = F.struct(F.try_parse_json("types_json").alias("types"), F.try_parse_json("stats_json").alias("stats"))
+    lists = F.expr("struct(try_parse_json(types_json) AS types, try_parse_json(stats_json) AS stats)")
     types = {name: text_at("lists.types", f"$[{index}].type.name") for index, name in enumerate(TYPES)}
     stats = {name: integer_at("lists.stats", f"$[{index}].base_stat") for index, name in enumerate(STATS)}
     return (
@@ -136,17 +136,17 @@ def with_types_and_stats(pokemon: DataFrame) -> DataFrame:
 
 def dim_moves(moves: DataFrame) -> DataFrame:
     """The move dimension, from one staged row per id."""
-    return moves.withColumn("move_key", surrogate_key("move_id")).select(*DIM_MOVES.columns)
+    return moves.withColumn("move_key", surrogate_key("move_id")).selectExpr(*DIM_MOVES.columns)
 
 
 def dim_abilities(abilities: DataFrame) -> DataFrame:
     """The ability dimension, from one staged row per id."""
-    return abilities.withColumn("ability_key", surrogate_key("ability_id")).select(*DIM_ABILITIES.columns)
+    return abilities.withColumn("ability_key", surrogate_key("ability_id")).selectExpr(*DIM_ABILITIES.columns)
 
 
 def dim_tiers(usage: DataFrame) -> DataFrame:
     """The tiers that have usage, split into generation and format name."""
-    observed = usage.select(F.col("tier").alias("tier_id")).distinct()
+    observed = usage.selectExpr("tier AS tier_id").distinct()
     return observed.select(
         surrogate_key("tier_id").alias("tier_key"),
         "tier_id",
@@ -157,7 +157,7 @@ def dim_tiers(usage: DataFrame) -> DataFrame:
 
 def dim_months(usage: DataFrame) -> DataFrame:
     """The months that have usage. Gaps are not filled."""
-    observed = usage.select(F.col("month").alias("month_id")).distinct()
+    observed = usage.selectExpr("month AS month_id").distinct()
     return observed.select(
         surrogate_key("month_id").alias("month_key"),
         "month_id",
@@ -169,7 +169,7 @@ def dim_months(usage: DataFrame) -> DataFrame:
 
 def fct_usage(usage: DataFrame, pokemon: DataFrame, spelling: Spelling = caseless) -> DataFrame:
     """The usage fact. A name that the catalog lacks keeps its row, with a null key."""
-    return with_usage_keys(usage, pokemon, spelling).select(*FCT_USAGE.columns)
+    return with_usage_keys(usage, pokemon, spelling).selectExpr(*FCT_USAGE.columns)
 
 
 def with_usage_keys(usage: DataFrame, pokemon: DataFrame, spelling: Spelling = caseless) -> DataFrame:
@@ -184,8 +184,8 @@ def with_usage_keys(usage: DataFrame, pokemon: DataFrame, spelling: Spelling = c
 def dated_moves(movesets: DataFrame, tier_dimension: DataFrame, month_dimension: DataFrame) -> DataFrame:
     """The move rows of staged snapshots with their tier and month keys, looked up once per document."""
     documents = movesets.select(*SNAPSHOT, "payload")
-    documents = lookup(documents, tier_dimension.select(F.col("tier_id").alias("tier"), "tier_key"), ["tier"])
-    documents = lookup(documents, month_dimension.select(F.col("month_id").alias("month"), "month_key"), ["month"])
+    documents = lookup(documents, tier_dimension.selectExpr("tier_id AS tier", "tier_key"), ["tier"])
+    documents = lookup(documents, month_dimension.selectExpr("month_id AS month", "month_key"), ["month"])
     return shred_moves(documents)
 
 
@@ -195,5 +195,5 @@ def fct_moveset(dated: DataFrame, pokemon: DataFrame, moves: DataFrame, spelling
     return (
         with_move(linked, moves, ["move_key"], spelling=spelling)
         .withColumn("moveset_key", surrogate_key("pokemon_name", "move_name", *SNAPSHOT))
-        .select(*FCT_MOVESET.columns)
+        .selectExpr(*FCT_MOVESET.columns)
     )

@@ -109,7 +109,7 @@ def move_legality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _report(spark: SparkSession, data_dir: str, expectations: Iterable[rules.Expectations]) -> DataFrame:
-    return report.quality_report(Warehouse.at(spark, data_dir).model, expectations).as_dataframe(spark)
+    return report.quality_report(spark, Warehouse.at(spark, data_dir).model, expectations).as_dataframe(spark)
 
 
 def _combine(violations: dict[tuple[str, str], DataFrame]) -> DataFrame:

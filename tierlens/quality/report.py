@@ -7,6 +7,7 @@ evidence, after which a check's failures follow from its counts alone. The model
 import logging
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -18,6 +19,8 @@ from tierlens.session import run_together
 
 logger = logging.getLogger(__name__)
 
+ModelByName = Callable[[str], DataFrame]
+
 # What each kind of check counts among its evidence as failures.
 _FAILURES = {"not_null": "rows", "unique": "repeated_values", "accepted_values": "values", "relationships": "rows"}
 
@@ -60,28 +63,32 @@ class _Check(NamedTuple):
     parent: tuple[str, str] | None = None
 
 
-def quality_report(model: Callable[[str], DataFrame], expectations: Iterable[Expectations]) -> QualityReport:
+def quality_report(spark: SparkSession, model: ModelByName, expectations: Iterable[Expectations]) -> QualityReport:
     """Run every check on the models that ``model`` returns by name, and log the overall verdict.
 
     Not-null and relationship checks count rows; unique and accepted-values checks count distinct values.
     """
-    suites = [(expected.model, list(_checks_of(expected))) for expected in expectations]
-    tallies = [_tally(model, name, checks) for name, checks in suites]
-    collected = run_together(tallies[0].sparkSession, [tally.collect for tally in tallies])
-
-    results = []
-    for (name, checks), rows in zip(suites, collected, strict=True):
-        counts = {(row.check, count): row[count] for row in rows for count in _FAILURES.values()}
-        model_rows = counts.get((len(checks), "rows"), 0)
-        for number, check in enumerate(checks):
-            failures = counts.get((number, _FAILURES[check.kind]), 0)
-            results.append(CheckResult(name, check.column, check.kind, failures, model_rows))
-    report = QualityReport(results)
+    per_model = run_together(spark, (partial(_check_model, model, expected) for expected in expectations))
+    report = QualityReport([result for results in per_model for result in results])
     level = logging.INFO if report.passed else logging.WARNING
-    logger.log(level, "%d of %d quality checks failed", len(report.failed), len(results))
+    logger.log(level, "%d of %d quality checks failed", len(report.failed), len(report.results))
     return report
 
 
+def _check_model(model: ModelByName, expected: Expectations) -> list[CheckResult]:
+    checks = list(_checks_of(expected))
+    tallies = {row.check: row for row in _tally(model, expected.model, checks).collect()}
+
+    def count(number: int, measure: str) -> int:
+        return tallies[number][measure] if number in tallies else 0
+
+    model_rows = count(len(checks), "rows")
+    return [
+        CheckResult(expected.model, check.column, check.kind, count(number, _FAILURES[check.kind]), model_rows)
+        for number, check in enumerate(checks)
+    ]
+
+
 def _checks_of(expected: Expectations) -> Iterator[_Check]:
     """Each check with the value that a row gives as evidence; null if it gives none."""
     for column in (*expected.keys, *expected.not_null):
@@ -94,7 +101,7 @@ def _checks_of(expected: Expectations) -> Iterator[_Check]:
         yield _Check(column, "relationships", _as_text(column), parent)
 
 
-def _tally(model: Callable[[str], DataFrame], name: str, checks: Sequence[_Check]) -> DataFrame:
+def _tally(model: ModelByName, name: str, checks: Sequence[_Check]) -> DataFrame:
     """At most one row of counts per check. One more, to which every row gives evidence, counts the model."""
     values = F.posexplode(F.array(*(check.evidence for check in checks), F.lit(""))).alias("check", "value")
     evidence = model(name).select(values, F.lit(False).alias("is_parent"))

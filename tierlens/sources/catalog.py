@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierlens.functions.documents import field_of, is_json_object, list_at, text_at
+from tierlens.operators.columns import constant
 from tierlens.operators.graphs.chains import follow_chains
 from tierlens.operators.joins import lookup
 from tierlens.sources import tables
@@ -75,7 +76,7 @@ def resource_manifest(judged: DataFrame) -> DataFrame:
 
 def raw_table_of(endpoint: Column | str) -> Column:
     """The name of an endpoint's raw table."""
-    routes = F.create_map(*(F.lit(text) for name, table in ENDPOINT_TABLES.items() for text in (name, table.name)))
+    routes = constant({name: table.name for name, table in ENDPOINT_TABLES.items()}, "map<string, string>")
     return F.try_element_at(routes, endpoint)
 
 

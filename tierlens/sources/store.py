@@ -138,7 +138,7 @@ def _as_declared(rows: DataFrame, table: Table) -> DataFrame:
     """Undo what month folders do to a table: they move the column to the end and turn empty text into null."""
     if rows.columns == list(table.columns):
         return rows
-    return rows.fillna({"month": ""}).select(*table.columns)
+    return rows.fillna({"month": ""}).selectExpr(*table.columns)
 
 
 def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
