@@ -41,20 +41,26 @@ def classify_viability(dim_pokemon: DataFrame, usage: DataFrame, top_rank: int)
     examples = examples.withColumn("target", label.cast("double"))
 
     if counts["viable"] and counts["weak"]:
-        training = examples.where(label.isNotNull() & ~is_test).withColumn("features", array_to_vector(_features()))
-        model = LogisticRegression(labelCol="target", regParam=0.02, tol=1e-4).fit(training)
-        terms = F.zip_with(_features(), F.lit(model.coefficients.toArray()), lambda value, weight: value * weight)
-        log_odds = F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term)
-        scored = examples.withColumn("probability", 1 / (1 + F.exp(-log_odds)))
+        probability = _fit(examples.where(label.isNotNull() & ~is_test))
     else:
-        base_rate = (counts["viable"] + 1) / (counts["viable"] + counts["weak"] + 2)
-        scored = examples.withColumn("probability", F.lit(base_rate))
+        probability = F.lit((counts["viable"] + 1) / (counts["viable"] + counts["weak"] + 2))
+    scored = examples.withColumn("probability", probability)
 
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="target")
     area = evaluator.evaluate(scored.where(label.isNotNull() & is_test)) if counts["testable"] else None
     return Scored(scored.select("pokemon_id", "label", "is_test", "probability"), {"test_auc": area})
 
 
+def _fit(training: DataFrame) -> Column:
+    """A logistic regression as a plain expression for the probability of a true label."""
+    features = _features()
+    estimator = LogisticRegression(labelCol="target", regParam=0.02, tol=1e-4)
+    model = estimator.fit(training.withColumn("features", array_to_vector(features)))
+    terms = F.zip_with(features, F.lit(model.coefficients.toArray()), lambda value, weight: value * weight)
+    log_odds = F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term)
+    return 1 / (1 + F.exp(-log_odds))
+
+
 def _features() -> Column:
     """The stats, how many of them are missing, the better attacking stat and the types."""
     stats = [F.coalesce(stat, F.lit(0)).cast("double") for stat in STATS]

@@ -52,9 +52,7 @@ def ingest_snapshots(responses: DataFrame, target: TableStore, interval: str | N
 
 def _load(batch: Batch) -> None:
     """Load the responses not seen before. The record of loads is written last, so a replay finishes the raw tables."""
-    loaded, invalid = (batch.target.read(table).select("response_id") for table in (STREAMED_LOADS, INVALID_SNAPSHOTS))
-    responses = batch.rows.dropDuplicates(["response_id"])
-    unseen = batch.keep("unseen", responses.join(loaded.union(invalid), "response_id", "left_anti"))
+    unseen = batch.keep("unseen", _unseen(batch))
     documents = unseen.where("is_valid")
     usage = shred_usage(documents)
     edges = shred_teammates(documents).dropna(subset="usage_rate")
@@ -75,3 +73,11 @@ def _load(batch: Batch) -> None:
     )
     run_together(batch.target.spark, (partial(batch.append, table, rows) for table, rows in writes))
     batch.append(STREAMED_LOADS, loads)
+
+
+def _unseen(batch: Batch) -> DataFrame:
+    """Ids rise with time, so asking only for the batch's range of ids skips nearly all earlier files."""
+    lowest, highest = batch.rows.agg(F.min("response_id"), F.max("response_id")).first()
+    loaded, invalid = (batch.target.read(table).select("response_id") for table in (STREAMED_LOADS, INVALID_SNAPSHOTS))
+    seen = loaded.union(invalid).where(F.col("response_id").between(lowest, highest))
+    return batch.rows.dropDuplicates(["response_id"]).join(seen, "response_id", "left_anti")
