@@ -6,9 +6,11 @@ import random
 import pytest
 
 from tests.comparison import assert_matches_sql, connect, rows
-from tests.samples import battle_type, edge, entity, usage, write_tables
+from tests.samples import battle_type, edge, entity, frame, usage, write_tables
 from tierlens import crosscheck
 from tierlens.analytics import queries, rosters, summaries
+from tierlens.analytics.coverage import type_coverage
+from tierlens.analytics.type_chart import MAX_TYPES
 
 
 def test_distinct_counts_are_exact_for_small_groups(spark, data_root):
@@ -43,6 +45,18 @@ def test_quantiles_lie_within_their_rank_error(spark, data_root):
             assert min(abs(place - quantile * len(rates)) for place in places) <= 0.001 * len(rates) + 1
 
 
+def test_the_type_chart_works_up_to_its_size_limit_and_refuses_more(spark):
+    def matrix(size):
+        names = [f"type-{number:02}" for number in range(size)]
+        cells = [(*pair, 2.0) for pair in itertools.product(names, repeat=2)]
+        return frame(spark, "attacking_type string, defending_type string, effectiveness double", cells)
+
+    entities = frame(spark, "pokemon_name string, type_1 string, type_2 string", [("a", f"type-{MAX_TYPES - 1}", None)])
+    assert rows(type_coverage(["A"], entities, matrix(MAX_TYPES)), "best_effectiveness") == [(2.0,)] * MAX_TYPES
+    with pytest.raises(ValueError, match="battle types"):
+        type_coverage(["A"], entities, matrix(MAX_TYPES + 1))
+
+
 @pytest.mark.parametrize("leading_edges", [2, 8])
 def test_suggestions_stay_exact_when_hubs_and_ties_hide_candidates(spark, tmp_path, monkeypatch, leading_edges):
     monkeypatch.setattr(rosters, "LEADING_EDGES", leading_edges)

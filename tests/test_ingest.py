@@ -4,9 +4,10 @@ import pytest
 
 from tests import awkward
 from tests.comparison import rows
-from tests.samples import CATALOG_URL, day, document, frame, page_url, snapshot_url
+from tests.samples import CATALOG_URL, day, document, frame, page_url, snapshot_url, write_tables
 from tierlens.jobs import ingest
 from tierlens.sources import files, tables
+from tierlens.sources.queries import snapshot_manifest
 
 
 @pytest.fixture
@@ -43,6 +44,16 @@ def test_backfill_sets_failures_aside_and_a_retry_adds_nothing(feed, run):
     assert rows(run.stored(ingest.REJECTED_TEAMMATES), "teammate_name") == [("Nobody",)] * 2
 
 
+def test_a_run_needs_a_time_zone(store):
+    with pytest.raises(ValueError, match="time zone"):
+        ingest.Run(store, day(0).replace(tzinfo=None))
+
+
+def test_the_manifest_can_be_narrowed(spark, tmp_path):
+    manifest = snapshot_manifest(spark, write_tables(tmp_path, awkward.TABLES), months=1, generation=8, suffix="rare")
+    assert rows(manifest, "source_url") == [(snapshot_url("gen8rare", "2022-10"),)]
+
+
 def test_backfill_can_be_narrowed(feed, run):
     report = ingest.load_snapshots(feed, run, generation=9, suffix="ubers", months=1)
     assert rows(report.details) == [("gen9ubers", "2026-04", "loaded", 0, 1, 0, 0)]

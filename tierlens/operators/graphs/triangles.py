@@ -5,57 +5,62 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierlens.operators.graphs.grouping import in_both_directions
 from tierlens.operators.joins import lookup
 from tierlens.operators.ranking import top_per_group
 from tierlens.scratch import materialize
 
-# How many of the heaviest links the first pass looks at for each triangle wanted. It affects only speed.
-LINKS_PER_TRIANGLE = 6
+# How many of each node's heaviest links the first pass pairs up. It affects only speed.
+PROBED_LINKS = 4
 
 
 def strongest_triangles(links: DataFrame, scope: Sequence[str], k: int) -> DataFrame:
     """The ``k`` triangles of each graph whose weakest link is heaviest: ``position``, ``members`` and ``strength``.
 
-    ``links`` has each undirected link once, as ``low`` < ``high`` with a ``weight``. A first pass looks only at each
-    graph's heaviest links. If they hold ``k`` triangles, no link lighter than the weakest of those can matter, so the
-    exact second pass sees a small part of a dense graph. Otherwise it sees all of it.
+    ``links`` has each undirected link once, as ``low`` < ``high`` with a ``weight``. A first pass, linear in the number
+    of nodes, tries to close each node's few heaviest links. If that gives ``k`` triangles, no link lighter than the
+    weakest of those can matter, so the exact second pass sees a small part of a dense graph. Otherwise it sees it all.
     """
     links = materialize(links)
-    heaviest = materialize(top_per_group(links, scope, [F.desc("weight"), "low", "high"], LINKS_PER_TRIANGLE * k))
-    floors = (
-        _top_triangles(heaviest, heaviest.select(*scope, "low", "high", "weight"), scope, k)
-        .where(F.col("position") == k)
-        .select(*scope, F.col("strength").alias("floor"))
-    )
+    heaviest = top_per_group(in_both_directions(links), [*scope, "node"], [F.desc("weight"), "neighbour"], PROBED_LINKS)
+    probed = _strongest(_triangles(heaviest, links, scope).distinct(), scope, k)
+    floors = materialize(probed.where(F.col("position") == k).selectExpr(*scope, "strength AS floor"))
     contenders = materialize(lookup(links, floors, scope).where("floor IS NULL OR weight >= floor").drop("floor"))
-    return _top_triangles(contenders, _from_smaller_end(contenders, scope), scope, k)
+    return _strongest(_triangles(_from_smaller_end(contenders, scope), contenders, scope), scope, k)
 
 
 def _from_smaller_end(links: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Point each link away from its end with fewer links, so that a hub's neighbours are never paired up."""
-    degrees = links.select(*scope, F.explode(F.array("low", "high")).alias("node")).groupBy(*scope, "node").count()
+    """Point each link away from its end with fewer links.
+
+    Each triangle is then found from exactly one corner, and a hub's neighbours are never paired up.
+    """
+    degrees = in_both_directions(links).groupBy(*scope, "node").count()
     for end in ("low", "high"):
-        links = lookup(links, degrees.toDF(*scope, end, f"{end}_degree"), [*scope, end], "inner")
-    from_low = F.col("low_degree") <= F.col("high_degree")
-    return links.select(
+        links = lookup(links, degrees.toDF(*scope, end, f"{end}_degree"), [*scope, end])
+    return links.selectExpr(
         *scope,
-        F.when(from_low, F.col("low")).otherwise(F.col("high")),
-        F.when(from_low, F.col("high")).otherwise(F.col("low")),
+        "if(low_degree <= high_degree, low, high) AS node",
+        "if(low_degree <= high_degree, high, low) AS neighbour",
         "weight",
     )
 
 
-def _top_triangles(links: DataFrame, arms: DataFrame, scope: Sequence[str], k: int) -> DataFrame:
-    """Close pairs of ``arms`` into triangles. The arms are the links, directed so that they form no cycle."""
-    triangles = (
-        arms.toDF(*scope, "corner", "low", "low_weight")
-        .join(arms.toDF(*scope, "corner", "high", "high_weight"), [*scope, "corner"])
+def _triangles(arms: DataFrame, links: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """The triangles made of two ``arms`` from one node and the link between their neighbours."""
+    low, high = (
+        arms.selectExpr(*scope, "node", f"neighbour AS {end}", f"weight AS {end}_weight") for end in ("low", "high")
+    )
+    return (
+        low.join(high, [*scope, "node"])
         .where("low < high")
         .join(links, [*scope, "low", "high"])
-        .select(
+        .selectExpr(
             *scope,
-            F.sort_array(F.array("corner", "low", "high")).alias("members"),
-            F.least("low_weight", "high_weight", "weight").alias("strength"),
+            "sort_array(array(node, low, high)) AS members",
+            "least(low_weight, high_weight, weight) AS strength",
         )
     )
+
+
+def _strongest(triangles: DataFrame, scope: Sequence[str], k: int) -> DataFrame:
     return top_per_group(triangles, scope, [F.desc("strength"), "members"], k)
