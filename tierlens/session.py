@@ -9,13 +9,17 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# No result depends on these. Microsecond timestamps carry Parquet statistics, so filters on a load time skip files.
+# No result depends on these.
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Microsecond timestamps carry Parquet statistics, so filters on a load time skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The library adds no classes to a session and builds many similar plans. These cut the fixed cost of each.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
