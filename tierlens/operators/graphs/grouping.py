@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tierlens.operators.joins import lookup
 from tierlens.operators.ranking import first_per_key
-from tierlens.scratch import materialize, materialize_measured
+from tierlens.scratch import materialize, materialize_measured, release
 
 
 def in_both_directions(links: DataFrame) -> DataFrame:
@@ -34,17 +34,22 @@ def connected_components(links: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Label each linked ``node`` with a ``component``, which is one of the component's nodes.
 
     ``links`` has ``node`` and ``neighbour``, with every link in both directions; a lone node is linked to itself.
-    Each step merges every node into the neighbour with the lowest hash, which shrinks any graph by a constant factor on
-    average, long paths included (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    Each step merges every node into its first neighbour. Every other step orders the nodes by a fresh hash, which
+    shrinks any graph by a constant factor on average, long paths included (Bögeholz, Brand and Todor, "In-database
+    connected component analysis", 2020). The rest order them by name, which folds a star around its least node at once.
     """
     merges = []
     links, totals = materialize_measured(links.select(*scope, "node", "neighbour"), links=F.count("*"))
     while totals["links"] or not merges:
-        ends = (f"struct(xxhash64({end}, {len(merges)}) AS priority, {end} AS name)" for end in ("node", "neighbour"))
-        merge = links.groupBy(*scope, "node").agg(F.expr(f"min(least({', '.join(ends)})).name AS component"))
-        merges.append(merge)
-        contracted = _relabel(_relabel(links, merge, scope, "node"), merge, scope, "neighbour")
+        step = len(merges)
+        ends = (f"struct(xxhash64({end}, {step}) * {step % 2} AS turn, {end} AS name)" for end in ("node", "neighbour"))
+        first = F.expr(f"min(least({', '.join(ends)})).name AS component")
+        merges.append(materialize(links.groupBy(*scope, "node").agg(first)))
+        contracted = _relabel(_relabel(links, merges[-1], scope, "node"), merges[-1], scope, "neighbour")
+        earlier = links
         links, totals = materialize_measured(contracted.where("node != neighbour").distinct(), links=F.count("*"))
+        release(earlier)
+    release(links)
     labels = merges.pop()
     while merges:
         labels = _relabel(merges.pop(), labels, scope, "component")

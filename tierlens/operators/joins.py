@@ -13,14 +13,20 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     of ``rows``. It can only split a join whose inputs both come straight from a shuffle, which is not the case when
     the table was just aggregated by the same key. Joining on the key's hash as well rules that reuse out.
     """
-    key_hash = F.xxhash64(*on)
-    rows, table = rows.withColumn("_key_hash", key_hash), table.withColumn("_key_hash", key_hash)
+    row_types, table_types = dict(rows.dtypes), dict(table.dtypes)
+    renamed = {key: f"_key_{place}" for place, key in enumerate(on)}
+    # Equal values of different types hash differently, so each key is first widened by a null of its partner's type.
+    own = ", ".join(f"coalesce(`{key}`, CAST(NULL AS {table_types[key]}))" for key in on)
+    other = ", ".join(f"coalesce({renamed[key]}, CAST(NULL AS {row_types[key]}))" for key in on)
+    matches = F.expr(" AND ".join([*(f"`{key}` = {renamed[key]}" for key in on), f"hash({own}) = hash({other})"]))
+    rows = rows.select(*on, *(f"`{name}`" for name in row_types if name not in renamed))
+    table = table.withColumnsRenamed(renamed)
     if how != "inner":
-        return rows.join(table, [*on, "_key_hash"], how).drop("_key_hash")
+        return rows.join(table, matches, how).drop(*renamed.values())
     # In a plain inner join Spark may broadcast the rows instead, whose size it underestimates after an explode. Each
     # hot key would then meet its partner in a single task.
-    joined = rows.join(table.withColumn("_found", key_hash), [*on, "_key_hash"], "left")
-    return joined.where("_found <=> _key_hash").drop("_key_hash", "_found")
+    joined = rows.join(table.withColumn("_found", F.expr(f"hash({other})")), matches, "left")
+    return joined.where(f"_found <=> hash({own})").drop(*renamed.values(), "_found")
 
 
 def salted_join(

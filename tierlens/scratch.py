@@ -3,6 +3,7 @@
 import tempfile
 import threading
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -11,13 +12,12 @@ from tierlens.filesystem import NewFolder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _choosing_folder = threading.Lock()
+_folder_of: WeakKeyDictionary[DataFrame, NewFolder] = WeakKeyDictionary()
 
 
 def new_folder(spark: SparkSession) -> str:
     """Make a fresh folder inside the cluster's shared folder. It is removed when the application ends."""
-    folder = NewFolder(spark, _shared_folder(spark))
-    folder.remove_at_exit()
-    return folder.path
+    return _make_folder(spark).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -27,9 +27,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     later steps read only the columns they need.
     """
     spark = rows.sparkSession
-    path = f"{new_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = _make_folder(spark)
+    rows.write.parquet(f"{folder.path}/rows")
+    stored = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    _folder_of[stored] = folder
+    return stored
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -38,6 +40,19 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return stored, dict(zip(measures, stored.agg(*measures.values()).first(), strict=True))
 
 
+def release(*tables: DataFrame) -> None:
+    """Free tables that ``materialize`` returned, once nothing will read them again. Other DataFrames are left alone."""
+    for table in tables:
+        if folder := _folder_of.pop(table, None):
+            folder.remove()
+
+
+def _make_folder(spark: SparkSession) -> NewFolder:
+    folder = NewFolder(spark, _shared_folder(spark))
+    folder.remove_at_exit()
+    return folder
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     with _choosing_folder:
