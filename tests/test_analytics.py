@@ -8,7 +8,7 @@ import pytest
 from tests.comparison import assert_matches_sql, connect, rows
 from tests.samples import battle_type, edge, entity, frame, usage, write_tables
 from tierlens import crosscheck
-from tierlens.analytics import queries, rosters, summaries
+from tierlens.analytics import queries, rosters, summaries, team_search
 from tierlens.analytics.coverage import type_coverage
 from tierlens.analytics.type_chart import MAX_TYPES
 
@@ -103,7 +103,7 @@ def test_archetypes_are_kept_apart_despite_a_hub_and_follow_a_defector(spark, tm
     ]
 
 
-def test_a_wide_beam_finds_the_best_team(spark, tmp_path):
+def test_the_search_finds_the_best_team(spark, tmp_path):
     generator = random.Random(7)
     names, types = "ABCDEFGHI", [f"type-{number}" for number in range(10)]
     shares = {name: generator.random() for name in names}
@@ -127,7 +127,27 @@ def test_a_wide_beam_finds_the_best_team(spark, tmp_path):
         return (used + sum(strengths(team)) / 15 / max(strengths(names)) + len(covered) / len(types)) / 3
 
     best = max(itertools.combinations(names, 6), key=score)
-    found = queries.balanced_team_search(spark, write_tables(tmp_path, contents), beam_width=126)
+    found = queries.balanced_team_search(spark, write_tables(tmp_path, contents))
     small, full = rows(found, "month", "members", "score")
     assert small[:2] == ("2026-01", ["A", "B"])
     assert full == ("2026-03", list(best), pytest.approx(score(best)))
+
+
+def test_a_team_that_pays_off_only_when_complete_beats_the_favourites(spark, tmp_path):
+    """Every part of the clique scores below hundreds of sets of favourites, so a greedy or beam search misses it."""
+    clique = [f"rare-{number}" for number in range(6)]
+    contents = {
+        "raw_usage": [usage(name, "2026-03", 0.05) for name in clique]
+        + [usage(f"favourite-{number}", "2026-03", 0.5) for number in range(300)],
+        "raw_teammates": [edge(*pair, 1) for pair in itertools.combinations(clique, 2)],
+    }
+    found = queries.balanced_team_search(spark, write_tables(tmp_path, contents))
+    assert rows(found, "members", "score") == [(clique, pytest.approx(1.1 / 3))]
+
+
+def test_outclassed_entities_never_reach_the_search(spark):
+    snapshot = ("'gen9ou' AS tier", "'2026-03' AS month")
+    entities = ("string(id) AS node", "double(id) AS value", "id % 2 AS covers")
+    candidates = spark.range(1000).selectExpr(*snapshot, *entities)
+    links = spark.range(1).selectExpr(*snapshot, "'500' AS node", "490D AS gain")
+    assert rows(team_search.contenders(candidates, links, 6), "value") == [(500,), *zip(range(988, 1000))]

@@ -12,7 +12,9 @@ from tests.comparison import rows
 from tests.samples import frame
 from tierlens.operators import similarity
 from tierlens.operators.graphs import centrality, chains, grouping, triangles
+from tierlens.operators.joins import lookup
 from tierlens.operators.ranking import first_per_key, latest_per_key, number_in_blocks
+from tierlens.operators.subsets import Search
 
 
 def test_extremes_keep_whole_rows_and_break_ties_on_the_other_columns(spark):
@@ -31,6 +33,12 @@ def test_numbering_in_blocks_equals_one_sort_per_group(spark):
     assert rows(numbered) == [(v % 2, v, place) for group in in_order for place, v in enumerate(group, start=1)]
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
+def test_lookup_matches_keys_of_different_widths(spark, how):
+    narrow, wide = spark.range(5).selectExpr("int(id) AS id"), spark.range(9).withColumn("found", F.lit(True))
+    assert lookup(narrow, wide, ["id"], how).dropna().count() == 5
+
+
 def test_chains_may_be_long_merge_loop_or_dangle(spark):
     long_chain = [(node, node + 1) for node in range(100)]
     others = [(200, 50), (300, 301), (301, 302), (302, 301), (400, 401), (500, None), (600, 600)]
@@ -55,6 +63,41 @@ def test_components_of_a_long_path_a_star_and_a_random_graph(spark):
     assert set(map(frozenset, found.values())) == set(expected.values())
 
 
+def test_labels_spread_until_no_node_wants_another(spark):
+    """A label needs a step for each link of the ramp, and the two sides of the other graph swing when moved at once."""
+    links = [("ramp", node, node + 1, 20.0 - node) for node in range(13)]
+    links += [("swing", left, right, 1.0) for left in range(3) for right in range(3, 6)]
+    both_ways = grouping.in_both_directions(frame(spark, "scope string, low int, high int, weight double", links))
+    sizes = grouping.label_communities(both_ways, ["scope"]).groupBy("scope", "label").count()
+    assert rows(sizes, "scope", "count") == [("ramp", 14), ("swing", 6)]
+
+
+def random_graph(seed, nodes):
+    generator = np.random.default_rng(seed)
+    gains = np.triu(generator.random((nodes, nodes)) * (generator.random((nodes, nodes)) < 8 / nodes), 1) / 15
+    covers = np.bitwise_or.reduce(1 << generator.integers(18, size=(3, nodes)))
+    return generator.random(nodes) ** 4 / 6, gains + gains.T, covers
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_branch_and_bound_equals_trying_every_subset(seed):
+    values, gains, covers = random_graph(seed, 12)
+
+    def total(members):
+        links = gains[np.ix_(members, members)].sum() / 2
+        return values[members].sum() + links + int(np.bitwise_or.reduce(covers[members])).bit_count() / 18
+
+    best = max(total(list(members)) for members in itertools.combinations(range(12), 6))
+    assert total(Search(gains, covers, 1 / 18).run(values, 6)) == pytest.approx(best)
+
+
+def test_bounds_prune_a_graph_with_hundreds_of_nodes():
+    values, gains, covers = random_graph(0, 200)
+    search = Search(gains, covers, 1 / 18)
+    assert len(set(search.run(values, 6))) == 6
+    assert search.branches < 200_000
+
+
 def test_pagerank_solves_the_linear_system_even_when_hubs_are_sliced(spark, monkeypatch):
     monkeypatch.setattr(centrality, "LINKS_PER_SLICE", 4)
     generator = random.Random(3)

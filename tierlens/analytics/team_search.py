@@ -1,4 +1,4 @@
-"""Searching every snapshot for the team that best balances usage, teammate strength and type coverage.
+"""Finding, in every snapshot, the team that best balances usage, teammate strength and type coverage.
 
 Each of the three parts of a team's score runs from 0 to 1:
 
@@ -6,12 +6,12 @@ Each of the three parts of a team's score runs from 0 to 1:
 - synergy: the mean rate over all pairs of members, both directions added, relative to the snapshot's heaviest pair;
 - coverage: the share of battle types that the members' own types hit super-effectively.
 
-Finding the very best team is NP-hard, so this is a beam search: each step tries every played entity on each of the best
-partial teams. The work is linear in the size of a snapshot, and a wide enough beam is exhaustive.
+The answer is exact. Joins first discard the entities that a full team's worth of others with the same coverage beat on
+usage alone, which leaves a few per combination of types. A branch-and-bound search then settles each snapshot.
 """
 
 import math
-from functools import reduce
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -23,17 +23,19 @@ from tierlens.analytics.type_chart import TypeChart
 from tierlens.analytics.usage import played
 from tierlens.operators.graphs.grouping import in_both_directions
 from tierlens.operators.joins import lookup
-from tierlens.operators.ranking import latest_per_key, top_per_group
+from tierlens.operators.ranking import top_per_group
+from tierlens.operators.subsets import best_subsets
 from tierlens.plans.matching import with_entity
 from tierlens.scratch import materialize
 from tierlens.session import run_together
 from tierlens.sources.tables import ENTITY, SNAPSHOT
 
 _PARTS = ("usage_score", "synergy_score", "coverage_score")
+_NODE = [*SNAPSHOT, "node"]
 
 
 class Balance(NamedTuple):
-    """The relative weights of the three parts of a team's score."""
+    """The relative weights of the three parts of a team's score. All must be positive."""
 
     usage: float = 1.0
     synergy: float = 1.0
@@ -48,29 +50,39 @@ def balanced_teams(
     edges: DataFrame,
     dim_pokemon: DataFrame,
     matchups: DataFrame,
-    beam_width: int,
     balance: Balance = EVEN_BALANCE,
     size: int = TEAM_SIZE,
 ) -> DataFrame:
-    """The best team found in each snapshot, with its score and the parts of it. Fewer entities give a smaller team."""
+    """The best team of each snapshot, with its score and the parts of it. Fewer entities give a smaller team."""
+    chart = TypeChart(matchups)
     candidates, links = run_together(
         usage.sparkSession,
-        [lambda: _candidates(usage, dim_pokemon, TypeChart(matchups), size), lambda: _links(edges, size)],
+        [partial(_candidates, usage, dim_pokemon, chart, balance, size), partial(_links, edges, balance, size)],
     )
-    singles = candidates.withColumns({"members": F.array("node"), "synergy_score": F.lit(0.0)})
-    beams = [materialize(_best(_scored(singles, balance), beam_width))]
-    for slot in range(2, size + 1):
-        extended = _scored(_extended(beams[-1], beam_width, candidates, links), balance)
-        # A team can be reached by adding any one of its members last, so this many rows hold enough distinct teams.
-        leading = top_per_group(extended, SNAPSHOT, [F.desc("score"), "team", "node"], beam_width * slot)
-        leading = leading.withColumn("members", F.sort_array(F.concat("members", F.array("node"))))
-        beams.append(materialize(_best(latest_per_key(leading, [*SNAPSHOT, "members"], ["score"]), beam_width)))
-    winners = reduce(DataFrame.union, beams).where("team = 1").withColumn("size", F.size("members"))
-    return latest_per_key(winners, SNAPSHOT, ["size"]).select(*SNAPSHOT, "members", "score", *_PARTS)
-
-
-def _candidates(usage: DataFrame, dim_pokemon: DataFrame, chart: TypeChart, size: int) -> DataFrame:
-    """What each played entity would add to a team on its own. One that the catalog lacks adds no coverage."""
+    per_type = balance.coverage / max(len(chart), 1)
+    teams = best_subsets(contenders(candidates, links, size), links, SNAPSHOT, size, per_type)
+    values = [F.col(name) for name in ("node_value", "link_value", "cover_value")]
+    parts = ((value / weight).alias(part) for value, weight, part in zip(values, balance, _PARTS, strict=True))
+    return teams.select(*SNAPSHOT, "members", (sum(values) / sum(balance)).alias("score"), *parts)
+
+
+def contenders(candidates: DataFrame, links: DataFrame, size: int) -> DataFrame:
+    """The candidates that a best team may need.
+
+    If ``size`` entities with the same coverage each have more value than another has with its best links, one of them
+    is always free to take its place.
+    """
+    heaviest = top_per_group(links, _NODE, [F.desc("gain")], size - 1)
+    rated = candidates.join(heaviest.groupBy(_NODE).agg(F.sum("gain").alias("gains")), _NODE, "left")
+    alike = [*SNAPSHOT, "covers"]
+    last_seats = top_per_group(candidates, alike, [F.desc("value"), "node"], size).where(F.col("position") == size)
+    compared = lookup(rated, last_seats.selectExpr(*alike, "struct(-value, node) AS last_seat"), alike)
+    needed = compared.where("last_seat IS NULL OR struct(-value - coalesce(gains, 0), node) <= last_seat")
+    return materialize(needed.select(candidates.columns))
+
+
+def _candidates(usage: DataFrame, dim_pokemon: DataFrame, chart: TypeChart, balance: Balance, size: int) -> DataFrame:
+    """What each played entity would add to a team on its own. One that the catalog lacks covers nothing."""
     entities = played(usage).select(*ENTITY, "usage_pct")
     most_used = top_per_group(entities, SNAPSHOT, [F.desc("usage_pct"), "pokemon_name"], size)
     attainable = most_used.groupBy(*SNAPSHOT).agg(F.sum("usage_pct").alias("attainable"))
@@ -79,56 +91,16 @@ def _candidates(usage: DataFrame, dim_pokemon: DataFrame, chart: TypeChart, size
         lookup(typed, attainable, SNAPSHOT, "inner").select(
             *SNAPSHOT,
             F.col("pokemon_name").alias("node"),
-            (F.col("usage_pct") / F.col("attainable")).alias("usage_score"),
-            F.coalesce("hits_hard", F.lit(0)).alias("hits_hard"),
-            F.lit(max(len(chart), 1)).alias("battle_types"),
+            (balance.usage * F.col("usage_pct") / F.col("attainable")).alias("value"),
+            F.coalesce("hits_hard", F.lit(0)).alias("covers"),
         )
     )
 
 
-def _links(edges: DataFrame, size: int) -> DataFrame:
-    """The synergy that a ``node`` adds to a team for each ``neighbour`` already on it."""
+def _links(edges: DataFrame, balance: Balance, size: int) -> DataFrame:
+    """The synergy that a ``node`` adds to a team for each ``neighbour`` on it."""
     pairs = materialize(by_pair(partnerships(edges)).agg(F.sum("usage_rate").alias("rate")))
     heaviest = pairs.groupBy(*SNAPSHOT).agg(F.max("rate").alias("heaviest"))
-    gain = F.col("rate") / F.col("heaviest") / max(math.comb(size, 2), 1)
+    gain = balance.synergy * F.col("rate") / F.col("heaviest") / max(math.comb(size, 2), 1)
     scaled = lookup(pairs, materialize(heaviest), SNAPSHOT, "inner")
     return in_both_directions(scaled.select(*SNAPSHOT, "low", "high", gain.alias("gain")))
-
-
-def _extended(beam: DataFrame, width: int, candidates: DataFrame, links: DataFrame) -> DataFrame:
-    """Every team of the beam with every ``node`` that could join it, and the parts of the score if it did.
-
-    The teams share most of their members, so each member's links are read once for all of them.
-    """
-    seats = (
-        beam.select(*SNAPSHOT, "team", F.explode("members").alias("neighbour"))
-        .groupBy(*SNAPSHOT, "neighbour")
-        .agg(F.collect_list("team").alias("teams"))
-    )
-    per_team = (F.expr(f"sum(gain) FILTER (WHERE array_contains(teams, {team}L))") for team in range(1, width + 1))
-    gains = lookup(links, seats, [*SNAPSHOT, "neighbour"], "inner").groupBy(*SNAPSHOT, "node")
-    recruits = candidates.select(*SNAPSHOT, "node", F.struct("usage_score", "hits_hard").alias("recruit")).join(
-        gains.agg(F.array(*per_team).alias("gains")), [*SNAPSHOT, "node"], "left"
-    )
-    return (
-        lookup(recruits, beam, SNAPSHOT, "inner")
-        .where("NOT array_contains(members, node)")
-        .withColumns(
-            {
-                "usage_score": F.expr("usage_score + recruit.usage_score"),
-                "synergy_score": F.expr("synergy_score + coalesce(gains[int(team) - 1], 0)"),
-                "hits_hard": F.expr("hits_hard | recruit.hits_hard"),
-            }
-        )
-    )
-
-
-def _scored(teams: DataFrame, balance: Balance) -> DataFrame:
-    weighted = sum(weight * F.col(part) for weight, part in zip(balance, _PARTS, strict=True))
-    covered = teams.withColumn("coverage_score", F.expr("bit_count(hits_hard) / battle_types"))
-    return covered.withColumn("score", weighted / sum(balance))
-
-
-def _best(teams: DataFrame, width: int) -> DataFrame:
-    best = top_per_group(teams, SNAPSHOT, [F.desc("score"), "members"], width, position="team")
-    return best.select(*SNAPSHOT, "team", "members", "score", *_PARTS, "hits_hard", "battle_types")

@@ -31,7 +31,7 @@ class TypeChart:
         self._multipliers = {(attacker, defender): multiplier for attacker, defender, multiplier in cells}
         names = sorted({defender for _, defender, _ in cells}, key=lambda name: (name is None, name))
         self._bits = {name: 1 << position for position, name in enumerate(names, start=1)}
-        self._named = [name for name in names if name is not None]
+        self.names = [name for name in names if name is not None]
 
     def __len__(self) -> int:
         return len(self._bits)
@@ -41,11 +41,20 @@ class TypeChart:
         listed = [{"name": name, "bit": bit} for name, bit in self._bits.items()]
         return constant(listed, "array<struct<name: string, bit: bigint>>")
 
+    def place(self, type_name: str) -> Column:
+        """The position of the type in that column among ``names``, from 1; 0 for a null or uncharted type."""
+        position = F.array_position(constant(self.names, "array<string>"), F.col(type_name))
+        return F.coalesce(position, F.lit(0)).cast("int")
+
+    def matrix(self) -> Column:
+        """The multipliers, by the attacker's ``place`` and then the defender's."""
+        return constant([self._against(name) for name in (None, *self.names)], "array<array<double>>")
+
     def with_reach(self, entities: DataFrame) -> DataFrame:
         """Add each entity's ``own_types`` and the ``REACH`` of their attacks, all as bit sets."""
-        own_types = self._of_both_types({name: self._bits[name] for name in self._named}, UNCHARTED)
+        own_types = self._of_both_types({name: self._bits[name] for name in self.names}, UNCHARTED)
         reach = {
-            bit_set: self._of_both_types({name: self._hit_by(name, least) for name in self._named}, 0)
+            bit_set: self._of_both_types({name: self._hit_by(name, least) for name in self.names}, 0)
             for bit_set, least in REACH.items()
         }
         return entities.withColumns({"own_types": own_types, **reach})
@@ -59,20 +68,21 @@ class TypeChart:
             {
                 "attacking_type": name,
                 "bit": UNCHARTED if name is None else self._bits[name],
-                "against": [NEUTRAL, *(self._multipliers.get((name, defender), NEUTRAL) for defender in self._named)],
+                "against": self._against(name),
             }
-            for name in (None, *self._named)
+            for name in (None, *self.names)
         ]
         layout = "array<struct<attacking_type: string, bit: bigint, against: array<double>>>"
-        names = constant(self._named, "array<string>")
-        places = F.array(*(F.coalesce(F.array_position(names, F.col(column)), F.lit(0)) for column in TYPES))
         return (
-            entities.withColumn("places", places.cast("array<int>"))
+            entities.withColumn("places", F.array(*map(self.place, TYPES)))
             .select("*", F.inline(constant(attackers, layout)))
             .withColumn("multiplier", F.expr("against[places[0]] * against[places[1]]"))
             .drop("places", "against")
         )
 
+    def _against(self, attacker: str | None) -> list[float]:
+        return [NEUTRAL, *(NEUTRAL if attacker is None else self._multipliers[attacker, name] for name in self.names)]
+
     def _hit_by(self, attacker: str, least: float) -> int:
         return sum(bit for defender, bit in self._bits.items() if self._multipliers[attacker, defender] >= least)
 

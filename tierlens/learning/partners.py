@@ -24,8 +24,6 @@ from tierlens.scratch import materialize, materialize_measured
 from tierlens.session import run_together
 from tierlens.sources.tables import SERIES
 
-# Further steps of label propagation hardly improve the recommendations.
-COMMUNITY_STEPS = 4
 PLACES_PER_PIECE = 10_000
 
 _PAIR = [*SERIES, "teammate_name"]
@@ -55,7 +53,7 @@ def recommend_partners(edges: DataFrame, k: int) -> Scored:
 def fit_communities(history: DataFrame) -> DataFrame:
     """The community ``label`` of each ``node`` of a tier, from the number of ``months`` in which pairs were seen."""
     links = history.selectExpr("tier", "pokemon_name AS low", "teammate_name AS high", "months AS weight")
-    return label_communities(above_chance(links, ["tier"]), ["tier"], COMMUNITY_STEPS)
+    return label_communities(above_chance(links, ["tier"]), ["tier"])
 
 
 def _split_off_latest_month(edges: DataFrame) -> tuple[DataFrame, DataFrame]:

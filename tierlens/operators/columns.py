@@ -1,6 +1,7 @@
 """Adding columns that are costly to compute or come from a small table."""
 
 import json
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,11 @@ def with_column_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(costly)))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once for ``body``. Written out inside a lambda, it would be computed for each element."""
+    return F.transform(F.array(value), body)[0]
+
+
 def constant(value: list | dict, sql_type: str) -> Column:
     """A small nested Python value as one literal of the given type."""
     return F.from_json(F.lit(json.dumps(value)), sql_type)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierlens.operators.joins import lookup
-from tierlens.scratch import materialize_measured
+from tierlens.scratch import materialize_measured, release
 
 
 def follow_chains(starts: DataFrame, links: DataFrame) -> DataFrame:
@@ -15,7 +15,7 @@ def follow_chains(starts: DataFrame, links: DataFrame) -> DataFrame:
     """
     reached = starts.selectExpr("node", "NULL AS next", "true AS is_reached")
     jumps = links.where("next IS NOT NULL")
-    known = 0
+    known, earlier = 0, []
     while True:
         state, totals = materialize_measured(
             reached.union(jumps.selectExpr("node", "next", "false"))
@@ -23,9 +23,10 @@ def follow_chains(starts: DataFrame, links: DataFrame) -> DataFrame:
             .agg(F.expr("max(next) AS next"), F.expr("max(is_reached) AS is_reached")),
             reached=F.count_if("is_reached"),
         )
+        release(*earlier)
         if totals["reached"] == known:
             return state.where("is_reached").select("node")
-        known = totals["reached"]
+        known, earlier = totals["reached"], [state]
         reached = state.where("is_reached").selectExpr(
             "explode(array_compact(array(node, next))) AS node", "NULL AS next", "is_reached"
         )

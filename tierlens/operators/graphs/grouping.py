@@ -1,6 +1,7 @@
 """Dividing undirected graphs into connected components or into communities."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -56,24 +57,69 @@ def connected_components(links: DataFrame, scope: Sequence[str]) -> DataFrame:
     return labels
 
 
-def label_communities(links: DataFrame, scope: Sequence[str], max_steps: int = 10) -> DataFrame:
+def label_communities(links: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Give each linked ``node`` the ``label`` of a densely linked community, by weighted label propagation.
 
     ``links`` has ``node``, ``neighbour`` and a positive ``weight``, with every link in both directions. Labels spread
-    until none changes, or for ``max_steps``, since a few nodes can keep swapping theirs.
+    until no node wants another. At first all nodes move at once, which must end at rest or in a swing between two
+    states (Poljak and Sůra, "On periodical behaviour in societies with symmetric influences", 1983). In a graph that
+    swings, neighbours then take turns. Each such move adds weight inside the communities, so that must end too.
     """
     votes = materialize(_with_own_votes(links, scope))
-    labels = votes.where("node = neighbour").select(*scope, "node", F.col("node").alias("label"))
-    for _ in range(max_steps):
-        labels, totals = materialize_measured(_count_votes(votes, labels, scope), moved=F.count_if("has_moved"))
-        if not totals["moved"]:
-            break
-    return labels.drop("has_moved")
+    alone = votes.where("node = neighbour").selectExpr(*scope, "node", "node AS label", "node AS previous")
+    labels = _until_settled(votes, alone, scope, _move_together)
+    swinging = labels.where("label != previous").select(*scope).distinct()
+    if not swinging.isEmpty():
+        restless, calm = (lookup(labels, swinging, scope, how) for how in ("left_semi", "left_anti"))
+        labels = calm.unionByName(_until_settled(votes, restless, scope, _move_in_turns))
+    release(votes)
+    return labels.drop("previous")
 
 
 def spread_labels(links: DataFrame, labels: DataFrame, scope: Sequence[str]) -> DataFrame:
     """One step of label propagation: each linked node takes the label with the most weight among its neighbours."""
-    return _count_votes(_with_own_votes(links, scope), labels, scope).drop("has_moved")
+    wishes = _count_votes(_with_own_votes(links, scope), labels, scope)
+    return wishes.withColumnRenamed("wanted", "label")
+
+
+def _until_settled(votes: DataFrame, labels: DataFrame, scope: Sequence[str], step: Callable) -> DataFrame:
+    """Repeat a step until no node ``is_restless``."""
+    settled, held, voting = [], [], votes
+    while True:
+        stepped = materialize(step(voting, labels, scope))
+        release(*held)
+        graphs = stepped.groupBy(*scope).agg(F.count("*").alias("nodes"), F.max("is_restless").alias("is_restless"))
+        nodes = dict(graphs.groupBy("is_restless").sum("nodes").collect())
+        labels, held = stepped.drop("is_restless"), [stepped]
+        if True not in nodes:
+            break
+        # Graphs at rest do no harm in the loop, so they are set aside only when that at least halves the work.
+        if nodes[True] <= nodes.get(False, 0):
+            active = graphs.where("is_restless").select(*scope)
+            settled.append(materialize(lookup(labels, active, scope, "left_anti")))
+            held += [] if voting is votes else [voting]
+            labels = lookup(labels, active, scope, "left_semi")
+            voting = materialize(lookup(voting, active, scope, "left_semi"))
+    if voting is not votes:
+        release(voting)
+    return reduce(DataFrame.unionByName, settled, labels)
+
+
+def _move_together(votes: DataFrame, labels: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Every node takes the label it wants. It is restless unless that is where it was two steps ago."""
+    wishes = labels.join(_count_votes(votes, labels, scope), [*scope, "node"])
+    moves = ("wanted AS label", "label AS previous", "wanted != previous AS is_restless")
+    return wishes.selectExpr(*scope, "node", *moves)
+
+
+def _move_in_turns(votes: DataFrame, labels: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """A node takes the label it wants unless a neighbour whose turn comes first wants to move as well."""
+    wishes = labels.join(_count_votes(votes, labels, scope), [*scope, "node"])
+    rivals = wishes.where("wanted != label").selectExpr(*scope, "node AS neighbour")
+    comes_first = "(xxhash64(neighbour), neighbour) < (xxhash64(node), node)"
+    waiting = lookup(votes.where(comes_first), rivals, [*scope, "neighbour"], "left_semi").groupBy(*scope, "node")
+    moves = ("if(count IS NULL, wanted, label) AS label", "label AS previous", "wanted != label AS is_restless")
+    return wishes.join(waiting.count(), [*scope, "node"], "left").selectExpr(*scope, "node", *moves)
 
 
 def _relabel(rows: DataFrame, labels: DataFrame, scope: Sequence[str], column: str) -> DataFrame:
@@ -83,16 +129,18 @@ def _relabel(rows: DataFrame, labels: DataFrame, scope: Sequence[str], column: s
 
 
 def _with_own_votes(links: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """A node's own label counts as much as its heaviest link, so that two nodes agree on one instead of swapping."""
+    """A node's own label counts as much as its heaviest link, so that two nodes agree on one instead of swapping.
+
+    Weights become whole millionths, whose sums do not depend on the order of addition.
+    """
+    links = links.selectExpr(*scope, "node", "neighbour", "greatest(bigint(round(weight * 1e6)), 1) AS weight")
     own = links.groupBy(*scope, "node").agg(F.max("weight").alias("weight"))
     return links.unionByName(own.withColumn("neighbour", F.col("node")))
 
 
 def _count_votes(votes: DataFrame, labels: DataFrame, scope: Sequence[str]) -> DataFrame:
-    voters = labels.selectExpr(*scope, "node AS neighbour", "label")
-    tallies = (
-        lookup(votes, voters, [*scope, "neighbour"], "inner")
-        .groupBy(*scope, "node", "label")
-        .agg(F.expr("-round(sum(weight), 9) AS lightness"), F.expr("every(node != neighbour) AS has_moved"))
-    )
-    return first_per_key(tallies, [*scope, "node"], ["lightness", "label"]).drop("lightness")
+    """The label that each node has ``wanted``: the heaviest around it, and of those the least."""
+    voters = labels.selectExpr(*scope, "node AS neighbour", "label AS wanted")
+    tallies = lookup(votes, voters, [*scope, "neighbour"], "inner").groupBy(*scope, "node", "wanted")
+    tallies = tallies.agg(F.expr("-sum(weight) AS lightness"))
+    return first_per_key(tallies, [*scope, "node"], ["lightness", "wanted"]).drop("lightness")

@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierlens.operators.graphs.grouping import in_both_directions
-from tierlens.operators.joins import lookup
+from tierlens.operators.joins import lookup, salted_join
 from tierlens.operators.ranking import top_per_group
 from tierlens.scratch import materialize
 
 # How many of each node's heaviest links the first pass pairs up. It affects only speed.
 PROBED_LINKS = 4
 
+# The links of one node are paired up in slices of this many, so that a dense corner is shared among tasks.
+ARMS_PER_SLICE = 256
+
 
 def strongest_triangles(links: DataFrame, scope: Sequence[str], k: int) -> DataFrame:
     """The ``k`` triangles of each graph whose weakest link is heaviest: ``position``, ``members`` and ``strength``.
@@ -23,7 +26,7 @@ def strongest_triangles(links: DataFrame, scope: Sequence[str], k: int) -> DataF
     """
     links = materialize(links)
     heaviest = top_per_group(in_both_directions(links), [*scope, "node"], [F.desc("weight"), "neighbour"], PROBED_LINKS)
-    probed = _strongest(_triangles(heaviest, links, scope).distinct(), scope, k)
+    probed = _strongest(_triangles(heaviest.withColumn("slices", F.lit(1)), links, scope).distinct(), scope, k)
     floors = materialize(probed.where(F.col("position") == k).selectExpr(*scope, "strength AS floor"))
     contenders = materialize(lookup(links, floors, scope).where("floor IS NULL OR weight >= floor").drop("floor"))
     return _strongest(_triangles(_from_smaller_end(contenders, scope), contenders, scope), scope, k)
@@ -42,16 +45,18 @@ def _from_smaller_end(links: DataFrame, scope: Sequence[str]) -> DataFrame:
         "if(low_degree <= high_degree, low, high) AS node",
         "if(low_degree <= high_degree, high, low) AS neighbour",
         "weight",
+        f"ceil(least(low_degree, high_degree) / {ARMS_PER_SLICE}) AS slices",
     )
 
 
 def _triangles(arms: DataFrame, links: DataFrame, scope: Sequence[str]) -> DataFrame:
     """The triangles made of two ``arms`` from one node and the link between their neighbours."""
     low, high = (
-        arms.selectExpr(*scope, "node", f"neighbour AS {end}", f"weight AS {end}_weight") for end in ("low", "high")
+        arms.selectExpr(*scope, "node", "slices", f"neighbour AS {end}", f"weight AS {end}_weight")
+        for end in ("low", "high")
     )
     return (
-        low.join(high, [*scope, "node"])
+        salted_join(low, high, [*scope, "node", "slices"], F.col("slices"), "low")
         .where("low < high")
         .join(links, [*scope, "low", "high"])
         .selectExpr(
