@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from tests.comparison import rows
 from tests.samples import edge, frame, usage
 from tierlens import Warehouse
+from tierlens.analytics.type_chart import TypeChart
 from tierlens.learning import partners
 from tierlens.learning.forecast import forecast_usage
 from tierlens.learning.roles import stat_roles
-from tierlens.learning.viability import classify_viability
+from tierlens.learning.viability import classify_viability, features
 from tierlens.plans.marts import STATS
 from tierlens.sources.tables import RAW_TEAMMATES, RAW_USAGE
 
@@ -51,8 +52,16 @@ def test_roles_are_compact_and_stable(warehouse):
     assert (found["distance"] ** 2).sum() <= 0.4 * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
 
 
+def test_every_battle_type_has_an_indicator_of_its_own(spark, warehouse):
+    chart = TypeChart(warehouse.type_matchups)
+    typed = frame(spark, "type_1 string, type_2 string", [(name, None) for name in ("other", *chart.names)])
+    inputs = typed.withColumns(dict.fromkeys(STATS, F.lit(1))).select(features(chart)).collect()
+    assert (np.array([row[0][-19:] for row in inputs]) == np.eye(19)).all()
+
+
 def test_viability_generalises_and_ignores_the_test_entities(warehouse):
-    scored = classify_viability(warehouse.dim_pokemon, warehouse.stage_usage, 6)
+    chart = TypeChart(warehouse.type_matchups)
+    scored = classify_viability(warehouse.dim_pokemon, warehouse.stage_usage, 6, chart)
     found = scored.rows.toPandas()
     assert len(found) == warehouse.dim_pokemon.count()
     assert found["probability"].between(0, 1).all()
@@ -63,7 +72,7 @@ def test_viability_generalises_and_ignores_the_test_entities(warehouse):
     assert scored.metrics["test_auc"] == pytest.approx(area, abs=0.01)
 
     altered = warehouse.dim_pokemon.withColumn("speed", F.expr("if(pokemon_id % 5 = 0, 999, speed)"))
-    refitted = classify_viability(altered, warehouse.stage_usage, 6)
+    refitted = classify_viability(altered, warehouse.stage_usage, 6, chart)
     before, after = (rows(fit.rows.where("NOT is_test"), "pokemon_id", "probability") for fit in (scored, refitted))
     assert dict(after) == pytest.approx(dict(before), abs=1e-6)
 

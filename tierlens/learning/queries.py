@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierlens.analytics.type_chart import TypeChart
 from tierlens.learning.forecast import forecast_usage
 from tierlens.learning.partners import recommend_partners
 from tierlens.learning.roles import stat_roles
@@ -27,4 +28,5 @@ def teammate_recommendations(spark: SparkSession, data_dir: str, k: int = 5) ->
 def viability_classifier(spark: SparkSession, data_dir: str, top_rank: int = 6) -> DataFrame:
     """Each entity's chance of reaching the top ranks, judged from its stats and types."""
     warehouse = Warehouse.at(spark, data_dir)
-    return classify_viability(warehouse.dim_pokemon, warehouse.usage, top_rank).logged("Viability classifier")
+    chart = TypeChart(warehouse.type_matchups)
+    return classify_viability(warehouse.dim_pokemon, warehouse.usage, top_rank, chart).logged("Viability classifier")

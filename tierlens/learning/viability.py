@@ -6,6 +6,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierlens.analytics.type_chart import TypeChart
 from tierlens.learning.scoring import Scored
 from tierlens.plans.marts import STATS, TYPES
 from tierlens.plans.matching import with_entity
@@ -14,11 +15,8 @@ from tierlens.scratch import materialize, materialize_measured
 # Every fifth id is kept out of the fit, to score the model on.
 TEST_EVERY = 5
 
-# Types are hashed into this many indicators, so no list of them has to be collected.
-TYPE_INDICATORS = 64
 
-
-def classify_viability(dim_pokemon: DataFrame, usage: DataFrame, top_rank: int) -> Scored:
+def classify_viability(dim_pokemon: DataFrame, usage: DataFrame, top_rank: int, chart: TypeChart) -> Scored:
     """Every entity's probability of ever ranking ``top_rank`` or better, and the area under the test ROC curve.
 
     The label is null for an entity that was never played. Without both labels to learn from, all entities get the
@@ -41,7 +39,7 @@ def classify_viability(dim_pokemon: DataFrame, usage: DataFrame, top_rank: int)
     examples = examples.withColumn("target", label.cast("double"))
 
     if counts["viable"] and counts["weak"]:
-        probability = _fit(examples.where(label.isNotNull() & ~is_test))
+        probability = _fit(examples.where(label.isNotNull() & ~is_test), features(chart))
     else:
         probability = F.lit((counts["viable"] + 1) / (counts["viable"] + counts["weak"] + 2))
     scored = examples.withColumn("probability", probability)
@@ -51,21 +49,20 @@ def classify_viability(dim_pokemon: DataFrame, usage: DataFrame, top_rank: int)
     return Scored(scored.select("pokemon_id", "label", "is_test", "probability"), {"test_auc": area})
 
 
-def _fit(training: DataFrame) -> Column:
-    """A logistic regression as a plain expression for the probability of a true label."""
-    features = _features()
-    estimator = LogisticRegression(labelCol="target", regParam=0.02, tol=1e-4)
-    model = estimator.fit(training.withColumn("features", array_to_vector(features)))
-    terms = F.zip_with(features, F.lit(model.coefficients.toArray()), lambda value, weight: value * weight)
-    log_odds = F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term)
-    return 1 / (1 + F.exp(-log_odds))
-
-
-def _features() -> Column:
-    """The stats, how many of them are missing, the better attacking stat and the types."""
+def features(chart: TypeChart) -> Column:
+    """The stats, how many are missing, the better attacking stat, and one indicator per battle type and for others."""
     stats = [F.coalesce(stat, F.lit(0)).cast("double") for stat in STATS]
     missing = sum(F.isnull(stat).cast("double") for stat in STATS)
     offence = F.coalesce(F.greatest("attack", "sp_attack"), F.lit(0))
-    buckets = ", ".join(f"if({column} IS NULL, -1, pmod(hash({column}), {TYPE_INDICATORS}))" for column in TYPES)
-    indicators = F.expr(f"transform(sequence(0, {TYPE_INDICATORS - 1}), bucket -> double(bucket IN ({buckets})))")
+    places = [F.when(F.isnotnull(column), chart.place(column)).otherwise(-1) for column in TYPES]
+    indicators = F.transform(F.lit(list(range(len(chart.names) + 1))), lambda place: place.isin(places).cast("double"))
     return F.concat(F.array(*stats, sum(stats), missing, offence), indicators)
+
+
+def _fit(training: DataFrame, inputs: Column) -> Column:
+    """A logistic regression as a plain expression for the probability of a true label."""
+    estimator = LogisticRegression(labelCol="target", regParam=0.02, tol=1e-4)
+    model = estimator.fit(training.withColumn("features", array_to_vector(inputs)))
+    terms = F.zip_with(inputs, F.lit(model.coefficients.toArray()), lambda value, weight: value * weight)
+    log_odds = F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term)
+    return 1 / (1 + F.exp(-log_odds))
