@@ -11,7 +11,7 @@ from tests.samples import frame
 from tierlens.functions import documents, tiers
 from tierlens.functions.keys import NULL_PLACEHOLDER, surrogate_key
 from tierlens.functions.names import fold
-from tierlens.sources.snapshots import is_valid_snapshot
+from tierlens.sources.snapshots import has_unique_keys_entry_by_entry, is_valid_snapshot
 
 
 def evaluate(spark, expression: Column, texts) -> dict:
@@ -47,6 +47,24 @@ def test_snapshot_fields_may_be_missing_but_not_mistyped(spark):
     assert evaluate(spark, is_valid_snapshot(F.col("text")), expected) == expected
 
 
+def test_repeated_keys_are_found_without_parsing_a_snapshot_whole(spark):
+    expected = dict.fromkeys(["{}", '{"data": null}', '{"info": "{", "data": {"A": {"x": 1}, "B": null}}'], True)
+    repeats = ['{"a": 1, "a": 1}', '{"info": [{"a": 1, "a": 1}]}', '{"data": {"A": 1, "A": 1}}']
+    expected |= dict.fromkeys([*repeats, '{"data": {"A": {"x": {"y": 1, "y": 1}}}}', "{} {}", "[]", None], False)
+    assert evaluate(spark, has_unique_keys_entry_by_entry(F.col("text")), expected) == expected
+
+
+def test_only_the_last_value_of_a_repeated_key_is_kept(spark):
+    too_deep = "[ " * 1200 + "]" * 1200
+    expected = {
+        ' {"b": 1.50,\n"a": [] } ': ' {"b": 1.50,\n"a": [] } ',
+        too_deep: too_deep,
+        '{"a": {"x": 1}, "b": [1e2, 1e2, {}], "a": "}\\""}': '{"b":[1e2,1e2,{}],"a":"}\\""}',
+        '[{"k": {"a": 1, "\\u0061": null, "": 2}}]': '[{"k":{"\\u0061":null,"":2}}]',
+    }
+    assert evaluate(spark, documents.without_repeated_keys(F.col("text")), expected) == expected
+
+
 def test_values_convert_one_by_one(spark):
     readers = (documents.integer_at, documents.number_at, documents.text_at, documents.string_at, documents.boolean_at)
     expected = {

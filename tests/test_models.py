@@ -1,5 +1,7 @@
 """The models and the five core reports on a history small enough to work out by hand."""
 
+import json
+
 import pytest
 
 from tests.comparison import rows
@@ -10,6 +12,7 @@ from tierlens.analytics.evolution import evolution_tree
 from tierlens.functions.names import fold
 from tierlens.plans import marts, staging
 from tierlens.plans.history import catalog_history
+from tierlens.plans.intermediate import movepool
 from tierlens.sources import tables
 from tierlens.sources.snapshots import shred_teammates, shred_usage
 from tierlens.sources.store import TableStore
@@ -134,6 +137,19 @@ def test_subtrees_stay_json_whatever_they_hold(spark):
     ]
 
 
+def test_texts_that_look_like_json_stay_texts(spark):
+    payload = {"types": "[abc", "stats": "{}", "abilities": {}, "moves": ["["]}
+    raw = frame(spark, tables.RAW_POKEMON, [document(payload)])
+    assert rows(staging.stage_pokemon(raw), "types_json", "stats_json", "abilities_json", "moves_json") == [
+        ('"[abc"', '"{}"', "{}", '["["]')
+    ]
+
+
+def test_only_scalars_are_move_names(spark):
+    raw = frame(spark, tables.RAW_POKEMON, [entity(1, "alpha", moves=[{"x": 1}, ["jab"], None, "[jab", "jab"])])
+    assert rows(movepool(staging.stage_pokemon(raw)), "move_name") == [("[jab",), ("jab",)]
+
+
 def test_returning_to_old_values_starts_a_new_version(spark):
     loads = [entity(1, name, loaded=loaded) for loaded, name in enumerate([None, None, "beta", None])]
     versions = catalog_history(frame(spark, tables.RAW_POKEMON, loads)).orderBy("version").toArrow()
@@ -148,3 +164,15 @@ def test_evolution_chains_may_be_very_deep(spark):
     raw = frame(spark, tables.RAW_EVOLUTIONS, [document({"id": 1, "chain": chain})])
     tree = evolution_tree(staging.stage_evolutions(raw))
     assert rows(tree.where("is_final"), "depth", "parent_species", "base_species") == [(200, "stage-199", "stage-0")]
+
+
+def test_chains_deeper_than_the_json_parser_allows(spark):
+    chain = species("fork", 7, species(None), species('la"st'), [species("not a node")])
+    for depth in reversed(range(600)):
+        chain = species(f"stage-{depth}", chain)
+    staged = staging.stage_evolutions(frame(spark, tables.RAW_EVOLUTIONS, [document({"chain": chain, "id": "1"})]))
+    assert rows(staged, "chain_id", "base_species", "chain_json") == [(1, "stage-0", json.dumps(chain))]
+    tree = rows(evolution_tree(staged), "depth", "node_path", "species_name", "parent_species", "is_final")
+    assert len(tree) == 603
+    assert tree[0] == (0, "1", "stage-0", None, False)
+    assert tree[-2:] == [(601, "1." * 601 + "2", None, "fork", True), (601, "1." * 601 + "3", 'la"st', "fork", True)]

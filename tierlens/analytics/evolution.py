@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierlens.functions.documents import text_at
+from tierlens.functions.json_tokens import ROOT, located_tokens, steps
+from tierlens.operators.columns import let
 from tierlens.operators.joins import lookup
 from tierlens.operators.ranking import first_per_key
 from tierlens.plans.matching import with_known_entity
@@ -16,25 +18,22 @@ _LEVELS = f"array<array<struct<path: string, species: variant, parent: variant,
 def evolution_tree(evolutions: DataFrame) -> DataFrame:
     """One row per node of each staged chain, at any depth, with its path, parent and base species.
 
-    A chain is unfolded level by level inside its own row, so there is no shuffle and no pass per level. Every level
-    below the root opens a JSON list, which bounds the number of steps.
+    A chain is unfolded level by level inside its own row, so there is no shuffle and no pass per level. One that
+    is too deep for Spark's parser is read token by token.
     """
-    root = F.try_variant_get(F.try_parse_json("chain_json"), "$", _NODE)
-    first_level = F.array_compact(F.array(_visit(root, F.lit("1"), F.lit(None))))
-    steps = F.array_repeat(F.lit(0), F.regexp_count("chain_json", F.lit(r"\[")))
-    levels = F.aggregate(steps, F.array(first_level).cast(_LEVELS), lambda so_far, _: _with_next_level(so_far))
-    return (
-        evolutions.select("chain_id", "base_species", F.posexplode(levels).alias("depth", "nodes"))
-        .select("chain_id", "base_species", "depth", F.inline("nodes"))
-        .select(
-            "chain_id",
-            F.col("path").alias("node_path"),
-            F.col("depth").cast("long"),
-            text_at("species", "$.name").alias("species_name"),
-            text_at("parent", "$.name").alias("parent_species"),
-            "base_species",
-            (~F.exists("children", lambda child: child.isNotNull())).alias("is_final"),
-        )
+    from_tokens = let(located_tokens("chain_json"), _nodes_from_tokens)
+    nodes = let(
+        F.try_parse_json("chain_json"),
+        lambda chain: F.when(chain.isNotNull(), _nodes_by_level(chain)).otherwise(from_tokens),
+    )
+    return evolutions.select("chain_id", "base_species", F.inline(nodes)).select(
+        "chain_id",
+        F.col("path").alias("node_path"),
+        F.regexp_count("path", F.lit(r"\.")).cast("long").alias("depth"),
+        text_at("species", "$.name").alias("species_name"),
+        text_at("parent", "$.name").alias("parent_species"),
+        "base_species",
+        "is_final",
     )
 
 
@@ -55,6 +54,50 @@ def family_usage(usage: DataFrame, dim_pokemon: DataFrame, tree: DataFrame) -> D
     )
 
 
+def _nodes_by_level(chain: Column) -> Column:
+    """Every level below the root opens a JSON list, which bounds the number of steps."""
+    first_level = F.array_compact(F.array(_visit(F.try_variant_get(chain, "$", _NODE), F.lit("1"), F.lit(None))))
+    steps = F.array_repeat(F.lit(0), F.regexp_count("chain_json", F.lit(r"\[")))
+    levels = F.aggregate(steps, F.array(first_level).cast(_LEVELS), lambda so_far, _: _with_next_level(so_far))
+
+    def describe(node: Column) -> Column:
+        has_children = F.exists(node["children"], lambda child: child.isNotNull())
+        return _described(node["path"], node["species"], node["parent"], has_children)
+
+    return F.transform(F.flatten(levels), describe)
+
+
+def _nodes_from_tokens(tokens: Column) -> Column:
+    """A node is an object whose path alternates between ``evolves_to`` and a position."""
+    down = f"{steps('evolves_to')}\n"
+
+    def by_node(keys: str, value_pattern: str) -> Column:
+        """The matching values under ``keys`` of any node, by the node's path."""
+        place = rf"^{ROOT}(?:{down}\d++)*+{keys}\z"
+        found = F.filter(tokens, lambda token: token["value"].rlike(value_pattern) & token["path"].rlike(place))
+        nodes = F.transform(found["path"], lambda path: F.ltrim(F.replace(path, F.lit(keys)), F.lit("\n")))
+        paths = F.transform(nodes, lambda path: F.replace(path, F.lit(down), F.lit(".")))
+        return F.map_from_arrays(paths, found["value"])
+
+    def linked(nodes: Column, names: Column) -> Column:
+        def species(path: Column) -> Column:
+            return F.try_parse_json(F.concat(F.lit('{"name":'), names[path], F.lit("}")))
+
+        def describe(path: Column, place: Column) -> Column:
+            has_children = F.coalesce(F.get(nodes, place + 1).startswith(F.concat(path, F.lit("."))), F.lit(False))
+            return _described(path, species(path), species(F.regexp_replace(path, r"\.?\d+$", "")), has_children)
+
+        return F.transform(nodes, describe)
+
+    nodes, names = F.map_keys(by_node("", r"^\{")), by_node(steps("species", "name"), r"^[^\[\]{}]")
+    return let(nodes, lambda nodes: let(names, lambda names: linked(nodes, names)))
+
+
+def _described(path: Column, species: Column, parent: Column, has_children: Column) -> Column:
+    fields = {"path": path, "species": species, "parent": parent, "is_final": ~has_children}
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
 def _visit(node: Column, path: Column, parent: Column) -> Column:
     """Describe a node; null if it is not an object."""
     children = F.coalesce(F.try_variant_get(node["evolves_to"], "$", f"array<{_NODE}>"), F.array())

@@ -10,6 +10,9 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tierlens.functions.json_tokens import keeping_last_keys
+from tierlens.operators.columns import let
+
 # Spark's JSON reader accepts two extensions by default that the JSON standard does not.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -26,10 +29,8 @@ def string_at(document: str, path: str = "$") -> Column:
 
 
 def text_at(document: str, path: str = "$") -> Column:
-    """Any scalar as text; null for objects and lists. Only a text that starts like those has its type looked up."""
-    text = f"try_variant_get({document}, '{path}', 'string')"
-    is_scalar = f"left({text}, 1) NOT IN ('{{', '[') OR schema_of_variant({_node(document, path)}) = 'STRING'"
-    return F.expr(f"CASE WHEN {is_scalar} THEN {text} END")
+    """Any scalar as text; null for objects and lists."""
+    return F.expr(_scalar_text(document, path))
 
 
 def integer_at(document: str, path: str = "$") -> Column:
@@ -61,9 +62,9 @@ def object_at(document: Column | str, path: str = "$") -> Column:
 
 
 def texts_in(json_list: str, *fields: str) -> Column:
-    """The non-null texts under the nested ``fields`` of each element of a list given as JSON text, in list order."""
-    element = "".join(f"struct<{field}: " for field in fields) + "string" + ">" * len(fields)
-    texts = ".".join([f"try_variant_get(try_parse_json({json_list}), '$', 'array<{element}>')", *fields])
+    """The scalars under the nested ``fields`` of each element of a list given as JSON text, as texts in list order."""
+    elements = f"try_variant_get(try_parse_json({json_list}), '$', 'array<variant>')"
+    texts = f"transform({elements}, element -> {_scalar_text('element', '.'.join(['$', *fields]))})"
     return F.expr(f"coalesce(array_compact({texts}), array())")
 
 
@@ -77,6 +78,15 @@ def is_json_with_unique_keys(text: Column) -> Column:
     return F.try_variant_get(F.try_parse_json(_sealed(text)), "$[1]._seal", "bigint").eqNullSafe(F.xxhash64(text))
 
 
+def without_repeated_keys(json_text: Column) -> Column:
+    """A valid JSON text unchanged, unless an object in it repeats a key; then only the key's last value is kept."""
+    rewritten = let(
+        keeping_last_keys(json_text),
+        lambda kept: F.when(_visible_length(kept) < _visible_length(json_text), kept).otherwise(json_text),
+    )
+    return F.when(F.try_parse_json(json_text).isNotNull(), json_text).otherwise(rewritten)
+
+
 def whole_object(text: Column, fields: Iterable[str]) -> Column:
     """A struct with a variant for each of ``fields``, if the text is exactly one JSON object; otherwise null."""
     layout = "array<struct<" + "".join(f"`{field}`: variant, " for field in fields) + "_seal: bigint>>"
@@ -90,10 +100,21 @@ def is_json_object(text: Column) -> Column:
     return text.rlike(r"\A\s*\{") & is_json(text)
 
 
+def _scalar_text(document: str, path: str) -> str:
+    """Only a text that starts like an object or a list has its type looked up."""
+    text = f"try_variant_get({document}, '{path}', 'string')"
+    is_scalar = f"left({text}, 1) NOT IN ('{{', '[') OR schema_of_variant({_node(document, path)}) = 'STRING'"
+    return f"CASE WHEN {is_scalar} THEN {text} END"
+
+
 def _node(document: str, path: str) -> str:
     return document if path == "$" else f"try_variant_get({document}, '{path}')"
 
 
+def _visible_length(text: Column) -> Column:
+    return F.length(F.translate(text, " \t\r\n", ""))
+
+
 def _sealed(text: Column) -> Column:
     """Wrap a text as the JSON list ``[text, seal]``.
 

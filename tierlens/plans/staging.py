@@ -8,9 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierlens.functions.documents import boolean_at, field_of, integer_at, text_at
+from tierlens.functions.json_tokens import PARSER_DEPTH, located_tokens, subtree_at
 from tierlens.functions.keys import surrogate_key
+from tierlens.functions.names import caseless
 from tierlens.operators.columns import with_column_once
+from tierlens.operators.joins import lookup
 from tierlens.operators.ranking import latest_per_key
+from tierlens.scratch import materialize
 from tierlens.sources.tables import EDGE, ENTITY, SNAPSHOT
 
 # The lists under "damage_relations" in a type's document.
@@ -31,12 +35,23 @@ DOCUMENT_PRECEDENCE = ("ingested_at", "payload")
 
 def current_documents(raw: DataFrame, per_load: bool = False) -> DataFrame:
     """The latest document of each catalog id, or of each id and load. Documents without an id are left out."""
-    identified = with_column_once(raw, "id", integer_at(field_of("payload", "id"))).where("id IS NOT NULL")
+    identified = _identified(raw)
     if per_load:
         return latest_per_key(identified, ["id", "ingested_at"], ["payload"]).drop("id")
     return latest_per_key(identified, ["id"], DOCUMENT_PRECEDENCE).drop("id")
 
 
+def documents_ever_named(raw: DataFrame, names: DataFrame) -> DataFrame:
+    """All loads of the catalog ids that have had one of the names, in any case, in some load.
+
+    A name can change from load to load, so a filter on it cannot simply go before ``current_documents``. This one can.
+    """
+    labels = _project(raw, "id variant, name variant", id=integer_at("doc.id"), name=caseless(text_at("doc.name")))
+    wanted = names.select(caseless(names[0]).alias("name"))
+    ids = materialize(lookup(labels, wanted, ["name"], "left_semi").select("id"))
+    return lookup(_identified(raw), ids, ["id"], "left_semi").drop("id")
+
+
 def stage_pokemon(raw: DataFrame) -> DataFrame:
     """Entity documents as columns. Their four lists stay JSON text."""
     return _project(
@@ -104,13 +119,24 @@ def stage_abilities(raw: DataFrame) -> DataFrame:
 
 
 def stage_evolutions(raw: DataFrame) -> DataFrame:
-    """Evolution chains as their id, their base species and the whole tree as JSON text."""
+    """Evolution chains as their id, their base species and the whole tree as JSON text.
+
+    A document that is too deep for Spark's parser is read token by token.
+    """
+    is_too_deep = (F.regexp_count("payload", F.lit(r"[\[{]")) > PARSER_DEPTH) & F.try_parse_json("payload").isNull()
+    tokens = F.col("tokens")
+    deep = with_column_once(raw, "tokens", F.when(is_too_deep, located_tokens("payload"))).withColumns(
+        {
+            "deep_id": F.try_parse_json(subtree_at(tokens, "id")),
+            "deep_name": F.try_parse_json(subtree_at(tokens, "chain", "species", "name")),
+        }
+    )
     return _project(
-        raw,
+        deep,
         "id variant, chain string",
-        chain_id=integer_at("doc.id"),
-        base_species=text_at(field_of("doc.chain", "species"), "$.name"),
-        chain_json=_subtree("chain"),
+        chain_id=integer_at("coalesce(deep_id, doc.id)"),
+        base_species=F.coalesce(text_at("deep_name"), text_at(field_of(_subtree_sql("chain"), "species"), "$.name")),
+        chain_json=F.coalesce(subtree_at(tokens, "chain"), _subtree("chain")),
     )
 
 
@@ -142,6 +168,10 @@ def stage_sets(raw: DataFrame) -> DataFrame:
     return raw.select("ingested_at", "source_url", "payload")
 
 
+def _identified(raw: DataFrame) -> DataFrame:
+    return with_column_once(raw, "id", integer_at(field_of("payload", "id"))).where("id IS NOT NULL")
+
+
 def _project(raw: DataFrame, layout: str, **columns: Column) -> DataFrame:
     """Parse each payload once into ``doc`` and select ``columns`` from it, followed by the row's provenance."""
     parsed = with_column_once(raw, "doc", F.from_json("payload", layout))
@@ -150,6 +180,16 @@ def _project(raw: DataFrame, layout: str, **columns: Column) -> DataFrame:
 
 
 def _subtree(path: str) -> Column:
-    """The JSON text of a field declared as a string. Only a scalar, which loses its quotes, needs a second parse."""
-    scalar = f"to_json(try_variant_get(try_parse_json(payload), '$.{path}'))"
-    return F.expr(f"if(left(doc.{path}, 1) NOT IN ('{{', '['), {scalar}, doc.{path})")
+    return F.expr(_subtree_sql(path))
+
+
+def _subtree_sql(path: str) -> str:
+    """The JSON text of a field declared as a string.
+
+    A JSON string loses its quotes that way, so it needs a second parse. A text that starts with a bracket can only have
+    been one if the payload has a quote before such a bracket, or before an escape.
+    """
+    node, first = f"try_variant_get(try_parse_json(payload), '$.{path}')", f"left(doc.{path}, 1)"
+    may_be_quoted = rf"""contains(payload, '"' || {first}) OR contains(payload, '"\\u00')"""
+    is_scalar = f"{first} NOT IN ('{{', '[') OR ({may_be_quoted}) AND schema_of_variant({node}) = 'STRING'"
+    return f"if({is_scalar}, to_json({node}), doc.{path})"

@@ -7,9 +7,9 @@ handled inside its own row, so nothing here shuffles. The shredders keep every i
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierlens.functions.documents import STRICT_JSON, is_json_with_unique_keys
+from tierlens.functions.documents import STRICT_JSON, is_json, is_json_object, is_json_with_unique_keys
 from tierlens.functions.tiers import rating_of
-from tierlens.operators.columns import with_column_once
+from tierlens.operators.columns import let, with_column_once
 
 # The end of a snapshot's URL or file path: /{month}/chaos/{tier}-{rating}.json
 SNAPSHOT_PATH = r"/(([0-9]{4}-[0-9]{2})/chaos/([a-z0-9]+)-([0-9]+)\.json)\z"
@@ -29,7 +29,27 @@ def locate_snapshots(rows: DataFrame, location: str) -> DataFrame:
 def is_valid_snapshot(text: Column) -> Column:
     """Whether a text is one JSON object, without repeated keys, whose known fields are absent, null or well typed."""
     typed = _parse(text, f"{_USAGE_FIELDS}, Teammates: {_WEIGHTS}, Moves: {_WEIGHTS}")
-    return is_json_with_unique_keys(text) & typed["mismatch"].isNull()
+    return typed["mismatch"].isNull() & (is_json_with_unique_keys(text) | has_unique_keys_entry_by_entry(text))
+
+
+def has_unique_keys_entry_by_entry(text: Column) -> Column:
+    """The slower test for one JSON object without repeated keys, for a snapshot too large to be a single variant."""
+    options = {**STRICT_JSON, "columnNameOfCorruptRecord": "mismatch"}
+
+    def is_distinct(members: Column) -> Column:
+        return members.isNull() | (F.size(F.array_distinct(F.map_keys(members))) == F.size(members))
+
+    def is_sound(member: Column) -> Column:
+        return (member["key"] == "data") | ~is_json(member["value"]) | is_json_with_unique_keys(member["value"])
+
+    entries = F.from_json(text, "data map<string, variant>, mismatch string", options)
+    members = F.from_json(text, "map<string, string>", STRICT_JSON)
+    return (
+        text.isNotNull()
+        & is_json_object(text)
+        & let(entries, lambda parsed: parsed["mismatch"].isNull() & is_distinct(parsed["data"]))
+        & let(members, lambda parsed: is_distinct(parsed) & F.forall(F.map_entries(parsed), is_sound))
+    )
 
 
 def shred_usage(snapshots: DataFrame) -> DataFrame:
