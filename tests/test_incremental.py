@@ -1,8 +1,11 @@
+from pathlib import Path
+
 from tests.comparison import rows
 from tests.samples import edge, frame, snapshot, usage
 from tierlens.jobs import incremental
 from tierlens.plans.intermediate import with_trend
 from tierlens.plans.staging import stage_usage
+from tierlens.sources.store import TableStore
 from tierlens.sources.tables import RAW_MOVESETS, RAW_TEAMMATES, RAW_USAGE
 
 
@@ -55,3 +58,17 @@ def test_repaired_trends_equal_a_rebuild_after_every_batch(spark, store):
         assert rows(incremental.repair_trends(store, frame(spark, RAW_USAGE, batch)), "month", "action") == changes
         rebuilt = with_trend(stage_usage(frame(spark, RAW_USAGE, seen)))
         assert rows(store.read(incremental.CURRENT_TRENDS), *rebuilt.columns) == rows(rebuilt)
+
+
+def test_a_batch_of_one_tier_neither_reads_nor_rewrites_other_buckets(spark, store):
+    past = frame(spark, RAW_USAGE, [usage("A", "2026-03", 0.5, tier=f"gen{number}ou") for number in range(1, 10)])
+    incremental.build_trends(TableStore(spark, store.root, tier_buckets=16), past)
+    table = Path(store.path(incremental.CURRENT_TRENDS))
+    own = spark.read.parquet(str(table)).where("tier = 'gen9ou'").first().tier_bucket
+    others = [file for file in table.rglob("part-*") if file.parent.name != f"tier_bucket={own}"]
+    # The other buckets are spoiled on purpose, so that any read of them fails.
+    for file in others:
+        file.write_bytes(b"spoiled")
+    changes = incremental.repair_trends(store, frame(spark, RAW_USAGE, [usage("A", "2026-02", 0.25)]))
+    assert rows(changes, "month", "action") == [("2026-02", "inserted"), ("2026-03", "relinked")]
+    assert len(others) > 3 and all(file.read_bytes() == b"spoiled" for file in others)

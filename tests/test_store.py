@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.comparison import rows
 from tests.samples import day, edge, frame
 from tierlens import scratch
+from tierlens.filesystem import Location
 from tierlens.sources.store import TableStore
 from tierlens.sources.tables import EDGE, RAW_TEAMMATES
 
@@ -71,6 +72,41 @@ def test_an_update_that_died_while_swapping_folders_is_completed_once(spark, sto
     assert rows(store.read_for_update(RAW_TEAMMATES), "usage_rate") == [(2,), (3,), (4,)]
 
 
+def test_a_replaced_table_is_complete_without_success_markers(spark, store):
+    session = spark.newSession()
+    session.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    TableStore(session, store.root).replace(RAW_TEAMMATES, frame(session, RAW_TEAMMATES, [edge("A", "B", 1)]))
+    assert not Path(store.path(RAW_TEAMMATES), "_SUCCESS").exists()
+    assert store.is_complete(RAW_TEAMMATES)
+
+
+def test_a_table_stays_whole_whenever_its_replacement_fails(spark, store, monkeypatch):
+    store.replace(RAW_TEAMMATES, frame(spark, RAW_TEAMMATES, [edge("A", "B", 1)]))
+    with pytest.raises(SparkRuntimeException):
+        store.replace(RAW_TEAMMATES, frame(spark, RAW_TEAMMATES, [edge("A", "B", 2), edge("A", "C", None)]))
+    assert rows(store.read(RAW_TEAMMATES), "usage_rate") == [(1,)]
+
+    def die_between_renames(location, path, move=Location.move_to):
+        move(location, path)
+        raise InterruptedError
+
+    with monkeypatch.context() as outage, pytest.raises(InterruptedError):
+        outage.setattr(Location, "move_to", die_between_renames)
+        store.replace(RAW_TEAMMATES, frame(spark, RAW_TEAMMATES, [edge("A", "B", 3)]))
+    assert rows(store.read(RAW_TEAMMATES), "usage_rate") == [(3,)]
+    store.replace(RAW_TEAMMATES, frame(spark, RAW_TEAMMATES, [edge("A", "B", 4)]))
+    assert rows(store.read(RAW_TEAMMATES), "usage_rate") == [(4,)]
+
+
+def test_releasing_frees_scratch_tables_and_nothing_else(spark):
+    stored = scratch.materialize(spark.range(3))
+    file = Location(spark, stored.inputFiles()[0])
+    scratch.release(stored.select("id"))
+    assert file.exists()
+    scratch.release(stored)
+    assert not file.exists()
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     stored = scratch.materialize(spark.range(3))
     assert all(spark.conf.get(scratch.SHARED_FOLDER_SETTING) in path for path in stored.inputFiles())

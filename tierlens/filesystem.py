@@ -10,7 +10,8 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -26,6 +27,12 @@ class Location:
         entries = self._files.listStatus(self._path) if self.exists() else []
         return [f"{self.path}/{entry.getPath().getName()}" for entry in entries]
 
+    def move_to(self, path: str) -> None:
+        """Rename this folder to a path where nothing is yet."""
+        target = self._new_path(path)
+        if self._files.exists(target) or not self._files.rename(self._path, target):
+            raise OSError(f"Could not move {self.path} to {path}.")
+
     def touch(self) -> None:
         """Create an empty marker file, unless one exists."""
         self._files.createNewFile(self._path)

@@ -1,7 +1,7 @@
 """Keeping stored models current from batches of raw rows, without rebuilding them.
 
-Only the months that a batch touches are rewritten, and applying the same batch again changes nothing. The first batch
-creates the table.
+The tables have a folder for each month and bucket of tiers. Only those that a batch touches are read and rewritten, and
+applying the same batch again changes nothing. The first batch creates the table.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +19,7 @@ CURRENT_TEAMMATES = Table(
     "current_teammates",
     {**RAW_TEAMMATES.columns, "batch": "string", "action": "string"},
     by_month=True,
+    by_tier=True,
 )
 
 # Each snapshot has one row with null names besides its moves. It records the load, even if there are no moves.
@@ -33,6 +34,7 @@ CURRENT_MOVES = Table(
         "move_usage_pct": "double",
     },
     by_month=True,
+    by_tier=True,
 )
 
 CURRENT_TRENDS = Table(
@@ -47,6 +49,7 @@ CURRENT_TRENDS = Table(
         "rank_change": "bigint",
     },
     by_month=True,
+    by_tier=True,
 )
 
 
@@ -57,7 +60,7 @@ def merge_teammates(store: TableStore, raw_edges: DataFrame, batch: str) -> None
     """
     version = F.struct(*staging.EDGE_PRECEDENCE)
     snapshots = materialize(raw_edges.select(*SNAPSHOT).distinct())
-    stored = store.read_for_update(CURRENT_TEAMMATES, months_of=snapshots)
+    stored = store.read_for_update(CURRENT_TEAMMATES, touched_by=snapshots)
     reloaded, untouched = (lookup(stored, snapshots, SNAPSHOT, how) for how in ("left_semi", "left_anti"))
     both = reloaded.select(*EDGE, version.alias("old"), F.struct("batch", "action").alias("label")).unionByName(
         raw_edges.select(*EDGE, version.alias("new")), allowMissingColumns=True
@@ -75,7 +78,7 @@ def merge_teammates(store: TableStore, raw_edges: DataFrame, batch: str) -> None
         .agg(*(F.max(column).alias(column) for column in ("old", "new", "label")))
         .select(*EDGE, winner.alias("winner"), label.alias("label"))
     )
-    store.replace_months(CURRENT_TEAMMATES, merged.select(*EDGE, "winner.*", "label.*").unionByName(untouched))
+    store.replace_folders(CURRENT_TEAMMATES, merged.select(*EDGE, "winner.*", "label.*").unionByName(untouched))
 
 
 def teammates_after(store: TableStore, batch: str) -> DataFrame:
@@ -94,7 +97,7 @@ def replace_snapshots(store: TableStore, raw_documents: DataFrame) -> None:
 def replace_snapshots_audited(store: TableStore, raw_documents: DataFrame) -> DataFrame:
     """Do ``replace_snapshots`` and report, for every stored snapshot, how many moves appeared, vanished or changed."""
     incoming = _incoming_moves(store, raw_documents)
-    replaced = lookup(store.read_for_update(CURRENT_MOVES, months_of=incoming), _loads(incoming), SNAPSHOT, "left_semi")
+    replaced = lookup(store.read_for_update(CURRENT_MOVES, incoming), _loads(incoming), SNAPSHOT, "left_semi")
     value = F.when(F.isnotnull("move_name"), F.struct("move_usage_pct"))
     old, new = F.col("old"), F.col("new")
     changes = materialize(
@@ -146,7 +149,8 @@ def repair_trends(store: TableStore, raw_usage: DataFrame) -> DataFrame:
     own = ("usage_pct", "rank", "raw_count")
     previous = ("prev_month", "prev_usage_pct", "prev_rank")
     version = F.struct(*staging.USAGE_PRECEDENCE, "usage_id").alias("version")
-    stored = store.read_for_update(CURRENT_TRENDS).join(raw_usage.select(*SERIES).distinct(), list(SERIES), "left_semi")
+    batch_series = raw_usage.select(*SERIES).distinct()
+    stored = store.read_for_update(CURRENT_TRENDS, batch_series).join(batch_series, list(SERIES), "left_semi")
     series = (
         stored.select(*ENTITY, version, F.struct("ingested_at", *own, *previous).alias("old"))
         .unionByName(staging.stage_usage(raw_usage).select(*ENTITY, version), allowMissingColumns=True)
@@ -169,7 +173,7 @@ def repair_trends(store: TableStore, raw_usage: DataFrame) -> DataFrame:
 
 
 def _incoming_moves(store: TableStore, raw_documents: DataFrame) -> DataFrame:
-    stored = _loads(store.read_for_update(CURRENT_MOVES, months_of=raw_documents))
+    stored = _loads(store.read_for_update(CURRENT_MOVES, touched_by=raw_documents))
     fresh = (
         staging.stage_movesets(raw_documents)
         .join(stored.withColumnRenamed("ingested_at", "stored_at"), list(SNAPSHOT), "left")

@@ -14,12 +14,21 @@ from tierlens.operators.joins import lookup
 from tierlens.sources.tables import Table
 
 
+TIER_BUCKET = "tier_bucket"
+COMPLETE = "_COMPLETE"
+
+
 @dataclass(frozen=True)
 class TableStore:
-    """A folder of Parquet tables. It assumes one writer per table at a time."""
+    """A folder of Parquet tables. It assumes one writer per table at a time.
+
+    ``tier_buckets`` is the number of folders that a new table cut by tier gets in each month. A table keeps the number
+    it was created with, so choose one that leaves a folder about the size of a file at the table's full size.
+    """
 
     spark: SparkSession
     root: str
+    tier_buckets: int = 4
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Self:
@@ -32,11 +41,11 @@ class TableStore:
 
     def exists(self, table: Table) -> bool:
         """Whether the table has been created."""
-        return Location(self.spark, self.path(table)).exists()
+        return Location(self.spark, self._readable_path(table)).exists()
 
     def is_complete(self, table: Table) -> bool:
-        """Whether the table exists and is not in the middle of being replaced."""
-        return Location(self.spark, f"{self.path(table)}/_SUCCESS").exists()
+        """Whether ``replace`` has written the table to the end."""
+        return Location(self.spark, f"{self._readable_path(table)}/{COMPLETE}").exists()
 
     def create(self, table: Table) -> None:
         """Create the table, empty, if it is absent."""
@@ -45,7 +54,7 @@ class TableStore:
 
     def read(self, table: Table) -> DataFrame:
         """The table under its declared schema."""
-        return _as_declared(self.spark.read.schema(table.schema).parquet(self.path(table)), table)
+        return _as_declared(self._scan(table), table)
 
     def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of its files, those that land later included."""
@@ -63,7 +72,8 @@ class TableStore:
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows, creating the table if it is absent. Nothing is added if a required value is missing."""
         # Under the default attempt id, the commit would also pick up the task output that a killed application left.
-        writer = _writer(table, rows).option("mapreduce.job.application.attempt.id", random.randrange(1, 2**31))
+        attempt = random.randrange(1, 2**31)
+        writer = self._writer(table, rows).option("mapreduce.job.application.attempt.id", attempt)
         writer.mode("append").parquet(self.path(table))
 
     def append_once(self, table: Table, rows: DataFrame, this_load: Column) -> None:
@@ -78,75 +88,117 @@ class TableStore:
         self.append(table, rows)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        """Make ``rows`` the whole contents of the table. They must not be read from it."""
+        """Make ``rows``, which may be read from the table, its whole contents. Until then it stays as it was.
+
+        The rows are written beside the table and swapped in by renaming. The earlier contents are kept under
+        ``<name>.versions``, for a rollback, until someone prunes that folder.
+        """
         self._finish_interrupted_update(table)
-        _writer(table, rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path(table))
+        version = NewFolder(self.spark, self._beside(table, "versions"))
+        try:
+            self._writer(table, rows).parquet(f"{version.path}/new")
+        except BaseException:
+            version.remove()
+            raise
+        Location(self.spark, f"{version.path}/new/{COMPLETE}").touch()
+        if self.exists(table):
+            Location(self.spark, self.path(table)).move_to(f"{version.path}/replaced")
+        Location(self.spark, f"{version.path}/new").move_to(self.path(table))
 
-    def read_for_update(self, table: Table, months_of: DataFrame | None = None) -> DataFrame:
+    def read_for_update(self, table: Table, touched_by: DataFrame | None = None) -> DataFrame:
         """The table as an update must see it: empty if absent, and with any interrupted update completed.
 
-        With ``months_of``, only the folders of the months in those rows are read.
+        With ``touched_by``, only the folders that those rows belong in are read; in all months if they have no month.
         """
         if not self.exists(table):
             return self._no_rows(table)
         self._finish_interrupted_update(table)
-        if months_of is None:
+        if touched_by is None:
             return self.read(table)
-        months = [row.month for row in months_of.select("month").distinct().collect()]
-        return self.read(table).where(F.col("month").isin(months))
+        touched_by = self._with_bucket(table, touched_by)
+        parts = (F.col(name).cast("string") for name in _folder_columns(table) if name in touched_by.columns)
+        folder = F.concat_ws("/", *(F.coalesce(part, F.lit("")) for part in parts))
+        touched = [name for (name,) in touched_by.select(folder).distinct().collect()]
+        return _as_declared(self._scan(table).where(folder.isin(touched)), table)
 
-    def replace_months(self, table: Table, rows: DataFrame) -> None:
-        """Replace the months that occur in ``rows``, which may be read from the table, and leave the others alone.
+    def replace_folders(self, table: Table, rows: DataFrame) -> None:
+        """Replace the folders that ``rows`` belong in, and leave the others alone. The rows may be read from the table.
 
-        The rows are saved beside the table first. If the application dies while the month folders are being swapped,
-        the next ``read_for_update`` finishes the swap from that copy.
+        The rows are saved beside the table first. If the application dies while the folders are being swapped, the
+        next ``read_for_update`` finishes the swap from that copy.
         """
         if not self.exists(table):
             self.append(table, rows)
             return
-        pending = NewFolder(self.spark, self._pending_path(table))
+        pending = NewFolder(self.spark, self._beside(table, "pending"))
         _stored_rows(table, rows).write.mode("append").parquet(pending.path)
         Location(self.spark, f"{pending.path}/_READY").touch()
         self._publish(table, pending.path)
         pending.remove()
 
     def upsert(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Store ``rows`` in place of all rows with the same ``keys``, which must include ``month``."""
-        stored = self.read_for_update(table, months_of=rows)
-        kept = lookup(stored, rows.select(*keys).distinct(), keys, "left_anti")
-        self.replace_months(table, kept.unionByName(rows.select(*table.columns)))
+        """Store ``rows`` in place of all rows with the same ``keys``, which must decide a row's folder."""
+        kept = lookup(self.read_for_update(table, rows), rows.select(*keys).distinct(), keys, "left_anti")
+        self.replace_folders(table, kept.unionByName(rows.select(*table.columns)))
 
     def _no_rows(self, table: Table) -> DataFrame:
         return self.spark.createDataFrame([], table.schema).limit(0)
 
-    def _pending_path(self, table: Table) -> str:
-        return f"{self.root}/{table.name}.pending"
+    def _scan(self, table: Table) -> DataFrame:
+        schema = f"{table.schema}, {TIER_BUCKET} int" if table.by_tier else table.schema
+        return self.spark.read.schema(schema).parquet(self._readable_path(table))
+
+    def _beside(self, table: Table, purpose: str) -> str:
+        return f"{self.root}/{table.name}.{purpose}"
+
+    def _readable_path(self, table: Table) -> str:
+        """The table's path, or its new version if ``replace`` stands between its two renames."""
+        if not Location(self.spark, self.path(table)).exists():
+            for version in Location(self.spark, self._beside(table, "versions")).children():
+                if all(Location(self.spark, f"{version}/{name}").exists() for name in ("replaced", "new")):
+                    return f"{version}/new"
+        return self.path(table)
+
+    def _with_bucket(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add the tier's bucket. The table's number of buckets is the name of a marker file, made on first use."""
+        if not table.by_tier:
+            return rows
+        recorded = Location(self.spark, self._beside(table, "buckets"))
+        if not recorded.children():
+            Location(self.spark, f"{recorded.path}/{self.tier_buckets:d}").touch()
+        buckets = int(recorded.children()[0].rpartition("/")[2])
+        return rows.withColumn(TIER_BUCKET, F.pmod(F.hash("tier"), F.lit(buckets)))
+
+    def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
+        rows, folders = self._with_bucket(table, _stored_rows(table, rows)), _folder_columns(table)
+        if not folders:
+            return rows.write
+        # Rebalancing merges small folders and splits large ones. Sorting by tier lets a filter on it skip row groups.
+        return rows.hint("rebalance", *folders).sortWithinPartitions(*folders, "tier").write.partitionBy(*folders)
 
     def _publish(self, table: Table, pending: str) -> None:
-        rows = self.spark.read.schema(table.schema).parquet(pending)
-        _writer(table, rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path(table))
+        writer = self._writer(table, self.spark.read.schema(table.schema).parquet(pending))
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path(table))
         Location(self.spark, f"{pending}/_PUBLISHED").touch()
 
     def _finish_interrupted_update(self, table: Table) -> None:
-        for pending in Location(self.spark, self._pending_path(table)).children():
+        if (readable := self._readable_path(table)) != self.path(table):
+            Location(self.spark, readable).move_to(self.path(table))
+        for pending in Location(self.spark, self._beside(table, "pending")).children():
             ready, published = (Location(self.spark, f"{pending}/{marker}") for marker in ("_READY", "_PUBLISHED"))
             if ready.exists() and not published.exists():
                 self._publish(table, pending)
 
 
+def _folder_columns(table: Table) -> list[str]:
+    return [name for name, is_used in (("month", table.by_month), (TIER_BUCKET, table.by_tier)) if is_used]
+
+
 def _as_declared(rows: DataFrame, table: Table) -> DataFrame:
-    """Undo what month folders do to a table: they move the column to the end and turn empty text into null."""
+    """Undo what folders do to a table: they put their columns at the end and turn empty text into null."""
     if rows.columns == list(table.columns):
         return rows
-    return rows.fillna({"month": ""}).selectExpr(*table.columns)
-
-
-def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
-    rows = _stored_rows(table, rows)
-    if not table.by_month:
-        return rows.write
-    # Rebalancing merges small months and splits large ones. Sorting by tier lets a filter on it skip row groups.
-    return rows.hint("rebalance", "month").sortWithinPartitions("month", "tier").write.partitionBy("month")
+    return (rows.fillna({"month": ""}) if "month" in table.columns else rows).selectExpr(*table.columns)
 
 
 def _stored_rows(table: Table, rows: DataFrame) -> DataFrame:

@@ -20,12 +20,14 @@ class Table:
         name: The table is stored as ``<name>.parquet``, which may be one file or a folder.
         columns: The SQL type of each column, in order.
         by_month: Whether it is written with one folder per ``month``.
+        by_tier: Whether it is also cut into folders by a hash of ``tier``, so that an update touches few tiers.
         required: Whether a null in any column fails a write.
     """
 
     name: str
     columns: dict[str, str]
     by_month: bool = False
+    by_tier: bool = False
     required: bool = False
 
     @property

@@ -19,10 +19,12 @@ _PAIR_KEY = {
 _PAIR_VALUES = ("co_occurrence_rate", "pokemon_usage_pct", "teammate_usage_pct")
 
 # What either stream has delivered so far. A usage row has no teammate.
-PAIR_INPUTS = Table("pair_inputs", {**_PAIR_KEY, "value": "double"}, by_month=True)
+PAIR_INPUTS = Table("pair_inputs", {**_PAIR_KEY, "value": "double"}, by_month=True, by_tier=True)
 
 # A row is added when a pair is first matched and whenever one of its values rises.
-PAIR_REVISIONS = Table("pair_revisions", {**_PAIR_KEY, **dict.fromkeys(_PAIR_VALUES, "double")}, by_month=True)
+PAIR_REVISIONS = Table(
+    "pair_revisions", {**_PAIR_KEY, **dict.fromkeys(_PAIR_VALUES, "double")}, by_month=True, by_tier=True
+)
 
 
 def match_teammate_pairs(
@@ -31,7 +33,7 @@ def match_teammate_pairs(
     """Append to ``pair_revisions`` once an edge and the usage of both its ends have arrived for the same load.
 
     A partner can be late without limit, so a stream-to-stream join would have to hold both tables in its state. The
-    inputs are stored by month instead, and a batch looks only at the loads it has rows of.
+    inputs are stored by month and tier instead, and a batch opens only the folders of the loads it has rows of.
     """
     target.create(PAIR_REVISIONS)
     edges = raw_edges.select(*_PAIR_KEY, F.col("usage_rate").alias("value"))
@@ -48,7 +50,7 @@ def _match(batch: Batch) -> None:
     batch.append(PAIR_INPUTS, batch.rows)
     loads = batch.keep("loads", batch.rows.select(*LOAD).distinct())
     inputs, delivered = (
-        lookup(batch.target.read_for_update(table, months_of=loads), loads, LOAD, "left_semi")
+        lookup(batch.target.read_for_update(table, touched_by=loads), loads, LOAD, "left_semi")
         for table in (PAIR_INPUTS, PAIR_REVISIONS)
     )
     pairs = _greatest(inputs.where(F.isnotnull("teammate_name"))).withColumnRenamed("value", "co_occurrence_rate")

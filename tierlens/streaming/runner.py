@@ -12,6 +12,9 @@ from tierlens import scratch
 from tierlens.sources.store import TableStore
 from tierlens.sources.tables import Table
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -62,7 +65,10 @@ def start(
     """Start or resume the stream ``name``, whose progress is kept in ``target``.
 
     With an ``interval`` such as ``"1 minute"`` it runs until stopped; without, it catches up and ends.
+    No row is too late, so state is never dropped. Unless the session names a state store, it is set to RocksDB.
     """
+    settings = rows.sparkSession.conf
+    settings.set(STATE_STORE_SETTING, settings.get(STATE_STORE_SETTING, STATE_ON_DISK))
     scratch_folder = scratch.new_folder(target.spark)
     is_first = True
 

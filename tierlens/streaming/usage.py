@@ -10,9 +10,11 @@ from tierlens.plans.staging import USAGE_PRECEDENCE, stage_usage
 from tierlens.scratch import materialize
 from tierlens.sources.store import TableStore
 from tierlens.sources.tables import ENTITY, SERIES, Table
-from tierlens.streaming.runner import Batch, start, with_batch_id
+from tierlens.streaming.runner import Batch, start
 
-LIVE_USAGE_FACT = Table("live_usage_fact", {**marts.FCT_USAGE.columns, "ingested_at": "timestamp"}, by_month=True)
+LIVE_USAGE_FACT = Table(
+    "live_usage_fact", {**marts.FCT_USAGE.columns, "ingested_at": "timestamp"}, by_month=True, by_tier=True
+)
 
 # A row is added whenever the two latest months of a series change. "months" holds those two, newest first.
 MOVER_REVISIONS = Table(
@@ -30,6 +32,9 @@ MOVER_REVISIONS = Table(
     },
 )
 
+# The last revision of each series. A batch reads this, and only for its own tiers, instead of the growing log.
+CURRENT_MOVERS = Table("current_movers", MOVER_REVISIONS.columns, by_tier=True)
+
 
 def maintain_usage_fact(
     raw_usage: DataFrame, dim_pokemon: DataFrame, target: TableStore, interval: str | None = None
@@ -39,9 +44,9 @@ def maintain_usage_fact(
     entities = materialize(dim_pokemon.select("pokemon_key", "pokemon_id", "pokemon_name"))
 
     def upsert(batch: Batch) -> None:
-        stored = target.read_for_update(LIVE_USAGE_FACT, months_of=batch.rows)
+        stored = target.read_for_update(LIVE_USAGE_FACT, touched_by=batch.rows)
         arrived = marts.with_usage_keys(stage_usage(batch.rows), entities)
-        target.replace_months(LIVE_USAGE_FACT, latest_per_key(stored.unionByName(arrived), ENTITY, USAGE_PRECEDENCE))
+        target.replace_folders(LIVE_USAGE_FACT, latest_per_key(stored.unionByName(arrived), ENTITY, USAGE_PRECEDENCE))
 
     return start("usage_fact", raw_usage, target, upsert, interval)
 
@@ -52,17 +57,18 @@ def track_usage_movers(raw_usage: DataFrame, target: TableStore, interval: str |
     A month that has dropped out of a series' latest two can never return, so those two are all that is remembered.
     """
     target.create(MOVER_REVISIONS)
+    target.create(CURRENT_MOVERS)
     return start("usage_movers", raw_usage, target, _revise_movers, interval)
 
 
 def usage_movers(store: TableStore) -> DataFrame:
     """Each series' latest month and its change since the month before, as of the last batch."""
-    return _last_revisions(store.read(with_batch_id(MOVER_REVISIONS))).drop("months")
+    return store.read(CURRENT_MOVERS).drop("months")
 
 
 def _revise_movers(batch: Batch) -> None:
-    revisions = batch.target.read(with_batch_id(MOVER_REVISIONS)).select(*SERIES, "months", "batch_id")
-    known = _last_revisions(revisions.join(batch.rows.select(*SERIES).distinct(), list(SERIES), "left_semi"))
+    series = batch.rows.select(*SERIES).distinct()
+    known = batch.target.read_for_update(CURRENT_MOVERS, series).join(series, list(SERIES), "left_semi")
     observations = known.select(*SERIES, F.inline("months")).unionByName(batch.rows)
     current = latest_per_key(observations, ENTITY, USAGE_PRECEDENCE)
     revised = (
@@ -81,8 +87,7 @@ def _revise_movers(batch: Batch) -> None:
         "latest.usage_pct - previous.usage_pct AS usage_pct_delta",
         "previous.rank - latest.rank AS rank_change",
     )
+    movers = batch.keep("movers", movers)
+    # The log goes first: a replay finds the same changes for as long as the current state lacks them.
     batch.append(MOVER_REVISIONS, movers)
-
-
-def _last_revisions(revisions: DataFrame) -> DataFrame:
-    return latest_per_key(revisions, SERIES, ["batch_id"]).drop("batch_id")
+    batch.target.upsert(CURRENT_MOVERS, movers, SERIES)
