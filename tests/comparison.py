@@ -27,8 +27,13 @@ def assert_matches_sql(frame: DataFrame, connection: duckdb.DuckDBPyConnection,
     """The same columns and the same rows in any order, with doubles equal to nine digits."""
     actual, expected = frame.toArrow(), connection.sql(sql).to_arrow_table()
     assert actual.column_names == expected.column_names
-    assert actual.num_rows == expected.num_rows
-    for actual_row, expected_row in zip(_sorted_rows(actual), _sorted_rows(expected), strict=True):
+    assert_same_rows(actual, _sorted_rows(expected))
+
+
+def assert_same_rows(actual: pa.Table, expected: list[tuple]) -> None:
+    """The same rows in any order, with doubles equal to nine digits."""
+    assert actual.num_rows == len(expected), f"{actual.num_rows} rows, starting {_sorted_rows(actual)[:20]}"
+    for actual_row, expected_row in zip(_sorted_rows(actual), sorted(expected, key=_sort_key), strict=True):
         assert _same(actual_row, expected_row), f"{actual_row} != {expected_row}"
 
 

@@ -4,7 +4,7 @@ import pytest
 
 from tests import awkward
 from tests.comparison import rows
-from tests.samples import CATALOG_URL, day, document, frame, page_url, snapshot_url, write_tables
+from tests.samples import CATALOG_URL, day, document, frame, page_url, responses, snapshot_url, write_tables
 from tierlens.jobs import ingest
 from tierlens.sources import files, tables
 from tierlens.sources.queries import snapshot_manifest
@@ -81,6 +81,17 @@ def test_sets_are_appended_unchanged_after_earlier_loads(spark, feed, run):
     assert rows(run.store.read(tables.RAW_SETS), "payload") == [(" [1,\n2] ",), ("null",), ("{}",), ("{}",)]
 
 
+def test_a_stored_document_never_repeats_a_key(spark, run):
+    feed = frame(spark, tables.FEED_RESPONSES, responses(("https://sets.example/sets/a.json", 200, '{"a": 1, "a": 2}')))
+    ingest.load_sets(feed, run)
+    assert rows(run.stored(tables.RAW_SETS), "payload") == [('{"a":2}',)]
+
+
+def test_a_listing_without_months_is_an_error(spark, run, caplog):
+    assert ingest.load_snapshots(frame(spark, tables.FEED_RESPONSES, []), run).errors == [ingest.NO_MONTHS]
+    assert [record.levelname for record in caplog.records if "no month" in record.message] == ["ERROR"]
+
+
 def test_snapshot_files_are_read_whole_and_only_at_their_rating(spark, tmp_path, run):
     # The cut document is made up for the test.
     whole = '{"data":\r\n{"Épsilon": {"usage": 1}}}\n'

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.samples import edge, frame, usage
+from tierlens.analytics import moves
 from tierlens.operators.joins import lookup
-from tierlens.plans.warehouse import MODELS
+from tierlens.plans.warehouse import MODELS, SHARED_STAGING, Warehouse
 from tierlens.registry import named_queries
 from tierlens.sources.tables import RAW_TEAMMATES, RAW_USAGE
 
@@ -61,13 +62,26 @@ def test_copies_and_top_rows_are_reduced_before_the_shuffle(plan):
     assert re.search(r"row_number\(\), 20, Partial", plan("meta_shifts_all_tiers"))
 
 
-def test_filters_and_columns_reach_the_scan(plan):
+def test_filters_and_columns_reach_the_scan(plan, monkeypatch):
+    monkeypatch.setattr(moves, "materialize", lambda rows: rows)
     assert "EqualTo(tier,gen9ou)" in plan("meta_shifts")
     assert "EqualTo(month,2026-03)" in plan("top_moves")
     assert "ReadSchema: struct<tier:string>" in plan("dim_tiers")
     assert "payload" not in plan("snapshot_manifest")
 
 
+@pytest.mark.parametrize("name", ["top_moves", "type_coverage"])
+def test_only_the_wanted_catalog_documents_are_deduplicated(plan, name):
+    steps = plan(name).partition("\n\n")[2]
+    assert steps.index("LeftSemi") < steps.index("partial_max(struct(ingested_at")
+
+
+def test_models_share_the_stored_staging_tables(spark, data_root):
+    warehouse = Warehouse.at(spark, str(data_root / "sf0.001")).store_staged(*SHARED_STAGING)
+    for name in (*SHARED_STAGING, "usage_trends", "teammate_pairs", "fct_usage"):
+        assert not any(re.search("raw_usage|raw_teammates", path) for path in warehouse.model(name).inputFiles())
+
+
 def test_month_folders_are_pruned(spark, store, explain):
     store.append(RAW_USAGE, frame(spark, RAW_USAGE, [usage("A", "2026-03", 1)]))
     store.append(RAW_TEAMMATES, frame(spark, RAW_TEAMMATES, [edge("A", "B", 1)]))

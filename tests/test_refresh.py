@@ -4,7 +4,7 @@ import pytest
 
 from tests import awkward
 from tests.comparison import assert_matches_sql, connect, rows
-from tests.samples import day, write_tables
+from tests.samples import day, snapshot, usage, write_tables
 from tierlens import Warehouse, crosscheck
 from tierlens.jobs import maintenance, queries
 from tierlens.jobs.build import build_marts
@@ -71,6 +71,16 @@ def test_a_restarted_refresh_ends_like_an_unbroken_one(spark, data_root):
     assert_matches_sql(counts, connect_refreshed(folder), crosscheck.statement("snapshot_row_counts"))
 
 
+def test_a_failed_rebuild_leaves_the_old_fact_and_a_retry_completes_it(spark, tmp_path):
+    moves = {"A": {"Moves": {"jab": 1, "cut": 2}}}
+    contents = {
+        "raw_usage": [usage("A", "2026-02", 1), usage("A", "2026-03", 1, loaded=100)],
+        "raw_movesets": [snapshot(moves, "2026-02"), snapshot(moves, loaded=100)],
+    }
+    drill = queries.marts_rebuild_recovery(spark, write_tables(tmp_path, contents))
+    assert rows(drill.where("mart LIKE 'fct%'")) == [("fct_moveset", 2, 2, 2, 2, 4, 4), ("fct_usage", 1, 1, 2, 2, 2, 2)]
+
+
 def test_compaction_changes_no_model_and_is_complete(spark, landing, store):
     maintenance.compact_snapshot_tables(landing, store)
     for model in ("stage_usage", "stage_teammates", "stage_movesets"):

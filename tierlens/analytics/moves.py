@@ -3,6 +3,8 @@
 ``move_usage`` is ``fct_moveset`` or any table with its tier, month, names and weight.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,17 +18,21 @@ from tierlens.plans.intermediate import learnable_moves
 from tierlens.plans.marts import TYPES
 from tierlens.plans.matching import with_ability, with_entity, with_move
 from tierlens.plans.staging import DOCUMENT_PRECEDENCE
+from tierlens.scratch import materialize
 from tierlens.sources.snapshots import shred_abilities, shred_moves
 from tierlens.sources.tables import ENTITY, SNAPSHOT
 
 MOVE_ATTRIBUTES = ("move_type", "damage_class", "power", "accuracy")
 
 
-def top_moves(move_usage: DataFrame, dim_moves: DataFrame, name: str, tier: str, month: str, k: int) -> DataFrame:
-    """One entity's ``k`` most used moves in a snapshot, most used first."""
+def top_moves(
+    move_usage: DataFrame, moves_named: Callable[[DataFrame], DataFrame], name: str, tier: str, month: str, k: int
+) -> DataFrame:
+    """One entity's ``k`` most used moves in a snapshot, most used first, looked up by ``moves_named``."""
     chosen = move_usage.where((F.col("pokemon_name") == name) & (F.col("tier") == tier) & (F.col("month") == month))
-    best = top_moves_by_entity(chosen, dim_moves, k).orderBy("position").limit(k)
-    return best.select("move_name", "move_usage_pct", *MOVE_ATTRIBUTES)
+    order = [F.desc_nulls_last("move_usage_pct"), "move_name"]
+    best = materialize(chosen.select("move_name", "move_usage_pct").orderBy(order).limit(k))
+    return with_move(best, moves_named(best.select(slug("move_name"))), MOVE_ATTRIBUTES).orderBy(order).limit(k)
 
 
 def top_moves_by_entity(move_usage: DataFrame, dim_moves: DataFrame, k: int) -> DataFrame:

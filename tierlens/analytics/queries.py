@@ -3,9 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tierlens.analytics import (
     archetypes,
+    counters,
     coverage,
     evolution,
     moves,
@@ -16,6 +18,7 @@ from tierlens.analytics import (
     teams,
     usage,
 )
+from tierlens.analytics.type_chart import TypeChart
 from tierlens.functions.tiers import MAIN_FORMAT
 from tierlens.plans.warehouse import Warehouse
 from tierlens.sources.store import TableStore
@@ -77,7 +80,7 @@ def top_moves(
 ) -> DataFrame:
     """One entity's most used moves in a tier and month, with their catalog attributes."""
     warehouse = Warehouse.at(spark, data_dir)
-    return moves.top_moves(warehouse.move_usage, warehouse.dim_moves, name, tier, month, k)
+    return moves.top_moves(warehouse.move_usage, warehouse.moves_named, name, tier, month, k)
 
 
 def top_moves_all_entities(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -127,11 +130,11 @@ def greedy_team(spark: SparkSession, data_dir: str) -> DataFrame:
     return teams.greedy_teams(warehouse.usage, warehouse.stage_teammates)
 
 
-def balanced_team_search(spark: SparkSession, data_dir: str, beam_width: int = 8) -> DataFrame:
+def balanced_team_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The team of every tier and month that best balances usage, teammate strength and type coverage."""
     warehouse = Warehouse.at(spark, data_dir)
     return team_search.balanced_teams(
-        warehouse.usage, warehouse.stage_teammates, warehouse.dim_pokemon, warehouse.type_matchups, beam_width
+        warehouse.usage, warehouse.stage_teammates, warehouse.dim_pokemon, warehouse.type_matchups
     )
 
 
@@ -144,7 +147,8 @@ def roster_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 def type_coverage(spark: SparkSession, data_dir: str, team: Sequence[str] = DEFAULT_TEAM) -> DataFrame:
     """How well one team's own types hit each defending type."""
     warehouse = Warehouse.at(spark, data_dir)
-    return coverage.type_coverage(team, warehouse.dim_pokemon, warehouse.type_matchups)
+    names = spark.range(1).select(F.explode(F.lit(list(team)).cast("array<string>")))
+    return coverage.type_coverage(team, warehouse.entities_named(names), warehouse.type_matchups)
 
 
 def top_team_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,6 +180,13 @@ def attack_type_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.attack_type_pressure(warehouse.usage, warehouse.dim_pokemon, warehouse.type_matchups)
 
 
+def entity_counters(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """The opponents whose really used moves hit each entity hardest, in every tier and month."""
+    warehouse = Warehouse.at(spark, data_dir)
+    catalog = (warehouse.dim_pokemon, warehouse.dim_moves, TypeChart(warehouse.type_matchups))
+    return counters.entity_counters(warehouse.usage, warehouse.move_usage, *catalog, k)
+
+
 def teammate_synergy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each teammate pair scored against what the teammate's popularity would predict."""
     warehouse = Warehouse.at(spark, data_dir)

@@ -13,10 +13,12 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from tierlens.jobs import ingest
+from tierlens.jobs.bootstrap import bootstrap
 from tierlens.jobs.build import build_marts, mart_summary
 from tierlens.jobs.maintenance import compact_snapshot_tables
 from tierlens.jobs.refresh import check_models, refresh
-from tierlens.plans.warehouse import Warehouse
+from tierlens.jobs.relink import refresh_catalog
+from tierlens.plans.warehouse import SHARED_STAGING, Warehouse
 from tierlens.quality.report import QualityReport
 from tierlens.registry import named_queries
 from tierlens.session import build_session
@@ -62,6 +64,7 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument("--run-time", type=_instant, default=now, help="the run's stamp; repeat it to retry a run")
         return sub
 
+    add("bootstrap", _bootstrap, "landing", "warehouse", stamped=True)
     backfill = add("backfill", _backfill, "landing", "warehouse", stamped=True)
     backfill.add_argument("--generation", type=int, choices=feeds.ERA_ENDS)
     backfill.add_argument("--suffix", help="one tier suffix, such as ou")
@@ -76,12 +79,14 @@ def _parser() -> argparse.ArgumentParser:
     add("build", _build, "warehouse").add_argument("--output", help="folder for the marts, if not the warehouse")
     add("check", _check, "warehouse", stamped=True)
     add("refresh", _refresh, "landing", "warehouse", stamped=True)
+    add("refresh-catalog", _refresh_catalog, "landing", "warehouse", stamped=True)
     add("compact", _compact, "warehouse", "output")
 
     stream = add("stream", _stream, "source", "output")
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("--interval", help="such as '1 minute'; without it, catch up and stop")
     stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--tier-buckets", type=int, default=TableStore.tier_buckets, help="folders per month of state")
 
     queries = named_queries()
     query = add("query", _query, "warehouse")
@@ -95,6 +100,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _bootstrap(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Set up a new warehouse: load everything, build and check."""
+    summary = bootstrap(TableStore(spark, options.landing), TableStore(spark, options.warehouse), options.run_time)
+    summary.totals.orderBy(summary.totals.kind == FAILED, "stage", "kind", "subject").show(100, truncate=False)
+    return 0 if summary.passed else 1
+
+
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load each generation's last months of snapshots."""
     responses = TableStore(spark, options.landing).read(tables.FEED_RESPONSES)
@@ -138,7 +150,7 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> None:
 def _check(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run every quality check."""
     store = TableStore(spark, options.warehouse)
-    return _verdict(check_models(Warehouse(store, built=store), store, options.run_time))
+    return _verdict(check_models(Warehouse(store, built=store).store_staged(*SHARED_STAGING), store, options.run_time))
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -149,6 +161,14 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
     return _verdict(report.quality)
 
 
+def _refresh_catalog(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load the catalog into a built warehouse and relink its facts."""
+    landing, store = TableStore(spark, options.landing), TableStore(spark, options.warehouse)
+    report = refresh_catalog(landing, store, options.run_time)
+    _show_failures(report.load)
+    report.changes.groupBy("mart", "action").count().show()
+
+
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write copies of the snapshot tables that hold only their current rows."""
     compact_snapshot_tables(TableStore(spark, options.warehouse), TableStore(spark, options.output)).show()
@@ -156,7 +176,7 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Start or resume a stream."""
-    source, target = TableStore(spark, options.source), TableStore(spark, options.output)
+    source, target = TableStore(spark, options.source), TableStore(spark, options.output, options.tier_buckets)
 
     def follow(table: tables.Table) -> DataFrame:
         return source.stream(table, options.files_per_batch)

@@ -1,5 +1,6 @@
 """Rebuilding the stored star schema from the raw tables."""
 
+from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -12,13 +13,14 @@ from tierlens.sources.store import TableStore
 from tierlens.sources.tables import Table
 
 
-def build_marts(raw: TableStore, output: TableStore) -> Warehouse:
+def build_marts(raw: TableStore, output: TableStore, shared: Sequence[str] = ()) -> Warehouse:
     """Replace the seven marts in ``output`` and register all twenty models as views.
 
     The dimensions go first, so that the facts join stored tables whose size the planner knows. The warehouse that is
-    returned reads its marts from ``output``.
+    returned reads its marts from ``output``, and computes the ``shared`` staging models only once. If the run fails,
+    each mart is whole, either old or new.
     """
-    warehouse = Warehouse(raw, built=output)
+    warehouse = Warehouse(raw, built=output).store_staged(*shared)
 
     def rebuild(mart: Table) -> None:
         output.replace(mart, warehouse.derive(mart))

@@ -6,14 +6,14 @@ A bad document is set aside and never stops the others.
 
 import logging
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierlens.functions.documents import is_json
+from tierlens.functions.documents import is_json, without_repeated_keys
 from tierlens.functions.tiers import format_of, generation_of, is_regular_tier
 from tierlens.operators.joins import lookup
 from tierlens.scratch import materialize, materialize_measured
@@ -26,6 +26,8 @@ from tierlens.sources.tables import CATALOG_TABLES, RAW_MOVESETS, RAW_SETS, RAW_
 
 logger = logging.getLogger(__name__)
 
+NO_MONTHS = "no months"
+
 UNLOADED_RESPONSES = Table(
     "unloaded_responses",
     {
@@ -59,19 +61,22 @@ class LoadReport:
         details: One row per snapshot, endpoint or document.
         unloaded: The responses that were skipped or failed, as kept in ``unloaded_responses``.
         totals: The counts of the whole run.
+        errors: What went wrong with the run as a whole.
     """
 
     details: DataFrame
     unloaded: DataFrame
     totals: Mapping[str, int]
+    errors: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
 class Run:
-    """One load into a store."""
+    """One load into a store. If it knows its ``months``, it looks for its own rows in their folders only."""
 
     store: TableStore
     ingested_at: datetime
+    months: Sequence[str] | None = None
 
     def __post_init__(self) -> None:
         if self.ingested_at.tzinfo is None:
@@ -83,11 +88,15 @@ class Run:
 
     def stored(self, table: Table) -> DataFrame:
         """The rows of a table that carry this run's stamp."""
-        return self.store.read(table).where(F.col("ingested_at") == self.ingested_at)
+        return self.store.read(table).where(self._is_own(table))
+
+    def _is_own(self, table: Table) -> Column:
+        stamped = F.col("ingested_at") == self.ingested_at
+        return stamped & F.col("month").isin(self.months) if table.by_month and self.months is not None else stamped
 
     def _append(self, table: Table, rows: DataFrame) -> None:
         stamped = rows.withColumn("ingested_at", F.lit(self.ingested_at))
-        self.store.append_once(table, stamped, this_load=F.col("ingested_at") == self.ingested_at)
+        self.store.append_once(table, stamped, this_load=self._is_own(table))
 
 
 def load_snapshots(
@@ -99,15 +108,19 @@ def load_snapshots(
 ) -> LoadReport:
     """Load each generation's latest published ``months`` of snapshots, or those of one generation or tier suffix.
 
-    Without a directory listing there are no months, and nothing is loaded. An edge without a rate is rejected.
+    If the directory listings give no month, nothing is loaded and that is an error. An edge without a rate is rejected.
     """
-    schedule = materialize(feeds.era_months(feeds.discover_months(responses), months, generation))
+    published = materialize(feeds.discover_months(responses))
+    errors = [NO_MONTHS] if published.isEmpty() else []
+    if errors:
+        logger.error("The directory listings name no month, so no snapshot is loaded.")
+    schedule = feeds.era_months(published, months, generation)
     attempts = feeds.snapshot_responses(responses).where(is_regular_tier("tier"))
     if suffix is not None:
         attempts = attempts.where(format_of("tier") == suffix)
     attempts = attempts.withColumn("generation", generation_of("tier"))
     scheduled = lookup(attempts, schedule, ["generation", "month"], "left_semi")
-    return _append_snapshots(feeds.judge_snapshots(scheduled), run)
+    return replace(_append_snapshots(feeds.judge_snapshots(scheduled), run), errors=errors)
 
 
 def load_snapshot_files(folder: str, run: Run) -> LoadReport:
@@ -122,7 +135,7 @@ def load_document_files(folder: str, run: Run, whole_files: bool = False) -> Loa
     targets = {table.name: table for table in (*CATALOG_TABLES, RAW_SETS)}
     landed = files.scan_documents(run.store.spark, folder, run.ingested_at, whole_files)
     is_good = F.col("raw_table").isin(*targets) & is_json(F.col("payload"))
-    judged, totals = materialize_measured(_judged_by(landed, is_good), **_outcome_counts())
+    judged, totals = materialize_measured(_ready_to_store(_judged_by(landed, is_good)), **_outcome_counts())
     run.append(
         *((table, loaded(judged).where(F.col("raw_table") == name)) for name, table in targets.items()),
         (UNLOADED_RESPONSES, unloaded(judged)),
@@ -133,7 +146,7 @@ def load_document_files(folder: str, run: Run, whole_files: bool = False) -> Loa
 
 def load_sets(responses: DataFrame, run: Run) -> LoadReport:
     """Append the latest answer of each recommended-sets URL, unchanged, if it is JSON."""
-    judged, totals = materialize_measured(feeds.judge_sets(responses), **_outcome_counts())
+    judged, totals = materialize_measured(_ready_to_store(feeds.judge_sets(responses)), **_outcome_counts())
     run.append((RAW_SETS, loaded(judged)), (UNLOADED_RESPONSES, unloaded(judged)))
     logger.info("Loaded recommended sets: %s", totals)
     return LoadReport(judged.select("source_url", "outcome"), unloaded(judged), totals)
@@ -142,12 +155,12 @@ def load_sets(responses: DataFrame, run: Run) -> LoadReport:
 def load_catalog(responses: DataFrame, run: Run, endpoint: str | None = None) -> LoadReport:
     """Walk the list pages of every endpoint, or of one, and append each listed resource once per mention."""
     targets = catalog.ENDPOINT_TABLES if endpoint is None else {endpoint: catalog.ENDPOINT_TABLES[endpoint]}
-    judged = materialize(catalog.judge_responses(responses))
+    judged = materialize(catalog.judge_responses(catalog.page_responses(responses)))
     pages = materialize(catalog.walked_pages(judged).where(F.col("endpoint").isin(*targets)))
     stubs = catalog.listed_resources(pages).select("endpoint", "source_url").dropna()
-    mentions = materialize(catalog.with_responses(stubs, judged))
+    mentions = materialize(_ready_to_store(catalog.judge_mentions(materialize(stubs), responses)))
 
-    failed = unloaded(mentions).union(unloaded(pages))
+    failed = unloaded(mentions).union(unloaded(pages, is_list_page=True))
     run.append(
         *((table, loaded(mentions).where(F.col("endpoint") == name)) for name, table in targets.items()),
         (UNLOADED_RESPONSES, failed),
@@ -188,13 +201,15 @@ def line_outcomes(store: TableStore, table: Table) -> DataFrame:
     return lines.groupBy("outcome", "month").agg(F.count("*").alias("row_count"))
 
 
-def unloaded(judged: DataFrame) -> DataFrame:
+def unloaded(judged: DataFrame, is_list_page: bool = False) -> DataFrame:
     """The judged responses that are kept for inspection."""
-    return judged.where(F.col("outcome") != LOADED).select("source_url", "outcome", "http_status", "payload")
+    kept = judged.where(F.col("outcome") != LOADED).select("source_url", "outcome", "http_status", "payload")
+    return kept.withColumn("is_list_page", F.lit(is_list_page))
 
 
 def _append_snapshots(judged: DataFrame, run: Run) -> LoadReport:
-    judged = materialize(judged)
+    judged, found = materialize_measured(judged, months=F.collect_set("month"))
+    run = replace(run, months=found["months"])
     documents = feeds.loadable_snapshots(judged)
     edges = shred_teammates(documents)
     run.append(
@@ -214,6 +229,13 @@ def _append_snapshots(judged: DataFrame, run: Run) -> LoadReport:
     return LoadReport(details, unloaded(judged), totals)
 
 
+def _ready_to_store(judged: DataFrame) -> DataFrame:
+    """No stored document may repeat a key. Those that are set aside stay as they came."""
+    payload = F.col("payload")
+    cleaned = F.when(F.col("outcome") == LOADED, without_repeated_keys(payload))
+    return judged.withColumn("payload", cleaned.otherwise(payload))
+
+
 def _count_by_kind(events: Iterable[DataFrame], keys: Sequence[str], kinds: Iterable[str]) -> DataFrame:
     counts = (F.expr(f"count_if(kind = '{kind}') AS {kind}") for kind in kinds)
     return reduce(DataFrame.union, events).groupBy(*keys).agg(*counts)

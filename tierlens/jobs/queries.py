@@ -3,16 +3,21 @@
 ``data_dir`` is only read. Use these to see what a job would do to production tables without touching them.
 """
 
+import logging
 from contextlib import suppress
+from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import reduce
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierlens.jobs import build, incremental, ingest, maintenance
+from tierlens.jobs import bootstrap, build, incremental, ingest, maintenance
 from tierlens.jobs.ingest import Run
 from tierlens.jobs.refresh import refresh
+from tierlens.jobs.relink import refresh_catalog
+from tierlens.plans.marts import FCT_MOVESET
 from tierlens.plans.warehouse import Warehouse
 from tierlens.scratch import materialize
 from tierlens.sources import feeds, tables
@@ -20,6 +25,8 @@ from tierlens.sources.queries import DEFAULT_RUN_TIME
 from tierlens.sources.store import TableStore
 from tierlens.sources.tables import SNAPSHOT, Table
 
+logger = logging.getLogger(__name__)
+
 # Where the trial runs of the incremental jobs divide the loads into the stored past and a new batch.
 DEFAULT_BATCH_START = datetime(2026, 4, 1, tzinfo=UTC)
 DEFAULT_LATE_START = datetime(2026, 4, 8, tzinfo=UTC)
@@ -40,12 +47,22 @@ def snapshot_backfill(
 
 
 def load_summary(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """Run all three loads into empty raw tables, and list the rows per table, the skips and every failed URL."""
+    return bootstrap.load_everything(TableStore(spark, data_dir), TableStore.temporary(spark), run_time).totals
+
+
+def backfill_totals(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """Run a backfill and total its snapshots and stored rows, by outcome and overall."""
     totals = (F.sum(count).alias(count) for count in ingest.ROW_COUNTS)
     details = snapshot_backfill(spark, data_dir, run_time)
     return details.rollup("outcome").agg(F.count("*").alias("snapshots"), *totals).fillna({"outcome": "total"})
 
 
+def warehouse_bootstrap(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """Load, build and check an empty warehouse, and summarise the whole run."""
+    return bootstrap.bootstrap(TableStore(spark, data_dir), TableStore.temporary(spark), run_time).totals
+
+
 def snapshot_outcomes(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """Validate every landed snapshot, set aside those that cannot be loaded, and label each."""
     attempts = feeds.snapshot_responses(TableStore(spark, data_dir).read(tables.FEED_RESPONSES))
@@ -105,6 +122,35 @@ def refresh_restart(spark: SparkSession, data_dir: str, run_time: datetime = DEF
     return combined.select(*SNAPSHOT, "usage_rows", "move_rows", "teammate_rows", "raw_count_total").fillna(0)
 
 
+def catalog_refresh(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """Build the marts, load the landed catalog into a copy of its tables, and list the mart rows that this changes."""
+    source, store = TableStore(spark, data_dir), TableStore.temporary(spark)
+    maintenance.copy_tables(source, store, tables.CATALOG_TABLES)
+    build.build_marts(source, store)
+    return refresh_catalog(source, store, run_time).changes
+
+
+def marts_rebuild_recovery(
+    spark: SparkSession, data_dir: str, batch_start: datetime = DEFAULT_BATCH_START
+) -> DataFrame:
+    """A recovery drill: measure the stored marts before a rebuild that fails midway, after it and after a retry."""
+    source, store = TableStore(spark, data_dir), TableStore.temporary(spark)
+
+    def measure(moment: str) -> DataFrame:
+        counts = (f"row_count AS rows_{moment}", f"unlinked_rows AS unlinked_{moment}")
+        return materialize(build.mart_summary(Warehouse.at(spark, store.root)).selectExpr("mart", *counts))
+
+    build.build_marts(_StoreAsOf(spark, data_dir, until=batch_start), store)
+    before = measure("before")
+    try:
+        build.build_marts(source, _StoreThatFailsOnMoves(spark, store.root))
+    except SparkRuntimeException as failure:
+        logger.warning("The rebuild failed, as the drill intends: %s", failure.getMessageParameters())
+    after_failure = measure("after_failure")
+    build.build_marts(source, store)
+    return before.join(after_failure, "mart").join(measure("after_retry"), "mart")
+
+
 def teammates_upsert(spark: SparkSession, data_dir: str, batch_start: datetime = DEFAULT_BATCH_START) -> DataFrame:
     """Store the edges loaded before ``batch_start``, merge in the rest, and return what happened to each edge."""
     past, batch = _split_loads(spark, data_dir, tables.RAW_TEAMMATES, batch_start)
@@ -146,6 +192,26 @@ class _StoreThatOnlyTakesUsage(TableStore):
         super().append(table, rows)
 
 
+@dataclass(frozen=True, kw_only=True)
+class _StoreAsOf(TableStore):
+    """The raw tables as they were before the loads from ``until`` on."""
+
+    until: datetime
+
+    def read(self, table: Table) -> DataFrame:
+        return super().read(table).where(F.col("ingested_at") < self.until)
+
+
+class _StoreThatFailsOnMoves(TableStore):
+    """Stands in for a task that dies while the moveset fact is being written."""
+
+    def replace(self, table: Table, rows: DataFrame) -> None:
+        if table == FCT_MOVESET:
+            outage = self.spark.range(1).selectExpr("string(raise_error('Outage in task ' || id)) AS moveset_key")
+            rows = rows.unionByName(outage, allowMissingColumns=True)
+        super().replace(table, rows)
+
+
 def _split_loads(spark: SparkSession, data_dir: str, table: Table, at: datetime) -> tuple[DataFrame, DataFrame]:
     rows = TableStore(spark, data_dir).read(table)
     return rows.where(F.col("ingested_at") < at), rows.where(F.col("ingested_at") >= at)

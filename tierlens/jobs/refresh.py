@@ -2,14 +2,16 @@
 
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import functions as F
 
 from tierlens.jobs.build import build_marts
 from tierlens.jobs.ingest import LoadReport, Run, load_sets, load_snapshots
-from tierlens.plans.warehouse import Warehouse
+from tierlens.plans.warehouse import SHARED_STAGING, Warehouse
 from tierlens.quality import rules
 from tierlens.quality.report import QualityReport, quality_report
+from tierlens.session import run_together
 from tierlens.sources.store import TableStore
 from tierlens.sources.tables import CATALOG_TABLES, FEED_RESPONSES, Table
 
@@ -43,11 +45,11 @@ def refresh(landing: TableStore, store: TableStore, run_time: datetime) -> Refre
     """
     responses = landing.read(FEED_RESPONSES)
     run = Run(store, run_time)
-    snapshots = load_snapshots(responses, run, months=1)
-    sets = load_sets(responses, run)
+    loads = [partial(load_snapshots, responses, run, months=1), partial(load_sets, responses, run)]
+    snapshots, sets = run_together(store.spark, loads)
     for table in CATALOG_TABLES:
         store.create(table)
-    warehouse = build_marts(store, store)
+    warehouse = build_marts(store, store, SHARED_STAGING)
     return RefreshReport(snapshots, sets, check_models(warehouse, store, run_time))
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierlens.plans import history
+from tierlens.plans import abilities, history
 from tierlens.plans.warehouse import Warehouse
 from tierlens.sources.store import TableStore
 from tierlens.sources.tables import RAW_POKEMON
@@ -111,3 +111,9 @@ def fct_moveset(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each version of an entity's name, types and stats, with the period in which it was valid."""
     return history.catalog_history(TableStore(spark, data_dir).read(RAW_POKEMON))
+
+
+def entity_abilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bridge between entities and abilities, and which side of the catalog lists each link."""
+    warehouse = Warehouse.at(spark, data_dir)
+    return abilities.entity_abilities(warehouse.current_pokemon, warehouse.current_abilities)

@@ -1,12 +1,14 @@
 """How the models depend on each other and on the raw tables."""
 
 from collections.abc import Iterable
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tierlens.plans import intermediate, marts, staging
+from tierlens.scratch import materialize
+from tierlens.session import run_together
 from tierlens.sources import tables
 from tierlens.sources.snapshots import shred_moves
 from tierlens.sources.store import TableStore
@@ -23,6 +25,8 @@ STAGING_MODELS = (
     "stage_movesets",
     "stage_sets",
 )
+# The large deduplicated models that several others are built on.
+SHARED_STAGING = ("stage_usage", "stage_teammates")
 INTERMEDIATE_MODELS = ("movepool", "type_matchups", "usage_trends", "teammate_pairs")
 MODELS = (*STAGING_MODELS, *INTERMEDIATE_MODELS, *(mart.name for mart in marts.MARTS))
 
@@ -55,6 +59,24 @@ class Warehouse:
         for name in names:
             self.model(name).createOrReplaceTempView(name)
 
+    def store_staged(self, *names: str) -> Self:
+        """Compute these staging models once, for a run in which several models read them. Call it before those."""
+        stored = run_together(self.raw.spark, (partial(materialize, self.model(name)) for name in names))
+        vars(self).update(zip(names, stored, strict=True))
+        return self
+
+    def entities_named(self, names: DataFrame) -> DataFrame:
+        """At least the rows of ``dim_pokemon`` with these names, without deriving all others."""
+        if self._is_stored(marts.DIM_POKEMON):
+            return self.dim_pokemon
+        return marts.dim_pokemon(staging.stage_pokemon(self._current(tables.RAW_POKEMON, names)))
+
+    def moves_named(self, names: DataFrame) -> DataFrame:
+        """At least the rows of ``dim_moves`` with these names, without deriving all others."""
+        if self._is_stored(marts.DIM_MOVES):
+            return self.dim_moves
+        return marts.dim_moves(staging.stage_moves(self._current(tables.RAW_MOVES, names)))
+
     @cached_property
     def stage_pokemon(self) -> DataFrame:
         return staging.stage_pokemon(self.raw.read(tables.RAW_POKEMON))
@@ -96,6 +118,16 @@ class Warehouse:
         """One staged entity per id."""
         return staging.stage_pokemon(self._current(tables.RAW_POKEMON))
 
+    @cached_property
+    def current_abilities(self) -> DataFrame:
+        """One staged ability per id."""
+        return staging.stage_abilities(self._current(tables.RAW_ABILITIES))
+
+    @cached_property
+    def current_types(self) -> DataFrame:
+        """One staged type per id."""
+        return staging.stage_types(self._current(tables.RAW_TYPES))
+
     @cached_property
     def current_evolutions(self) -> DataFrame:
         """One staged evolution chain per id."""
@@ -124,7 +156,7 @@ class Warehouse:
 
     @cached_property
     def type_matchups(self) -> DataFrame:
-        return intermediate.type_matchups(staging.stage_types(self._current(tables.RAW_TYPES)))
+        return intermediate.type_matchups(self.current_types)
 
     @cached_property
     def usage_trends(self) -> DataFrame:
@@ -170,7 +202,7 @@ class Warehouse:
             case marts.DIM_MOVES:
                 return marts.dim_moves(staging.stage_moves(self._current(tables.RAW_MOVES)))
             case marts.DIM_ABILITIES:
-                return marts.dim_abilities(staging.stage_abilities(self._current(tables.RAW_ABILITIES)))
+                return marts.dim_abilities(self.current_abilities)
             case marts.DIM_TIERS:
                 return marts.dim_tiers(self._raw_usage)
             case marts.DIM_MONTHS:
@@ -192,5 +224,6 @@ class Warehouse:
     def _mart(self, mart: Table) -> DataFrame:
         return self.built.read(mart) if self._is_stored(mart) else self.derive(mart)
 
-    def _current(self, table: Table) -> DataFrame:
-        return staging.current_documents(self.raw.read(table))
+    def _current(self, table: Table, names: DataFrame | None = None) -> DataFrame:
+        raw = self.raw.read(table)
+        return staging.current_documents(raw if names is None else staging.documents_ever_named(raw, names))

@@ -6,8 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierlens.plans.warehouse import Warehouse
-from tierlens.quality import audits, checks, report, rules
+from tierlens.plans.warehouse import SHARED_STAGING, Warehouse
+from tierlens.quality import audits, catalog, checks, report, rules
 from tierlens.sources import tables
 from tierlens.sources.store import TableStore
 
@@ -19,7 +19,7 @@ def quality_report_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report_intermediate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The declared checks on the four intermediate models, with each model's size."""
-    return _report(spark, data_dir, rules.INTERMEDIATE)
+    return _report(spark, data_dir, rules.INTERMEDIATE, "stage_usage")
 
 
 def quality_report_marts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +29,7 @@ def quality_report_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The declared checks on all twenty models, with each model's size."""
-    return _report(spark, data_dir, rules.ALL)
+    return _report(spark, data_dir, rules.ALL, *SHARED_STAGING)
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,8 +108,20 @@ def move_legality(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.move_legality(warehouse.move_usage, warehouse.dim_pokemon, warehouse.dim_moves, warehouse.movepool)
 
 
-def _report(spark: SparkSession, data_dir: str, expectations: Iterable[rules.Expectations]) -> DataFrame:
-    return report.quality_report(spark, Warehouse.at(spark, data_dir).model, expectations).as_dataframe(spark)
+def type_chart_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The damage that each type says it deals beside what each defender says it takes."""
+    return catalog.type_chart_audit(Warehouse.at(spark, data_dir).current_types)
+
+
+def catalog_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields and JSON types of every catalog load, and which of them no earlier load had."""
+    store = TableStore(spark, data_dir)
+    return catalog.schema_drift({table.name: store.read(table) for table in tables.CATALOG_TABLES})
+
+
+def _report(spark: SparkSession, data_dir: str, expectations: Iterable[rules.Expectations], *shared: str) -> DataFrame:
+    warehouse = Warehouse.at(spark, data_dir).store_staged(*shared)
+    return report.quality_report(spark, warehouse.model, expectations).as_dataframe(spark)
 
 
 def _combine(violations: dict[tuple[str, str], DataFrame]) -> DataFrame:

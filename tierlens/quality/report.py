@@ -1,7 +1,8 @@
 """Evaluating all checks of a model in one pass over it.
 
-Each row emits *evidence* for the checks it matters to: a check's number and a value. A single aggregation counts the
-evidence, after which a check's failures follow from its counts alone. The models are checked side by side.
+Each row emits *evidence* for the checks it matters to: a check's number and a value. All not-null checks share one
+value, a bit per column. A single aggregation counts the evidence, after which a check's failures follow from its counts
+alone. The models are checked side by side.
 """
 
 import logging
@@ -22,7 +23,7 @@ logger = logging.getLogger(__name__)
 ModelByName = Callable[[str], DataFrame]
 
 # What each kind of check counts among its evidence as failures.
-_FAILURES = {"not_null": "rows", "unique": "repeated_values", "accepted_values": "values", "relationships": "rows"}
+_FAILURES = {"unique": "repeated_values", "accepted_values": "values", "relationships": "rows"}
 
 
 class CheckResult(NamedTuple):
@@ -76,23 +77,17 @@ def quality_report(spark: SparkSession, model: ModelByName, expectations: Iterab
 
 
 def _check_model(model: ModelByName, expected: Expectations) -> list[CheckResult]:
-    checks = list(_checks_of(expected))
-    tallies = {row.check: row for row in _tally(model, expected.model, checks).collect()}
-
-    def count(number: int, measure: str) -> int:
-        return tallies[number][measure] if number in tallies else 0
-
-    model_rows = count(len(checks), "rows")
-    return [
-        CheckResult(expected.model, check.column, check.kind, count(number, _FAILURES[check.kind]), model_rows)
-        for number, check in enumerate(checks)
-    ]
+    required, checks = (*expected.keys, *expected.not_null), list(_value_checks(expected))
+    tallies = {row.check: row.asDict() for row in _tally(model, expected.model, required, checks).collect()}
+    nulls = tallies.get(len(checks), {})
+    failures = [(column, "not_null", nulls.get(f"null_{place}", 0)) for place, column in enumerate(required)]
+    for number, check in enumerate(checks):
+        failures.append((check.column, check.kind, tallies.get(number, {}).get(_FAILURES[check.kind], 0)))
+    return [CheckResult(expected.model, *found, nulls.get("rows", 0)) for found in failures]
 
 
-def _checks_of(expected: Expectations) -> Iterator[_Check]:
-    """Each check with the value that a row gives as evidence; null if it gives none."""
-    for column in (*expected.keys, *expected.not_null):
-        yield _Check(column, "not_null", F.expr(f"if(`{column}` IS NULL, '', NULL)"))
+def _value_checks(expected: Expectations) -> Iterator[_Check]:
+    """Each check that needs distinct values, with the value that a row gives as evidence; null if it gives none."""
     for column in expected.keys:
         yield _Check(column, "unique", _as_text(column))
     for column, accepted in expected.accepted_values.items():
@@ -101,21 +96,25 @@ def _checks_of(expected: Expectations) -> Iterator[_Check]:
         yield _Check(column, "relationships", _as_text(column), parent)
 
 
-def _tally(model: ModelByName, name: str, checks: Sequence[_Check]) -> DataFrame:
-    """At most one row of counts per check. One more, to which every row gives evidence, counts the model."""
-    values = F.posexplode(F.array(*(check.evidence for check in checks), F.lit(""))).alias("check", "value")
-    evidence = model(name).select(values, F.lit(False).alias("is_parent"))
+def _tally(model: ModelByName, name: str, required: Sequence[str], checks: Sequence[_Check]) -> DataFrame:
+    """At most one row of counts per check, and one more that counts the model's rows and each column's nulls."""
+    null_bits = " + ".join(["0", *(f"if(`{column}` IS NULL, {1 << bit}, 0)" for bit, column in enumerate(required))])
+    values = F.array(*(check.evidence for check in checks), F.expr(f"string({null_bits})"))
+    evidence = model(name).select(F.posexplode(values).alias("check", "value"), F.lit(False).alias("is_parent"))
     for number, check in enumerate(checks):
         if check.parent:
             parent, column = check.parent
             evidence = evidence.union(model(parent).select(F.lit(number), _as_text(column), F.lit(True)))
+    counts = ["sum(rows) AS rows", "count(*) AS values", "count_if(rows > 1) AS repeated_values"]
+    for bit in range(len(required)):
+        counts.append(f"sum(if(check = {len(checks)}, rows * getbit(bigint(value), {bit}), 0)) AS null_{bit}")
     return (
         evidence.where("value IS NOT NULL")
         .groupBy("check", "value")
         .agg(F.expr("count(*) AS rows"), F.expr("max(is_parent) AS has_parent"))
         .where("NOT has_parent")
         .groupBy("check")
-        .agg(F.expr("sum(rows) AS rows"), F.expr("count(*) AS values"), F.expr("count_if(rows > 1) AS repeated_values"))
+        .agg(*map(F.expr, counts))
     )
 
 

@@ -26,6 +26,17 @@ def judge_responses(responses: DataFrame) -> DataFrame:
     return last_responses(responses).select("source_url", "http_status", "payload", loaded_if(is_good).alias("outcome"))
 
 
+def page_responses(responses: DataFrame) -> DataFrame:
+    """The attempts that can be list pages. A resource's URL ends in a slash and has no query."""
+    return responses.where(F.col("url").contains("?") | ~F.col("url").endswith("/"))
+
+
+def judge_mentions(stubs: DataFrame, responses: DataFrame) -> DataFrame:
+    """Add the judged response to each stub. The bodies of URLs that no stub lists are neither sorted nor parsed."""
+    listed = stubs.selectExpr("source_url AS url")
+    return with_responses(stubs, judge_responses(lookup(responses, listed, ["url"], "left_semi")))
+
+
 def landed_pages(judged: DataFrame) -> DataFrame:
     """All list pages of the known endpoints, whether or not another page links to them."""
     return _with_endpoint(judged.where(F.col("source_url").contains("?")))
