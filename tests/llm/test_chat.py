@@ -15,7 +15,8 @@ TURNS = "conv_id long, turn long, role string, text string"
 def expected_audit(turns):
     """The audit's columns but for the formatted length, worked out from the turns themselves."""
     for conv_id in {row[0] for row in turns}:
-        own = sorted((turn is None, turn, role or "", text or "") for conv, turn, role, text in turns if conv == conv_id)
+        rows = (row for row in turns if row[0] == conv_id)
+        own = sorted((turn is None, turn, role or "", text or "") for _, turn, role, text in rows)
         whole = "".join(f"{role}\n{text}\n" for *_, role, text in own).encode()
         loss = "".join(text for *_, role, text in own if role == "assistant")
         yield conv_id, len(own), hashlib.sha256(whole).hexdigest(), len(loss), hashlib.sha256(loss.encode()).hexdigest()

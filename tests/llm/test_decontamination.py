@@ -78,9 +78,9 @@ def test_empty_tables(spark):
 def test_generated_documents(spark, data_root):
     folder = data_root / "sf0.01"
     rows = brute_force(generated(folder), generated(folder, "benchmark", ("item_id", "text")))
-    expected = [
-        (doc_id, size, len(hit), len(items), hashlib.sha256(",".join(sorted(map(str, items))).encode()).hexdigest(), leaks)
-        for doc_id, size, hit, items, leaks in rows
-    ]
+    expected = []
+    for doc_id, size, hit, items, leaks in rows:
+        digest = hashlib.sha256(",".join(sorted(map(str, items))).encode()).hexdigest()
+        expected.append((doc_id, size, len(hit), len(items), digest, leaks))
     assert any(leaks for *_, leaks in expected)
     same_rows(queries.benchmark_contamination(spark, str(folder)), expected)

@@ -28,7 +28,8 @@ def test_few_labels_are_enough_to_keep_good_documents(spark, data_root):
 
 def test_equal_weights_give_a_sample_of_exactly_k_that_follows_the_seed(spark):
     documents, labels = frame(spark, [(number, "all alike") for number in range(400)]), labels_of(spark, [(1, 1)])
-    first, again, other = ({row.doc_id for row in keep_resampled(documents, labels, 100, seed=seed).collect()} for seed in (0, 0, 1))
+    samples = (keep_resampled(documents, labels, 100, seed=seed) for seed in (0, 0, 1))
+    first, again, other = ({row.doc_id for row in sample.collect()} for sample in samples)
     assert first == again and len(first) == len(other) == 100
     assert 10 < len(first & other) < 45
 

@@ -38,7 +38,9 @@ def test_sketches_merge_into_the_sketch_of_the_union():
     assert not empty.any()
 
 
-@pytest.mark.parametrize("other, similarity", [((0, 1000), 1), ((0, 800), 0.8), ((500, 1500), 1 / 3), ((1000, 1100), 0)])
+@pytest.mark.parametrize(
+    "other, similarity", [((0, 1000), 1), ((0, 800), 0.8), ((500, 1500), 1 / 3), ((1000, 1100), 0)]
+)
 def test_likelihood_recovers_the_similarity(other, similarity):
     sketches = sketch_of((0, 1000), other)
     estimate = setsketch.JointEstimate(sketches[:1], sketches[1:], np.array([1000]), np.diff(other))

@@ -63,6 +63,7 @@ def test_generated_documents_without_a_shuffle_or_python(spark, data_root):
     plan = verdicts._jdf.queryExecution().executedPlan().toString()
     assert not any(node in plan for node in ("Exchange", "Python", "Arrow", "Generate"))
     quality = dict(generated(folder, "labels", ("doc_id", "quality")))
-    agreed = [row.kept == quality[row.doc_id] for row in verdicts.where("n_words >= 50").collect() if row.doc_id in quality]
+    long_enough = verdicts.where("n_words >= 50").collect()
+    agreed = [row.kept == quality[row.doc_id] for row in long_enough if row.doc_id in quality]
     assert sum(agreed) > 0.95 * len(agreed)
     assert verdicts.where("kept AND base_failed").isEmpty()

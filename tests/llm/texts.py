@@ -69,7 +69,8 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 
 def generated(folder: Path, table: str = "documents", columns: tuple[str, ...] = ("doc_id", "text")) -> list[tuple]:
     """The rows of a generated table."""
-    return [tuple(row.values()) for row in pq.read_table(folder / f"{table}.parquet", columns=list(columns)).to_pylist()]
+    rows = pq.read_table(folder / f"{table}.parquet", columns=list(columns)).to_pylist()
+    return [tuple(row.values()) for row in rows]
 
 
 def place(doc_id: int | None) -> float:

@@ -97,7 +97,7 @@ def _search(documents: DataFrame, benchmark: DataFrame, overlap: Overlap) -> tup
 
 
 def _windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
-    """The distinct windows: their ``words``, ``shingles`` of ``width`` words, how many are ``needed``, and their items."""
+    """Each distinct window's ``words``, its ``shingles`` of ``width`` words, the number ``needed``, and its items."""
     items = benchmark.select("item_id", utf8("text").alias("text"))
     schema = f"item_id {dict(items.dtypes)['item_id']}, words array<binary>, shingles array<long>"
     windows = map_texts(items, partial(_cut_windows, overlap), schema)
@@ -165,7 +165,8 @@ def _probe(bloom: Broadcast, widths: list[int], window: int, batch: pa.RecordBat
     offsets = words.hashes.offsets.tolist()
     probes: list[tuple] = [(row, None, None, None, None) for row in range(batch.num_rows)]
     for places, hashes in _passing_shingles(bloom.value, widths, words):
-        for row, at, shingle in zip(words.hashes.rows_at(places).tolist(), places.tolist(), hashes.tolist(), strict=True):
+        owners = words.hashes.rows_at(places)
+        for row, at, shingle in zip(owners.tolist(), places.tolist(), hashes.tolist(), strict=True):
             first, stop = max(offsets[row], at - window + 1), min(offsets[row + 1], at + window)
             probes.append((row, shingle, at - offsets[row], at - first, words.between(first, stop)))
     rows, *columns = map(list, zip(*probes, strict=True))

@@ -24,7 +24,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierlens.llm.arrays import Ragged, Words, changes, flatten, spelling, window_hashes
-from tierlens.llm.corpus import DOCUMENT, doc_id, keyed, map_batches, map_texts, store, with_findings, with_texts
+from tierlens.llm.corpus import (
+    DOCUMENT,
+    doc_id,
+    keyed,
+    map_batches,
+    map_texts,
+    slices,
+    store,
+    with_findings,
+    with_texts,
+)
 from tierlens.llm.setsketch import JointEstimate, sketch
 from tierlens.operators.graphs.grouping import connected_components, in_both_directions
 from tierlens.operators.joins import every_slice, lookup, one_slice
@@ -66,7 +76,7 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     """For each row: ``doc_id``, ``n_shingles``, the least id it is linked to as ``component_id``, and ``kept``.
 
     Words are separated by ASCII white space, with A-Z lower-cased. A text shorter than a shingle is one shingle, and a
-    null or wordless text is linked with nothing. Repeated rows get the same answer, and a null id counts as the greatest.
+    null or wordless text is linked with nothing. Repeated rows get the same answer, and a null id comes last.
     """
     groups = _groups(documents, similarity)
     return groups.select(doc_id().alias("doc_id"), "n_shingles", doc_id("first").alias("component_id"), "kept")
@@ -82,7 +92,8 @@ def _groups(documents: DataFrame, similarity: Similarity) -> DataFrame:
     texts = keyed(documents)
     schema = "doc long, key long, digest binary, n_shingles long, bands array<long>"
     rows = store(map_texts(texts, partial(_sketch_texts, similarity), schema))
-    first = rows.where("n_shingles > 0").groupBy("digest").agg(F.expr("min(struct(doc, key, n_shingles, bands)) AS row"))
+    equal_sets = rows.where("n_shingles > 0").groupBy("digest")
+    first = equal_sets.agg(F.expr("min(struct(doc, key, n_shingles, bands)) AS row"))
     nodes = store(first.select("digest", "row.*", F.monotonically_increasing_id().alias("node")))
     labelled = store(_with_component(nodes.select("node", "digest", "doc"), _components(nodes, texts, similarity)))
     release(nodes)
@@ -162,7 +173,7 @@ def _links(tiles: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFra
 
 def _per_tile(members: DataFrame, function: Callable[[list[dict]], Iterable[tuple]], schema: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        rows = (row for batch in batches for at in range(0, len(batch), 256) for row in batch[at : at + 256].to_pylist())
+        rows = (row for batch in slices(batches, "registers") for row in batch.to_pylist())
         results = (result for _, tile in groupby(rows, itemgetter("tile")) for result in function(list(tile)))
         while some := list(islice(results, 10_000)):
             yield list(zip(*some, strict=True))

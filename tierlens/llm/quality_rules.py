@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierlens.llm.corpus import unpack
+from tierlens.operators.columns import let
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
@@ -71,7 +72,7 @@ def apply_rules(
         failed = F.array_compact(F.array(*(F.when(~_holds(rule, counts), rule.measure) for rule in rules)))
         return F.struct(counts.alias("counts"), failed.cast("array<string>").alias("failed"))
 
-    verdict = _let(_counts(F.coalesce("text", F.lit("")), stop_words), judge)
+    verdict = let(_counts(F.coalesce("text", F.lit("")), stop_words), judge)
     judged = documents.select(F.struct("*").alias("row"), verdict.alias("verdict"))
     failed = F.col("verdict.failed")
     return unpack(judged, counts=F.col("verdict.counts"), failed_rules=failed, kept=F.size(failed) == 0)
@@ -105,7 +106,7 @@ def _counts(text: Column, stop_words: Collection[str]) -> Column:
 
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     words = F.regexp_extract_all(text, F.lit(WORD), 0)
-    return _let(words, lambda words: _let(lines, lambda lines: count(words, lines)))
+    return let(words, lambda words: let(lines, lambda lines: count(words, lines)))
 
 
 def _casings(words: Collection[str]) -> list[str]:
@@ -127,9 +128,4 @@ def _words_in_repeated_triples(words: Column) -> Column:
         return F.struct(F.concat_ws(" ", words[at], words[at + 1], words[at + 2]).alias("words"), at.alias("at"))
 
     triples = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - 3), triple_at))
-    return F.when(F.size(words) > 3, _let(triples, covered)).otherwise(0)
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once for ``body``. Written out inside a lambda, it would be computed again for each element."""
-    return F.transform(F.array(value), body)[0]
+    return F.when(F.size(words) > 3, let(triples, covered)).otherwise(0)

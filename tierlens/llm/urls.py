@@ -64,7 +64,7 @@ class UrlClassifier:
 def judge_urls(
     pages: DataFrame, classifier: UrlClassifier, rules: Sequence[UrlRule] = (), threshold: float = 0.5
 ) -> DataFrame:
-    """Add ``host``, ``path``, the deciding ``rule`` or null, the ``verdict`` and ``block_probability`` for each ``url``.
+    """Add ``host``, ``path``, the deciding ``rule`` or null, ``verdict`` and ``block_probability`` to each ``url``.
 
     The host runs from the first ``://`` to ``/``, ``?`` or ``#``, with A-Z lower-cased, and the path on to ``?`` or
     ``#``. Both are empty for a null or a URL without ``://``. The longest rule that fits decides, and of equally long
@@ -96,7 +96,7 @@ def _with_features(rows: DataFrame) -> DataFrame:
 
 
 def _grams(part: str, size: int) -> Column:
-    """The overlapping n-grams of the host or the path, with its ends marked, each tagged with the part it comes from."""
+    """The overlapping n-grams of the host or the path, with its ends marked, each tagged with its part."""
     marked = F.concat(F.lit("^"), F.lower(part), F.lit("$"))
     grams = F.regexp_extract_all(marked, F.lit(f"(?s)(?=(.{{{size}}}))."), 1)
     return F.transform(grams, lambda gram: F.concat(F.lit(part[0]), gram))
