@@ -3,7 +3,8 @@ models via importance resampling", 2023).
 
 Two generative models give each hashed n-gram a probability, one for the target text and one for the whole corpus. A
 document's log weight is the log ratio of its likelihoods. Adding Gumbel noise and keeping the top ``k`` samples
-documents without replacement in proportion to their weights.
+documents without replacement in proportion to their weights. The method compares examples of equal length, so a longer
+document gets the mean log weight of its stretches of that length. Otherwise length would outweigh quality.
 
 The n-grams are single words and pairs, both as written and as *shapes*. Shapes keep shouting, symbol noise and
 stuttering visible however many distinct words share a bucket.
@@ -25,6 +26,7 @@ AS_WRITTEN = spelling()
 BUCKET_BITS = 13
 VIEWS = ("word", "shape")
 FEATURES = len(VIEWS) << BUCKET_BITS
+EXAMPLE_WORDS = 128
 MAX_LABELS = 200_000
 
 # Spark numbers the rows of a partition in the low 33 bits of a monotonically increasing id.
@@ -115,8 +117,9 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
 
 def _weigh(log_ratios: np.ndarray, batch: pa.RecordBatch) -> list:
     features, offsets = _features(batch["text"])
-    weights = sums(log_ratios[features].sum(axis=0), offsets)
-    return [batch["doc"], batch["key"], batch["is_target"], np.diff(offsets), weights]
+    n_words = np.diff(offsets)
+    weights = sums(log_ratios[features].sum(axis=0), offsets) / np.maximum(n_words / EXAMPLE_WORDS, 1)
+    return [batch["doc"], batch["key"], batch["is_target"], n_words, weights]
 
 
 def _features(texts: pa.Array) -> Ragged:
