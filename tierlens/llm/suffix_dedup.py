@@ -5,7 +5,7 @@ of their first ``min_length`` bytes, their *anchor*, so that any two which match
 
 1. Texts are cut into *segments*, runs of suffixes with one anchor. Only coordinates and hashes are shuffled, and a
    segment whose anchor is seen once in the corpus is done.
-2. Identical segments are folded into their first occurrence, however many there are.
+2. Identical segments are folded into their first occurrence, inside each task and then across the corpus.
 3. The bytes of the others are fetched, and tasks sort their suffixes. The previous and the next smaller position in
    suffix order give each suffix its longest earlier match (Crochemore and Ilie, 2008).
 4. The segments of an anchor that has too many suffixes for a task go round again with longer anchors. In the last
@@ -41,6 +41,7 @@ from tierlens.scratch import release
 PIECE_BYTES = 1 << 18
 CACHED_BYTES = 1 << 15
 SUFFIXES_PER_BLOCK = 16_384
+REMEMBERED_SEGMENTS = 200_000
 SEGMENT = ["anchor", "digest_high", "digest_low"]
 SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
@@ -63,7 +64,7 @@ def remove_repeated_bytes(
 
 
 def suffix_array(data: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Order the suffixes at ``starts`` by their first ``depth`` bytes, and give what each shares with the one before."""
+    """Order the suffixes at ``starts`` by their first ``depth`` bytes, with what each shares with the one before."""
     heads = sliding_window_view(data, depth)[starts]
     order = np.argsort(heads.view(f"V{depth}").ravel(), kind="stable")
     shared = np.zeros(len(order), np.int64)
@@ -116,25 +117,27 @@ def _repeated_spans(texts: DataFrame, length: int, keep_first: bool, suffixes_pe
 
 
 def _shared_segments(pieces: DataFrame, length: int, reach: int) -> DataFrame:
+    """The segments whose anchor is seen twice. One that its own task found to be a later copy ``is_settled``."""
     schema = ", ".join(f"{name} long" for name in (*DOCUMENT, "piece", "start", "windows", "sightings", *SEGMENT))
-    cut = partial(_cut_segments, length, reach)
-    segments = store(map_batches(pieces, lambda batches: map(cut, slices(batches, size=CACHED_BYTES)), schema))
-    repeated = segments.groupBy("anchor").agg(F.sum("sightings").alias("seen")).where("seen > 1")
-    shared = store(lookup(segments, repeated, ["anchor"], "left_semi"))
+    segments = store(map_batches(pieces, partial(_cut_segments, length, reach), f"{schema}, is_settled boolean"))
+    unsettled = segments.where("NOT is_settled")
+    repeated = unsettled.groupBy("anchor").agg(F.sum("sightings").alias("seen")).where("seen > 1")
+    shared = store(lookup(unsettled, repeated, ["anchor"], "left_semi").unionByName(segments.where("is_settled")))
     release(segments)
     return shared
 
 
 def _fold_identical(segments: DataFrame) -> DataFrame:
     first = F.expr("min(struct(doc, key, start, piece, windows, sightings)) AS first")
-    return segments.groupBy(SEGMENT).agg(first, F.count("*").alias("copies"))
+    return segments.where("NOT is_settled").groupBy(SEGMENT).agg(first, F.count("*").alias("copies"))
 
 
 def _identical_copies(segments: DataFrame, distinct: DataFrame, keep_first: bool) -> DataFrame:
-    copies = lookup(segments, distinct.where("copies > 1"), SEGMENT, "inner")
+    copies = lookup(segments.where("NOT is_settled"), distinct.where("copies > 1"), SEGMENT, "inner")
     if keep_first:
         copies = copies.where("NOT (doc <=> first.doc AND key <=> first.key AND start <=> first.start)")
-    return copies.select(*DOCUMENT, "start", "windows")
+    span = [*DOCUMENT, "start", "windows"]
+    return copies.select(span).union(segments.where("is_settled").select(span))
 
 
 def _fetch_contested(distinct: DataFrame, pieces: DataFrame, length: int) -> DataFrame:
@@ -156,15 +159,28 @@ def _match_suffixes(segments: DataFrame, length: int, keep_first: bool) -> DataF
     return map_batches(by_anchor, lambda batches: map(match, _blocks(batches)), schema)
 
 
-def _cut_segments(length: int, reach: int, batch: pa.RecordBatch) -> list[np.ndarray]:
-    texts = flatten(batch["text"])
-    found = minimizer_segments(Ragged(texts.values + GOLDEN, texts.offsets), length, reach)
-    firsts, data = texts.offsets[found.rows] + found.starts, texts.values.data
-    ranges = zip(firsts.tolist(), (firsts + found.windows + length - 1).tolist(), strict=True)
-    digests = np.frombuffer(b"".join(xxhash.xxh3_128_digest(data[first:end]) for first, end in ranges), np.int64)
-    doc, key, piece = (batch[name].to_numpy()[found.rows] for name in (*DOCUMENT, "piece"))
-    hashes = (found.anchors, digests[0::2], digests[1::2])
-    return [doc, key, piece, piece + found.starts, found.windows, found.sightings, *hashes]
+def _cut_segments(length: int, reach: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    seen: dict[bytes, tuple] = {}
+
+    def is_settled(digest: bytes, *place: int) -> bool:
+        """Two occurrences of a segment are passed on, to show that it repeats. Any after those need no shuffle."""
+        if (second := seen.get(digest)) and place > second:
+            return True
+        seen[digest] = () if second is None else place
+        return False
+
+    for batch in slices(batches, size=CACHED_BYTES):
+        if len(seen) > REMEMBERED_SEGMENTS:
+            seen.clear()
+        texts = flatten(batch["text"])
+        found = minimizer_segments(Ragged(texts.values + GOLDEN, texts.offsets), length, reach)
+        firsts, data = texts.offsets[found.rows] + found.starts, texts.values.data
+        ranges = zip(firsts.tolist(), (firsts + found.windows + length - 1).tolist(), strict=True)
+        digests = [xxhash.xxh3_128_digest(data[first:end]) for first, end in ranges]
+        doc, key, piece = (batch[name].to_numpy()[found.rows] for name in (*DOCUMENT, "piece"))
+        start, halves = piece + found.starts, np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T
+        settled = list(map(is_settled, digests, doc.tolist(), key.tolist(), start.tolist()))
+        yield [doc, key, piece, start, found.windows, found.sightings, found.anchors, *halves, settled]
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
