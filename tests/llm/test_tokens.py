@@ -95,6 +95,12 @@ def test_other_kinds_of_tokenizer_are_refused(spark, tmp_path):
         share_vocabulary(spark, tmp_path / "other.json")
 
 
+def test_merges_out_of_order_are_refused(spark):
+    tables = share_vocabulary(spark, tokenizer_file(BYTE_TOKENIZER)).value
+    with pytest.raises(ValueError, match="ranks a merge"):
+        Vocabulary(**tables | {"merges": tables["merges"][::-1]})
+
+
 @pytest.mark.parametrize("function", [bpe.encode, count_tokens])
 def test_empty_table(spark, function):
     assert function(frame(spark, []), tokenizer_file(BYTE_TOKENIZER)).collect() == []

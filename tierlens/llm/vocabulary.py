@@ -48,7 +48,7 @@ def share_vocabulary(spark: SparkSession, path: str | Path) -> Broadcast:
     pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
     tables = {
         "ids": ids,
-        "merges": np.array([(ids[left], ids[right], ids[left + right]) for left, right in pairs], np.int32),
+        "merges": np.array([(ids[left], ids[right], ids[left + right]) for left, right in pairs]).reshape(-1, 3),
         "suffix": model.get("end_of_word_suffix"),
         "specials": {token["content"]: token["id"] for token in added},
         "splitter": json.dumps(file | {"added_tokens": [], "model": model | {"vocab": {}, "merges": []}}),
@@ -71,11 +71,15 @@ class Vocabulary:
         self._rank, self._left, self._right = ([-1] * self.size for _ in range(3))
         spellings = {number: self._spell(token) for token, number in ids.items()}
         reachable = {number for number, token in spellings.items() if len(token) == 1}
+        if len(reachable) < (512 if suffix else 256):
+            raise ValueError("The vocabulary lacks a token for some byte.")
         for rank, (left, right, merged) in enumerate(merges.tolist()):
             if {left, right} <= reachable and self.stay_apart(left, right):
                 reachable.add(merged)
                 self._rank[merged], self._left[merged], self._right[merged] = rank, left, right
                 self._rank_of_pair[left * self.size + right] = rank
+        if (np.array(self._rank)[merges[:, :2]].max(axis=1) > np.arange(len(merges))).any():
+            raise ValueError("The vocabulary ranks a merge before one that makes its parts.")
         tokens = {spellings[number]: number for number in reachable}
         self.open_prefixes = {token[:length] for token in tokens for length in range(1, len(token))}
         self.prefixes = dict.fromkeys(self.open_prefixes, NO_TOKEN) | tokens
