@@ -1,9 +1,14 @@
+import json
 from collections import Counter
 
+import pyarrow.parquet as pq
+
 from tests.samples import battle_type, document, edge, entity, frame, move, snapshot, species, usage, write_tables
 from tierlens import Warehouse
 from tierlens.quality import rules
+from tierlens.quality.queries import catalog_schema_drift
 from tierlens.quality.report import quality_report
+from tierlens.sources.tables import CATALOG_TABLES
 
 
 def test_clean_tables_pass_all_declared_checks(spark, tmp_path):
@@ -41,3 +46,26 @@ def test_each_kind_of_check_counts_its_own_violations(spark):
         "relationships": 4,
     }
     assert {result.model_rows for result in report.results} == {9}
+
+
+def test_schema_drift_sees_every_value_that_pythons_parser_does(spark, data_root):
+    names = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
+
+    def shapes(value, path):
+        yield path, names.get(type(value), "number")
+        if isinstance(value, dict):
+            for key, member in value.items():
+                yield from shapes(member, f"{path}.{key}")
+        elif isinstance(value, list):
+            for element in value:
+                yield from shapes(element, f"{path}[]")
+
+    expected = Counter(
+        (table.name, *shape)
+        for table in CATALOG_TABLES
+        for payload in pq.read_table(data_root / "sf0.01" / f"{table.name}.parquet")["payload"].to_pylist()
+        for shape in shapes(json.loads(payload), "$")
+    )
+    drift = catalog_schema_drift(spark, str(data_root / "sf0.01"))
+    found = drift.groupBy("raw_table", "path", "json_type").sum("occurrences").collect()
+    assert {row[:3]: row[3] for row in found} == expected

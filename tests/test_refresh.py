@@ -9,6 +9,7 @@ from tierlens import Warehouse, crosscheck
 from tierlens.jobs import maintenance, queries
 from tierlens.jobs.build import build_marts
 from tierlens.jobs.refresh import QUALITY_RESULTS, refresh
+from tierlens.jobs.relink import refresh_catalog
 from tierlens.plans.marts import MARTS
 from tierlens.registry import named_queries
 from tierlens.sources import tables
@@ -81,6 +82,16 @@ def test_a_failed_rebuild_leaves_the_old_fact_and_a_retry_completes_it(spark, tm
     assert rows(drill.where("mart LIKE 'fct%'")) == [("fct_moveset", 2, 2, 2, 2, 4, 4), ("fct_usage", 1, 1, 2, 2, 2, 2)]
 
 
+def test_a_catalog_refresh_equals_a_rebuild_and_a_second_changes_nothing(spark, data_root, store):
+    landing = TableStore(spark, str(data_root / "sf0.001"))
+    maintenance.copy_tables(landing, store)
+    build_marts(store, store)
+    assert not refresh_catalog(landing, store, DEFAULT_RUN_TIME).changes.isEmpty()
+    for mart in MARTS:
+        assert rows(store.read(mart)) == rows(Warehouse(store).derive(mart))
+    assert refresh_catalog(landing, store, day(200)).changes.isEmpty()
+
+
 def test_compaction_changes_no_model_and_is_complete(spark, landing, store):
     maintenance.compact_snapshot_tables(landing, store)
     for model in ("stage_usage", "stage_teammates", "stage_movesets"):

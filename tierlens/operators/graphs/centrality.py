@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierlens.operators.joins import every_slice, lookup, one_slice
-from tierlens.scratch import materialize, materialize_measured
+from tierlens.scratch import materialize, materialize_measured, release
 
 LINKS_PER_PARTITION = 250_000
 LINKS_PER_SLICE = 50_000
@@ -39,13 +39,19 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
     # The links are shuffled and sorted once for all steps. Cached partitions are never merged, so they are sized here.
     shares = _link_shares(links, scores).repartition(math.ceil(totals["links"] / LINKS_PER_PARTITION), *_SLICE)
     shares = shares.sortWithinPartitions(*_SLICE).persist()
+    first = scores
     try:
         while totals.get("change", math.inf) > settled:
+            earlier = scores
             for _ in range(STEPS_PER_WRITE):
                 scores = _pass_on_scores(shares, scores, damping, totals["restart"])
             scores, totals = materialize_measured(scores, change=F.max(F.abs(1 - F.col("previous") / score)), **mass)
+            # The first scores stay to the end, since a lost partition of the shares is computed from them again.
+            if earlier is not first:
+                release(earlier)
     finally:
         shares.unpersist()
+    release(links, first)
     return scores.select("node", (score / totals["total"]).alias("score"), "out_links")
 
 

@@ -27,8 +27,10 @@ def judge_responses(responses: DataFrame) -> DataFrame:
 
 
 def page_responses(responses: DataFrame) -> DataFrame:
-    """The attempts that can be list pages. A resource's URL ends in a slash and has no query."""
-    return responses.where(F.col("url").contains("?") | ~F.col("url").endswith("/"))
+    """The attempts without the bodies that no walk needs: those of resources, unless they may spell a ``next`` link."""
+    is_resource = F.col("url").endswith("/") & ~F.col("url").contains("?")
+    may_link = F.col("body").contains('"next"') | F.col("body").rlike(r"\\u00[67]")
+    return responses.withColumn("body", F.when(~is_resource | may_link, F.col("body")))
 
 
 def judge_mentions(stubs: DataFrame, responses: DataFrame) -> DataFrame:
