@@ -4,6 +4,8 @@ Each stage takes the documents that the one before it kept. Its result is writte
 folder and read again, so a lost executor costs no more than a part of one stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from tierlens.llm.near_duplicates import drop_near_duplicates
 from tierlens.llm.queries import BYTE_TOKENIZER, read_table, tokenizer_file
 from tierlens.llm.substring_dedup import drop_repeated_passages
 from tierlens.scratch import release
+from tierlens.session import build_session
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +62,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         earlier, docs = docs, store(stage(spark, docs, sf_dir))
         release(earlier)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from a shell or ``spark-submit``."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="folder with the documents, labels and benchmark tables")
+    parser.add_argument("output", help="a new Parquet folder for the token ids")
+    options = parser.parse_args()
+    run(build_session(), options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
