@@ -4,7 +4,7 @@ Nothing is shuffled and nothing runs in Python. The default thresholds follow Ra
 methods, analysis and insights from training Gopher", 2021, appendix A.1.1.
 """
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
