@@ -20,6 +20,8 @@ WITHOUT_ID = 2**63 - 1
 SLICE_BYTES = 1 << 18
 ROW_BYTES = 512
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = "8m"
 
 
 def keyed(documents: DataFrame) -> DataFrame:
@@ -71,12 +73,19 @@ def map_texts(rows: DataFrame, function: Callable[[pa.RecordBatch], Sequence], s
 
 
 def map_batches(rows: DataFrame, function: Callable[[Iterator], Iterable[Sequence]], schema: str) -> DataFrame:
-    """``mapInArrow`` for a function that yields plain arrays or lists, one for each column of ``schema``."""
+    """``mapInArrow`` for a function that yields plain arrays or lists, one for each column of ``schema``.
+
+    A batch is held several times over outside the JVM's heap. So unless the session limits their size, it now does.
+    """
+    settings = rows.sparkSession.conf
+    settings.set(BATCH_LIMIT, settings.get(BATCH_LIMIT, BATCH_BYTES))
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def typed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(batches):
             yield pa.record_batch(list(columns), schema=arrow_schema)
+        # The worker outlives the task, and would otherwise keep its peak memory through all later stages.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(typed, schema)
 
