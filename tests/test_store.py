@@ -107,6 +107,18 @@ def test_releasing_frees_scratch_tables_and_nothing_else(spark):
     assert not file.exists()
 
 
+def test_only_the_tables_made_inside_a_block_are_tracked(spark):
+    earlier = scratch.materialize(spark.range(3))
+    with scratch.tracked_tables() as outer:
+        first = scratch.materialize(earlier)
+        with scratch.tracked_tables() as inner:
+            second = scratch.materialize(first)
+    result = scratch.materialize(second)
+    assert (outer, inner) == ([first, second], [second])
+    scratch.release(*outer)
+    assert rows(result) == rows(earlier) == [(0,), (1,), (2,)]
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     stored = scratch.materialize(spark.range(3))
     assert all(spark.conf.get(scratch.SHARED_FOLDER_SETTING) in path for path in stored.inputFiles())

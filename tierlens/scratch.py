@@ -2,6 +2,9 @@
 
 import tempfile
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -13,6 +16,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _choosing_folder = threading.Lock()
 _folder_of: WeakKeyDictionary[DataFrame, NewFolder] = WeakKeyDictionary()
+_trackers: ContextVar[tuple[list[DataFrame], ...]] = ContextVar("trackers", default=())
 
 
 def new_folder(spark: SparkSession) -> str:
@@ -31,6 +35,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     rows.write.parquet(f"{folder.path}/rows")
     stored = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
     _folder_of[stored] = folder
+    for tables in _trackers.get():
+        tables.append(stored)
     return stored
 
 
@@ -47,6 +53,20 @@ def release(*tables: DataFrame) -> None:
             folder.remove()
 
 
+@contextmanager
+def tracked_tables() -> Iterator[list[DataFrame]]:
+    """List the tables that this thread materializes inside the block.
+
+    An operator cannot free the tables that its lazy result reads. Its caller can, once it has stored that result.
+    """
+    tables: list[DataFrame] = []
+    before = _trackers.set((*_trackers.get(), tables))
+    try:
+        yield tables
+    finally:
+        _trackers.reset(before)
+
+
 def _make_folder(spark: SparkSession) -> NewFolder:
     folder = NewFolder(spark, _shared_folder(spark))
     folder.remove_at_exit()
