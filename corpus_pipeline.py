@@ -16,7 +16,7 @@ from tierlens.llm.importance import keep_resampled
 from tierlens.llm.near_duplicates import drop_near_duplicates
 from tierlens.llm.queries import BYTE_TOKENIZER, read_table, tokenizer_file
 from tierlens.llm.substring_dedup import drop_repeated_passages
-from tierlens.scratch import release
+from tierlens.scratch import release, tracked_tables
 from tierlens.session import build_session
 
 
@@ -56,11 +56,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents in ``sf_dir``."""
+    """Apply all stages to the documents in ``sf_dir``. Once a stage is written, its input and steps are freed."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        earlier, docs = docs, store(stage(spark, docs, sf_dir))
-        release(earlier)
+        with tracked_tables() as steps:
+            kept = stage(spark, docs, sf_dir)
+        earlier, docs = docs, store(kept)
+        release(earlier, *steps)
     return docs
 
 
