@@ -1,10 +1,12 @@
+from pathlib import Path
+
 import numpy as np
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.texts import edited, frame, prose
 from tierlens.llm.queries import BYTE_TOKENIZER, tokenizer_file
-from tierlens.scratch import materialize
+from tierlens.scratch import SHARED_FOLDER_SETTING, materialize
 
 CLEAN = [(number, prose(number, 300)) for number in range(60)]
 LONG = (None, prose(99, 30_000))
@@ -49,5 +51,15 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert sorted(texts, key=repr) == sorted([*CLEAN, LONG, (105, f"{prose(105, 300)} ")], key=repr)
 
 
+def test_a_run_leaves_only_its_result_in_the_shared_folder(spark, tmp_path):
+    folder = write_tables(spark, tmp_path, [*CLEAN, *PLANTED])
+    shared = Path(spark.conf.get(SHARED_FOLDER_SETTING))
+    before = set(shared.iterdir())
+    encoded = corpus_pipeline.run(spark, folder)
+    assert len(set(shared.iterdir()) - before) == 1
+    assert sorted(row.doc_id for row in encoded.collect()) == [*range(60), 105]
+    assert spark.read.parquet(f"{folder}/documents.parquet").count() == len(CLEAN) + len(PLANTED)
+
+
 def test_empty_table(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [])).collect() == []
