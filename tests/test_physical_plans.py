@@ -6,12 +6,14 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.samples import edge, frame, usage
+from tests.samples import CATALOG_URL, edge, frame, usage
 from tierlens.analytics import moves
 from tierlens.operators.joins import lookup
 from tierlens.plans.warehouse import MODELS, SHARED_STAGING, Warehouse
 from tierlens.registry import named_queries
-from tierlens.sources.tables import RAW_TEAMMATES, RAW_USAGE
+from tierlens.sources import catalog
+from tierlens.sources.store import TableStore
+from tierlens.sources.tables import CATALOG_RESPONSES, RAW_TEAMMATES, RAW_USAGE
 
 QUERIES = named_queries()
 
@@ -76,6 +78,16 @@ def test_only_the_wanted_catalog_documents_are_deduplicated(plan, name):
     assert steps.index("LeftSemi") < steps.index("partial_max(struct(ingested_at")
 
 
+def test_a_catalog_load_moves_only_the_bodies_it_needs(spark, data_root, explain):
+    responses = TableStore(spark, str(data_root / "sf0.001")).read(CATALOG_RESPONSES)
+    walk = explain(catalog.judge_responses(catalog.page_responses(responses))).partition("\n\n")[2]
+    assert walk.index("END AS body") < walk.index("Exchange")
+
+    stubs = frame(spark, "endpoint string, source_url string", [("move", f"{CATALOG_URL}/move/1/")])
+    load = explain(catalog.judge_mentions(stubs, responses)).partition("\n\n")[2]
+    assert load.index("LeftSemi") < load.index("partial_max(struct(fetched_at") < load.index("from_json")
+
+
 def test_models_share_the_stored_staging_tables(spark, data_root):
     warehouse = Warehouse.at(spark, str(data_root / "sf0.001")).store_staged(*SHARED_STAGING)
     for name in (*SHARED_STAGING, "usage_trends", "teammate_pairs", "fct_usage"):
