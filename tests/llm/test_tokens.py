@@ -3,6 +3,7 @@ import itertools
 import json
 import operator
 import random
+import string
 
 import numpy as np
 import pytest
@@ -88,6 +89,17 @@ def test_a_full_transition_table_is_forgotten_without_harm(spark, monkeypatch):
         assert len(transducer) <= len(text.encode())
 
 
+@pytest.mark.parametrize("name", [BYTE_TOKENIZER, WORD_TOKENIZER])
+def test_the_transition_table_stays_bounded_within_one_text(spark, monkeypatch, name):
+    monkeypatch.setattr(token_counts, "REMEMBERED_TRANSITIONS", 1_000)
+    transducer = Transducer(Vocabulary(**share_vocabulary(spark, tokenizer_file(name)).value))
+    alphabets = (string.ascii_lowercase, f"{string.ascii_lowercase} ")
+    noise = ["".join(random.Random(0).choices(alphabet, k=20_000)) for alphabet in alphabets]
+    for _, text, ids in library_ids(name, list(enumerate(noise))):
+        assert transducer.count([text.encode()]) == [len(ids)]
+        assert len(transducer) <= 1_000 + token_counts.CHUNK_SYMBOLS
+
+
 def test_other_kinds_of_tokenizer_are_refused(spark, tmp_path):
     file = json.loads(tokenizer_file(BYTE_TOKENIZER).read_text()) | {"pre_tokenizer": {"type": "Whitespace"}}
     (tmp_path / "other.json").write_text(json.dumps(file))

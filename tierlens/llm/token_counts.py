@@ -27,8 +27,11 @@ from tierlens.llm.vocabulary import (
 )
 
 T = TypeVar("T")
+State = tuple[tuple[str, int, int], ...]
 
-# A state is a multiple of the alphabet's size, so that it and a symbol, or it and a count, add up to one number.
+BETWEEN_WORDS: State = (("", NO_TOKEN, 0),)
+
+# A state's code is a multiple of the alphabet's size, so that it and a symbol, or it and a count, add up to one number.
 ALPHABET = 2 * FINAL
 SPECIAL = ALPHABET - 1
 START = 0
@@ -64,7 +67,7 @@ class StateMap(NamedTuple):
 
     head: list[int]
     count: int
-    exit: int | None
+    exit: State | None
 
 
 class Transducer(dict):
@@ -81,19 +84,17 @@ class Transducer(dict):
 
     def count(self, runs: list[bytes]) -> list[int]:
         """The number of tokens in each run of text."""
-        if len(self) > REMEMBERED_TRANSITIONS:
-            self._forget()
         words = (self._vocabulary.split(run) for run in runs)
         tapes = ["".join([mark_final(word) if type(word) is str else chr(SPECIAL) for word in own]) for own in words]
         tape = np.frombuffer("".join(tapes).encode("utf-16-le"), "<u2")
-        maps, still_to_emit = [StateMap([], 0, START)], np.zeros(len(tape) + 1, np.int64)
+        maps, still_to_emit = [StateMap([], 0, BETWEEN_WORDS)], np.zeros(len(tape) + 1, np.int64)
         for first in range(0, len(tape), CHUNK_SYMBOLS):
             chunk = tape[first : first + CHUNK_SYMBOLS].tolist()
             head = next((place + 1 for place, symbol in enumerate(chunk) if symbol & FINAL), None)
             if head is None:
                 maps.append(StateMap(chunk, 0, None))
                 continue
-            state, emitted = self._run(START, chunk[head:])
+            state, emitted = self._run(BETWEEN_WORDS, chunk[head:])
             maps.append(StateMap(chunk[:head], sum(emitted), state))
             still_to_emit[first + head : first + len(chunk)] = np.cumsum(emitted[::-1])[::-1]
         through_chunk = np.array([composed.count for composed in prefix_scan(maps, self.compose)])
@@ -127,24 +128,33 @@ class Transducer(dict):
         if emitted := min([owed for _, _, owed in under_way]):
             under_way = [(text, before, owed - emitted) for text, before, owed in under_way]
         state = tuple(map(self._alternatives.setdefault, under_way, under_way))
-        number = self._numbers.setdefault(state, len(self._states))
-        if number == len(self._states):
-            self._states.append(state)
-        return self.setdefault(key, number * ALPHABET + emitted)
+        return self.setdefault(key, self._code(state) + emitted)
 
-    def _run(self, state: int, symbols: list[int]) -> tuple[int, list[int]]:
+    def _run(self, state: State, symbols: list[int]) -> tuple[State, list[int]]:
+        """No code outlives a chunk, so a full table can be forgotten between any two, even inside one word."""
         emitted = []
-        for symbol in symbols:
-            transition = self[state + symbol]
-            emitted.append(count := transition % ALPHABET)
-            state = transition - count
+        for first in range(0, len(symbols), CHUNK_SYMBOLS):
+            if len(self) > REMEMBERED_TRANSITIONS:
+                self._forget()
+            code = self._code(state)
+            for symbol in symbols[first : first + CHUNK_SYMBOLS]:
+                transition = self[code + symbol]
+                emitted.append(count := transition % ALPHABET)
+                code = transition - count
+            state = self._states[code // ALPHABET]
         return state, emitted
 
+    def _code(self, state: State) -> int:
+        number = self._numbers.setdefault(state, len(self._states))
+        if number == len(self._states):
+            self._states.append(state)
+        return number * ALPHABET
+
     def _forget(self) -> None:
         self.clear()
         self[START + SPECIAL] = START + 1
-        self._states = [(("", NO_TOKEN, 0),)]
-        self._numbers: dict[tuple, int] = {}
+        self._states = [BETWEEN_WORDS]
+        self._numbers = {BETWEEN_WORDS: 0}
         self._alternatives: dict[tuple, tuple] = {}
 
 
