@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierlens.operators.joins import lookup
+from tierlens.scratch import materialize, release
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str] = ("ingested_at",)) -> DataFrame:
@@ -48,6 +49,33 @@ def number_in_blocks(
     return numbered.drop("_block", "_ahead")
 
 
+def number_rows(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[Column | str],
+    position: str = "position",
+    crowd: int = 100_000,
+) -> DataFrame:
+    """Number all rows of each group from 1, however many of them tie. Null is an ordinary value of a key.
+
+    The groups are counted first. One with more than ``crowd`` rows is cut into ranges that are sorted apart.
+    """
+    marked = rows.withColumn("_group", F.struct(*keys))
+    crowded = materialize(marked.groupBy("_group").count().where(F.col("count") > crowd).drop("count"))
+    in_one_task = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by)).cast("long")
+    if crowded.isEmpty():
+        release(crowded)
+        return rows.withColumn(position, in_one_task)
+    small, large = (lookup(marked, crowded, ["_group"], how) for how in ("left_anti", "left_semi"))
+    # Equal rows can be parted only once each has an id, which is stored so that a repeated task sees the same one.
+    large = materialize(large.withColumn("_copy", F.monotonically_increasing_id()))
+    ranged = large.repartitionByRange("_group", *order_by, "_copy")
+    ranged = materialize(ranged.withColumn("_range", F.spark_partition_id()))
+    release(large)
+    numbered = number_in_blocks(ranged, ["_group"], F.col("_range"), order_by, position).drop("_copy", "_range")
+    return small.withColumn(position, in_one_task).unionByName(numbered).drop("_group")
+
+
 def _extreme_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], extreme: str) -> DataFrame:
     tie_breakers = [column for column in rows.columns if column not in (*keys, *order_by)]
     compared = ", ".join(f"`{column}`" for column in (*order_by, *tie_breakers))

@@ -2,7 +2,7 @@
 
 import tempfile
 import threading
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -24,15 +24,15 @@ def new_folder(spark: SparkSession) -> str:
     return _make_folder(spark).path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, folders: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into the shared folder and return them without their lineage.
 
     A written table is used rather than a checkpoint because it has a measured size for the join planner and lets
-    later steps read only the columns they need.
+    later steps read only the columns they need. A filter on the ``folders`` columns, which come last, skips files.
     """
     spark = rows.sparkSession
     folder = _make_folder(spark)
-    rows.write.parquet(f"{folder.path}/rows")
+    rows.write.partitionBy(*folders).parquet(f"{folder.path}/rows")
     stored = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
     _folder_of[stored] = folder
     for tables in _trackers.get():
