@@ -11,3 +11,9 @@ from tierlens.llm import queries
 def test_query_matches_its_sql(spark, data_root, name):
     folder = data_root / "sf0.001"
     assert_matches_sql(getattr(queries, name)(spark, str(folder)), connect(folder), crosscheck.statement(name))
+
+
+def test_source_divergence_matches_its_dense_sql(spark, data_root):
+    folder = data_root / "sf0.01"
+    audit = queries.source_divergence(spark, str(folder))
+    assert_matches_sql(audit, connect(folder), crosscheck.statement("source_divergence"))
