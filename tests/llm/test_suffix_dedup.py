@@ -80,8 +80,25 @@ def test_empty_table(spark):
 
 def test_generated_documents(spark, data_root):
     folder = data_root / "sf0.001"
-    expected = []
+    expected = {}
     for doc_id, spans, kept in brute_force(generated(folder), 400, keep_first=False):
         removed = sum(end - start for start, end in spans)
-        expected.append((doc_id, removed + len(kept), removed, len(spans), hashlib.sha256(kept).hexdigest()))
-    same_rows(queries.repeated_byte_removal(spark, str(folder)), expected)
+        expected[doc_id] = (doc_id, removed + len(kept), removed, len(spans), hashlib.sha256(kept).hexdigest())
+    for doc_id, spans, kept in brute_force(generated(folder), 200, keep_first=True):
+        expected[doc_id] += (sum(end - start for start, end in spans), kept.decode(errors="ignore"))
+    same_rows(queries.repeated_byte_removal(spark, str(folder)), list(expected.values()))
+
+
+def test_a_passage_of_51_words_is_cut_from_the_later_document_between_characters(spark, tmp_path):
+    passage = " ".join(f"w{number:03}" for number in range(51))
+    documents = [(1, f"first é{passage}é"), (2, f"second ɩ{passage}è!"), (3, prose(3, 100))]
+    frame(spark, documents).write.parquet(f"{tmp_path}/documents.parquet")
+    result = queries.repeated_byte_removal(spark, str(tmp_path))
+    expected = [(0, 0, documents[0][1]), (0, len(passage) + 2, "second !"), (0, 0, documents[2][1])]
+    same_rows(result.select("n_removed", "n_removed_later", "deduplicated_text"), expected)
+
+
+def test_the_new_columns_replace_their_namesakes_and_others_stay(spark):
+    documents = frame(spark, [(1, "short")]).selectExpr("*", "'mine' AS kept_bytes")
+    (row,) = remove_repeated_bytes(documents).collect()
+    assert row.asDict() == documents.first().asDict() | {"kept_bytes": b"short", "removed_spans": []}

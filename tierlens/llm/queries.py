@@ -6,9 +6,10 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierlens.llm import bpe, decontamination, importance, near_duplicates, quality_rules, token_counts
+from tierlens.llm import bpe, decontamination, divergence, importance, near_duplicates, quality_rules, token_counts
 from tierlens.llm.substring_dedup import remove_repeated_passages
-from tierlens.llm.suffix_dedup import remove_repeated_bytes
+from tierlens.llm.suffix_dedup import Removal, compare_removals
+from tierlens.llm.toxicity import fit_toxicity
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -21,7 +22,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
     """A tokenizer's file in ``folder``, by default the one that the environment variable TOKENIZER_DIR names."""
-    return Path(folder or os.environ["TOKENIZER_DIR"], name)
+    folder = folder or os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        raise ValueError(f"Name the folder that holds {name}, as an argument or in the variable TOKENIZER_DIR.")
+    return Path(folder, name)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str, threshold: float = 0.85) -> DataFrame:
@@ -62,14 +66,22 @@ def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str
 
 
 def repeated_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of each document once every copy of each repeated string of 400 bytes is gone."""
+    """What is left of each document once every copy of each repeated string of 400 bytes is gone.
+
+    That measures repetition, but it loses the first copy too, and misses passages of 50 words, which have about 300
+    bytes. The last two columns give the text to train on: it lacks only later copies, but from 200 bytes on.
+    """
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return remove_repeated_bytes(documents, keep_first=False).selectExpr(
+    every, later = Removal(400, keep_first=False), Removal(200, keep_first=True, as_text=True)
+    removed = "aggregate({}.spans, 0L, (total, span) -> total + span.end - span.start)".format
+    return compare_removals(documents, every=every, later=later).selectExpr(
         "doc_id",
         "bigint(coalesce(octet_length(text), 0)) AS n_bytes",
-        "aggregate(removed_spans, 0L, (total, span) -> total + span.end - span.start) AS n_removed",
-        "bigint(size(removed_spans)) AS n_spans",
-        "sha2(kept_bytes, 256) AS kept_sha256",
+        f"{removed('every')} AS n_removed",
+        "bigint(size(every.spans)) AS n_spans",
+        "sha2(every.kept, 256) AS kept_sha256",
+        f"{removed('later')} AS n_removed_later",
+        "string(later.kept) AS deduplicated_text",
     )
 
 
@@ -91,3 +103,17 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     cut = remove_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s{2,}|[\x09-\x0D]", " "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
+    """Each document's chance of being toxic. A quarter of the labels is held out, for measuring the accuracy."""
+    documents, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = F.expr("crc32(string(doc_id)) % 4 <=> 2")
+    scored = fit_toxicity(documents, labels.where(~held_out)).classifier.score(documents)
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's vocabulary lies from every other's in its language, and the 50 terms that it overuses."""
+    return divergence.audit_sources(read_table(spark, data_dir, "documents"))

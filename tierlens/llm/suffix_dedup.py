@@ -14,6 +14,7 @@ of their first ``min_length`` bytes, their *anchor*, so that any two which match
 
 from collections.abc import Iterator
 from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +37,7 @@ from tierlens.llm.corpus import (
     with_texts,
 )
 from tierlens.operators.joins import lookup
-from tierlens.scratch import release
+from tierlens.scratch import release, tracked_tables
 
 PIECE_BYTES = 1 << 18
 CACHED_BYTES = 1 << 15
@@ -46,6 +47,15 @@ SEGMENT = ["anchor", "digest_high", "digest_low"]
 SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
 
+class Removal(NamedTuple):
+    """The settings of ``remove_repeated_bytes``. ``as_text`` also drops the rest of a character that is cut through."""
+
+    min_length: int
+    keep_first: bool
+    suffixes_per_anchor: int = 100_000
+    as_text: bool = False
+
+
 def remove_repeated_bytes(
     documents: DataFrame, min_length: int = 400, keep_first: bool = True, suffixes_per_anchor: int = 100_000
 ) -> DataFrame:
@@ -54,15 +64,18 @@ def remove_repeated_bytes(
     A byte goes if a string of ``min_length`` bytes covers it that also starts earlier, by id and then by offset, or
     without ``keep_first``, anywhere else. Matches never cross documents, and a cut can fall inside a character. A null
     text is empty and a null id comes last. Repeated rows are copies of each other of which none is the earlier.
-    ``suffixes_per_anchor`` bounds the memory of a task and does not change the result.
+    ``suffixes_per_anchor`` bounds the memory of a task and does not change the result. A text must fit in a task a few
+    times over. The two new columns replace any of the same names.
     """
-    spans = _repeated_spans(keyed(documents), min_length, keep_first, suffixes_per_anchor)
-    per_document = spans.groupBy(DOCUMENT).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    cut = F.arrow_udf(_cut_spans, "struct<spans: array<struct<start: long, end: long>>, kept: binary>")
-    result = with_findings(documents, per_document).withColumn("cut", cut(utf8("row.text"), "spans"))
+    result = _with_cuts(documents, {"cut": Removal(min_length, keep_first, suffixes_per_anchor)})
     return unpack(result, removed_spans=F.col("cut.spans"), kept_bytes=F.col("cut.kept"))
 
 
+def compare_removals(documents: DataFrame, **removals: Removal) -> DataFrame:
+    """Like ``remove_repeated_bytes`` under several settings. Each adds a struct of its ``spans`` and ``kept`` bytes."""
+    return unpack(_with_cuts(documents, removals), **{name: F.col(name) for name in removals})
+
+
 def suffix_array(data: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Order the suffixes at ``starts`` by their first ``depth`` bytes, with what each shares with the one before."""
     heads = sliding_window_view(data, depth)[starts]
@@ -95,8 +108,24 @@ def longest_previous_factors(order: np.ndarray, shared: np.ndarray, at_least: in
     return lengths, sources
 
 
-def _repeated_spans(texts: DataFrame, length: int, keep_first: bool, suffixes_per_anchor: int) -> DataFrame:
+def _with_cuts(documents: DataFrame, removals: dict[str, Removal]) -> DataFrame:
+    """The texts meet the spans of all removals in one join."""
+    with tracked_tables() as steps:
+        found = [
+            _repeated_spans(keyed(documents), removal).select(*DOCUMENT, F.struct("start", "end").alias(name))
+            for name, removal in removals.items()
+        ]
+    spans = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), found)
+    per_document = store(spans.groupBy(DOCUMENT).agg(*(F.collect_set(name).alias(name) for name in removals)))
+    release(*steps)
+    cut = F.arrow_udf(_cut_spans, "struct<spans: array<struct<start: long, end: long>>, kept: binary>")
+    cuts = {name: cut(utf8("row.text"), name, F.lit(removal.as_text)) for name, removal in removals.items()}
+    return with_findings(documents, per_document).withColumns(cuts)
+
+
+def _repeated_spans(texts: DataFrame, removal: Removal) -> DataFrame:
     """Overlapping ranges from ``start`` to ``end`` that cover exactly the bytes to remove."""
+    length, keep_first, suffixes_per_anchor, _ = removal
     starts = f"sequence(0L, length(text), {PIECE_BYTES})"
     piece = f"struct(at AS piece, substring(text, at + 1, {PIECE_BYTES + length - 1}) AS text)"
     pieces = texts.selectExpr(*DOCUMENT, f"inline(transform({starts}, at -> {piece}))")
@@ -213,11 +242,12 @@ def _repeated_windows(length: int, keep_first: bool, block: pa.RecordBatch) -> l
     return [doc, key, start + offsets[bounds[runs]], np.diff(bounds)[runs]]
 
 
-def _cut_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
+def _cut_spans(texts: pa.Array, spans: pa.Array, as_text: pa.Array) -> pa.Array:
     merged, kept = [], []
-    for text, ranges in zip(texts, spans, strict=True):
+    for text, ranges, is_text in zip(texts, spans, as_text.to_pylist(), strict=True):
         text = text.as_py()
         merged.append(merge_spans(ranges.as_py()))
         bounds = [0, *(bound for span in merged[-1] for bound in span), len(text)]
-        kept.append(b"".join(text[start:end] for start, end in zip(bounds[::2], bounds[1::2], strict=True)))
+        pieces = [text[start:end] for start, end in zip(bounds[::2], bounds[1::2], strict=True)]
+        kept.append(b"".join(piece.decode(errors="ignore").encode() if is_text else piece for piece in pieces))
     return pa.StructArray.from_arrays([pa.array(merged, SPANS), pa.array(kept, pa.binary())], ["spans", "kept"])
