@@ -3,8 +3,6 @@
 import json
 import random
 
-from pyspark.sql import functions as F
-
 from tests.comparison import rows
 from tests.samples import day, frame, species
 from tierlens.analytics.evolution import evolution_tree
@@ -75,7 +73,7 @@ def test_snapshots(spark):
         data = at(body, "data")
         return isinstance(body, dict) and is_a(data, dict) and all(is_valid_entry(value) for _, value in members(data))
 
-    judged = rows(raw.select("source_url", is_valid_snapshot(F.col("payload"))))
+    judged = rows(raw.select("source_url", is_valid_snapshot("payload")))
     assert [verdict for _, verdict in judged] == [is_valid(body) for body in documents]
     assert rows(shred_moves(raw.drop("ingested_at"))) == sorted(
         (f"{number:04}", name, move, weight if is_a(weight, int, float) else None)

@@ -23,9 +23,9 @@ def test_json_must_be_exactly_one_standard_value(spark):
     valid = ["{}", " [1,\n2] ", "null", '"text"', "-1.5e3", '{"a": 1, "a": 2}']
     broken = [None, "", " ", "{", "{} {}", "{},{}", "{}]", '{},{"_seal":1}]', "{'a': 1}", "NaN", "01", "[1,]", '"a\nb"']
     expected = dict.fromkeys(valid, True) | dict.fromkeys(broken, False)
-    assert evaluate(spark, documents.is_json(F.col("text")), expected) == expected
+    assert evaluate(spark, documents.is_json("text"), expected) == expected
     expected['{"a": 1, "a": 2}'] = False
-    assert evaluate(spark, documents.is_json_with_unique_keys(F.col("text")), expected) == expected
+    assert evaluate(spark, documents.is_json_with_unique_keys("text"), expected) == expected
 
 
 def test_snapshot_fields_may_be_missing_but_not_mistyped(spark):
@@ -44,14 +44,14 @@ def test_snapshot_fields_may_be_missing_but_not_mistyped(spark):
     expected = {f'{{"data": {{"A": {entry}}}}}': is_valid for entry, is_valid in entries.items()}
     expected |= {"{}": True, '{"data": null, "mismatch": "x"}': True}
     expected |= dict.fromkeys(["[]", "[{}]", "null", None], False)
-    assert evaluate(spark, is_valid_snapshot(F.col("text")), expected) == expected
+    assert evaluate(spark, is_valid_snapshot("text"), expected) == expected
 
 
 def test_repeated_keys_are_found_without_parsing_a_snapshot_whole(spark):
     expected = dict.fromkeys(["{}", '{"data": null}', '{"info": "{", "data": {"A": {"x": 1}, "B": null}}'], True)
     repeats = ['{"a": 1, "a": 1}', '{"info": [{"a": 1, "a": 1}]}', '{"data": {"A": 1, "A": 1}}']
     expected |= dict.fromkeys([*repeats, '{"data": {"A": {"x": {"y": 1, "y": 1}}}}', "{} {}", "[]", None], False)
-    assert evaluate(spark, has_unique_keys_entry_by_entry(F.col("text")), expected) == expected
+    assert evaluate(spark, has_unique_keys_entry_by_entry("text"), expected) == expected
 
 
 def test_only_the_last_value_of_a_repeated_key_is_kept(spark):
@@ -59,10 +59,10 @@ def test_only_the_last_value_of_a_repeated_key_is_kept(spark):
     expected = {
         ' {"b": 1.50,\n"a": [] } ': ' {"b": 1.50,\n"a": [] } ',
         too_deep: too_deep,
-        '{"a": {"x": 1}, "b": [1e2, 1e2, {}], "a": "}\\""}': '{"b":[1e2,1e2,{}],"a":"}\\""}',
-        '[{"k": {"a": 1, "\\u0061": null, "": 2}}]': '[{"k":{"\\u0061":null,"":2}}]',
+        '{"a": {"x": 1}, "b": [1e2, 1e2, {}], "a": "}\\""}': '{ "b": [1e2, 1e2, {}], "a": "}\\""}',
+        '[{"k": {"a": 1, "\\u0061": null, "": 2}}]': '[{"k": { "\\u0061": null, "": 2}}]',
     }
-    assert evaluate(spark, documents.without_repeated_keys(F.col("text")), expected) == expected
+    assert evaluate(spark, documents.without_repeated_keys("text"), expected) == expected
 
 
 def test_values_convert_one_by_one(spark):

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierlens.analytics.usage import UNKNOWN, latest_months, share_of_snapshot, weighted_mean
-from tierlens.functions.documents import list_at, object_at, string_at
+from tierlens.functions.documents import list_at, parsed, string_at
+from tierlens.functions.json_index import with_full_keys
 from tierlens.functions.names import slug
 from tierlens.operators.joins import lookup
 from tierlens.operators.ranking import latest_per_key, top_per_group
@@ -81,11 +82,18 @@ def set_moves(sets: DataFrame) -> DataFrame:
     """
     one_set = ("source_url", "pokemon_name", "tier", "set_name")
     choices = F.coalesce(list_at("slot_moves"), F.array("slot_moves"))
+
+    def nested(document: str, levels: int) -> str:
+        members = with_full_keys(f"try_variant_get({document}, '$', 'map<string, variant>')", "payload")
+        return members if levels == 1 else f"transform_values({members}, (name, part) -> {nested('part', levels - 1)})"
+
+    entities = with_full_keys(parsed("""'{"all":' || payload || '}'""", "`all` map<string, variant>") + ".all", "payload")
+    unfolded = f"transform_values({entities}, (name, part) -> {nested('part', 2)})"
     return (
         latest_per_key(sets, ["source_url"], DOCUMENT_PRECEDENCE)
-        .select("source_url", F.explode(F.from_json("payload", "map<string, variant>")).alias("pokemon_name", "tiers"))
-        .select("source_url", "pokemon_name", F.explode(object_at("tiers")).alias("tier", "sets"))
-        .select("source_url", "pokemon_name", "tier", F.explode(object_at("sets")).alias("set_name", "one_set"))
+        .selectExpr("source_url", f"explode({unfolded}) AS (pokemon_name, tiers)")
+        .select("source_url", "pokemon_name", F.explode("tiers").alias("tier", "sets"))
+        .select("source_url", "pokemon_name", "tier", F.explode("sets").alias("set_name", "one_set"))
         .select(*one_set, F.posexplode(list_at("one_set", "$.moves")).alias("slot", "slot_moves"))
         .select(*one_set, "slot", F.posexplode(choices).alias("choice", "move"))
         .select(

@@ -1,8 +1,10 @@
-"""Reading JSON whose shape is not guaranteed.
+"""Reading JSON whose shape is not guaranteed, and whose depth and token lengths are not limited.
 
 Values are parsed as variants and converted one by one, so a mistyped field becomes null without taking its
-neighbours with it. The ``*_at`` functions take a variant, by name or as SQL, and a path inside it. They are written as
-SQL because models use dozens of them, and a chain of Column calls takes many times longer to build.
+neighbours with it. Spark's parser goes first, and only a document that it refuses is indexed with ``json_index``.
+
+Texts and variants are given by name or as SQL. The functions are written as SQL because models use dozens of them, a
+chain of Column calls takes many times longer to build, and published views need the same expressions as text.
 """
 
 from collections.abc import Iterable
@@ -10,16 +12,68 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tierlens.functions.json_tokens import keeping_last_keys
-from tierlens.operators.columns import let
+from tierlens.functions.json_index import abridged, is_well_formed, keeping_last_keys
+
+# Spark's JSON reader accepts two extensions by default that the JSON standard does not, and has two limits that can go.
+STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxNumLen": str(2**31 - 1),
+    "maxStringLen": str(2**31 - 1),
+    "columnNameOfCorruptRecord": "mismatch",
+}
+
+# A text of at most this many bytes is within all of the parser's limits.
+_ALWAYS_PARSED = 1000
+
+
+def from_json(json_text: str, layout: str) -> str:
+    """SQL for one try with Spark's parser. A field ``mismatch`` in the layout is null if the whole text fits."""
+    options = ", ".join(f"'{name}', '{value}'" for name, value in STRICT_JSON.items())
+    return f"from_json({json_text}, '{layout}', map({options}))"
 
-# Spark's JSON reader accepts two extensions by default that the JSON standard does not.
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+def parsed(json_text: str, fields: str) -> str:
+    """SQL for a struct of the declared ``fields`` of any valid text, and a ``mismatch`` that is null if they all fit."""
+    layout = f"struct<{fields}, mismatch string>"
+    attempt = from_json(f"if(is_retry, {abridged(json_text)}, {json_text})", layout)
+    step = f"(earlier, is_retry) -> if(is_retry AND earlier.mismatch IS NULL, earlier, {attempt})"
+    return f"aggregate(array(false, true), CAST(NULL AS {layout}), {step})"
 
 
 def field_of(json_text: str, name: str) -> str:
     """SQL for one top-level field of a JSON text, as a variant. The other fields are skipped, not converted."""
-    return f"from_json({json_text}, '`{name}` variant').`{name}`"
+    return f"{parsed(json_text, f'`{name}` variant')}.`{name}`"
+
+
+def variant_of(json_text: str) -> str:
+    """SQL for a whole valid text as a variant."""
+    wrapped = f"'[' || {abridged(json_text)} || ']'"
+    return f"coalesce(try_parse_json({json_text}), get({from_json(wrapped, 'array<variant>')}, 0))"
+
+
+def text_sql(document: str, path: str = "$") -> str:
+    """SQL for ``text_at``. Only a text that starts like an object or a list has its type looked up."""
+    text = f"try_variant_get({document}, '{path}', 'string')"
+    is_scalar = f"left({text}, 1) NOT IN ('{{', '[') OR schema_of_variant({_node(document, path)}) = 'STRING'"
+    return f"CASE WHEN {is_scalar} THEN {text} END"
+
+
+def integer_sql(document: str, path: str = "$") -> str:
+    """SQL for ``integer_at``."""
+    return f"try_cast(regexp_substr(try_variant_get({document}, '{path}', 'string'), '(?s)^-?[0-9]+(?!.)') AS bigint)"
+
+
+def boolean_sql(document: str, path: str = "$") -> str:
+    """SQL for ``boolean_at``."""
+    return f"CASE try_variant_get({document}, '{path}', 'string') WHEN 'true' THEN true WHEN 'false' THEN false END"
+
+
+def texts_sql(json_list: str, *fields: str) -> str:
+    """SQL for ``texts_in``."""
+    elements = f"try_variant_get({variant_of(json_list)}, '$', 'array<variant>')"
+    texts = f"transform({elements}, element -> {text_sql('element', '.'.join(['$', *fields]))})"
+    return f"coalesce(array_compact({texts}), array())"
 
 
 def string_at(document: str, path: str = "$") -> Column:
@@ -30,13 +84,12 @@ def string_at(document: str, path: str = "$") -> Column:
 
 def text_at(document: str, path: str = "$") -> Column:
     """Any scalar as text; null for objects and lists."""
-    return F.expr(_scalar_text(document, path))
+    return F.expr(text_sql(document, path))
 
 
 def integer_at(document: str, path: str = "$") -> Column:
     """A whole number, or a string of digits, as a long; null for anything else."""
-    text = f"try_variant_get({document}, '{path}', 'string')"
-    return F.expr(f"try_cast(regexp_substr({text}, '(?s)^-?[0-9]+(?!.)') AS bigint)")
+    return F.expr(integer_sql(document, path))
 
 
 def number_at(document: str, path: str = "$") -> Column:
@@ -47,8 +100,7 @@ def number_at(document: str, path: str = "$") -> Column:
 
 def boolean_at(document: str, path: str = "$") -> Column:
     """``true`` or ``false``, quoted or not; null for anything else."""
-    text = f"try_variant_get({document}, '{path}', 'string')"
-    return F.expr(f"CASE {text} WHEN 'true' THEN true WHEN 'false' THEN false END")
+    return F.expr(boolean_sql(document, path))
 
 
 def list_at(document: Column | str, path: str = "$") -> Column:
@@ -56,73 +108,56 @@ def list_at(document: Column | str, path: str = "$") -> Column:
     return F.try_variant_get(document, path, "array<variant>")
 
 
-def object_at(document: Column | str, path: str = "$") -> Column:
-    """A JSON object as a map of variants; null for anything else."""
-    return F.try_variant_get(document, path, "map<string, variant>")
-
-
 def texts_in(json_list: str, *fields: str) -> Column:
     """The scalars under the nested ``fields`` of each element of a list given as JSON text, as texts in list order."""
-    elements = f"try_variant_get(try_parse_json({json_list}), '$', 'array<variant>')"
-    texts = f"transform({elements}, element -> {_scalar_text('element', '.'.join(['$', *fields]))})"
-    return F.expr(f"coalesce(array_compact({texts}), array())")
+    return F.expr(texts_sql(json_list, *fields))
 
 
-def is_json(text: Column) -> Column:
+def is_json(text: str) -> Column:
     """Whether a text is exactly one JSON value. Its objects may repeat keys."""
-    return F.get(F.from_json(_sealed(text), "array<string>", STRICT_JSON), 1).eqNullSafe(_seal(text))
+    is_parsed = f"get({from_json(_sealed(text), 'array<string>')}, 1) <=> ({_seal(text)})"
+    return F.expr(f"if({is_parsed}, true, {_is_json_beyond_limits(text)})")
+
+
+def is_json_object(text: str) -> Column:
+    """Whether a text is exactly one JSON object."""
+    return F.expr(text).rlike(r"\A\s*\{") & is_json(text)
 
 
-def is_json_with_unique_keys(text: Column) -> Column:
-    """Whether a text is exactly one JSON value in which no object repeats a key."""
-    return F.try_variant_get(F.try_parse_json(_sealed(text)), "$[1]._seal", "bigint").eqNullSafe(F.xxhash64(text))
+def is_json_with_unique_keys(text: str) -> Column:
+    """Whether the parser takes a text as exactly one JSON value in which no object repeats a key."""
+    return F.expr(f"try_variant_get(try_parse_json({_sealed(text)}), '$[1]._seal', 'bigint') <=> xxhash64({text})")
 
 
-def without_repeated_keys(json_text: Column) -> Column:
+def without_repeated_keys(json_text: str) -> Column:
     """A valid JSON text unchanged, unless an object in it repeats a key; then only the key's last value is kept."""
-    rewritten = let(
-        keeping_last_keys(json_text),
-        lambda kept: F.when(_visible_length(kept) < _visible_length(json_text), kept).otherwise(json_text),
-    )
-    return F.when(F.try_parse_json(json_text).isNotNull(), json_text).otherwise(rewritten)
+    return F.expr(f"if(try_parse_json({json_text}) IS NULL, {keeping_last_keys(json_text)}, {json_text})")
 
 
-def whole_object(text: Column, fields: Iterable[str]) -> Column:
+def whole_object(text: str, fields: Iterable[str]) -> Column:
     """A struct with a variant for each of ``fields``, if the text is exactly one JSON object; otherwise null."""
     layout = "array<struct<" + "".join(f"`{field}`: variant, " for field in fields) + "_seal: bigint>>"
-    parsed = F.array(F.from_json(_sealed(text), layout, STRICT_JSON))
-    intact = F.filter(parsed, lambda elements: F.get(elements, 1)["_seal"] == F.xxhash64(text))
-    return F.get(F.get(intact, 0), 0)
-
-
-def is_json_object(text: Column) -> Column:
-    """Whether a text is exactly one JSON object."""
-    return text.rlike(r"\A\s*\{") & is_json(text)
-
-
-def _scalar_text(document: str, path: str) -> str:
-    """Only a text that starts like an object or a list has its type looked up."""
-    text = f"try_variant_get({document}, '{path}', 'string')"
-    is_scalar = f"left({text}, 1) NOT IN ('{{', '[') OR schema_of_variant({_node(document, path)}) = 'STRING'"
-    return f"CASE WHEN {is_scalar} THEN {text} END"
+    intact = f"filter(array({from_json(_sealed(text), layout)}), both -> get(both, 1)._seal = xxhash64({text}))"
+    retried = from_json(f"if({_is_json_beyond_limits(text)}, '[' || {abridged(text)} || ']', NULL)", layout)
+    return F.expr(f"get(coalesce(get({intact}, 0), {retried}), 0)")
 
 
 def _node(document: str, path: str) -> str:
     return document if path == "$" else f"try_variant_get({document}, '{path}')"
 
 
-def _visible_length(text: Column) -> Column:
-    return F.length(F.translate(text, " \t\r\n", ""))
+def _is_json_beyond_limits(text: str) -> str:
+    return f"if(octet_length({text}) > {_ALWAYS_PARSED}, {is_well_formed(text)}, false)"
 
 
-def _sealed(text: Column) -> Column:
+def _sealed(text: str) -> str:
     """Wrap a text as the JSON list ``[text, seal]``.
 
     Spark's parsers stop after the first value and ignore whatever follows. The seal, which holds a checksum of the
     text, comes out as the list's second element only if the text is exactly one value.
     """
-    return F.concat(F.lit("["), text, F.lit(","), _seal(text), F.lit("]"))
+    return f"'[' || {text} || ',' || {_seal(text)} || ']'"
 
 
-def _seal(text: Column) -> Column:
-    return F.concat(F.lit('{"_seal":'), F.xxhash64(text).cast("string"), F.lit("}"))
+def _seal(text: str) -> str:
+    return f"""'{{"_seal":' || string(xxhash64({text})) || '}}'"""

@@ -1,4 +1,4 @@
-"""Walking valid JSON token by token, for what Spark's parsers cannot do: unknown shapes, any depth and repeated keys.
+"""Walking valid JSON token by token, with each token's path, for documents of unknown shape or of any depth.
 
 A token is one scalar or bracket, with the key before it if it starts an object's member. All of this is built from
 array functions, and it is several times slower than ``from_json``.
@@ -11,9 +11,6 @@ from pyspark.sql import functions as F
 
 from tierlens.operators.columns import let
 
-# Spark's JSON parsers refuse a document with more levels of objects and lists than this.
-PARSER_DEPTH = 1000
-
 ROOT = "\n1"
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
@@ -21,7 +18,7 @@ _TOKEN = rf"(?s)[\s,]*+(?:({_STRING})\s*+:\s*+)?({_STRING}|[\[\]{{}}]|[^\s,\]}}]
 
 
 def located_tokens(text: Column | str) -> Column:
-    """Each token's ``value``, its whole ``source`` text and its ``path``. A closing bracket has its opening one's.
+    """Each token's ``value`` and its ``path``. A closing bracket has its opening one's.
 
     A path is ``ROOT`` and then a line for each step: a key as a JSON string, or a position in a list, from 1.
     """
@@ -60,52 +57,8 @@ def steps(*keys: str) -> str:
     return "".join(f'\n"{key}"' for key in keys)
 
 
-def subtree_at(tokens: Column, *keys: str) -> Column:
-    """The JSON text under the nested ``keys``, from ``located_tokens``; null if it is absent or null."""
-    inside = F.filter(tokens, lambda token: token["path"].startswith(ROOT + steps(*keys)))
-    texts = F.transform(inside, lambda token, at: F.when(at == 0, token["value"]).otherwise(token["source"]))
-    return let(F.array_join(texts, ""), lambda text: F.when(~text.isin("", "null"), text))
-
-
-def keeping_last_keys(text: Column | str) -> Column:
-    """The JSON text with only the last value of any key that an object repeats."""
-    member = "struct<name: string, text: string>"
-    frame = f"struct<key: string, value: string, members: array<{member}>>"
-
-    def opened(token: Column) -> Column:
-        return F.struct(token["key"], token["value"], F.array()).cast(frame)
-
-    def with_member(stack: Column, token: Column, written: Column) -> Column:
-        keyed = F.concat_ws(":", F.when(token["key"] != "", token["key"]), written)
-        top = F.element_at(stack, -1)
-        members = F.array_append(top["members"], F.struct(unquoted(token["key"]), keyed).cast(member))
-        return F.array_append(_without_last(stack), F.struct(top["key"], top["value"], members).cast(frame))
-
-    def closed(top: Column, bracket: Column) -> Column:
-        def last_of_each(names: Column) -> Column:
-            def is_last(own: Column, at: Column) -> Column:
-                return F.array_position(names, own["name"]) == F.size(names) - at
-
-            is_clean = (top["value"] == "[") | (F.size(F.array_distinct(names)) == F.size(names))
-            return F.when(is_clean, top["members"]).otherwise(F.filter(top["members"], is_last))
-
-        members = let(F.reverse(top["members"]["name"]), last_of_each)
-        return F.concat(top["value"], F.array_join(members["text"], ","), bracket)
-
-    def advance(stack: Column, token: Column) -> Column:
-        top = F.element_at(stack, -1)
-        return (
-            F.when(_opens(token), F.array_append(stack, opened(token)))
-            .when(is_closing(token), with_member(_without_last(stack), top, closed(top, token["value"])))
-            .otherwise(with_member(stack, token, token["value"]))
-        )
-
-    root = F.array(F.expr("struct('', '', array())").cast(frame))
-    return F.aggregate(_tokens(text), root, advance)[0]["members"][0]["text"]
-
-
 def _tokens(text: Column | str) -> Column:
-    parts = enumerate(("source", "key", "value"))
+    parts = enumerate(("key", "value"), start=1)
     return F.arrays_zip(*(F.regexp_extract_all(text, F.lit(_TOKEN), group).alias(name) for group, name in parts))
 
 
@@ -113,10 +66,6 @@ def _opens(token: Column) -> Column:
     return token["value"].isin("{", "[")
 
 
-def _without_last(items: Column) -> Column:
-    return F.slice(items, 1, F.size(items) - 1)
-
-
 def _scan(items: Column, start: Column, step: Callable[[Column, Column], Column]) -> Column:
     """The state after each item. Every step copies what has been gathered, so that is done in blocks."""
     block = F.sqrt(F.size(items)).cast("int") + 1

@@ -11,5 +11,10 @@ def surrogate_key(*columns: str) -> Column:
 
     Values that contain a hyphen can collide, so rows are always deduplicated on their natural key instead.
     """
+    return F.expr(surrogate_key_sql(*columns))
+
+
+def surrogate_key_sql(*columns: str) -> str:
+    """SQL for ``surrogate_key``."""
     parts = ", ".join(f"coalesce(cast(`{column}` AS string), '{NULL_PLACEHOLDER}')" for column in columns)
-    return F.expr(f"md5(concat_ws('-', {parts}))")
+    return f"md5(concat_ws('-', {parts}))"

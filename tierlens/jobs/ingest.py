@@ -126,7 +126,7 @@ def load_snapshots(
 def load_snapshot_files(folder: str, run: Run) -> LoadReport:
     """Load every snapshot in a mirror of the statistics site. Its path in the folder stands in for its URL."""
     landed = files.scan_snapshots(run.store.spark, folder, run.ingested_at)
-    judged = _judged_by(landed, is_valid_snapshot(F.col("payload")))
+    judged = _judged_by(landed, is_valid_snapshot("payload"))
     return _append_snapshots(judged.withColumnRenamed("source_path", "source_url"), run)
 
 
@@ -134,7 +134,7 @@ def load_document_files(folder: str, run: Run, whole_files: bool = False) -> Loa
     """Append the JSON documents in ``folder/<raw table>/`` to the catalog and sets tables of those names."""
     targets = {table.name: table for table in (*CATALOG_TABLES, RAW_SETS)}
     landed = files.scan_documents(run.store.spark, folder, run.ingested_at, whole_files)
-    is_good = F.col("raw_table").isin(*targets) & is_json(F.col("payload"))
+    is_good = F.col("raw_table").isin(*targets) & is_json("payload")
     judged, totals = materialize_measured(_ready_to_store(_judged_by(landed, is_good)), **_outcome_counts())
     run.append(
         *((table, loaded(judged).where(F.col("raw_table") == name)) for name, table in targets.items()),
@@ -231,9 +231,8 @@ def _append_snapshots(judged: DataFrame, run: Run) -> LoadReport:
 
 def _ready_to_store(judged: DataFrame) -> DataFrame:
     """No stored document may repeat a key. Those that are set aside stay as they came."""
-    payload = F.col("payload")
-    cleaned = F.when(F.col("outcome") == LOADED, without_repeated_keys(payload))
-    return judged.withColumn("payload", cleaned.otherwise(payload))
+    cleaned = F.when(F.col("outcome") == LOADED, without_repeated_keys("payload"))
+    return judged.withColumn("payload", cleaned.otherwise(F.col("payload")))
 
 
 def _count_by_kind(events: Iterable[DataFrame], keys: Sequence[str], kinds: Iterable[str]) -> DataFrame:

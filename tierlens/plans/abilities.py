@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierlens.functions.documents import boolean_at, integer_at, list_at, string_at
+from tierlens.functions.documents import boolean_at, integer_at, list_at, string_at, variant_of
 from tierlens.operators.joins import lookup
 from tierlens.scratch import materialize
 
@@ -21,7 +21,7 @@ def entity_abilities(pokemon: DataFrame, abilities: DataFrame) -> DataFrame:
     """
     pokemon = materialize(pokemon.select(*_ENTITY, F.col("abilities_json").alias("listed")))
     abilities = materialize(abilities.select(*_ABILITY, F.col("pokemon_json").alias("listed")))
-    mentions = F.posexplode(list_at(F.try_parse_json("listed"))).alias("place", "mention")
+    mentions = F.posexplode(list_at(F.expr(variant_of("listed")))).alias("place", "mention")
     details = F.struct("place", _unless_text("slot", integer_at), _unless_text("is_hidden", boolean_at))
     by_entity = pokemon.select(*_ENTITY, mentions).select(
         *_ENTITY, string_at("mention", "$.ability.name").alias("ability_name"), details.alias("details")

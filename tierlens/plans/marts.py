@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierlens.functions import tiers
-from tierlens.functions.documents import integer_at, text_at
+from tierlens.functions.documents import integer_at, text_at, variant_of
 from tierlens.functions.keys import surrogate_key
 from tierlens.functions.names import caseless
 from tierlens.operators.columns import with_column_once
@@ -123,7 +123,7 @@ def dim_pokemon(pokemon: DataFrame) -> DataFrame:
 
 def with_types_and_stats(pokemon: DataFrame) -> DataFrame:
     """Add types and base stats to staged entities, by list position. The total is null unless all six are known."""
-    lists = F.expr("struct(try_parse_json(types_json) AS types, try_parse_json(stats_json) AS stats)")
+    lists = F.expr(f"struct({variant_of('types_json')} AS types, {variant_of('stats_json')} AS stats)")
     types = {name: text_at("lists.types", f"$[{index}].type.name") for index, name in enumerate(TYPES)}
     stats = {name: integer_at("lists.stats", f"$[{index}].base_stat") for index, name in enumerate(STATS)}
     return (

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierlens.plans import abilities, history
+from tierlens.plans import abilities, history, staging
 from tierlens.plans.warehouse import Warehouse
 from tierlens.sources.store import TableStore
-from tierlens.sources.tables import RAW_POKEMON
+from tierlens.sources.tables import RAW_MOVESETS, RAW_POKEMON
 
 
 def stage_pokemon(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def stage_teammates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_movesets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest whole document of each tier and month."""
-    return Warehouse.at(spark, data_dir).stage_movesets
+    return staging.stage_movesets(TableStore(spark, data_dir).read(RAW_MOVESETS), fetch_late=True)
 
 
 def stage_sets(spark: SparkSession, data_dir: str) -> DataFrame:

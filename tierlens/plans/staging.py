@@ -4,28 +4,25 @@ The catalog models keep every load, so that the quality checks can see reloads.
 converted is null and leaves the other fields alone.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierlens.functions.documents import boolean_at, field_of, integer_at, text_at
-from tierlens.functions.json_tokens import PARSER_DEPTH, located_tokens, subtree_at
+from tierlens.functions.documents import integer_sql, text_sql
 from tierlens.functions.keys import surrogate_key
 from tierlens.functions.names import caseless
 from tierlens.operators.columns import with_column_once
 from tierlens.operators.joins import lookup
+from tierlens.operators.late_fetch import latest_by_address
 from tierlens.operators.ranking import latest_per_key
+from tierlens.plans import catalog_models
 from tierlens.scratch import materialize
 from tierlens.sources.tables import EDGE, ENTITY, SNAPSHOT
 
-# The lists under "damage_relations" in a type's document.
-DAMAGE_LISTS = (
-    "double_damage_to",
-    "half_damage_to",
-    "no_damage_to",
-    "double_damage_from",
-    "half_damage_from",
-    "no_damage_from",
-)
+# The columns of each surrogate key, in the order in which they are hashed.
+USAGE_KEY = ("pokemon_name", "tier", "month")
+EDGE_KEY = ("pokemon_name", "teammate_name", "tier", "month")
 
 # The greatest row by these columns is the current one: the latest load wins, and its values settle ties.
 USAGE_PRECEDENCE = ("ingested_at", "usage_pct", "rank", "raw_count")
@@ -46,7 +43,8 @@ def documents_ever_named(raw: DataFrame, names: DataFrame) -> DataFrame:
 
     A name can change from load to load, so a filter on it cannot simply go before ``current_documents``. This one can.
     """
-    labels = _project(raw, "id variant, name variant", id=integer_at("doc.id"), name=caseless(text_at("doc.name")))
+    label = {"id": integer_sql("doc.id"), "name": text_sql("doc.name")}
+    labels = catalog_models.DocumentModel(tuple(label), label).apply(raw).withColumn("name", caseless("name"))
     wanted = names.select(caseless(names[0]).alias("name"))
     ids = materialize(lookup(labels, wanted, ["name"], "left_semi").select("id"))
     return lookup(_identified(raw), ids, ["id"], "left_semi").drop("id")
@@ -54,111 +52,54 @@ def documents_ever_named(raw: DataFrame, names: DataFrame) -> DataFrame:
 
 def stage_pokemon(raw: DataFrame) -> DataFrame:
     """Entity documents as columns. Their four lists stay JSON text."""
-    return _project(
-        raw,
-        "id variant, name variant, base_experience variant, height variant, weight variant, order variant,"
-        " species variant, sprites variant, types string, stats string, abilities string, moves string",
-        pokemon_id=integer_at("doc.id"),
-        pokemon_name=text_at("doc.name"),
-        base_experience=integer_at("doc.base_experience"),
-        height=integer_at("doc.height"),
-        weight=integer_at("doc.weight"),
-        sort_order=integer_at("doc.order"),
-        species_name=text_at("doc.species", "$.name"),
-        types_json=_subtree("types"),
-        stats_json=_subtree("stats"),
-        abilities_json=_subtree("abilities"),
-        moves_json=_subtree("moves"),
-        sprite_url=text_at("doc.sprites", "$.front_default"),
-    )
+    return catalog_models.POKEMON.apply(raw)
 
 
 def stage_moves(raw: DataFrame) -> DataFrame:
     """Move documents as columns. The effect text is the first one listed, whatever its language."""
-    return _project(
-        raw,
-        "id variant, name variant, type variant, damage_class variant, power variant, accuracy variant,"
-        " pp variant, priority variant, target variant, effect_entries variant",
-        move_id=integer_at("doc.id"),
-        move_name=text_at("doc.name"),
-        move_type=text_at("doc.type", "$.name"),
-        damage_class=text_at("doc.damage_class", "$.name"),
-        power=integer_at("doc.power"),
-        accuracy=integer_at("doc.accuracy"),
-        pp=integer_at("doc.pp"),
-        priority=integer_at("doc.priority"),
-        target=text_at("doc.target", "$.name"),
-        effect_short=text_at("doc.effect_entries", "$[0].short_effect"),
-    )
+    return catalog_models.MOVES.apply(raw)
 
 
 def stage_types(raw: DataFrame) -> DataFrame:
     """Type documents as columns, with their six damage lists as JSON text."""
-    lists = ", ".join(f"{name}: string" for name in DAMAGE_LISTS)
-    return _project(
-        raw,
-        f"id variant, name variant, damage_relations struct<{lists}>",
-        type_id=integer_at("doc.id"),
-        type_name=text_at("doc.name"),
-        **{name: _subtree(f"damage_relations.{name}") for name in DAMAGE_LISTS},
-    )
+    return catalog_models.TYPES.apply(raw)
 
 
 def stage_abilities(raw: DataFrame) -> DataFrame:
     """Ability documents as columns. The list of entities that have the ability stays JSON text."""
-    return _project(
-        raw,
-        "id variant, name variant, is_main_series variant, generation variant, effect_entries variant, pokemon string",
-        ability_id=integer_at("doc.id"),
-        ability_name=text_at("doc.name"),
-        is_main_series=boolean_at("doc.is_main_series"),
-        generation=text_at("doc.generation", "$.name"),
-        effect_short=text_at("doc.effect_entries", "$[0].short_effect"),
-        pokemon_json=_subtree("pokemon"),
-    )
+    return catalog_models.ABILITIES.apply(raw)
 
 
 def stage_evolutions(raw: DataFrame) -> DataFrame:
-    """Evolution chains as their id, their base species and the whole tree as JSON text.
+    """Evolution chains as their id, their base species and the whole tree, of any depth, as JSON text."""
+    return catalog_models.EVOLUTIONS.apply(raw)
 
-    A document that is too deep for Spark's parser is read token by token.
-    """
-    is_too_deep = (F.regexp_count("payload", F.lit(r"[\[{]")) > PARSER_DEPTH) & F.try_parse_json("payload").isNull()
-    tokens = F.col("tokens")
-    deep = with_column_once(raw, "tokens", F.when(is_too_deep, located_tokens("payload"))).withColumns(
-        {
-            "deep_id": F.try_parse_json(subtree_at(tokens, "id")),
-            "deep_name": F.try_parse_json(subtree_at(tokens, "chain", "species", "name")),
-        }
-    )
-    return _project(
-        deep,
-        "id variant, chain string",
-        chain_id=integer_at("coalesce(deep_id, doc.id)"),
-        base_species=F.coalesce(text_at("deep_name"), text_at(field_of(_subtree_sql("chain"), "species"), "$.name")),
-        chain_json=F.coalesce(subtree_at(tokens, "chain"), _subtree("chain")),
-    )
 
+def stage_usage(raw: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The current usage of each entity, tier and month. An entity that a reload omits keeps its earlier row.
 
-def stage_usage(raw: DataFrame) -> DataFrame:
-    """The current usage of each entity, tier and month. An entity that a reload omits keeps its earlier row."""
-    key = ("pokemon_name", "tier", "month")
-    return latest_per_key(raw, ENTITY, USAGE_PRECEDENCE).select(
-        surrogate_key(*key).alias("usage_id"), *key, "usage_pct", "rank", "raw_count", "ingested_at"
+    ``within`` names further columns to group by and to keep.
+    """
+    return latest_per_key(raw, (*ENTITY, *within), USAGE_PRECEDENCE).select(
+        surrogate_key(*USAGE_KEY).alias("usage_id"), *USAGE_KEY, "usage_pct", "rank", "raw_count", "ingested_at", *within
     )
 
 
-def stage_teammates(raw: DataFrame) -> DataFrame:
+def stage_teammates(raw: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The current rate of each directed teammate edge. An edge that a reload omits keeps its earlier row."""
-    key = ("pokemon_name", "teammate_name", "tier", "month")
-    return latest_per_key(raw, EDGE, EDGE_PRECEDENCE).select(
-        surrogate_key(*key).alias("teammate_id"), *key, "usage_rate", "ingested_at"
+    return latest_per_key(raw, (*EDGE, *within), EDGE_PRECEDENCE).select(
+        surrogate_key(*EDGE_KEY).alias("teammate_id"), *EDGE_KEY, "usage_rate", "ingested_at", *within
     )
 
 
-def stage_movesets(raw: DataFrame) -> DataFrame:
-    """The current document of each snapshot. A reload replaces it whole, even with an empty one."""
-    return latest_per_key(raw, SNAPSHOT, DOCUMENT_PRECEDENCE).select(
+def stage_movesets(raw: DataFrame, fetch_late: bool = False) -> DataFrame:
+    """The current document of each snapshot. A reload replaces it whole, even with an empty one.
+
+    With ``fetch_late``, for a scan of Parquet files, the winners are chosen at once on the narrow columns, and only
+    payloads that tie on ``ingested_at`` are shuffled. Without it, a later filter also narrows that choice.
+    """
+    latest = latest_by_address if fetch_late else latest_per_key
+    return latest(raw, SNAPSHOT, DOCUMENT_PRECEDENCE).select(
         surrogate_key(*SNAPSHOT).alias("moveset_file_id"), *SNAPSHOT, "source_url", "payload", "ingested_at"
     )
 
@@ -169,27 +110,4 @@ def stage_sets(raw: DataFrame) -> DataFrame:
 
 
 def _identified(raw: DataFrame) -> DataFrame:
-    return with_column_once(raw, "id", integer_at(field_of("payload", "id"))).where("id IS NOT NULL")
-
-
-def _project(raw: DataFrame, layout: str, **columns: Column) -> DataFrame:
-    """Parse each payload once into ``doc`` and select ``columns`` from it, followed by the row's provenance."""
-    parsed = with_column_once(raw, "doc", F.from_json("payload", layout))
-    provenance = ("ingested_at", "source_url")
-    return parsed.select(*columns.values(), *provenance).toDF(*columns, *provenance)
-
-
-def _subtree(path: str) -> Column:
-    return F.expr(_subtree_sql(path))
-
-
-def _subtree_sql(path: str) -> str:
-    """The JSON text of a field declared as a string.
-
-    A JSON string loses its quotes that way, so it needs a second parse. A text that starts with a bracket can only have
-    been one if the payload has a quote before such a bracket, or before an escape.
-    """
-    node, first = f"try_variant_get(try_parse_json(payload), '$.{path}')", f"left(doc.{path}, 1)"
-    may_be_quoted = rf"""contains(payload, '"' || {first}) OR contains(payload, '"\\u00')"""
-    is_scalar = f"{first} NOT IN ('{{', '[') OR ({may_be_quoted}) AND schema_of_variant({node}) = 'STRING'"
-    return f"if({is_scalar}, to_json({node}), doc.{path})"
+    return with_column_once(raw, "id", F.expr(catalog_models.DOCUMENT_ID)).where("id IS NOT NULL")

@@ -22,7 +22,7 @@ ENDPOINT_TABLES = {
 
 def judge_responses(responses: DataFrame) -> DataFrame:
     """The last attempt for each URL with its ``outcome``: loaded if it brought a JSON object, else failed."""
-    is_good = (F.col("http_status") == HTTP_OK) & is_json_object(F.col("payload"))
+    is_good = (F.col("http_status") == HTTP_OK) & is_json_object("payload")
     return last_responses(responses).select("source_url", "http_status", "payload", loaded_if(is_good).alias("outcome"))
 
 

@@ -75,7 +75,7 @@ def snapshot_responses(responses: DataFrame) -> DataFrame:
 def judge_snapshots(attempts: DataFrame) -> DataFrame:
     """The last attempt for each snapshot with its ``outcome``. One that was never published is skipped, not failed."""
     status = F.col("http_status")
-    is_good = (status == HTTP_OK) & is_valid_snapshot(F.col("payload"))
+    is_good = (status == HTTP_OK) & is_valid_snapshot("payload")
     outcome = F.when(status == HTTP_NOT_FOUND, SKIPPED).otherwise(loaded_if(is_good))
     return last_responses(attempts, SNAPSHOT).withColumn("outcome", outcome)
 
@@ -99,6 +99,6 @@ def expected_outcomes(manifest: DataFrame, judged: DataFrame) -> DataFrame:
 
 def judge_sets(responses: DataFrame) -> DataFrame:
     """The last attempt for each recommended-sets URL with its ``outcome``. JSON of any shape is loaded."""
-    is_good = (F.col("http_status") == HTTP_OK) & is_json(F.col("payload"))
+    is_good = (F.col("http_status") == HTTP_OK) & is_json("payload")
     last = last_responses(responses.where(F.col("url").contains("/sets/")))
     return last.withColumn("outcome", loaded_if(is_good))

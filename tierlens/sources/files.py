@@ -41,14 +41,14 @@ def scan_rows(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     The result has the typed ``row``, its ``outcome``, the ``source_url`` of its file and, unless it can be appended,
     the ``line`` itself.
     """
-    text = F.col("payload")
-    lines = with_column_once(_read_texts(spark, folder, whole_files=False), "fields", whole_object(text, table.columns))
+    text, fields = F.col("payload"), whole_object("payload", table.columns)
+    lines = with_column_once(_read_texts(spark, folder, whole_files=False), "fields", fields)
     row = F.struct(*(_convert(f"fields.{name}", sql_type).alias(name) for name, sql_type in table.columns.items()))
     is_complete = " AND ".join(f"row.{name} IS NOT NULL" for name in table.columns)
     is_mistyped = " OR ".join(f"row.{name} IS NULL AND to_json(fields.{name}) != 'null'" for name in table.columns)
     outcome = (
         F.when(F.expr(is_complete), APPENDED)
-        .when(~is_json(text), MALFORMED)
+        .when(~is_json("payload"), MALFORMED)
         .when(F.expr(is_mistyped), WRONG_TYPE)
         .otherwise(MISSING_FIELD)
     )

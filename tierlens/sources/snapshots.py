@@ -7,9 +7,10 @@ handled inside its own row, so nothing here shuffles. The shredders keep every i
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierlens.functions.documents import STRICT_JSON, is_json, is_json_object, is_json_with_unique_keys
+from tierlens.functions.documents import from_json, is_json_object, is_json_with_unique_keys, parsed
+from tierlens.functions.json_index import abridged, has_unique_keys, let, with_full_keys
 from tierlens.functions.tiers import rating_of
-from tierlens.operators.columns import let, with_column_once
+from tierlens.operators.columns import with_column_once
 
 # The end of a snapshot's URL or file path: /{month}/chaos/{tier}-{rating}.json
 SNAPSHOT_PATH = r"/(([0-9]{4}-[0-9]{2})/chaos/([a-z0-9]+)-([0-9]+)\.json)\z"
@@ -26,30 +27,24 @@ def locate_snapshots(rows: DataFrame, location: str) -> DataFrame:
     )
 
 
-def is_valid_snapshot(text: Column) -> Column:
-    """Whether a text is one JSON object, without repeated keys, whose known fields are absent, null or well typed."""
-    typed = _parse(text, f"{_USAGE_FIELDS}, Teammates: {_WEIGHTS}, Moves: {_WEIGHTS}")
-    return typed["mismatch"].isNull() & (is_json_with_unique_keys(text) | has_unique_keys_entry_by_entry(text))
+def is_valid_snapshot(text: str) -> Column:
+    """Whether a text is one JSON object, without repeated keys, whose known fields are absent, null or well typed.
 
+    The keys are tested in up to three ways, from the fastest, which needs the whole text to fit in one variant, to the
+    slowest, which has no limit.
+    """
+    typed = parsed(text, _data(f"{_USAGE_FIELDS}, Teammates: {_WEIGHTS}, Moves: {_WEIGHTS}"))
+    is_sound = (
+        F.when(is_json_with_unique_keys(text), True)
+        .when(is_json_object(text), _has_unique_keys_by_entry(text) | F.expr(has_unique_keys(text)))
+        .otherwise(False)
+    )
+    return is_sound & F.expr(f"{typed}.mismatch IS NULL")
 
-def has_unique_keys_entry_by_entry(text: Column) -> Column:
-    """The slower test for one JSON object without repeated keys, for a snapshot too large to be a single variant."""
-    options = {**STRICT_JSON, "columnNameOfCorruptRecord": "mismatch"}
-
-    def is_distinct(members: Column) -> Column:
-        return members.isNull() | (F.size(F.array_distinct(F.map_keys(members))) == F.size(members))
-
-    def is_sound(member: Column) -> Column:
-        return (member["key"] == "data") | ~is_json(member["value"]) | is_json_with_unique_keys(member["value"])
 
-    entries = F.from_json(text, "data map<string, variant>, mismatch string", options)
-    members = F.from_json(text, "map<string, string>", STRICT_JSON)
-    return (
-        text.isNotNull()
-        & is_json_object(text)
-        & let(entries, lambda parsed: parsed["mismatch"].isNull() & is_distinct(parsed["data"]))
-        & let(members, lambda parsed: is_distinct(parsed) & F.forall(F.map_entries(parsed), is_sound))
-    )
+def has_unique_keys_entry_by_entry(text: str) -> Column:
+    """Whether the parser takes a text as one JSON object without repeated keys, if it reads one entry at a time."""
+    return F.when(is_json_object(text), _has_unique_keys_by_entry(text)).otherwise(False)
 
 
 def shred_usage(snapshots: DataFrame) -> DataFrame:
@@ -62,7 +57,9 @@ def shred_usage(snapshots: DataFrame) -> DataFrame:
         -coalesce(entry.value.usage, 0) AS descending_usage, position, entry.key AS pokemon_name,
         coalesce(entry.value.usage, 0) AS usage_pct, coalesce(entry.value.`Raw count`, 0) AS raw_count
     )"""
-    ranked = f"sort_array(transform(map_entries(typed.data), (entry, position) -> {sortable}))"
+    retried = with_full_keys(f"{from_json(abridged('payload'), _data(_USAGE_FIELDS))}.data", "payload")
+    entries = f"map_entries(if(typed.mismatch IS NULL, typed.data, {retried}))"
+    ranked = f"sort_array(transform({entries}, (entry, position) -> {sortable}))"
     return (
         with_column_once(snapshots, "typed", _parse("payload", _USAGE_FIELDS))
         .selectExpr(*carried, f"posexplode({ranked}) AS (index, entry)")
@@ -89,11 +86,12 @@ def with_weights(snapshots: DataFrame, field: str) -> DataFrame:
     """Replace ``payload`` by ``entries``: a map from each entity to a struct with its object of numbers, ``field``.
 
     One odd value makes the typed parser give up on its neighbours too. Such documents, which are rare, are read again
-    value by value, at about half the speed.
+    value by value, as are those beyond the limits of the parser.
     """
     number = "CASE WHEN schema_of_variant(value) NOT IN ('STRING', 'BOOLEAN') THEN try_cast(value AS double) END"
-    weights = f"transform_values(try_variant_get(entry, '$.{field}', 'map<string, variant>'), (key, value) -> {number})"
-    untyped = "from_json(payload, 'data map<string, variant>').data"
+    named = with_full_keys(f"try_variant_get(entry, '$.{field}', 'map<string, variant>')", "payload")
+    weights = f"transform_values({named}, (key, value) -> {number})"
+    untyped = with_full_keys(f"{parsed('payload', 'data map<string, variant>')}.data", "payload")
     value_by_value = f"transform_values({untyped}, (name, entry) -> struct({weights} AS {field}))"
     return (
         with_column_once(snapshots, "typed", _parse("payload", f"{field}: {_WEIGHTS}"))
@@ -111,7 +109,23 @@ def _shred_weights(snapshots: DataFrame, field: str, name: str, weight: str) ->
     )
 
 
-def _parse(payload: Column | str, fields: str) -> Column:
-    """The typed ``data`` of a snapshot, and a ``mismatch`` that is null if the document fits the types."""
-    layout = f"data map<string, struct<{fields}>>, mismatch string"
-    return F.from_json(payload, layout, {**STRICT_JSON, "columnNameOfCorruptRecord": "mismatch"})
+def _has_unique_keys_by_entry(text: str) -> Column:
+    is_distinct = "({0} IS NULL OR size(array_distinct(map_keys({0}))) = size({0}))".format
+    is_container = "left(member.value, 1) IN ('{', '[') AND right(member.value, 1) IN ('}', ']')"
+    is_sound = f"member.key = 'data' OR NOT ({is_container}) <=> true OR try_parse_json(member.value) IS NOT NULL"
+    are_sound = let(
+        f"entries.mismatch IS NULL AND {is_distinct('entries.data')} AND {is_distinct('members')}"
+        f" AND forall(map_entries(members), member -> {is_sound})",
+        entries=from_json(text, "data map<string, variant>, mismatch string"),
+        members=from_json(text, "map<string, string>"),
+    )
+    return F.expr(f"{are_sound} <=> true")
+
+
+def _data(fields: str) -> str:
+    return f"data map<string, struct<{fields}>>"
+
+
+def _parse(payload: str, fields: str) -> Column:
+    """The typed ``data`` of a snapshot, and a ``mismatch`` that is null if the parser takes it and the types fit."""
+    return F.expr(from_json(payload, f"{_data(fields)}, mismatch string"))

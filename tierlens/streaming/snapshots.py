@@ -45,7 +45,7 @@ def ingest_snapshots(responses: DataFrame, target: TableStore, interval: str | N
         F.date_trunc("second", "fetched_at").alias("ingested_at"),
         F.col("url").alias("source_url"),
         F.col("body").alias("payload"),
-        is_valid_snapshot(F.col("body")).alias("is_valid"),
+        is_valid_snapshot("body").alias("is_valid"),
     )
     return start("snapshots", documents, target, _load, interval)
 
