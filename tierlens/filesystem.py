@@ -1,6 +1,7 @@
 """The few file operations that DataFrame readers and writers lack, on any file system Spark is configured for."""
 
 import uuid
+from typing import ClassVar, Self
 
 from pyspark.sql import SparkSession
 
@@ -9,7 +10,7 @@ class Location:
     """A path on the local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.path = path
+        self.path, self._spark = path, spark
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -22,10 +23,47 @@ class Location:
         """Whether there is a plain file here."""
         return self._files.isFile(self._path)
 
+    def names(self) -> list[str]:
+        """The names inside this folder; none if it is absent."""
+        return [entry.getPath().getName() for entry in self._files.listStatus(self._path)] if self.exists() else []
+
     def children(self) -> list[str]:
         """The paths inside this folder; none if it is absent."""
-        entries = self._files.listStatus(self._path) if self.exists() else []
-        return [f"{self.path}/{entry.getPath().getName()}" for entry in entries]
+        return [f"{self.path}/{name}" for name in self.names()]
+
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
+    def uri(self) -> str:
+        """The path with its scheme, which means the same whatever the working folder."""
+        return self._files.makeQualified(self._path).toString()
+
+    def sql(self) -> str:
+        """The path as a SQL string."""
+        return "'" + self.uri().replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+    def text(self) -> str:
+        """The contents of this small file."""
+        stream = self._files.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_with(self, text: str) -> None:
+        """Create a small file where nothing is yet. Readers see all of it or none."""
+        draft = Location(self._spark, f"{self.path}.{uuid.uuid4().hex}")
+        stream = self._files.create(draft._path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        draft.move_to(self.path)
+
+    def make_folder(self) -> None:
+        """Create this folder, unless it exists."""
+        self._files.mkdirs(self._path)
 
     def move_to(self, path: str) -> None:
         """Rename this folder to a path where nothing is yet."""
@@ -39,15 +77,38 @@ class Location:
 
 
 class NewFolder(Location):
-    """A folder made just now under a unique name. Nothing else can be removed through this module."""
+    """A folder made just now under a unique name. Nothing else can be removed through this module.
+
+    As a context manager, it is removed if the block fails.
+    """
+
+    _made_here: ClassVar[dict[str, "NewFolder"]] = {}
 
     def __init__(self, spark: SparkSession, parent: str) -> None:
-        super().__init__(spark, f"{parent.rstrip('/')}/tierlens-{uuid.uuid4().hex}")
-        self._files.mkdirs(self._path)
+        self.name = f"tierlens-{uuid.uuid4().hex}"
+        super().__init__(spark, f"{parent.rstrip('/')}/{self.name}")
+        self.make_folder()
+        self._made_here[self.name] = self
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, failure: type[BaseException] | None, *_: object) -> None:
+        if failure:
+            self.remove()
+
+    @classmethod
+    def remove_if_made_here(cls, name: str) -> bool:
+        """Remove the folder of that unique name if this application made it, and say whether it did."""
+        folder = cls._made_here.get(name)
+        if folder:
+            folder.remove()
+        return folder is not None
 
     def remove(self) -> None:
         """Remove the folder and its contents."""
         self._files.delete(self._path, True)
+        self._made_here.pop(self.name, None)
 
     def remove_at_exit(self) -> None:
         """Remove the folder and its contents when the application ends."""

@@ -1,7 +1,8 @@
 """Keeping stored models current from batches of raw rows, without rebuilding them.
 
-The tables have a folder for each month and bucket of tiers. Only those that a batch touches are read and rewritten, and
-applying the same batch again changes nothing. The first batch creates the table.
+The tables have a folder for each month and bucket of tiers. A batch reads only those that it touches, and writes only
+its own rows, as a delta that is merged on read. Applying the same batch again changes nothing. The first batch creates
+the table.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,7 @@ CURRENT_TEAMMATES = Table(
     {**RAW_TEAMMATES.columns, "batch": "string", "action": "string"},
     by_month=True,
     by_tier=True,
+    merge_key=EDGE,
 )
 
 # Each snapshot has one row with null names besides its moves. It records the load, even if there are no moves.
@@ -35,6 +37,7 @@ CURRENT_MOVES = Table(
     },
     by_month=True,
     by_tier=True,
+    merge_key=SNAPSHOT,
 )
 
 CURRENT_TRENDS = Table(
@@ -50,6 +53,7 @@ CURRENT_TRENDS = Table(
     },
     by_month=True,
     by_tier=True,
+    merge_key=ENTITY,
 )
 
 
@@ -61,7 +65,7 @@ def merge_teammates(store: TableStore, raw_edges: DataFrame, batch: str) -> None
     version = F.struct(*staging.EDGE_PRECEDENCE)
     snapshots = materialize(raw_edges.select(*SNAPSHOT).distinct())
     stored = store.read_for_update(CURRENT_TEAMMATES, touched_by=snapshots)
-    reloaded, untouched = (lookup(stored, snapshots, SNAPSHOT, how) for how in ("left_semi", "left_anti"))
+    reloaded = lookup(stored, snapshots, SNAPSHOT, "left_semi")
     both = reloaded.select(*EDGE, version.alias("old"), F.struct("batch", "action").alias("label")).unionByName(
         raw_edges.select(*EDGE, version.alias("new")), allowMissingColumns=True
     )
@@ -71,14 +75,15 @@ def merge_teammates(store: TableStore, raw_edges: DataFrame, batch: str) -> None
         .when(winner["usage_rate"] != F.col("old.usage_rate"), "updated")
         .otherwise("confirmed")
     )
-    keeps_label = F.isnull("new") | ((F.col("label.batch") == batch) & (winner == F.col("old")))
+    keeps_label = (F.col("label.batch") == batch) & (winner == F.col("old"))
     label = F.when(keeps_label, F.col("label")).otherwise(F.struct(F.lit(batch).alias("batch"), action.alias("action")))
     merged = (
         both.groupBy(*EDGE)
         .agg(*(F.max(column).alias(column) for column in ("old", "new", "label")))
+        .where(F.isnotnull("new"))
         .select(*EDGE, winner.alias("winner"), label.alias("label"))
     )
-    store.replace_folders(CURRENT_TEAMMATES, merged.select(*EDGE, "winner.*", "label.*").unionByName(untouched))
+    store.merge(CURRENT_TEAMMATES, merged.select(*EDGE, "winner.*", "label.*"))
 
 
 def teammates_after(store: TableStore, batch: str) -> DataFrame:
@@ -91,7 +96,7 @@ def teammates_after(store: TableStore, batch: str) -> DataFrame:
 
 def replace_snapshots(store: TableStore, raw_documents: DataFrame) -> None:
     """Replace all of ``current_moves`` for each snapshot in the batch, unless a later load of it is already stored."""
-    store.upsert(CURRENT_MOVES, _incoming_moves(store, raw_documents), SNAPSHOT)
+    store.merge(CURRENT_MOVES, _incoming_moves(store, raw_documents))
 
 
 def replace_snapshots_audited(store: TableStore, raw_documents: DataFrame) -> DataFrame:
@@ -113,7 +118,7 @@ def replace_snapshots_audited(store: TableStore, raw_documents: DataFrame) -> Da
             F.count_if(old != new).alias("changed"),
         )
     )
-    store.upsert(CURRENT_MOVES, incoming, SNAPSHOT)
+    store.merge(CURRENT_MOVES, incoming)
     sizes = store.read(CURRENT_MOVES).groupBy(*SNAPSHOT).agg(F.count("move_name").alias("rows_after"))
     return (
         sizes.join(changes, list(SNAPSHOT), "left")
@@ -166,7 +171,7 @@ def repair_trends(store: TableStore, raw_usage: DataFrame) -> DataFrame:
     # A reload with equal values is stored too: its time decides whether a later batch may overwrite the row.
     repaired = with_trend(series).withColumn("action", action)
     touched = materialize(repaired.where("action IS NOT NULL OR ingested_at != old.ingested_at").drop("old"))
-    store.upsert(CURRENT_TRENDS, touched, ENTITY)
+    store.merge(CURRENT_TRENDS, touched)
     return touched.where(F.isnotnull("action")).select(
         "pokemon_name", *SNAPSHOT, "action", "usage_pct", "rank", "prev_month", "usage_pct_delta", "rank_change"
     )

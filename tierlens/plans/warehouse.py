@@ -30,6 +30,9 @@ SHARED_STAGING = ("stage_usage", "stage_teammates")
 INTERMEDIATE_MODELS = ("movepool", "type_matchups", "usage_trends", "teammate_pairs")
 MODELS = (*STAGING_MODELS, *INTERMEDIATE_MODELS, *(mart.name for mart in marts.MARTS))
 
+# Snapshot documents of fewer bytes than this in all are shuffled faster than they are scanned a second time.
+FETCH_LATE_ABOVE = 256 << 20
+
 
 class Warehouse:
     """Every model as a lazy DataFrame over the raw tables. Only the tables that a model needs have to exist.
@@ -148,7 +151,7 @@ class Warehouse:
     @cached_property
     def dated_moves(self) -> DataFrame:
         """The rows of ``fct_moveset`` before they are linked to the catalog."""
-        return marts.dated_moves(self.stage_movesets, self.dim_tiers, self.dim_months)
+        return marts.dated_moves(self._all_movesets, self.dim_tiers, self.dim_months)
 
     @cached_property
     def movepool(self) -> DataFrame:
@@ -218,6 +221,12 @@ class Warehouse:
         """Three models share this read, so that its month folders are listed once."""
         return self.raw.read(tables.RAW_USAGE)
 
+    @cached_property
+    def _all_movesets(self) -> DataFrame:
+        """``stage_movesets`` for a reader of all of it."""
+        raw = self.raw.read(tables.RAW_MOVESETS)
+        return staging.stage_movesets(raw, fetch_late=self.raw.size(tables.RAW_MOVESETS) > FETCH_LATE_ABOVE)
+
     def _is_stored(self, mart: Table) -> bool:
         return self.built is not None and self.built.is_complete(mart)
 

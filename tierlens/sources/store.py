@@ -1,9 +1,12 @@
 """Reading and writing the Parquet tables of one folder."""
 
+import dataclasses
+import json
 import random
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from typing import Self
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -11,24 +14,30 @@ from pyspark.sql import functions as F
 from tierlens import scratch
 from tierlens.filesystem import Location, NewFolder
 from tierlens.operators.joins import lookup
+from tierlens.sources.deltas import DeltaLog, mergeable_tail, newest_rows
 from tierlens.sources.tables import Table
 
-
 TIER_BUCKET = "tier_bucket"
 COMPLETE = "_COMPLETE"
+MONTH_FOLDER = "month="
+EMPTY_MONTH = "__HIVE_DEFAULT_PARTITION__"
+
+# Deltas are folded into their table once they make up this share of its bytes.
+FOLD_SHARE = 0.2
 
 
 @dataclass(frozen=True)
 class TableStore:
     """A folder of Parquet tables. It assumes one writer per table at a time.
 
-    ``tier_buckets`` is the number of folders that a new table cut by tier gets in each month. A table keeps the number
-    it was created with, so choose one that leaves a folder about the size of a file at the table's full size.
+    ``tier_buckets`` is the number of folders that a new table cut by tier gets in each month. A table keeps its number
+    until ``rebucket`` changes it. A table that is merged on read is compacted when it has more than ``max_deltas``.
     """
 
     spark: SparkSession
     root: str
     tier_buckets: int = 4
+    max_deltas: int = 16
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Self:
@@ -52,9 +61,26 @@ class TableStore:
         if not self.exists(table):
             self.append(table, self._no_rows(table))
 
+    def size(self, table: Table) -> int:
+        """The bytes that the table takes."""
+        return Location(self.spark, self._readable_path(table)).size()
+
+    def describe_in_files(self, table: Table) -> None:
+        """Make the table readable without its declared schema, whatever rows it has or gets.
+
+        A file without rows, in the folder of a month that is no number, gives the columns and keeps the months text.
+        """
+        self.create(table)
+        if table.by_month and self._has_only_month_folders(table):
+            self._no_rows(table).drop("month").write.mode("ignore").parquet(f"{self.path(table)}/{MONTH_FOLDER}none")
+
     def read(self, table: Table) -> DataFrame:
         """The table under its declared schema."""
-        return _as_declared(self._scan(table), table)
+        return self._rows(table)
+
+    def read_months(self, table: Table, months: Collection[str]) -> DataFrame:
+        """The rows of these months, as an update must see them. No file of another month is opened."""
+        return self.read_for_update(table).where(F.col("month").isin(list(months)))
 
     def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of its files, those that land later included."""
@@ -93,17 +119,56 @@ class TableStore:
         The rows are written beside the table and swapped in by renaming. The earlier contents are kept under
         ``<name>.versions``, for a rollback, until someone prunes that folder.
         """
+        self._replace(table, rows, self._buckets(table) if table.by_tier else None)
+
+    def rebucket(self, table: Table, buckets: int) -> None:
+        """Rewrite a table that is cut by tier, and its deltas, with another number of folders in each month."""
+        self._replace(table, self.read_for_update(table), buckets)
+
+    def replace_months(self, table: Table, rows: DataFrame, months: Collection[str]) -> None:
+        """Make ``rows``, which may be read from the table, the whole contents of these months, even if that is none.
+
+        They are written once, beside the table, and swapped in folder by folder. If the application dies meanwhile,
+        the next update finishes the swap. The earlier folders are kept under ``<name>.swaps`` until someone prunes it.
+        """
+        if not months:
+            return
         self._finish_interrupted_update(table)
-        version = NewFolder(self.spark, self._beside(table, "versions"))
-        try:
-            self._writer(table, rows).parquet(f"{version.path}/new")
-        except BaseException:
-            version.remove()
-            raise
-        Location(self.spark, f"{version.path}/new/{COMPLETE}").touch()
-        if self.exists(table):
-            Location(self.spark, self.path(table)).move_to(f"{version.path}/replaced")
-        Location(self.spark, f"{version.path}/new").move_to(self.path(table))
+        if not self._has_only_month_folders(table):
+            others = self.read(table).where(~F.col("month").isin(list(months)))
+            self.replace(table, others.unionByName(rows.select(*table.columns)))
+            return
+        with NewFolder(self.spark, self._beside(table, "swaps")) as swap:
+            self._writer(table, rows).parquet(f"{swap.path}/new")
+        wanted = {MONTH_FOLDER + (month or EMPTY_MONTH) for month in months}
+        outgoing = [name for name in self._data_names(self.path(table)) if unquote(name) in wanted]
+        Location(self.spark, f"{swap.path}/replaced/_PLAN").create_with(json.dumps(outgoing))
+        self._swap_months(table, swap.path)
+
+    def merge(self, table: Table, rows: DataFrame) -> None:
+        """Store ``rows`` in place of all rows with the same ``merge_key``, by writing only them, as a delta."""
+        self._finish_interrupted_update(table)
+        if not self._data_names(self.path(table)):
+            self.append(table, rows)
+            return
+        log = self._deltas(table)
+        log.add(_clustered(table, _stored_rows(table, rows)))
+        if len(deltas := log.live()) > self.max_deltas:
+            sizes = [log.size(delta) for delta in deltas]
+            if sum(sizes) >= FOLD_SHARE * self.size(table):
+                self.compact(table)
+            else:
+                tail = deltas[mergeable_tail(sizes) :]
+                log.add(_clustered(table, newest_rows(log.read(tail), table.merge_key)))
+                log.retire(tail)
+
+    def compact(self, table: Table) -> None:
+        """Fold a table's deltas into the folders that they touch. Its rows stay the same, also if this is cut short."""
+        log = self._deltas(table)
+        if deltas := log.live():
+            rows = newest_rows(log.read(deltas), table.merge_key)
+            self.upsert(dataclasses.replace(table, merge_key=()), rows, table.merge_key)
+            log.retire(deltas)
 
     def read_for_update(self, table: Table, touched_by: DataFrame | None = None) -> DataFrame:
         """The table as an update must see it: empty if absent, and with any interrupted update completed.
@@ -119,7 +184,7 @@ class TableStore:
         parts = (F.col(name).cast("string") for name in _folder_columns(table) if name in touched_by.columns)
         folder = F.concat_ws("/", *(F.coalesce(part, F.lit("")) for part in parts))
         touched = [name for (name,) in touched_by.select(folder).distinct().collect()]
-        return _as_declared(self._scan(table).where(folder.isin(touched)), table)
+        return self._rows(table, in_folders=folder.isin(touched))
 
     def replace_folders(self, table: Table, rows: DataFrame) -> None:
         """Replace the folders that ``rows`` belong in, and leave the others alone. The rows may be read from the table.
@@ -144,6 +209,49 @@ class TableStore:
     def _no_rows(self, table: Table) -> DataFrame:
         return self.spark.createDataFrame([], table.schema).limit(0)
 
+    def _rows(self, table: Table, in_folders: Column | None = None) -> DataFrame:
+        """Only the deltas' keys meet the stored rows, so those are not shuffled while the deltas are small."""
+        stored = _as_declared(self._scan(table) if in_folders is None else self._scan(table).where(in_folders), table)
+        if not table.merge_key or not (deltas := self._deltas(table).live()):
+            return stored
+        added = self._deltas(table).read(deltas)
+        if in_folders is not None:
+            added = self._with_bucket(table, added).where(in_folders).drop(TIER_BUCKET)
+        kept = lookup(stored, added.select(*table.merge_key).distinct(), table.merge_key, "left_anti")
+        return newest_rows(added, table.merge_key).unionByName(kept)
+
+    def _deltas(self, table: Table) -> DeltaLog:
+        """They lie inside the table's folder, so that ``replace`` swaps them out together with the rows."""
+        return DeltaLog(self.spark, f"{self._readable_path(table)}/_deltas", table.schema)
+
+    def _data_names(self, folder: str) -> list[str]:
+        return [name for name in Location(self.spark, folder).names() if not name.startswith(("_", "."))]
+
+    def _has_only_month_folders(self, table: Table) -> bool:
+        return all(name.startswith(MONTH_FOLDER) for name in self._data_names(self.path(table)))
+
+    def _replace(self, table: Table, rows: DataFrame, buckets: int | None) -> None:
+        self._finish_interrupted_update(table)
+        with NewFolder(self.spark, self._beside(table, "versions")) as version:
+            self._writer(table, rows, buckets).parquet(f"{version.path}/new")
+        if buckets:
+            Location(self.spark, f"{version.path}/new/_buckets/{buckets:d}").touch()
+        Location(self.spark, f"{version.path}/new/{COMPLETE}").touch()
+        if self.exists(table):
+            Location(self.spark, self.path(table)).move_to(f"{version.path}/replaced")
+        Location(self.spark, f"{version.path}/new").move_to(self.path(table))
+
+    def _swap_months(self, table: Table, swap: str) -> None:
+        outgoing = set(json.loads(Location(self.spark, f"{swap}/replaced/_PLAN").text()))
+        outgoing.difference_update(self._data_names(f"{swap}/replaced"))
+        incoming = set(self._data_names(f"{swap}/new"))
+        for name in sorted(outgoing | incoming):
+            if name in outgoing:
+                Location(self.spark, f"{self.path(table)}/{name}").move_to(f"{swap}/replaced/{name}")
+            if name in incoming:
+                Location(self.spark, f"{swap}/new/{name}").move_to(f"{self.path(table)}/{name}")
+        Location(self.spark, f"{swap}/replaced/_PLAN").move_to(f"{swap}/replaced/_DONE")
+
     def _scan(self, table: Table) -> DataFrame:
         schema = f"{table.schema}, {TIER_BUCKET} int" if table.by_tier else table.schema
         return self.spark.read.schema(schema).parquet(self._readable_path(table))
@@ -159,18 +267,22 @@ class TableStore:
                     return f"{version}/new"
         return self.path(table)
 
-    def _with_bucket(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add the tier's bucket. The table's number of buckets is the name of a marker file, made on first use."""
+    def _buckets(self, table: Table) -> int:
+        """The number is the name of a marker file: one that came with the rows, or else one made on first use."""
+        recorded = Location(self.spark, f"{self._readable_path(table)}/_buckets")
+        if not recorded.exists():
+            recorded = Location(self.spark, self._beside(table, "buckets"))
+        if not recorded.names():
+            Location(self.spark, f"{recorded.path}/{self.tier_buckets:d}").touch()
+        return int(recorded.names()[0])
+
+    def _with_bucket(self, table: Table, rows: DataFrame, buckets: int | None = None) -> DataFrame:
         if not table.by_tier:
             return rows
-        recorded = Location(self.spark, self._beside(table, "buckets"))
-        if not recorded.children():
-            Location(self.spark, f"{recorded.path}/{self.tier_buckets:d}").touch()
-        buckets = int(recorded.children()[0].rpartition("/")[2])
-        return rows.withColumn(TIER_BUCKET, F.pmod(F.hash("tier"), F.lit(buckets)))
+        return rows.withColumn(TIER_BUCKET, F.pmod(F.hash("tier"), F.lit(buckets or self._buckets(table))))
 
-    def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
-        rows, folders = self._with_bucket(table, _stored_rows(table, rows)), _folder_columns(table)
+    def _writer(self, table: Table, rows: DataFrame, buckets: int | None = None) -> DataFrameWriter:
+        rows, folders = self._with_bucket(table, _stored_rows(table, rows), buckets), _folder_columns(table)
         if not folders:
             return rows.write
         # Rebalancing merges small folders and splits large ones. Sorting by tier lets a filter on it skip row groups.
@@ -188,6 +300,14 @@ class TableStore:
             ready, published = (Location(self.spark, f"{pending}/{marker}") for marker in ("_READY", "_PUBLISHED"))
             if ready.exists() and not published.exists():
                 self._publish(table, pending)
+        for swap in Location(self.spark, self._beside(table, "swaps")).children():
+            if Location(self.spark, f"{swap}/replaced/_PLAN").exists():
+                self._swap_months(table, swap)
+
+
+def _clustered(table: Table, rows: DataFrame) -> DataFrame:
+    """A delta has as few files as its size needs, however many folders it concerns, sorted so that filters skip."""
+    return rows.hint("rebalance").sortWithinPartitions(*table.merge_key)
 
 
 def _folder_columns(table: Table) -> list[str]:

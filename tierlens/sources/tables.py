@@ -22,6 +22,8 @@ class Table:
         by_month: Whether it is written with one folder per ``month``.
         by_tier: Whether it is also cut into folders by a hash of ``tier``, so that an update touches few tiers.
         required: Whether a null in any column fails a write.
+        merge_key: If given, batches are stored as deltas and merged on read: a batch's rows replace all earlier rows
+            with the same values in these columns, which must decide a row's folder and are never null.
     """
 
     name: str
@@ -29,6 +31,7 @@ class Table:
     by_month: bool = False
     by_tier: bool = False
     required: bool = False
+    merge_key: tuple[str, ...] = ()
 
     @property
     def schema(self) -> str:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tierlens.operators.joins import lookup
 from tierlens.operators.ranking import latest_per_key, top_per_group
 from tierlens.plans import marts
 from tierlens.plans.staging import USAGE_PRECEDENCE, stage_usage
@@ -13,7 +14,11 @@ from tierlens.sources.tables import ENTITY, SERIES, Table
 from tierlens.streaming.runner import Batch, start
 
 LIVE_USAGE_FACT = Table(
-    "live_usage_fact", {**marts.FCT_USAGE.columns, "ingested_at": "timestamp"}, by_month=True, by_tier=True
+    "live_usage_fact",
+    {**marts.FCT_USAGE.columns, "ingested_at": "timestamp"},
+    by_month=True,
+    by_tier=True,
+    merge_key=ENTITY,
 )
 
 # A row is added whenever the two latest months of a series change. "months" holds those two, newest first.
@@ -33,7 +38,7 @@ MOVER_REVISIONS = Table(
 )
 
 # The last revision of each series. A batch reads this, and only for its own tiers, instead of the growing log.
-CURRENT_MOVERS = Table("current_movers", MOVER_REVISIONS.columns, by_tier=True)
+CURRENT_MOVERS = Table("current_movers", MOVER_REVISIONS.columns, by_tier=True, merge_key=SERIES)
 
 
 def maintain_usage_fact(
@@ -46,7 +51,8 @@ def maintain_usage_fact(
     def upsert(batch: Batch) -> None:
         stored = target.read_for_update(LIVE_USAGE_FACT, touched_by=batch.rows)
         arrived = marts.with_usage_keys(stage_usage(batch.rows), entities)
-        target.replace_folders(LIVE_USAGE_FACT, latest_per_key(stored.unionByName(arrived), ENTITY, USAGE_PRECEDENCE))
+        rivals = lookup(stored, batch.rows.select(*ENTITY).distinct(), ENTITY, "left_semi")
+        target.merge(LIVE_USAGE_FACT, latest_per_key(rivals.unionByName(arrived), ENTITY, USAGE_PRECEDENCE))
 
     return start("usage_fact", raw_usage, target, upsert, interval)
 
@@ -90,4 +96,4 @@ def _revise_movers(batch: Batch) -> None:
     movers = batch.keep("movers", movers)
     # The log goes first: a replay finds the same changes for as long as the current state lacks them.
     batch.append(MOVER_REVISIONS, movers)
-    batch.target.upsert(CURRENT_MOVERS, movers, SERIES)
+    batch.target.merge(CURRENT_MOVERS, movers)
