@@ -21,17 +21,22 @@ def build_marts(raw: TableStore, output: TableStore, shared: Sequence[str] = ())
     each mart is whole, either old or new.
     """
     warehouse = Warehouse(raw, built=output).store_staged(*shared)
-
-    def rebuild(mart: Table) -> None:
-        output.replace(mart, warehouse.derive(mart))
-
     views = partial(warehouse.create_views, (*STAGING_MODELS, *INTERMEDIATE_MODELS))
-    run_together(raw.spark, [partial(rebuild, dimension) for dimension in DIMENSIONS])
-    run_together(raw.spark, [views, *(partial(rebuild, fact) for fact in FACTS)])
+    run_together(raw.spark, [partial(store_marts, warehouse, DIMENSIONS, FACTS), views])
     warehouse.create_views(mart.name for mart in MARTS)
     return warehouse
 
 
+def store_marts(warehouse: Warehouse, *groups: Sequence[Table]) -> None:
+    """Derive marts into the warehouse's ``built`` store, group after group, and those of a group side by side."""
+
+    def rebuild(mart: Table) -> None:
+        warehouse.built.replace(mart, warehouse.derive(mart))
+
+    for group in groups:
+        run_together(warehouse.raw.spark, (partial(rebuild, mart) for mart in group))
+
+
 def mart_summary(warehouse: Warehouse) -> DataFrame:
     """Each mart's size, the range of its own key, and its number of rows that miss a dimension."""
     return reduce(DataFrame.union, (_summarize(mart, warehouse.model(mart.name)) for mart in MARTS))

@@ -1,4 +1,8 @@
-"""Bringing a built warehouse up to date with new catalog documents, without deriving its facts again."""
+"""Bringing a built warehouse up to date with new catalog documents, without deriving its facts again.
+
+A fact row changes only if its name now stands for another id. Those names are found on the dimensions alone, so the
+usual refresh, which changes none, opens no fact file. Otherwise an index tells which months hold them.
+"""
 
 from dataclasses import dataclass
 from datetime import datetime
@@ -8,16 +12,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierlens.jobs.ingest import LoadReport, Run, load_catalog
+from tierlens.operators.joins import lookup
 from tierlens.plans import marts
-from tierlens.plans.matching import with_entity, with_move
+from tierlens.plans.matching import keys_by_name
+from tierlens.plans.name_index import linked_names, months_holding
 from tierlens.plans.warehouse import Warehouse
-from tierlens.scratch import materialize
+from tierlens.scratch import materialize, materialize_measured
 from tierlens.session import run_together
+from tierlens.sources.deltas import DeltaLog
 from tierlens.sources.store import TableStore
 from tierlens.sources.tables import CATALOG_RESPONSES, Table
 
 CATALOG_DIMENSIONS = (marts.DIM_POKEMON, marts.DIM_MOVES, marts.DIM_ABILITIES)
-CATALOG_KEYS = ("pokemon_key", "move_key")
+
+# The dimension that each catalog key of the facts links to.
+CATALOG_KEYS = {"pokemon_key": marts.DIM_POKEMON, "move_key": marts.DIM_MOVES}
 
 
 @dataclass(frozen=True)
@@ -29,40 +38,62 @@ class CatalogRefresh:
 
 
 def refresh_catalog(landing: TableStore, store: TableStore, run_time: datetime) -> CatalogRefresh:
-    """Load the landed catalog, update its three dimensions, and relink the facts whose names now match differently.
-
-    A mart without changes is not written, and of a fact only the months with changes are. Each step compares with what
-    is stored, so a repeated or interrupted run needs no clean-up.
-    """
+    """Load the landed catalog, and then do ``propagate_catalog``."""
     load = load_catalog(landing.read(CATALOG_RESPONSES), Run(store, run_time))
-    changes = run_together(store.spark, (partial(_update, store, dimension) for dimension in CATALOG_DIMENSIONS))
-    changes += run_together(store.spark, (partial(_relink, store, fact) for fact in marts.FACTS))
-    return CatalogRefresh(load, reduce(DataFrame.union, changes))
+    return CatalogRefresh(load, propagate_catalog(store))
+
 
+def propagate_catalog(store: TableStore) -> DataFrame:
+    """Update the three catalog dimensions from the raw tables, relink the facts, and return the rows that changed.
 
-def _update(store: TableStore, dimension: Table) -> DataFrame:
-    rows = materialize(Warehouse(store).derive(dimension))
+    A mart without changes is not written, and of a fact only the months with changes are, once. The changed names are
+    stored before their dimension is, and retired after the facts are, so a run can be repeated after any failure.
+    """
+    pending = DeltaLog(store.spark, f"{store.root}/pending_relinks", "link string, name string")
+    changes = run_together(store.spark, (partial(_update, store, table, pending) for table in CATALOG_DIMENSIONS))
+    if waiting := pending.live():
+        current = reduce(DataFrame.union, (keys_by_name(store.read(table), link) for link, table in CATALOG_KEYS.items()))
+        names = materialize(lookup(pending.read(waiting).select("link", "name").distinct(), current, ["link", "name"]))
+        relinked = run_together(store.spark, (partial(_relink, store, fact, names) for fact in marts.FACTS))
+        changes += [rows for rows in relinked if rows is not None]
+        pending.retire(waiting)
+    return reduce(DataFrame.union, changes)
+
+
+def _update(store: TableStore, dimension: Table, pending: DeltaLog) -> DataFrame:
+    rows, stored = materialize(Warehouse(store).derive(dimension)), store.read(dimension)
     key = next(iter(dimension.columns))
-    compared = rows.join(store.read(dimension).select(key, F.struct("*").alias("old")), key, "left")
+    compared = rows.join(stored.select(key, F.struct("*").alias("old")), key, "left")
     changed = compared.where(~F.struct(*dimension.columns).eqNullSafe(F.col("old")))
     changes = materialize(_report(dimension, changed, "if(old IS NULL, 'inserted', 'updated')"))
-    if not changes.isEmpty():
-        store.replace(dimension, rows)
+    if changes.isEmpty():
+        return changes
+    if key in CATALOG_KEYS:
+        either = keys_by_name(stored, key).union(keys_by_name(rows, key))
+        moved = materialize(either.groupBy(either.columns).count().where("count = 1").select("link", "name"))
+        if not moved.isEmpty():
+            pending.add(moved)
+    store.replace(dimension, rows)
     return changes
 
 
-def _relink(store: TableStore, fact: Table) -> DataFrame:
-    keys = F.struct(*(key for key in CATALOG_KEYS if key in fact.columns))
+def _relink(store: TableStore, fact: Table, names: DataFrame) -> DataFrame | None:
+    links = linked_names(fact)
+    names = names.where(F.col("link").isin(*links))
+    if names.isEmpty() or not (months := months_holding(store, fact, names)):
+        return None
 
-    def relinked(rows: DataFrame) -> DataFrame:
-        rows = rows.withColumn("old", keys).drop(*CATALOG_KEYS)
-        rows = with_entity(rows, store.read(marts.DIM_POKEMON), ["pokemon_key"])
-        return with_move(rows, store.read(marts.DIM_MOVES), ["move_key"]) if "move_key" in fact.columns else rows
+    def relinked(months: list[str]) -> DataFrame:
+        rows = store.read_months(fact, months).withColumn("old", F.struct(*links))
+        for link, name in links.items():
+            moved = names.where(F.col("link") == link).selectExpr("name", "struct(key) AS new")
+            rows = lookup(rows.withColumn("name", name), moved, ["name"])
+            rows = rows.withColumn(link, F.expr(f"nvl2(new, new.key, {link})")).drop("new")
+        return rows
 
-    changed = relinked(store.read_for_update(fact)).where(~keys.eqNullSafe(F.col("old")))
-    changes = materialize(_report(fact, changed, "'updated'", "month"))
-    if not changes.isEmpty():
-        store.replace_folders(fact, relinked(store.read_for_update(fact, touched_by=changes)))
+    changed = _report(fact, relinked(months).where(F.struct(*links) != F.col("old")), "'updated'", "month")
+    changes, found = materialize_measured(changed, months=F.collect_set("month"))
+    store.replace_months(fact, relinked(found["months"]), found["months"])
     return changes.drop("month")
 
 

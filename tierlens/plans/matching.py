@@ -41,6 +41,12 @@ def with_ability(rows: DataFrame, dim_abilities: DataFrame, columns: Sequence[st
     return _link(rows, fold("ability_name"), index, "left")
 
 
+def keys_by_name(dimension: DataFrame, link: str) -> DataFrame:
+    """Rows of ``link``, each ``name`` as it is matched, and the value of that key column that it stands for."""
+    index = _name_index(dimension, link.removesuffix("_key"), [link], caseless).where("_name IS NOT NULL")
+    return index.selectExpr(f"'{link}' AS link", "_name AS name", f"{link} AS key")
+
+
 def _name_index(dimension: DataFrame, prefix: str, columns: Sequence[str], spelling: Spelling) -> DataFrame:
     named = dimension.withColumns({"_name": spelling(f"{prefix}_name"), "_id": F.col(f"{prefix}_id")})
     return first_per_key(named.select("_name", "_id", *columns), ["_name"], ["_id"]).drop("_id")
