@@ -1,5 +1,7 @@
 """Intermediate models: relations derived from staging that several reports share."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +15,10 @@ LAST_BATTLE_TYPE_ID = 18
 # The damage multiplier that each of an attacking type's lists stands for.
 MULTIPLIERS = {"double_damage_to": 2.0, "half_damage_to": 0.5, "no_damage_to": 0.0}
 NEUTRAL = 1.0
+MENTIONED_MULTIPLIERS = " || ".join(
+    f"transform(filter({name}, named -> named = defending_type), named -> {multiplier}D)"
+    for name, multiplier in MULTIPLIERS.items()
+)
 
 
 def learnable_moves() -> Column:
@@ -32,17 +38,14 @@ def type_matchups(types: DataFrame, max_id: int = LAST_BATTLE_TYPE_ID) -> DataFr
     bounds both axes and the matrix can be unfolded from a single row.
     """
     lists = {name: texts_in(name, "name") for name in MULTIPLIERS}
-    mentions = " || ".join(
-        f"transform(filter({name}, named -> named = defending_type), named -> {multiplier}D)"
-        for name, multiplier in MULTIPLIERS.items()
-    )
     return (
         types.where(F.col("type_id") <= max_id)
         .withColumns(lists)
         .agg(F.collect_list(F.struct("type_name", *lists)).alias("types"))
         .selectExpr("types.type_name AS defenders", "inline(types)")
         .selectExpr("*", "explode(defenders) AS defending_type")
-        .selectExpr("type_name AS attacking_type", "defending_type", f"explode_outer({mentions}) AS effectiveness")
+        .selectExpr("type_name", "defending_type", f"explode_outer({MENTIONED_MULTIPLIERS})")
+        .toDF("attacking_type", "defending_type", "effectiveness")
         .fillna({"effectiveness": NEUTRAL})
     )
 
@@ -61,14 +64,19 @@ def usage_trends(usage: DataFrame) -> DataFrame:
     return with_trend(usage.drop("ingested_at"))
 
 
-def teammate_pairs(teammates: DataFrame, usage: DataFrame) -> DataFrame:
-    """Staged edges with the usage and rank of both ends; null for an end without usage."""
+def teammate_pairs(
+    teammates: DataFrame,
+    usage: DataFrame,
+    scope: Sequence[str] = SNAPSHOT,
+    join: Callable[[DataFrame, DataFrame, list[str]], DataFrame] = lookup,
+) -> DataFrame:
+    """Staged edges with the usage and rank of both ends within their ``scope``; null for an end without usage."""
     pairs = teammates
     for end in ("pokemon", "teammate"):
         standing = usage.selectExpr(
-            *SNAPSHOT, f"pokemon_name AS {end}_name", f"usage_pct AS {end}_usage_pct", f"rank AS {end}_rank"
+            *scope, f"pokemon_name AS {end}_name", f"usage_pct AS {end}_usage_pct", f"rank AS {end}_rank"
         )
-        pairs = lookup(pairs, standing, [*SNAPSHOT, f"{end}_name"])
+        pairs = join(pairs, standing, [*scope, f"{end}_name"])
     return pairs.selectExpr(
         "teammate_id",
         "pokemon_name",

@@ -29,6 +29,16 @@ def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("tierlens").config(map={**SETTINGS, **(overrides or {})}).getOrCreate()
 
 
+def sibling_session(spark: SparkSession, overrides: Mapping[str, str] | None = None) -> SparkSession:
+    """A new session of the same application, with this one's settings but none of its temporary names."""
+    session = spark.newSession()
+    initial = session.conf.getAll
+    for name, value in {**spark.conf.getAll, **(overrides or {})}.items():
+        if initial.get(name) != value:
+            session.conf.set(name, value)
+    return session
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions at once. All of them run to their end before the first failure is raised."""
     with ThreadPoolExecutor() as pool:
