@@ -12,12 +12,13 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierlens.jobs import ingest
+from tierlens.jobs import incremental, ingest, publish
 from tierlens.jobs.bootstrap import bootstrap
 from tierlens.jobs.build import build_marts, mart_summary
 from tierlens.jobs.maintenance import compact_snapshot_tables
 from tierlens.jobs.refresh import check_models, refresh
 from tierlens.jobs.relink import refresh_catalog
+from tierlens.jobs.rollback import withdraw_loads
 from tierlens.plans.warehouse import SHARED_STAGING, Warehouse
 from tierlens.quality.report import QualityReport
 from tierlens.registry import named_queries
@@ -25,11 +26,19 @@ from tierlens.session import build_session
 from tierlens.sources import catalog, feeds, tables
 from tierlens.sources.responses import FAILED
 from tierlens.sources.store import TableStore
+from tierlens.sources.versions import VersionedStore
 from tierlens.streaming import health, pairs, snapshots, usage
 
 Command = Callable[[SparkSession, argparse.Namespace], int | None]
 
 _RAW_TABLES = {table.name: table for table in tables.RAW_TABLES}
+_MERGED_TABLES = (
+    incremental.CURRENT_TEAMMATES,
+    incremental.CURRENT_MOVES,
+    incremental.CURRENT_TRENDS,
+    usage.LIVE_USAGE_FACT,
+    usage.CURRENT_MOVERS,
+)
 _STREAMS = ("snapshots", "usage-fact", "usage-movers", "teammate-pairs", "fetch-health")
 _FOLDERS = {
     "landing": "folder with the response logs",
@@ -81,6 +90,13 @@ def _parser() -> argparse.ArgumentParser:
     add("refresh", _refresh, "landing", "warehouse", stamped=True)
     add("refresh-catalog", _refresh_catalog, "landing", "warehouse", stamped=True)
     add("compact", _compact, "warehouse", "output")
+    fold = add("fold-deltas", _fold_deltas, "warehouse")
+    fold.add_argument("--tier-buckets", type=int, help="also rewrite the tables with this many folders per month")
+    add("rollback", _rollback, "warehouse").add_argument("runs", nargs="+", type=_instant, help="stamps of the loads")
+    publishers = add("publish", _publish, "warehouse"), add("publish-marts", _publish_marts, "warehouse", "output")
+    publishers[0].add_argument("--prefix", default="", help="what the names of the three schemas start with")
+    for publisher in publishers:
+        publisher.add_argument("--keep", type=int, default=2, help="how many versions stay readable")
 
     stream = add("stream", _stream, "source", "output")
     stream.add_argument("name", choices=_STREAMS)
@@ -95,6 +111,8 @@ def _parser() -> argparse.ArgumentParser:
     query.epilog = "\n".join(f"{name:28}{function.__doc__}" for name, function in queries.items())
     sql = add("sql", _sql, "warehouse")
     sql.add_argument("statement")
+    sql.add_argument("--published", action="store_true", help="query the published models, as <layer>.<model>")
+    sql.add_argument("--version", type=int, help="query published version N instead, as vN_<layer>.<model>")
     for reader in (query, sql):
         reader.add_argument("--output", help="a new Parquet folder for the whole result; without it, show the start")
     return parser
@@ -174,6 +192,35 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     compact_snapshot_tables(TableStore(spark, options.warehouse), TableStore(spark, options.output)).show()
 
 
+def _fold_deltas(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Compact the tables that batches and streams update. Stop their writers first."""
+    store = TableStore(spark, options.warehouse)
+    for table in filter(store.exists, _MERGED_TABLES):
+        if options.tier_buckets:
+            store.rebucket(table, options.tier_buckets)
+        else:
+            store.compact(table)
+
+
+def _rollback(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Withdraw snapshot loads into a quarantine and repair the marts."""
+    withdraw_loads(TableStore(spark, options.warehouse), options.runs).groupBy("model", "action").count().show()
+
+
+def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Publish all models under lasting names, with a new version of the marts."""
+    publish.publish_models(TableStore(spark, options.warehouse), options.keep)
+    publish.attach(spark, options.warehouse, options.prefix)
+    _show_versions(publish.published(spark, options.warehouse))
+
+
+def _publish_marts(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Publish a new version of the marts alone, to a folder of their own."""
+    output = VersionedStore(spark, options.output)
+    publish.publish_marts(TableStore(spark, options.warehouse), output, options.keep)
+    _show_versions(output)
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Start or resume a stream."""
     source, target = TableStore(spark, options.source), TableStore(spark, options.output, options.tier_buckets)
@@ -209,7 +256,10 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run Spark SQL over the twenty models."""
-    Warehouse.at(spark, options.warehouse).create_views()
+    if options.published or options.version:
+        publish.attach(spark, options.warehouse, f"v{options.version}_" if options.version else "", options.version)
+    else:
+        Warehouse.at(spark, options.warehouse).create_views()
     _deliver(spark.sql(options.statement), options.output)
 
 
@@ -224,6 +274,12 @@ def _show_failures(report: ingest.LoadReport) -> None:
         failed.select("source_url", "http_status").show(truncate=False)
 
 
+def _show_versions(versions: VersionedStore) -> None:
+    print(f"Readable versions: {', '.join(map(str, versions.kept()))}")
+    for folder in versions.expired_folders():
+        print(f"Expired, and safe to delete: {folder}")
+
+
 def _verdict(report: QualityReport) -> int:
     for result in report.failed:
         print(f"FAILED {result.check_name} on {result.model}.{result.column_name}: {result.failures}")
@@ -245,4 +301,5 @@ def _instant(text: str) -> datetime:
 
 def _reader_for(annotation: Any) -> Callable[[str], Any]:
     readers = {int: int, int | None: int, float: float, datetime: _instant, Sequence[str]: lambda text: text.split(",")}
+    readers[Sequence[datetime]] = lambda text: [_instant(part) for part in text.split(",")]
     return readers.get(annotation, str)
