@@ -1,7 +1,8 @@
 """Plain DuckDB SQL that states what the queries return, for checking them against a second engine.
 
 Each package keeps its statements in a ``sql`` folder, one file per result. A statement may select from the tables and
-from any other statement by its file name.
+from any other statement by its file name. ``{name of the loads where condition}`` stands for that statement as it would
+come out if the raw tables held only the rows that meet the condition, which may also test ``raw_table``.
 """
 
 import re
@@ -10,6 +11,8 @@ from functools import cache
 from graphlib import TopologicalSorter
 from pathlib import Path
 
+from tierlens.sources.tables import RAW_TABLES
+
 
 @cache
 def definitions() -> Mapping[str, str]:
@@ -27,4 +30,12 @@ def statement(name: str) -> str:
         uses[current] = [source for source in sources if source in definitions()]
         pending.extend(source for source in uses[current] if source not in uses)
     parts = (f"{part} AS (\n{definitions()[part]})" for part in TopologicalSorter(uses).static_order())
-    return "WITH " + ",\n".join(parts) + f"\nSELECT * FROM {name}"
+    whole = "WITH " + ",\n".join(parts) + f"\nSELECT * FROM {name}"
+    return re.sub(r"\{(\w+) of the loads where ([^}]+)\}", _over_some_loads, whole)
+
+
+def _over_some_loads(request: re.Match) -> str:
+    name, condition = request.groups()
+    narrowed = "{0} AS (SELECT * EXCLUDE (raw_table) FROM (SELECT *, '{0}' AS raw_table FROM main.{0}) WHERE {1})"
+    tables = ",\n".join(narrowed.format(table.name, condition) for table in RAW_TABLES)
+    return f"(WITH {tables}\nSELECT * FROM ({statement(name)}))"

@@ -4,33 +4,44 @@
 """
 
 import logging
+import uuid
+from collections.abc import Sequence
 from contextlib import suppress
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierlens.jobs import bootstrap, build, incremental, ingest, maintenance
+from tierlens.jobs import bootstrap, build, incremental, ingest, maintenance, publish
+from tierlens.jobs.colocated import PairStore
 from tierlens.jobs.ingest import Run
 from tierlens.jobs.refresh import refresh
-from tierlens.jobs.relink import refresh_catalog
-from tierlens.plans.marts import FCT_MOVESET
+from tierlens.jobs.relink import propagate_catalog, refresh_catalog
+from tierlens.jobs.rollback import withdraw_loads
+from tierlens.plans.marts import DIMENSIONS, FACTS, FCT_MOVESET, MARTS
 from tierlens.plans.warehouse import Warehouse
 from tierlens.scratch import materialize
+from tierlens.session import run_together, sibling_session
 from tierlens.sources import feeds, tables
 from tierlens.sources.queries import DEFAULT_RUN_TIME
 from tierlens.sources.store import TableStore
 from tierlens.sources.tables import SNAPSHOT, Table
+from tierlens.sources.versions import VersionedStore, VersionUnavailable
 
 logger = logging.getLogger(__name__)
 
 # Where the trial runs of the incremental jobs divide the loads into the stored past and a new batch.
+DEFAULT_CATALOG_START = datetime(2026, 2, 1, tzinfo=UTC)
+DEFAULT_EARLY_START = datetime(2026, 3, 1, tzinfo=UTC)
 DEFAULT_BATCH_START = datetime(2026, 4, 1, tzinfo=UTC)
 DEFAULT_LATE_START = datetime(2026, 4, 8, tzinfo=UTC)
 
+# The loads that the trial run of a rollback withdraws.
+DEFAULT_BAD_RUNS = (datetime(2026, 4, 7, 6, 0, 6, tzinfo=UTC), datetime(2026, 4, 22, 8, 31, 17, tzinfo=UTC))
+
 
 def snapshot_backfill(
     spark: SparkSession,
@@ -130,6 +141,71 @@ def catalog_refresh(spark: SparkSession, data_dir: str, run_time: datetime = DEF
     return refresh_catalog(source, store, run_time).changes
 
 
+def catalog_propagation(spark: SparkSession, data_dir: str, batch_start: datetime = DEFAULT_CATALOG_START) -> DataFrame:
+    """Build the marts on the catalog as it was at ``batch_start``, add its later loads, and list the changed rows."""
+    source, store = TableStore(spark, data_dir), TableStore.temporary(spark)
+    outdated = _StoreAsOf(spark, data_dir, until=batch_start, only=tables.CATALOG_TABLES)
+    build.store_marts(Warehouse(outdated, built=store), DIMENSIONS, FACTS)
+    maintenance.copy_tables(source, store, tables.CATALOG_TABLES)
+    return propagate_catalog(store)
+
+
+def load_rollback(spark: SparkSession, data_dir: str, runs: Sequence[datetime] = DEFAULT_BAD_RUNS) -> DataFrame:
+    """Build the marts, withdraw some loads from a copy of the snapshot tables, and list every row that this changes."""
+    source, store = TableStore(spark, data_dir), TableStore.temporary(spark)
+    copy = partial(maintenance.copy_tables, source, store, tables.SNAPSHOT_TABLES)
+    run_together(spark, [copy, partial(build.store_marts, Warehouse(source, built=store), DIMENSIONS, FACTS)])
+    return withdraw_loads(store, runs)
+
+
+def marts_versioned_publish(
+    spark: SparkSession, data_dir: str, first: datetime = DEFAULT_EARLY_START, second: datetime = DEFAULT_BATCH_START
+) -> DataFrame:
+    """Publish the marts as of two times and of now, keep two versions, and summarise what five readers see."""
+    output = VersionedStore(spark, TableStore.temporary(spark).root)
+
+    def opened(reader: str, number: int | None = None) -> DataFrame:
+        try:
+            version = output.open(number)
+        except VersionUnavailable as refusal:
+            logger.warning("A reader was refused: %s", refusal)
+            return spark.createDataFrame([(reader, mart.name) for mart in MARTS], "reader string, mart string")
+        summary = build.mart_summary(Warehouse(version.store, built=version.store))
+        return summary.selectExpr(f"'{reader}' AS reader", "mart", f"{version.number}L AS version", *summary.columns[1:])
+
+    publish.publish_marts(_StoreAsOf(spark, data_dir, until=first), output)
+    held = opened("held")
+    with output.next_version() as version:
+        rebuilding = Warehouse(_StoreAsOf(spark, data_dir, until=second), built=version.store)
+        build.store_marts(rebuilding, DIMENSIONS)
+        seen = [materialize(opened("during"))]
+        build.store_marts(rebuilding, FACTS)
+    seen.append(materialize(held))
+    publish.publish_marts(TableStore(spark, data_dir), output)
+    seen += [opened("latest"), opened("previous", 2), opened("expired", 1)]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), seen)
+
+
+def publish_models(spark: SparkSession, data_dir: str, batch_start: datetime = DEFAULT_BATCH_START) -> DataFrame:
+    """Publish the models, append the later loads, publish again, and count what a new session sees after each step."""
+    source, store = TableStore(spark, data_dir), TableStore.temporary(spark)
+
+    def append_later_loads(table: Table) -> None:
+        store.append(table, source.read(table).where(F.col("ingested_at") >= batch_start))
+
+    maintenance.copy_tables(_StoreAsOf(spark, data_dir, until=batch_start), store)
+    publish.publish_models(store)
+    counts = [_count_in_new_session(spark, store.root)]
+    run_together(spark, (partial(append_later_loads, table) for table in tables.RAW_TABLES))
+    counts.append(_count_in_new_session(spark, store.root))
+    publish.publish_models(store)
+    counts.append(_count_in_new_session(spark, store.root))
+    return spark.createDataFrame(
+        [(*model, *(step[model] for step in counts)) for model in counts[0]],
+        "model string, layer string, kind string, rows_published long, rows_after_append long, rows_after_rebuild long",
+    )
+
+
 def marts_rebuild_recovery(
     spark: SparkSession, data_dir: str, batch_start: datetime = DEFAULT_BATCH_START
 ) -> DataFrame:
@@ -160,6 +236,27 @@ def teammates_upsert(spark: SparkSession, data_dir: str, batch_start: datetime =
     return incremental.teammates_after(store, batch_start.isoformat())
 
 
+def teammates_merge_on_read(spark: SparkSession, data_dir: str, max_deltas: int = 2) -> DataFrame:
+    """Merge the edges of each calendar month's loads as a delta, compacting on the way, and return the merged table."""
+    store = TableStore(spark, TableStore.temporary(spark).root, max_deltas=max_deltas)
+    load_month = F.expr("left(string(date_from_unix_date(int(floor(unix_seconds(ingested_at) / 86400)))), 7)")
+    edges = TableStore(spark, data_dir).read(tables.RAW_TEAMMATES)
+    store.create(incremental.CURRENT_TEAMMATES)
+    for (month,) in sorted(edges.select(load_month).distinct().collect()):
+        incremental.merge_teammates(store, edges.where(load_month == month), month)
+    merged = store.read(incremental.CURRENT_TEAMMATES)
+    return merged.select("pokemon_name", "teammate_name", *SNAPSHOT, "usage_rate", "ingested_at", "batch")
+
+
+def teammate_pairs_bucketed(spark: SparkSession, data_dir: str, batch_start: datetime = DEFAULT_BATCH_START) -> DataFrame:
+    """Store edges and usage in matching buckets, add a later batch, and join both ends of every edge in place."""
+    pairs = PairStore(spark, TableStore.temporary(spark).root, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    batches = (_split_loads(spark, data_dir, table, batch_start) for table in (tables.RAW_TEAMMATES, tables.RAW_USAGE))
+    for edges, usage in zip(*batches, strict=True):
+        pairs.append(edges, usage)
+    return pairs.teammate_pairs()
+
+
 def moveset_snapshot_replace(
     spark: SparkSession, data_dir: str, batch_start: datetime = DEFAULT_BATCH_START
 ) -> DataFrame:
@@ -194,12 +291,14 @@ class _StoreThatOnlyTakesUsage(TableStore):
 
 @dataclass(frozen=True, kw_only=True)
 class _StoreAsOf(TableStore):
-    """The raw tables as they were before the loads from ``until`` on."""
+    """The raw tables, or ``only`` some of them, as they were before the loads from ``until`` on."""
 
     until: datetime
+    only: Sequence[Table] = tables.RAW_TABLES
 
     def read(self, table: Table) -> DataFrame:
-        return super().read(table).where(F.col("ingested_at") < self.until)
+        rows = super().read(table)
+        return rows.where(F.col("ingested_at") < self.until) if table in self.only else rows
 
 
 class _StoreThatFailsOnMoves(TableStore):
@@ -212,6 +311,21 @@ class _StoreThatFailsOnMoves(TableStore):
         super().replace(table, rows)
 
 
+def _count_in_new_session(spark: SparkSession, warehouse: str) -> dict[tuple[str, str, str], int]:
+    """Sessions of one application share a catalog, so this one takes schemas of its own and can find nothing there."""
+    session, prefix = sibling_session(spark), f"trial_{uuid.uuid4().hex}_"
+
+    def count(name: str) -> int:
+        return session.sql(f"SELECT count(*) FROM {name}").first()[0]
+
+    try:
+        names = {entry[:3]: f"{prefix}{entry.layer}.{entry.model}" for entry in publish.attach(session, warehouse, prefix)}
+        return dict(zip(names, run_together(session, (partial(count, name) for name in names.values())), strict=True))
+    finally:
+        for layer in publish.LAYERS:
+            session.sql(f"DROP SCHEMA IF EXISTS {prefix}{layer} CASCADE")
+
+
 def _split_loads(spark: SparkSession, data_dir: str, table: Table, at: datetime) -> tuple[DataFrame, DataFrame]:
     rows = TableStore(spark, data_dir).read(table)
     return rows.where(F.col("ingested_at") < at), rows.where(F.col("ingested_at") >= at)
