@@ -9,6 +9,9 @@ from tierlens.operators.joins import lookup
 from tierlens.plans.marts import STATS
 from tierlens.scratch import materialize_measured
 
+# Every step of k-means lowers its cost, so it comes to rest by itself and needs no limit.
+UNTIL_SETTLED = 2**31 - 1
+
 
 def stat_roles(dim_pokemon: DataFrame, roles: int, seed: int = 0) -> DataFrame:
     """The k-means ``role`` of each entity with complete stats, and its ``distance`` from that role's mean profile.
@@ -21,7 +24,7 @@ def stat_roles(dim_pokemon: DataFrame, roles: int, seed: int = 0) -> DataFrame:
     if totals["entities"]:
         points = profiles.withColumn("features", array_to_vector(F.array(*STATS)))
         # The default solver fails when there are fewer distinct profiles than roles.
-        estimator = KMeans(k=roles, seed=seed, maxIter=100, solver="row", predictionCol="role")
+        estimator = KMeans(k=roles, seed=seed, maxIter=UNTIL_SETTLED, solver="row", predictionCol="role")
         assigned = estimator.fit(points).transform(points)
     else:
         assigned = profiles.withColumn("role", F.lit(0))
