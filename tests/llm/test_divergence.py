@@ -5,6 +5,7 @@ import pytest
 from pyspark.ml.feature import CountVectorizer
 
 from tests.llm.texts import ODD_TEXTS, prose, same_rows, with_clashing_columns
+from tierlens.llm import divergence
 from tierlens.llm.divergence import TERM_OVERHEAD, audit_sources
 
 
@@ -44,7 +45,10 @@ def test_two_sources_worked_out_by_hand(spark):
     same_rows(audit_sources(table(spark, documents), min_documents=2).drop("lang"), expected)
 
 
-def test_odd_rows_ties_and_sources_without_terms(spark):
+@pytest.mark.parametrize("dense_cells", [divergence.DENSE_CELLS, 0])
+def test_odd_rows_ties_and_sources_without_terms(spark, monkeypatch, dense_cells):
+    monkeypatch.setattr(divergence, "DENSE_CELLS", dense_cells)
+    monkeypatch.setattr(divergence, "SOURCES_PER_SLICE", 3)
     documents = [
         *(("en", f"source {number % 5}", prose(number, 40)) for number in range(60)),
         *((lang, source, text) for lang, source in ((None, None), ("", "é"), ("", "Z")) for text in ODD_TEXTS),

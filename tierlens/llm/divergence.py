@@ -2,7 +2,7 @@
 
 1. Documents are cut into terms once, and stored by language.
 2. A ``CountVectorizer`` for each language keeps every term that enough documents have, and makes sparse vectors.
-3. The vectors are summed by source, as ``Summarizer`` would, but in integers and without a dense buffer per source.
+3. The vectors are summed by source: by ``Summarizer`` while its dense buffers fit in a task, else entry by entry.
 4. Distances come from the non-zero counts alone. Two sources meet only on the terms that both have.
 
 A vectorizer holds its vocabulary on the driver and broadcasts it. So a language whose vocabulary is too large for that
@@ -15,12 +15,15 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierlens.llm.arrays import BLANK, changes, flatten, spelling, to_binary
-from tierlens.llm.corpus import map_texts, utf8
+from tierlens.llm.arrays import Words, changes, flatten, spelling
+from tierlens.llm.corpus import map_batches, map_texts, slices, utf8
 from tierlens.operators.joins import lookup, salted_join
 from tierlens.scratch import materialize, release
 from tierlens.session import run_together
@@ -32,10 +35,15 @@ EVERY_TERM = 2**31 - 1
 LANGUAGE_FOLDERS = 1_024
 LANGUAGES_AT_ONCE = 4
 SOURCES_PER_SLICE = 256
+DENSE_CELLS = 8_000_000
+MEASURED_AT_ONCE = 4_000_000
 
 # What a term costs in a vectorizer beyond its own bytes.
 TERM_OVERHEAD = 64
 
+# Terms are stored as one text with single blanks, which is several times cheaper to write than an array.
+_TERMS = "if(text = '', array(), split(text, ' '))"
+
 
 def audit_sources(
     documents: DataFrame,
@@ -81,19 +89,20 @@ def audit_sources(
 def term_counts(documents: DataFrame, min_documents: int, vocabulary_bytes: int) -> tuple[DataFrame, DataFrame]:
     """Every ``lang`` and ``source``, and apart from those the non-zero ``count`` of each kept ``term`` in each."""
     names = [F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in GROUP]
-    schema = "lang string, source string, terms array<string>, weight long"
+    schema = "lang string, source string, text string, weight long"
     split = map_texts(documents.select(*names, utf8("text").alias("text")), _split, schema)
     split = materialize(split.withColumn("folder", F.pmod(F.hash("lang"), F.lit(LANGUAGE_FOLDERS))), ["folder"])
     groups = materialize(split.groupBy(*GROUP, "folder").agg(F.count("*").alias("n"), F.sum("weight").alias("weight")))
-    languages = groups.groupBy("lang", "folder").agg(F.sum("n").alias("n"), F.sum("weight").alias("weight"))
+    sizes = (F.sum("n").alias("n"), F.sum("weight").alias("weight"), F.count("*").alias("sources"))
+    languages = groups.groupBy("lang", "folder").agg(*sizes)
     languages = languages.where(f"n >= {min_documents:d} AND weight > 0").orderBy(F.desc("weight")).collect()
 
     def count_share_of_languages(first: int) -> list[DataFrame]:
         found = []
-        for lang, folder, _, weight in languages[first::LANGUAGES_AT_ONCE]:
+        for lang, folder, _, weight, sources in languages[first::LANGUAGES_AT_ONCE]:
             own = split.where((F.col("folder") == folder) & (F.col("lang") == lang))
             for piece in _pieces(own, weight, min_documents, vocabulary_bytes):
-                found.append(_count_by_source(piece, min_documents).withColumn("lang", F.lit(lang)))
+                found.append(_count_by_source(piece, sources, min_documents).withColumn("lang", F.lit(lang)))
         return found
 
     spark = documents.sparkSession
@@ -104,56 +113,72 @@ def term_counts(documents: DataFrame, min_documents: int, vocabulary_bytes: int)
 
 
 def _split(batch: pa.RecordBatch) -> list:
-    texts = flatten(batch["text"])
-    data = np.frombuffer(texts.values.tobytes().translate(LETTERS) + b" ", np.uint8)
-    inside = data != BLANK
-    is_bound = changes(inside)
-    is_bound[texts.offsets] = True
-    bounds = np.flatnonzero(is_bound)
-    is_term = inside[bounds[:-1]]
-    ends = np.append(0, np.cumsum(np.diff(bounds)[is_term]))
-    firsts = np.searchsorted(bounds[:-1][is_term], texts.offsets)
-    terms = pa.ListArray.from_arrays(firsts.astype(np.int32), to_binary(data[inside], ends).view(pa.string()))
-    return [batch["lang"], batch["source"], terms, np.diff(ends[firsts] + TERM_OVERHEAD * firsts)]
+    terms = [text.translate(LETTERS).split() for text in batch["text"].to_pylist()]
+    texts = pa.array(map(b" ".join, terms), pa.binary())
+    weights = pc.binary_length(texts).to_numpy() + TERM_OVERHEAD * np.array(list(map(len, terms)))
+    return [batch["lang"], batch["source"], texts.view(pa.string()), weights]
+
+
+def _term_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """How often a task meets each term, which is known by 56 bits of its hash and the 8-bit log of its weight."""
+
+    def counted(parts: list[np.ndarray]) -> list[np.ndarray]:
+        terms = np.sort(np.concatenate([np.zeros(0, np.int64), *parts]))
+        firsts = np.flatnonzero(changes(terms))
+        return [terms[firsts], np.diff(firsts, append=len(terms))]
+
+    held: list[np.ndarray] = []
+    for batch in slices(batches):
+        words = Words(flatten(batch["text"]), LETTERS)
+        log_weights = np.ceil(8 * np.log2(words.ends - words.starts + TERM_OVERHEAD)).astype(np.int64)
+        held.append(words.hashes.values.view(np.int64) << 8 | log_weights)
+        if sum(map(len, held)) > MEASURED_AT_ONCE:
+            yield counted(held)
+            held = []
+    yield counted(held)
 
 
 def _pieces(documents: DataFrame, weight: int, min_documents: int, limit: int) -> Iterator[DataFrame]:
     """The documents of one language, cut so that the kept terms of each piece weigh less than ``limit``.
 
-    Each kept term occurs ``min_documents`` times or more. Only if that bound is too loose is the vocabulary measured.
+    Each kept term occurs ``min_documents`` times or more. Only if that bound is too loose are such terms counted.
     """
     weight //= min_documents
     if weight > limit:
-        frequencies = documents.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term").count()
-        kept = frequencies.where(F.col("count") >= min_documents)
-        weight = kept.agg(F.sum(F.octet_length("term") + TERM_OVERHEAD)).first()[0] or 0
+        uses = map_batches(documents.select("text"), _term_uses, "term long, uses long").groupBy("term")
+        frequent = uses.agg(F.sum("uses").alias("uses")).where(F.col("uses") >= min_documents)
+        weight = frequent.selectExpr("coalesce(sum(pow(2, (term & 255) / 8)), 0)").first()[0]
     if weight <= limit:
         yield documents
         return
     pieces = math.ceil(2 * weight / limit)
-    dealt = f"sort_array(transform(terms, term -> struct(pmod(hash(term), {pieces}) AS piece, term)))"
+    dealt = f"sort_array(transform({_TERMS}, term -> struct(pmod(hash(term), {pieces}) AS piece, term)))"
     cuts = "filter(sequence(0, size(dealt)), at -> NOT get(dealt, at).piece <=> get(dealt, at - 1).piece)"
-    run = "struct(slice(dealt, first + 1, cuts[at + 1] - first).term AS terms, dealt[first].piece AS piece)"
+    run = "struct(array_join(slice(dealt, first + 1, cuts[at + 1] - first).term, ' ') AS text, dealt[first].piece)"
     runs = f"transform(slice(cuts, 1, size(cuts) - 1), (first, at) -> {run})"
-    cut = documents.where("size(terms) > 0").selectExpr("source", f"{dealt} AS dealt").selectExpr("*", f"{cuts} AS cuts")
+    cut = documents.where("text != ''").selectExpr("source", f"{dealt} AS dealt").selectExpr("*", f"{cuts} AS cuts")
     cut = materialize(cut.selectExpr("source", f"inline_outer({runs})"), ["piece"])
     yield from (cut.where(F.col("piece") == piece) for piece in range(pieces))
     release(cut)
 
 
-def _count_by_source(documents: DataFrame, min_documents: int) -> DataFrame:
+def _count_by_source(documents: DataFrame, sources: int, min_documents: int) -> DataFrame:
+    """``Summarizer`` derives its sums from rounded means, but adds up its L1 norms, which is exact below 2^53."""
+    documents = documents.selectExpr("source", f"{_TERMS} AS terms")
     vectorizer = CountVectorizer(inputCol="terms", outputCol="vector", minDF=min_documents, vocabSize=EVERY_TERM)
     model = vectorizer.fit(documents)
     terms = pa.array(model.vocabulary, pa.string())
     vocabulary = documents.sparkSession.createDataFrame(pa.table({"index": np.arange(len(terms)), "term": terms}))
-    sums = (
-        model.transform(documents)
-        .select("source", F.unwrap_udt(F.col("vector")).alias("sparse"))
-        .selectExpr("source", "inline(arrays_zip(sparse.indices, sparse.values)) AS (index, count)")
-        .groupBy("source", "index")
-        .agg(F.sum(F.col("count").cast("long")).alias("count"))
-    )
-    return materialize(sums.join(F.broadcast(vocabulary), "index").drop("index"))
+    vectors = model.transform(documents)
+    if 0 < sources * len(terms) <= DENSE_CELLS:
+        sums = vectors.groupBy("source").agg(Summarizer.normL1(F.col("vector")).alias("vector"))
+        sums = sums.select("source", F.posexplode(vector_to_array(F.col("vector"))).alias("index", "count"))
+    else:
+        entries = vectors.select("source", F.unwrap_udt(F.col("vector")).alias("sparse"))
+        entries = entries.selectExpr("source", "inline(arrays_zip(sparse.indices, sparse.values)) AS (index, count)")
+        sums = entries.groupBy("source", "index").agg(F.sum("count").alias("count"))
+    named = sums.where("count > 0").join(F.broadcast(vocabulary), "index")
+    return materialize(named.selectExpr("source", "term", "bigint(count) AS count"))
 
 
 def _distances(groups: DataFrame, cells: DataFrame) -> DataFrame:
