@@ -30,7 +30,8 @@ def random_json(chance, depth=0):
     strings = ['"a"', r'"\u0061"', '"b"', '""', r'"\""', r'"\\"', '"]},"', r'"\"a\":["', '"é😀"']
     space, kind = chance.choice(["", "", " ", "\n\t"]), chance.random() + depth / 8
     if kind < 0.45:
-        members = (f"{chance.choice(strings)}{space}:{random_json(chance, depth + 1)}" for _ in range(chance.randrange(5)))
+        keys = chance.choices(strings, k=chance.randrange(5))
+        members = (f"{key}{space}:{random_json(chance, depth + 1)}" for key in keys)
         return f"{space}{{{space}{','.join(members)}}}{space}"
     if kind < 0.7:
         return f"{space}[{','.join(random_json(chance, depth + 1) for _ in range(chance.randrange(4)))}{space}]"
@@ -51,7 +52,8 @@ def run_queries(spark, folder, **columns):
 
 
 def test_the_grammar_check_agrees_with_python_on_damaged_texts(spark):
-    chance, texts = random.Random(0), ["", " ", "1,[2]", "[1],", "][", "[}", "[[1]2]", "[1[2]]", '{"a"}', '["a":1]', '"\t"']
+    chance = random.Random(0)
+    texts = ["", " ", "1,[2]", "[1],", "][", "[}", "[[1]2]", "[1[2]]", '{"a"}', '["a":1]', '"\t"']
     for _ in range(4_000):
         text = random_json(chance)
         at = chance.randrange(len(text))
@@ -76,7 +78,8 @@ def test_subtrees_and_repeated_keys_agree_with_python(spark):
         return any(repeats)
 
     chance, names = random.Random(1), ("a", "b", "é😀")
-    steps = (json_index.subtrees("text", names), json_index.has_unique_keys("text"), json_index.keeping_last_keys("text"))
+    steps = [json_index.subtrees("text", names)]
+    steps += [json_index.has_unique_keys("text"), json_index.keeping_last_keys("text")]
     for text, subtrees, is_unique, kept in evaluate(spark, [random_json(chance) for _ in range(3_000)], *steps):
         members = exact(text) if isinstance(exact(text), dict) else {}
         assert [subtree and exact(subtree) for subtree in subtrees] == [members.get(name) for name in names]
@@ -96,8 +99,8 @@ def test_depth_has_no_limit(spark):
 def test_the_newest_catalog_document_counts_whatever_else_it_holds(spark, tmp_path):
     def loads(fields):
         older = [(day(0), "url", json.dumps({"id": number, "name": "older"})) for number in (0, 1)]
-        newer = (f'{{{odd}, "id": {n}, "name": "n{n}", {fields.replace("ODD", odd)}}}' for n, odd in enumerate(OBSTACLES))
-        return older + [(day(1), "url", payload) for payload in newer]
+        newer = (f'{{ODD, "id": {number}, "name": "n{number}", {fields}}}' for number in range(3))
+        return older + [(day(1), "url", text.replace("ODD", odd)) for text, odd in zip(newer, OBSTACLES, strict=True)]
 
     lists = '"types": [{ODD, "type": {"name": "n0"}}], "moves": [{ODD}, {"move": {"name": "jab"}}]'
     contents = {
@@ -131,10 +134,10 @@ def test_chains_of_600_levels_reach_the_tree_and_the_families(spark, tmp_path):
         "raw_pokemon": [(day(0), "url", '{"id": 1, "name": "last", "species": {"name": "s3-599"}}')],
         "raw_usage": [usage("Last", "2026-03", 0.5)],
     }
-    folder = write_tables(tmp_path, contents)
-    found = run_queries(spark, folder, evolution_tree="chain_id depth species_name base_species", family_usage="chain_id")
+    nodes = "chain_id depth species_name base_species"
+    found = run_queries(spark, write_tables(tmp_path, contents), evolution_tree=nodes, family_usage="chain_id")
     levels = [(number, level) for number, depth in enumerate([3, 3, 3, 600]) for level in range(depth)]
-    assert found["evolution_tree"] == [(number, level, f"s{number}-{level}", f"s{number}-0") for number, level in levels]
+    assert found["evolution_tree"] == [(tree, level, f"s{tree}-{level}", f"s{tree}-0") for tree, level in levels]
     assert found["family_usage"] == [(3,)]
 
 

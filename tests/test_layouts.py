@@ -41,7 +41,8 @@ def test_the_bytes_written_follow_the_batch_and_not_the_table(spark, store):
     incremental.merge_teammates(store, many_edges(spark, 100_000), "history")
     stored, written = files(store), {}
     for batch in range(4):
-        incremental.merge_teammates(store, frame(spark, RAW_TEAMMATES, [edge("A", "B", batch, tier="gen1")]), str(batch))
+        one_edge = frame(spark, RAW_TEAMMATES, [edge("A", "B", batch, tier="gen1")])
+        incremental.merge_teammates(store, one_edge, str(batch))
         written |= files(store)
     assert stored.items() <= files(store).items() and len(files(store)) <= len(stored) + 2
     assert sum(written.values()) < 1.01 * sum(stored.values())
@@ -109,7 +110,8 @@ def test_bucketed_pairs_need_no_shuffle_and_still_split_a_hub(spark, store):
     for number, (edges, shares) in enumerate(batches):
         raw = frame(session, RAW_TEAMMATES, edges), frame(session, RAW_USAGE, shares)
         PairStore(session, store.root, buckets=16 + number).append(*raw, edges_per_slice=100)
-    edges, shares = (frame(session, table, sum(parts, [])) for table, *parts in zip((RAW_TEAMMATES, RAW_USAGE), *batches))
+    edges = frame(session, RAW_TEAMMATES, [row for edges, _ in batches for row in edges])
+    shares = frame(session, RAW_USAGE, [row for _, shares in batches for row in shares])
     plain = intermediate.teammate_pairs(staging.stage_teammates(edges), staging.stage_usage(shares))
     pairs = PairStore(session, store.root).teammate_pairs()
 

@@ -65,7 +65,8 @@ def assert_equals_rebuild(store):
 @contextmanager
 def unreadable(store, tables, months="*"):
     """Spoil the files of some months on purpose, so that any read of them fails, and check that they stay."""
-    saved = {file: file.read_bytes() for table in tables for file in Path(store.path(table)).glob(f"month={months}/part*")}
+    folders = (Path(store.path(table)) for table in tables)
+    saved = {file: file.read_bytes() for folder in folders for file in folder.glob(f"month={months}/part*")}
     assert saved
     for file in saved:
         file.write_bytes(b"spoiled")
@@ -90,7 +91,8 @@ def outage_before_the_facts(monkeypatch):
 def test_a_catalog_load_that_changes_no_name_reads_no_fact_file(spark, built):
     built.append(RAW_POKEMON, frame(spark, RAW_POKEMON, [entity(5, "ALPHA", height=3, loaded=1), entity(7, "beta")]))
     with unreadable(built, FACTS):
-        assert rows(propagate_catalog(built), "mart", "action") == [("dim_pokemon", "inserted"), ("dim_pokemon", "updated")]
+        changes = rows(propagate_catalog(built), "mart", "action")
+    assert changes == [("dim_pokemon", "inserted"), ("dim_pokemon", "updated")]
     assert_equals_rebuild(built)
 
 
@@ -158,8 +160,8 @@ def test_a_rollback_needs_marts_and_a_time_zone(store):
 
 @pytest.mark.parametrize("renames", range(1, 6))
 def test_a_swap_of_months_is_finished_wherever_it_died(spark, store, monkeypatch, renames):
-    store.append(RAW_TEAMMATES, frame(spark, RAW_TEAMMATES, [edge("A", "B", 1, month) for month in ("", "a/b%", "stays")]))
-    done = []
+    edges, done = [edge("A", "B", 1, month) for month in ("", "a/b%", "stays")], []
+    store.append(RAW_TEAMMATES, frame(spark, RAW_TEAMMATES, edges))
 
     def move_and_die(location, path, move_to=Location.move_to):
         done.append(move_to(location, path))
@@ -174,6 +176,7 @@ def test_a_swap_of_months_is_finished_wherever_it_died(spark, store, monkeypatch
 
 
 def test_months_can_be_replaced_in_a_table_that_is_one_file(spark, tmp_path):
-    store = TableStore(spark, write_tables(tmp_path, {"raw_teammates": [edge("A", "B", 1), edge("A", "B", 2, "2026-01")]}))
+    edges = [edge("A", "B", 1), edge("A", "B", 2, "2026-01")]
+    store = TableStore(spark, write_tables(tmp_path, {"raw_teammates": edges}))
     store.replace_months(RAW_TEAMMATES, frame(spark, RAW_TEAMMATES, []), ["2026-03"])
     assert rows(store.read(RAW_TEAMMATES), "usage_rate") == [(2,)]

@@ -87,7 +87,8 @@ def set_moves(sets: DataFrame) -> DataFrame:
         members = with_full_keys(f"try_variant_get({document}, '$', 'map<string, variant>')", "payload")
         return members if levels == 1 else f"transform_values({members}, (name, part) -> {nested('part', levels - 1)})"
 
-    entities = with_full_keys(parsed("""'{"all":' || payload || '}'""", "`all` map<string, variant>") + ".all", "payload")
+    wrapped = parsed("""'{"entities":' || payload || '}'""", "entities map<string, variant>")
+    entities = with_full_keys(f"{wrapped}.entities", "payload")
     unfolded = f"transform_values({entities}, (name, part) -> {nested('part', 2)})"
     return (
         latest_per_key(sets, ["source_url"], DOCUMENT_PRECEDENCE)

@@ -98,7 +98,7 @@ def move_class_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def ability_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which abilities each entity is played with in every tier and month."""
     warehouse = Warehouse.at(spark, data_dir)
-    return moves.ability_usage(warehouse.stage_movesets, warehouse.dim_abilities)
+    return moves.ability_usage(warehouse.all_movesets, warehouse.dim_abilities)
 
 
 def recommended_set_moves(spark: SparkSession, data_dir: str) -> DataFrame:

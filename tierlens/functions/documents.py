@@ -33,12 +33,18 @@ def from_json(json_text: str, layout: str) -> str:
     return f"from_json({json_text}, '{layout}', map({options}))"
 
 
-def parsed(json_text: str, fields: str) -> str:
-    """SQL for a struct of the declared ``fields`` of any valid text, and a ``mismatch`` that is null if they all fit."""
+def parse_attempt(json_text: str, fields: str) -> str:
+    """SQL for a struct of the ``doc`` that ``parsed`` gives, and whether it ``is_abridged``, from a second try."""
     layout = f"struct<{fields}, mismatch string>"
-    attempt = from_json(f"if(is_retry, {abridged(json_text)}, {json_text})", layout)
-    step = f"(earlier, is_retry) -> if(is_retry AND earlier.mismatch IS NULL, earlier, {attempt})"
-    return f"aggregate(array(false, true), CAST(NULL AS {layout}), {step})"
+    doc = from_json(f"if(is_abridged, {abridged(json_text)}, {json_text})", layout)
+    attempt = f"if(is_abridged AND earlier.doc.mismatch IS NULL, earlier, struct({doc} AS doc, is_abridged))"
+    nothing = f"CAST(NULL AS struct<doc {layout}, is_abridged boolean>)"
+    return f"aggregate(array(false, true), {nothing}, (earlier, is_abridged) -> {attempt})"
+
+
+def parsed(json_text: str, fields: str) -> str:
+    """SQL for a struct of the declared ``fields`` of any valid text, and a ``mismatch`` that is null if all fit."""
+    return f"{parse_attempt(json_text, fields)}.doc"
 
 
 def field_of(json_text: str, name: str) -> str:

@@ -70,7 +70,7 @@ def keeping_last_keys(text: str) -> str:
     """A valid text without the members whose key comes again in their object. All else stays as it is written.
 
     Sorted by object and key, a member loses to an equal neighbour, and it stops where its next sibling starts. Losers
-    can lie inside losers. But with their starts and stops sorted apart, what lies from a stop to the next start is kept.
+    can lie inside losers. But with their starts and stops sorted apart, all from a stop to the next start is kept.
     """
     keyed = f"struct(owners[at] AS owner, {_key('step.piece')} AS key, step.at AS start)"
     spanned = "struct(member.owner, member.key, member.start, get(members, at + 1).start AS stop)"

@@ -52,7 +52,7 @@ def publish_models(store: TableStore, keep: int = 2) -> Version:
     with published(store.spark, store.root).next_version(keep) as version:
         store_marts(Warehouse(store, built=version.store), DIMENSIONS, FACTS)
         for fact in FACTS:
-            # Other readers would take the folder of an empty month for null, so such a fact keeps its months in its files.
+            # Other readers would take the folder of an empty month for null, so such a fact gets no folders.
             if Location(store.spark, f"{version.store.path(fact)}/{MONTH_FOLDER}{EMPTY_MONTH}").exists():
                 version.store.replace(replace(fact, by_month=False), version.store.read(fact))
         definitions = json.dumps([definition._asdict() for definition in _definitions()], indent=1)

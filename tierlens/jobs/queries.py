@@ -171,7 +171,8 @@ def marts_versioned_publish(
             logger.warning("A reader was refused: %s", refusal)
             return spark.createDataFrame([(reader, mart.name) for mart in MARTS], "reader string, mart string")
         summary = build.mart_summary(Warehouse(version.store, built=version.store))
-        return summary.selectExpr(f"'{reader}' AS reader", "mart", f"{version.number}L AS version", *summary.columns[1:])
+        heading = (f"'{reader}' AS reader", "mart", f"{version.number}L AS version")
+        return summary.selectExpr(*heading, *summary.columns[1:])
 
     publish.publish_marts(_StoreAsOf(spark, data_dir, until=first), output)
     held = opened("held")
@@ -248,7 +249,9 @@ def teammates_merge_on_read(spark: SparkSession, data_dir: str, max_deltas: int
     return merged.select("pokemon_name", "teammate_name", *SNAPSHOT, "usage_rate", "ingested_at", "batch")
 
 
-def teammate_pairs_bucketed(spark: SparkSession, data_dir: str, batch_start: datetime = DEFAULT_BATCH_START) -> DataFrame:
+def teammate_pairs_bucketed(
+    spark: SparkSession, data_dir: str, batch_start: datetime = DEFAULT_BATCH_START
+) -> DataFrame:
     """Store edges and usage in matching buckets, add a later batch, and join both ends of every edge in place."""
     pairs = PairStore(spark, TableStore.temporary(spark).root, int(spark.conf.get("spark.sql.shuffle.partitions")))
     batches = (_split_loads(spark, data_dir, table, batch_start) for table in (tables.RAW_TEAMMATES, tables.RAW_USAGE))
@@ -315,12 +318,12 @@ def _count_in_new_session(spark: SparkSession, warehouse: str) -> dict[tuple[str
     """Sessions of one application share a catalog, so this one takes schemas of its own and can find nothing there."""
     session, prefix = sibling_session(spark), f"trial_{uuid.uuid4().hex}_"
 
-    def count(name: str) -> int:
-        return session.sql(f"SELECT count(*) FROM {name}").first()[0]
+    def count(model: str, layer: str, _: str) -> int:
+        return session.sql(f"SELECT count(*) FROM {prefix}{layer}.{model}").first()[0]
 
     try:
-        names = {entry[:3]: f"{prefix}{entry.layer}.{entry.model}" for entry in publish.attach(session, warehouse, prefix)}
-        return dict(zip(names, run_together(session, (partial(count, name) for name in names.values())), strict=True))
+        models = [definition[:3] for definition in publish.attach(session, warehouse, prefix)]
+        return dict(zip(models, run_together(session, (partial(count, *model) for model in models)), strict=True))
     finally:
         for layer in publish.LAYERS:
             session.sql(f"DROP SCHEMA IF EXISTS {prefix}{layer} CASCADE")

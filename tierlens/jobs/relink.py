@@ -52,8 +52,9 @@ def propagate_catalog(store: TableStore) -> DataFrame:
     pending = DeltaLog(store.spark, f"{store.root}/pending_relinks", "link string, name string")
     changes = run_together(store.spark, (partial(_update, store, table, pending) for table in CATALOG_DIMENSIONS))
     if waiting := pending.live():
-        current = reduce(DataFrame.union, (keys_by_name(store.read(table), link) for link, table in CATALOG_KEYS.items()))
-        names = materialize(lookup(pending.read(waiting).select("link", "name").distinct(), current, ["link", "name"]))
+        entities, moves = (keys_by_name(store.read(table), link) for link, table in CATALOG_KEYS.items())
+        names = pending.read(waiting).select("link", "name").distinct()
+        names = materialize(lookup(names, entities.union(moves), names.columns))
         relinked = run_together(store.spark, (partial(_relink, store, fact, names) for fact in marts.FACTS))
         changes += [rows for rows in relinked if rows is not None]
         pending.retire(waiting)

@@ -136,7 +136,8 @@ def _differences(
     model: str, before: DataFrame, after: DataFrame, keys: Sequence[str], measure: str | None = None
 ) -> DataFrame:
     """The rows that differ, paired by their natural ``keys``. The surrogate key is the model's first column."""
-    old, new = (rows.select(*keys, F.struct(*after.columns).alias(side)) for side, rows in (("old", before), ("new", after)))
+    whole = F.struct(*after.columns)
+    old, new = before.select(*keys, whole.alias("old")), after.select(*keys, whole.alias("new"))
     values = (f"double({f'{side}.{measure}' if measure else 'NULL'}) AS {side}_value" for side in ("old", "new"))
     return (
         old.join(new, list(keys), "full")

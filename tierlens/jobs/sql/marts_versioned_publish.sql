@@ -1,5 +1,6 @@
 WITH summaries AS (
-    SELECT 1::BIGINT AS version, * FROM {build_marts of the loads where ingested_at < TIMESTAMPTZ '2026-03-01 00:00:00Z'}
+    SELECT 1::BIGINT AS version, *
+    FROM {build_marts of the loads where ingested_at < TIMESTAMPTZ '2026-03-01 00:00:00Z'}
     UNION ALL
     SELECT 2, * FROM {build_marts of the loads where ingested_at < TIMESTAMPTZ '2026-04-01 00:00:00Z'}
     UNION ALL

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tierlens.functions import json_index
-from tierlens.functions.documents import boolean_sql, field_of, integer_sql, parsed, text_sql
+from tierlens.functions.documents import boolean_sql, field_of, integer_sql, parse_attempt, text_sql
 
 # The lists under "damage_relations" in a type's document.
 DAMAGE_LISTS = (
@@ -54,7 +54,7 @@ class DocumentModel:
         texts = [f"{name} string" for name in self.subtrees]
         layout = [f"`{name}` variant" for name in self.fields]
         layout += [f"{self.inside} struct<{', '.join(texts)}>"] if self.inside else texts
-        steps = [["*", f"explode(array({parsed('payload', ', '.join(layout))})) AS doc"]]
+        steps = [["*", f"inline(array({parse_attempt('payload', ', '.join(layout))}))"]]
         if self.subtrees:
             steps.append(["*", f"explode(array({self._exact_subtrees()})) AS subtree"])
         return [*steps, [*(f"{sql} AS {name}" for name, sql in self.columns.items()), "ingested_at", "source_url"]]
@@ -64,16 +64,15 @@ class DocumentModel:
 
         The parser rounds fractions and exponents, and strips the quotes off a field that is one string. A copy that
         starts with a bracket can only have been a string if the payload has a quote before such a bracket, or before
-        an escape. An abridged copy has an empty object or list at the bottom of many others.
+        an escape.
         """
         copies = [".".join(filter(None, ("doc", self.inside, name))) for name in self.subtrees]
         may_differ = rf"""copy RLIKE r'\.[0-9]' OR contains(copy, 'Infinity') OR left(copy, 1) NOT IN ('{{', '[')
-            OR contains(payload, '"' || left(copy, 1)) OR contains(payload, r'"\u00')
-            OR (contains(copy, '[]') OR contains(copy, '{{}}')) AND octet_length(copy) > {json_index.KEPT_DEPTH}"""
-        sliced = json_index.subtrees("holder", self.subtrees)
+            OR contains(payload, '"' || left(copy, 1)) OR contains(payload, r'"\u00')"""
         holder = f"{json_index.subtrees('payload', (self.inside,))}[0]" if self.inside else "payload"
+        sliced = json_index.let(json_index.subtrees("holder", self.subtrees), holder=holder)
         copied = f"array({', '.join(copies)})"
-        exact = f"if(exists({copied}, copy -> {may_differ}), {json_index.let(sliced, holder=holder)}, {copied})"
+        exact = f"if(is_abridged OR exists({copied}, copy -> {may_differ}), {sliced}, {copied})"
         named = ", ".join(f"texts[{place}] AS {name}" for place, name in enumerate(self.subtrees))
         return json_index.let(f"struct({named})", texts=exact)
 

@@ -45,6 +45,11 @@ def stage_teammates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_movesets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest whole document of each tier and month."""
+    return Warehouse.at(spark, data_dir).all_movesets
+
+
+def stage_movesets_by_address(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same documents, chosen on narrow columns and then fetched by file and row, however small the table."""
     return staging.stage_movesets(TableStore(spark, data_dir).read(RAW_MOVESETS), fetch_late=True)
 
 

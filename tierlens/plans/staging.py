@@ -80,8 +80,9 @@ def stage_usage(raw: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 
     ``within`` names further columns to group by and to keep.
     """
+    values = ("usage_pct", "rank", "raw_count", "ingested_at")
     return latest_per_key(raw, (*ENTITY, *within), USAGE_PRECEDENCE).select(
-        surrogate_key(*USAGE_KEY).alias("usage_id"), *USAGE_KEY, "usage_pct", "rank", "raw_count", "ingested_at", *within
+        surrogate_key(*USAGE_KEY).alias("usage_id"), *USAGE_KEY, *values, *within
     )
 
 

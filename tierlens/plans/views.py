@@ -16,6 +16,8 @@ from tierlens.sources.tables import Table
 WAREHOUSE = "<warehouse>"
 STAGING = "<staging>"
 
+_DOCUMENT_ORDER = (*staging.DOCUMENT_PRECEDENCE, "source_url")
+
 
 def staging_views() -> dict[str, str]:
     """The query of each staging model."""
@@ -33,7 +35,8 @@ def staging_views() -> dict[str, str]:
             SELECT {surrogate_key_sql(*edge)} AS teammate_id, {", ".join(edge)}, usage_rate, ingested_at
             FROM ({_latest(_raw(tables.RAW_TEAMMATES), edge, staging.EDGE_PRECEDENCE)})""",
         "stage_movesets": f"""
-            SELECT {surrogate_key_sql(*tables.SNAPSHOT)} AS moveset_file_id, tier, month, source_url, payload, ingested_at
+            SELECT {surrogate_key_sql(*tables.SNAPSHOT)} AS moveset_file_id, tier, month,
+                source_url, payload, ingested_at
             FROM ({_latest(_raw(tables.RAW_MOVESETS), tables.SNAPSHOT)})""",
         "stage_sets": _raw(tables.RAW_SETS),
     }
@@ -86,9 +89,10 @@ def _raw(table: Table) -> str:
     return f"SELECT {columns} FROM parquet.`{WAREHOUSE}/{table.name}.parquet`"
 
 
-def _latest(rows: str, keys: Sequence[str], order_by: Sequence[str] = (*staging.DOCUMENT_PRECEDENCE, "source_url")) -> str:
+def _latest(rows: str, keys: Sequence[str], order_by: Sequence[str] = _DOCUMENT_ORDER) -> str:
     key = ", ".join(keys)
-    return f"SELECT {key}, best.* FROM (SELECT {key}, max(struct({', '.join(order_by)})) best FROM ({rows}) GROUP BY {key})"
+    winners = f"SELECT {key}, max(struct({', '.join(order_by)})) AS winner FROM ({rows}) GROUP BY {key}"
+    return f"SELECT {key}, winner.* FROM ({winners})"
 
 
 def _current(table: Table) -> str:

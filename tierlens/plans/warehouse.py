@@ -116,6 +116,12 @@ class Warehouse:
     def stage_sets(self) -> DataFrame:
         return staging.stage_sets(self.raw.read(tables.RAW_SETS))
 
+    @cached_property
+    def all_movesets(self) -> DataFrame:
+        """``stage_movesets`` for a reader of all of it. The payloads of a large table are fetched late."""
+        raw = self.raw.read(tables.RAW_MOVESETS)
+        return staging.stage_movesets(raw, fetch_late=self.raw.size(tables.RAW_MOVESETS) > FETCH_LATE_ABOVE)
+
     @cached_property
     def current_pokemon(self) -> DataFrame:
         """One staged entity per id."""
@@ -151,7 +157,7 @@ class Warehouse:
     @cached_property
     def dated_moves(self) -> DataFrame:
         """The rows of ``fct_moveset`` before they are linked to the catalog."""
-        return marts.dated_moves(self._all_movesets, self.dim_tiers, self.dim_months)
+        return marts.dated_moves(self.all_movesets, self.dim_tiers, self.dim_months)
 
     @cached_property
     def movepool(self) -> DataFrame:
@@ -221,12 +227,6 @@ class Warehouse:
         """Three models share this read, so that its month folders are listed once."""
         return self.raw.read(tables.RAW_USAGE)
 
-    @cached_property
-    def _all_movesets(self) -> DataFrame:
-        """``stage_movesets`` for a reader of all of it."""
-        raw = self.raw.read(tables.RAW_MOVESETS)
-        return staging.stage_movesets(raw, fetch_late=self.raw.size(tables.RAW_MOVESETS) > FETCH_LATE_ABOVE)
-
     def _is_stored(self, mart: Table) -> bool:
         return self.built is not None and self.built.is_complete(mart)
 

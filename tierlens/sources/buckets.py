@@ -40,7 +40,7 @@ class BucketedStore:
     def _entered(self, table: Table) -> str:
         folder = Location(self.spark, f"{self.root}/{table.name}.parquet")
         folder.make_folder()
-        layout = f"USING parquet CLUSTERED BY ({', '.join(self.by)}) INTO {self.buckets} BUCKETS LOCATION {folder.sql()}"
+        layout = f"CLUSTERED BY ({', '.join(self.by)}) INTO {self.buckets} BUCKETS LOCATION {folder.sql()}"
         name = f"default.{table.name}_{hashlib.sha256(layout.encode()).hexdigest()[:16]}"
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({table.schema}) {layout}")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({table.schema}) USING parquet {layout}")
         return name

@@ -80,7 +80,8 @@ class VersionedStore:
         return [f"{self.root}/versions/{folder}" for folder in sorted(left)]
 
     def _manifests(self) -> list[str]:
-        return sorted(path for path in Location(self.spark, f"{self.root}/manifests").children() if path.endswith(".json"))
+        files = Location(self.spark, f"{self.root}/manifests").children()
+        return sorted(path for path in files if path.endswith(".json"))
 
     def _listed_in(self, manifest: str) -> dict[int, str]:
         return {int(number): folder for number, folder in json.loads(Location(self.spark, manifest).text()).items()}
