@@ -2,11 +2,13 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.texts import ODD_TEXTS, edited, frame, generated, place, prose, same_rows
 from tierlens.llm import near_duplicates, queries, setsketch
 from tierlens.llm.arrays import Ragged, mix
 from tierlens.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
+from tierlens.llm.prefix_bounds import possible_families
 
 
 def brute_force(documents, threshold):
@@ -97,3 +99,43 @@ def test_empty_table(spark):
 def test_generated_documents(spark, data_root):
     folder = data_root / "sf0.01"
     same_rows(queries.near_duplicate_groups(spark, str(folder)), brute_force(generated(folder), "0.85"))
+
+
+def template_pages(count, own_words=lambda number: 30):
+    return [(number, f"{prose(-1, 200)} {prose(number + 10, own_words(number))}") for number in range(count)]
+
+
+def test_pages_of_one_template_cost_linear_work(spark, monkeypatch):
+    links, work = near_duplicates._links, []
+
+    def measured_links(tiles, *arguments):
+        sizes = tiles.groupBy("tile").agg(F.count("*"), F.count_if("on_left") * F.count_if("on_right"))
+        work[-1] += np.array([row[1:] for row in sizes.collect()], int).reshape(-1, 2).sum(axis=0)
+        return links(tiles, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_links", measured_links)
+    for count in (2_000, 8_000):
+        work.append(np.zeros(2, int))
+        groups = near_duplicate_groups(frame(spark, template_pages(count)), Similarity(0.85))
+        assert groups.where("kept").count() == count
+    assert (work[1] < 5 * work[0]).all(), f"tile rows and comparisons grew from {work[0]} to {work[1]}"
+
+
+@pytest.mark.parametrize("threshold", ["0.8", "0.85"])
+def test_cutting_crowded_buckets_loses_no_link(spark, monkeypatch, threshold):
+    monkeypatch.setattr(near_duplicates, "CROWD", 1)
+    pages = template_pages(300, lambda number: 10 + number % 60)
+    documents = pages + [(1000 + number, edited(text, 60, number)) for number, text in pages[::2]]
+    expected = brute_force(documents, threshold)
+    assert 100 < sum(kept for *_, kept in expected) < 400
+    same_rows(near_duplicate_groups(frame(spark, documents), Similarity(float(threshold))), expected)
+
+
+def test_prefix_bounds_keep_a_pair_exactly_on_the_threshold_and_part_the_rest(spark):
+    def page(template, number, own):
+        return np.array([*range(1000 * template, 1000 * template + 80), *range(-100 * number - own, -100 * number)])
+
+    pages = [page(0, 0, 10), page(0, 1, 10), page(0, 2, 11), page(1, 3, 0), page(1, 4, 20), page(1, 5, 21)]
+    rows = [(number, number, len(shingles), shingles.tobytes()) for number, shingles in enumerate(pages)]
+    sets = spark.createDataFrame(rows, "node long, component long, n_shingles long, shingles binary")
+    same_rows(possible_families(sets, Fraction("0.8")), [(0, 0), (1, 0), (3, 3), (4, 3)])

@@ -2,8 +2,11 @@
 
 1. Documents with equal shingle sets become one *node*, so a group of exact copies costs as much as one document.
 2. Nodes that agree in all registers of a band share a *bucket*.
-3. Every node is compared with the *pivot* of each of its buckets. This joins up large groups in linear time.
-4. A bucket that still spans several components has the rest of its members compared across those components.
+3. Every node is compared with the *pivot*, the smallest set, of each of its buckets. This joins up large groups in
+   linear time.
+4. A bucket that is still crowded with unlinked members, as pages of one template are, is cut by exact prefix and
+   positional bounds. Members that can have no partner leave it.
+5. A bucket that still spans several components has the rest of its members compared across those components.
 
 Comparisons happen inside *tiles* of bounded size, first by likelihood on the registers and then on the sets. A tile
 emits only links that join two components, so no list of all pairs ever exists, and no bucket is capped.
@@ -35,6 +38,7 @@ from tierlens.llm.corpus import (
     with_findings,
     with_texts,
 )
+from tierlens.llm.prefix_bounds import possible_families
 from tierlens.llm.setsketch import JointEstimate, sketch
 from tierlens.operators.graphs.grouping import connected_components, in_both_directions
 from tierlens.operators.joins import every_slice, lookup, one_slice
@@ -50,6 +54,9 @@ BLOCK_WEIGHT = 1_000_000
 MEMBER_WEIGHT = 2_000
 PAIRS_AT_ONCE = 4_096
 
+# A bucket is crowded if it has more members than this outside its heaviest component.
+CROWD = 128
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -76,7 +83,8 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     """For each row: ``doc_id``, ``n_shingles``, the least id it is linked to as ``component_id``, and ``kept``.
 
     Words are separated by ASCII white space, with A-Z lower-cased. A text shorter than a shingle is one shingle, and a
-    null or wordless text is linked with nothing. Repeated rows get the same answer, and a null id comes last.
+    null or wordless text is linked with nothing. Repeated rows get the same answer, and a null id comes last. A text
+    is read whole, and must fit in a task some twenty times over.
     """
     groups = _groups(documents, similarity)
     return groups.select(doc_id().alias("doc_id"), "n_shingles", doc_id("first").alias("component_id"), "kept")
@@ -112,7 +120,8 @@ def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> D
 
     stars = store(connected_components(_links(_pivot_tiles(members), sets, similarity), []))
     others = store(_with_component(members.where("members > 2 AND node != pivot"), stars))
-    bridges = connected_components(_links(_cross_component_tiles(others), sets, similarity), [])
+    tiles = _cross_component_tiles(_without_crowds(others, sets, similarity))
+    bridges = connected_components(_links(tiles, sets, similarity), [])
     labels = _with_component(sets.select("node"), stars).selectExpr("node AS member", "component AS node")
     labels = store(_with_component(labels, bridges).selectExpr("member AS node", "component"))
     release(members, sets, stars, others)
@@ -127,7 +136,7 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     weight = (F.col("n_shingles") + MEMBER_WEIGHT).alias("weight")
     banded = nodes.select("node", weight, F.posexplode("bands").alias(*BUCKET))
     buckets = banded.groupBy(BUCKET).agg(
-        F.min("node").alias("pivot"),
+        F.expr("min(struct(weight, node)).node AS pivot"),
         F.count("*").alias("members"),
         F.ceil(F.sum("weight") / BLOCK_WEIGHT).alias("blocks"),
     )
@@ -143,15 +152,36 @@ def _pivot_tiles(members: DataFrame) -> DataFrame:
     return ends.selectExpr("tile", f"{ANY_BAND} AS band", "node", "node AS component", *sides)
 
 
-def _cross_component_tiles(members: DataFrame) -> DataFrame:
-    """Tiles for the pairs of a bucket's blocks. Blocks of its heaviest component need not meet each other."""
-    members = members.select(*BUCKET, "node", "component", "weight")
-    parts = members.groupBy(*BUCKET, "component").agg(F.sum("weight").alias("weight"))
-    buckets = parts.groupBy(BUCKET).agg(
+def _bucket_sizes(members: DataFrame) -> DataFrame:
+    parts = members.groupBy(*BUCKET, "component").agg(F.sum("weight").alias("weight"), F.count("*").alias("size"))
+    return parts.groupBy(BUCKET).agg(
         F.expr("max(struct(weight, component)).component AS heaviest"),
+        F.expr("sum(size) - max(struct(weight, component, size)).size AS light_members"),
         F.ceil(F.max("weight") / BLOCK_WEIGHT).alias("heavy_blocks"),
         F.ceil((F.sum("weight") - F.max("weight")) / BLOCK_WEIGHT).alias("light_blocks"),
     )
+
+
+def _without_crowds(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Find the families among the members of crowded buckets, and cut every bucket of such members by family.
+
+    No pair that reaches the threshold is parted.
+    """
+    crowded = store(_bucket_sizes(members).where(F.col("light_members") > CROWD).select(BUCKET))
+    if crowded.isEmpty():
+        return members
+    examined = store(lookup(members, crowded, BUCKET, "left_semi").select("node", "component").distinct())
+    families = possible_families(sets.join(examined, "node"), Fraction(str(similarity.threshold)))
+    mixed = store(lookup(members, examined, ["node", "component"], "left_anti").select(BUCKET).distinct())
+    outside, inside = (lookup(members, mixed, BUCKET, how) for how in ("left_semi", "left_anti"))
+    parted = lookup(inside, families, ["node"], "inner").withColumn("value", F.xxhash64("value", "family"))
+    return store(outside.unionByName(parted.drop("family")))
+
+
+def _cross_component_tiles(members: DataFrame) -> DataFrame:
+    """Tiles for the pairs of a bucket's blocks. Blocks of its heaviest component need not meet each other."""
+    members = members.select(*BUCKET, "node", "component", "weight")
+    buckets = _bucket_sizes(members)
     heavy, light, is_heavy = F.col("heavy_blocks"), F.col("light_blocks"), F.expr("component = heaviest")
     placed = lookup(members, buckets.where("light_blocks > 0"), BUCKET, "inner").select(
         "*",
