@@ -3,6 +3,7 @@
 import hashlib
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.texts import ODD_TEXTS, prose, same_rows, with_clashing_columns
@@ -84,5 +85,14 @@ def test_odd_turns_and_a_long_conversation_survive_the_round_trip(spark):
     same_rows(audit(parts).drop("formatted_chars"), list(expected_audit(turns)))
 
 
+@pytest.mark.parametrize("turn", [None, 7])
+def test_thousands_of_tied_turns_are_cut_into_sections(spark, turn):
+    turns = [(1, turn, ("user", "assistant")[number % 2], f"text {number % 2000}") for number in range(5_000)]
+    turns += [(1, 0, "user", "before"), (1, 8, "user", "after"), (1, 300, "user", "long after"), (2, turn, "user", "")]
+    parts = render(fold_events(events_from_turns(spark.createDataFrame(turns, TURNS))))
+    assert parts.agg(F.max("n_turns")).first()[0] == 256
+    same_rows(audit(parts).drop("formatted_chars"), list(expected_audit(turns)))
+
+
 def test_empty_table(spark):
     assert audit(render(fold_events(spark.createDataFrame([], EVENTS)))).collect() == []

@@ -9,8 +9,9 @@ a ``role`` and a ``text``:
 ``delete``                     The message is withdrawn, until an event begins it anew.
 =============================  ==========================================================================
 
-The log is shuffled once, by conversation and *part*, a fixed range of turns. So a conversation that holds a third of
-the log is spread over many tasks. Its parts in order, end to end, are the whole conversation.
+The log is shuffled once, by conversation and *part*, a fixed range of turns. Where tied or null turns overfill a part,
+it is cut into *sections* by the position of its messages. So a conversation that holds a third of the log is spread
+over many tasks. Its parts and sections in order, end to end, are the whole conversation.
 """
 
 import re
@@ -19,8 +20,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tierlens.operators.joins import lookup
+from tierlens.operators.ranking import number_rows
+from tierlens.scratch import materialize
+
 KINDS = ("start", "edit", "regenerate", "delta", "delete")
-PART = ["conv_id", "part"]
+PART = ["conv_id", "part", "section"]
 
 
 @dataclass(frozen=True)
@@ -58,15 +63,19 @@ def events_from_turns(turns: DataFrame) -> DataFrame:
     """A ``start`` event for each finished turn with ``conv_id``, ``turn``, ``role`` and ``text``.
 
     Every row is a message of its own, repeated rows included. Rows that tie on the turn are ordered by role and text.
+    A null role or text is empty, and null is an ordinary value of ``conv_id`` and ``turn``.
     """
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    message_id = F.row_number().over(Window.partitionBy("conv_id", "turn").orderBy("role", "text"))
-    events = turns.select("conv_id", "turn", F.lit(0).alias("seq"), F.lit("start").alias("kind"), role, text)
-    return events.withColumn("message_id", message_id)
+    place = F.struct("conv_id", "turn").alias("place")
+    events = turns.select("conv_id", "turn", F.lit(0).alias("seq"), F.lit("start").alias("kind"), role, text, place)
+    ties = materialize(events.groupBy("place").count().where("count > 1").drop("count"))
+    alone, tied = (lookup(events, ties, ["place"], how) for how in ("left_anti", "left_semi"))
+    numbered = number_rows(tied, ["conv_id", "turn"], ["role", "text"], "message_id")
+    return alone.withColumn("message_id", F.lit(1)).unionByName(numbered).drop("place")
 
 
 def fold_events(events: DataFrame, turns_per_part: int = 256) -> DataFrame:
-    """The final ``role`` and ``text`` of each message that is not withdrawn, with its ``part``.
+    """The final ``role`` and ``text`` of each message that is not withdrawn, with its ``part`` and ``section``.
 
     An event delivered twice counts once, and one of unknown or null kind is ignored. A null ``seq`` comes first, and
     events that tie on it apply in the order of ``KINDS``, then by role and text. A null text is empty. The role is the
@@ -77,7 +86,7 @@ def fold_events(events: DataFrame, turns_per_part: int = 256) -> DataFrame:
     part = F.floor(F.col("turn") / turns_per_part)
     log = events.where(rank > 0).select("conv_id", part.alias("part"), "turn", "message_id", event.alias("event"))
     histories = (
-        log.repartition(*PART)
+        _by_section(log, turns_per_part)
         .groupBy(*PART, "turn", "message_id")
         .agg(F.sort_array(F.collect_set("event")).alias("history"))
         .withColumn("latest", F.expr("array_max(transform(history, (event, at) -> if(event.kind = 'delta', 0, at)))"))
@@ -92,10 +101,10 @@ def fold_events(events: DataFrame, turns_per_part: int = 256) -> DataFrame:
 
 
 def render(messages: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """For each part: ``n_turns``, the ``formatted`` text, and the ``loss_spans`` of the trained role's texts.
+    """For each section: ``n_turns``, the ``formatted`` text, and the ``loss_spans`` of the trained role's texts.
 
     A span has a ``start``, from zero, and a ``length``, both in code points. Messages without a turn make up the part
-    null, which comes last.
+    null, which comes last. A section must fit in a task a few times over.
     """
     head = F.concat(F.lit(template.opening), template.escape(F.col("role")), F.lit(template.separator))
     tail = f"{template.closing}\n"
@@ -118,6 +127,7 @@ def audit(parts: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFram
     """Read rendered parts back, and digest each conversation's turns and the text under its loss mask.
 
     SHA-256 cannot be computed in pieces, so this check, unlike the rendering, needs a whole conversation in one row.
+    The parts with a null ``conv_id`` are one conversation. One without a trained turn has the digest of the empty text.
     """
     formatted = F.col("formatted")
     masked = F.transform("loss_spans", lambda span: formatted.substr(span["start"] + 1, span["length"]))
@@ -128,6 +138,7 @@ def audit(parts: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFram
         F.struct(
             F.isnull("part"),
             "part",
+            "section",
             F.expr(r"array_join(transform(turns, turn -> turn.role || '\n' || turn.text || '\n'), '') AS turns"),
             F.array_join(F.transform(masked, template.unescape), "").alias("loss"),
         ).alias("piece"),
@@ -145,3 +156,15 @@ def audit(parts: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFram
         "sha2(array_join(pieces.loss, ''), 256) AS loss_sha256",
         "formatted_chars",
     )
+
+
+def _by_section(log: DataFrame, size: int) -> DataFrame:
+    """Partition the log by section. Only the ids of the messages of overfull parts are numbered for that."""
+    log = log.withColumn("message", F.struct("conv_id", "turn", "message_id"))
+    messages = log.select(F.struct("conv_id", "part").alias("place"), "message").distinct()
+    overfull = materialize(messages.groupBy("place").count().where(F.col("count") > size).drop("count"))
+    if overfull.isEmpty():
+        return log.repartition("conv_id", "part").withColumn("section", F.lit(0).cast("long"))
+    numbered = materialize(number_rows(lookup(messages, overfull, ["place"], "left_semi"), ["place"], ["message"]))
+    section = F.expr(f"coalesce((position - 1) div {size}, 0)")
+    return lookup(log, numbered, ["message"]).withColumn("section", section).repartition(*PART)
