@@ -1,13 +1,16 @@
 from pathlib import Path
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.llm.texts import edited, frame, prose
+from tests.llm.texts import CLASHING, edited, frame, prose, same_rows
 from tierlens.llm.queries import BYTE_TOKENIZER, tokenizer_file
 from tierlens.scratch import SHARED_FOLDER_SETTING, materialize
 
+pytestmark = pytest.mark.usefixtures("tokenizer_files")
+
 CLEAN = [(number, prose(number, 300)) for number in range(60)]
 LONG = (None, prose(99, 30_000))
 LEAK = prose(100, 20)
@@ -61,5 +64,16 @@ def test_a_run_leaves_only_its_result_in_the_shared_folder(spark, tmp_path):
     assert spark.read.parquet(f"{folder}/documents.parquet").count() == len(CLEAN) + len(PLANTED)
 
 
+@pytest.mark.parametrize("stage, kept", enumerate([[4, 4], [1, 2, 3, 4], *[[1, 2, 3, 4, 4]] * 3]))
+def test_each_stage_alone_on_nulls_empty_texts_repeats_and_clashing_columns(spark, tmp_path, stage, kept):
+    texts = {1: None, 2: "", 3: " \n", 4: prose(4, 300)}
+    folder = write_tables(spark, tmp_path, [*texts.items(), (4, texts[4])])
+    result = corpus_pipeline.STAGES[stage][1](spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+    if stage == 4:
+        same_rows(result.selectExpr("doc_id", "n_tokens > 0"), [(doc_id, doc_id > 2) for doc_id in kept])
+    else:
+        same_rows(result.drop("n_chars"), [(doc_id, texts[doc_id], *["extra"] * len(CLASHING)) for doc_id in kept])
+
+
 def test_empty_table(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [])).collect() == []

@@ -1,15 +1,74 @@
+import math
+import re
+from collections import Counter
+
 import numpy as np
 import pytest
 
 from tests.llm.texts import ODD_TEXTS, frame, generated, prose
 from tierlens.llm import queries
-from tierlens.llm.importance import keep_resampled, kth_largest, resample
+from tierlens.llm.arrays import GOLDEN, MULTIPLIERS
+from tierlens.llm.importance import BUCKET_BITS, FEATURES, keep_resampled, kth_largest, resample
 
 
 def labels_of(spark, rows):
     return spark.createDataFrame(rows, "doc_id long, quality int")
 
 
+def scrambled(value):
+    value = (value + int(GOLDEN)) % 2**64
+    for shift, multiplier in zip((30, 27), MULTIPLIERS, strict=True):
+        value = (value ^ value >> shift) * int(multiplier) % 2**64
+    return value ^ value >> 31
+
+
+def features_of(text):
+    """The four buckets of each word, one word at a time and in plain integers."""
+    words, found, before = (text or "").encode().split(), [], None
+    for place, word in enumerate(words):
+        head, *rest = (scrambled(int.from_bytes(word[at : at + 8], "little")) for at in range(0, len(word), 8))
+        spelled = head + len(word) + sum(scrambled(block + 8 * number) for number, block in enumerate(rest, start=1))
+        kinds = re.sub(rb"[a-z\x80-\xff]", b"a", re.sub(b"[A-Z]", b"A", re.sub(b"[0-9]", b"0", word)))
+        shape = kinds[0] << 16 | kinds[-1] << 8 | (not place or words[place - 1] != word)
+        singles = scrambled(spelled), scrambled(shape)
+        for view, single in enumerate(singles):
+            left = before[view] * int(MULTIPLIERS[0]) % 2**64 if place else None
+            pair = ((left ^ left >> 29) + single) % 2**64 if place else scrambled(single)
+            found += [(view, gram >> 64 - BUCKET_BITS) for gram in (single, pair)]
+        before = singles
+    return found
+
+
+@pytest.mark.parametrize("max_labels", [1_000, 7])
+def test_counts_weights_and_the_top_k_equal_brute_force(spark, max_labels):
+    documents = [(number, prose(number, 5 * number) + " BUY!! 4U" * (number % 3)) for number in range(1, 60)]
+    documents += enumerate(ODD_TEXTS[3:], 100)
+    hashes = frame(spark, documents).selectExpr("xxhash64(doc_id)", "doc_id", "xxhash64(xxhash64(doc_id, text), 0)")
+    hashes = sorted(hashes.collect())
+    labelled = [doc_id for _, doc_id, _ in hashes if doc_id < 40]
+    features = {doc_id: features_of(text) for doc_id, text in documents}
+    raw = Counter(feature for found in features.values() for feature in found)
+    target = Counter(feature for doc_id in labelled[:max_labels] if doc_id % 3 == 0 for feature in features[doc_id])
+    in_raw = {feature: (count + 1) / (sum(map(len, features.values())) + FEATURES) for feature, count in raw.items()}
+    target_size = target.total() + FEATURES
+    weights, priorities = {}, {}
+    for _, doc_id, noise in hashes:
+        ratios = [(target[feature] / in_raw[feature] + FEATURES) / target_size for feature in features[doc_id]]
+        weights[doc_id] = sum(map(math.log, ratios)) / max(len(ratios) / 4 / 128, 1)
+        priorities[doc_id] = weights[doc_id] - math.log(-math.log(((noise % 2**64 >> 12) + 0.5) / 2**52))
+
+    labels = labels_of(spark, [(doc_id, int(doc_id % 3 == 0)) for doc_id in labelled])
+    verdicts = resample(frame(spark, documents), labels, k=20, max_labels=max_labels).collect()
+    assert target and {row.doc_id: row.log_weight for row in verdicts} == pytest.approx(weights)
+    assert {row.doc_id for row in verdicts if row.kept} == set(sorted(priorities, key=priorities.get)[-20:])
+
+
+def test_repeated_rows_that_tie_at_the_cut_off_all_stay(spark):
+    documents = frame(spark, [(number, "all alike") for number in range(10)] * 3)
+    kept = Counter(row.doc_id for row in keep_resampled(documents, labels_of(spark, []), k=4).collect())
+    assert list(kept.values()) == [3, 3]
+
+
 def test_held_out_documents_are_told_apart(spark, data_root):
     folder = data_root / "sf0.1"
     labels = generated(folder, "labels", ("doc_id", "quality"))

@@ -67,3 +67,10 @@ def test_generated_documents_without_a_shuffle_or_python(spark, data_root):
     agreed = [row.kept == quality[row.doc_id] for row in long_enough if row.doc_id in quality]
     assert sum(agreed) > 0.95 * len(agreed)
     assert verdicts.where("kept AND base_failed").isEmpty()
+
+
+def test_the_new_columns_replace_their_namesakes_and_others_stay(spark):
+    documents = frame(spark, [(1, "two words")])
+    judged = apply_rules(documents)
+    assert judged.columns == [*documents.columns, "failed_rules"]
+    assert tuple(judged.select("counts.n_words", "kept", "n_words").first()) == (2, False, "extra")

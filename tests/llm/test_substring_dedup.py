@@ -70,3 +70,9 @@ def test_generated_documents(spark, data_root):
     rows = brute_force(generated(folder), 13)
     expected = [(*counts, hashlib.sha256(b" ".join(kept)).hexdigest()) for *counts, kept in rows]
     same_rows(queries.repeated_passage_removal(spark, str(folder)), expected)
+
+
+def test_the_counts_replace_their_namesakes_and_other_columns_stay(spark):
+    documents = frame(spark, [(1, "two words")])
+    (row,) = remove_repeated_passages(documents).collect()
+    assert row.asDict() == documents.first().asDict() | {"n_words": 2, "n_removed": 0}

@@ -15,6 +15,8 @@ from tierlens.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, tokenizer_file
 from tierlens.llm.token_counts import Transducer, count_tokens, prefix_scan
 from tierlens.llm.vocabulary import Vocabulary, share_vocabulary
 
+pytestmark = pytest.mark.usefixtures("tokenizer_files")
+
 
 def library(name):
     return Tokenizer.from_file(str(tokenizer_file(name)))
@@ -127,3 +129,9 @@ def test_generated_documents(spark, data_root):
     same_rows(queries.bpe_round_trip(spark, str(folder)), digests)
     counts = [(doc_id, len(ids)) for doc_id, _, ids in library_ids(WORD_TOKENIZER, generated(folder))]
     same_rows(queries.document_token_counts(spark, str(folder)).select("doc_id", "n_tokens"), counts)
+
+
+def test_a_missing_tokenizer_folder_is_explained(monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(ValueError, match="TOKENIZER_DIR"):
+        tokenizer_file(BYTE_TOKENIZER)

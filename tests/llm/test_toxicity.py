@@ -142,7 +142,7 @@ def test_mined_voters_suffice_without_any_lexicon(spark, data_root):
 def test_held_out_labels_never_reach_a_score(spark, data_root, tmp_path):
     folder = str(data_root / "sf0.01")
     flipped = "if(crc32(string(doc_id)) % 4 = 2, 1 - toxic, toxic) AS toxic"
-    queries.read_table(spark, folder, "labels").selectExpr("doc_id", flipped).write.parquet(f"{tmp_path}/labels.parquet")
-    queries.read_table(spark, folder, "documents").select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
+    for name, column in (("labels", flipped), ("documents", "text")):
+        queries.read_table(spark, folder, name).selectExpr("doc_id", column).write.parquet(f"{tmp_path}/{name}.parquet")
     original, changed = (queries.toxicity_scores(spark, path).select("doc_id", "score") for path in (folder, tmp_path))
     assert dict(changed.collect()) == pytest.approx(dict(original.collect()), abs=1e-6)

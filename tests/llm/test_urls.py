@@ -1,7 +1,10 @@
+import math
+
 import pytest
+from pyspark.ml.feature import HashingTF
 
 from tests.llm.texts import prose, same_rows, with_clashing_columns
-from tierlens.llm.urls import ALLOW, BLOCK, UrlClassifier, UrlRule, judge_urls
+from tierlens.llm.urls import ALLOW, BLOCK, FEATURES, UrlClassifier, UrlRule, judge_urls
 
 RULES = [UrlRule(BLOCK, "net", "/"), UrlRule(ALLOW, "example.net", "/en/")]
 
@@ -47,6 +50,26 @@ def test_hosts_paths_and_rules(spark, classifier):
     assert all(0 <= row.block_probability <= 1 for row in judged.collect())
 
 
+def test_probabilities_equal_the_weights_of_the_hashed_grams(spark, classifier):
+    rows = table(spark, [*made_up_urls(range(2000, 2006)), ("x://É/Ü?q", None), (None, None)])
+    hashing, weights = HashingTF(numFeatures=FEATURES), classifier._model.coefficients.toArray()
+    for row in judge_urls(rows, classifier).collect():
+        parts = {"h": f"^{row.host}$".lower(), "p": f"^{row.path}$".lower()}
+        windows = ((tag, text, size) for tag, text in parts.items() for size in (3, 4, 5))
+        grams = {tag + text[at : at + size] for tag, text, size in windows for at in range(len(text) - size + 1)}
+        log_odds = classifier._model.intercept + sum(weights[index] for index in set(map(hashing.indexOf, grams)))
+        assert row.block_probability == pytest.approx(1 / (1 + math.exp(-log_odds)))
+
+
+@pytest.mark.parametrize("step, verdict", [(1, ALLOW), (-1, BLOCK)])
+def test_the_first_of_equally_long_rules_wins_and_replaces_the_callers_column(spark, classifier, step, verdict):
+    rules = [UrlRule(ALLOW, "a.net", "/"), UrlRule(BLOCK, "net", "/ab")][::step]
+    pages = table(spark, [("http://a.net/abc", None)]).selectExpr("'mine' AS verdict", "*")
+    judged = judge_urls(pages, classifier, rules)
+    assert judged.columns == [*pages.columns, "host", "path", "rule", "block_probability"]
+    same_rows(judged.select("verdict", "features"), [(verdict, "extra")])
+
+
 @pytest.mark.parametrize("labels, verdict", [([], ALLOW), ([("a://b", False)], ALLOW), ([("a://b", True)], BLOCK)])
 def test_labels_without_both_classes(spark, labels, verdict):
     judged = judge_urls(table(spark, [("http://c.example/", None)]), UrlClassifier(table(spark, labels)))

@@ -1,7 +1,9 @@
 """Preparing text for the training of language models: filtering, deduplication, formatting and tokenizing.
 
 A table of *documents* has an integer ``doc_id`` and a ``text``. Each operator says what it makes of nulls, empty texts
-and repeated rows. All of them accept an empty table, and other columns never disturb them, whatever their names.
+and repeated rows. All of them accept an empty table, and other columns never disturb them, whatever their names. An
+operator that adds columns to its input replaces those of the same names. A text is always read whole, so it must fit
+in a task several times over.
 """
 
 import sys

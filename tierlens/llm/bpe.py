@@ -25,7 +25,8 @@ def encode(documents: DataFrame, tokenizer: str | Path, with_decoded: bool = Fal
     """``doc_id``, ``n_tokens`` and ``token_ids`` for each row, as the tokenizers library gives them.
 
     A null text is empty. No special token is added, but one that a text spells out gets its id. ``with_decoded`` adds
-    ``decoded``, the text that the ids give back, without a second trip to Python.
+    ``decoded``, the text that the ids give back, without a second trip to Python. A text and its ids must fit in a
+    task several times over.
     """
     tables = share_vocabulary(documents.sparkSession, tokenizer)
 

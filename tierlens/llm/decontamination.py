@@ -55,7 +55,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, overlap: Over
 
     ``benchmark`` has ``item_id`` and ``text``. Words are runs of letters, digits and non-ASCII characters, with A-Z
     lower-cased. A null text has no words. An item without an id marks words but is not listed. Repeated items count
-    once, and repeated documents get the same answer.
+    once, and repeated documents get the same answer. A text must fit in a task some twenty times over.
     """
     sizes, hits = _search(documents, benchmark, overlap)
     lists = (F.coalesce(name, F.array()).alias(name) for name in ("hit_words", "item_ids"))

@@ -55,10 +55,10 @@ def audit_sources(
     """Rows of ``lang``, ``source``, ``part``, ``item``, ``value`` and ``rank`` for every source of every language.
 
     A language keeps the V terms that ``min_documents`` of its documents have. Where they occur N times in all, a term's
-    share is ``1 + floor(10^9 * (count + smoothing) / (N + smoothing * V))``. In the part ``pair`` the item is each other
-    source, and the value the sum of the absolute differences of their shares, or 0 if V is 0. In the part ``term`` the
-    items are the ``top_terms`` terms of the source whose share most exceeds that in the language, and the value is that
-    excess. Ranks go by falling value, and ties by the item's bytes.
+    share is ``1 + floor(10^9 * (count + smoothing) / (N + smoothing * V))``. In the part ``pair`` the item is each
+    other source, and the value the sum of the absolute differences of their shares, or 0 if V is 0. In the part
+    ``term`` the items are the ``top_terms`` terms of the source whose share most exceeds that in the language, and the
+    value is that excess. Ranks go by falling value, and ties by the item's bytes.
 
     Terms are runs of letters and non-ASCII characters, with A-Z lower-cased. A null ``text``, ``lang`` or ``source`` is
     empty, a source without terms still takes part, and repeated rows all count. Other columns are never read. A text

@@ -44,6 +44,7 @@ def resample(
     By default ``k`` is the number of documents of target quality: their share among the labels, or the documents that
     the target model explains at least as well as the corpus model, whichever is more. Without labels that keeps all.
     A null or wordless text is never kept. Repeated rows tie and share their verdict, so ``k`` can then be exceeded.
+    A text must fit in a task some twenty times over.
     """
     verdicts = _verdicts(documents, labels, k, max_labels, seed)
     return verdicts.select(doc_id().alias("doc_id"), "n_words", "log_weight", "priority", "kept")

@@ -117,7 +117,7 @@ def _maximize(moments_under: Callable[[Weighing], np.ndarray]) -> LabelModel:
     while True:
         steps += 1
         change = (moments_under(LabelModel(moments).log_weights) - moments) * min(1, 30 / steps) ** 2
-        moments += change
+        moments = moments + change
         if np.abs(change).max() <= TOLERANCE * max(moments[1:, -1, -1].sum(), 1):
             return LabelModel(moments)
 

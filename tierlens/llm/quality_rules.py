@@ -65,7 +65,8 @@ def apply_rules(
     """Add the struct ``counts``, the measures that are out of bounds as ``failed_rules``, and ``kept``.
 
     A rule names a count or one of ``RATIOS``. Words are separated by ASCII white space, and only lines with a word
-    count. A null text is empty, a ratio over nothing is zero, and every row is judged on its own.
+    count. A null text is empty, a ratio over nothing is zero, and every row is judged on its own. The three new columns
+    replace any of the same names. A text must fit in a task many times over, as lists of its words and lines.
     """
 
     def judge(counts: Column) -> Column:

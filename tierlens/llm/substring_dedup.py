@@ -54,7 +54,8 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13) -> DataFram
 
     The counts are ``n_words``, before the cut, and ``n_removed``. Words are separated by ASCII white space, and a word
     takes the space after it along. A null text stays null and a null id comes last. Rows with one id take nothing from
-    each other, and neither does a document from itself.
+    each other, and neither does a document from itself. The two counts replace any columns of the same names. A text
+    must fit in a task some twenty times over.
     """
     counts = {name: F.col("cut")[name] for name in ("n_words", "n_removed")}
     return unpack(_cut(documents, window), text=F.expr("string(cut.text)"), **counts)

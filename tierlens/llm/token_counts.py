@@ -42,7 +42,8 @@ REMEMBERED_TRANSITIONS = 500_000
 def count_tokens(documents: DataFrame, tokenizer: str | Path, limit: int = 2048) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_tokens`` and ``over_limit`` for each row, as the tokenizers library counts.
 
-    A null text is empty. No special token is added, and one that a text spells out counts as one.
+    A null text is empty. No special token is added, and one that a text spells out counts as one. A text must fit in
+    a task several times over.
     """
     tables = share_vocabulary(documents.sparkSession, tokenizer)
 

@@ -69,6 +69,7 @@ def judge_urls(
     The host runs from the first ``://`` to ``/``, ``?`` or ``#``, with A-Z lower-cased, and the path on to ``?`` or
     ``#``. Both are empty for a null or a URL without ``://``. The longest rule that fits decides, and of equally long
     ones the first. Without one, a URL is blocked if its probability is above ``threshold``. Each row stands alone.
+    The five new columns replace any of the same names. A URL must fit in a task a few hundred times over.
     """
     host, path = F.col("host"), F.col("path")
     fitting = (
