@@ -2,6 +2,9 @@
 
 Each stage takes the documents that the one before it kept. Its result is written as Parquet to the cluster's shared
 folder and read again, so a lost executor costs no more than a part of one stage.
+
+Every stage reads whole texts, which must fit in a task several times over, and makes an empty table of an empty one.
+All but the last pass every other column through, whatever its name.
 """
 
 import argparse
@@ -21,27 +24,42 @@ from tierlens.session import build_session
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that importance resampling towards the well-labelled ones selects. Wordless ones go."""
+    """Keep the documents that importance resampling towards the well-labelled ones selects.
+
+    Null and wordless texts go, and repeated rows share their verdict.
+    """
     return keep_resampled(docs, read_table(spark, sf_dir, "labels"))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies, and one of any repeated rows."""
+    """Keep the first document of each group whose five-word shingles have a similarity of 0.8 or more.
+
+    One of any repeated rows stays. Null and wordless texts resemble nothing, so they stay too.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the passages that an earlier document has, drop the documents that this empties, and update ``n_chars``."""
+    """Cut the passages that an earlier document has, drop the documents that this empties, and update ``n_chars``.
+
+    Null and wordless texts stay as they are, and repeated rows take nothing from each other.
+    """
     return drop_repeated_passages(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain ten consecutive words of a benchmark item. A null text contains none."""
+    """Drop the documents that contain ten consecutive words of a benchmark item.
+
+    Null and empty texts contain none, and repeated rows share their verdict.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row's token ids, and a digest of the text that they decode to. A null text is empty."""
+    """Give each row's token ids, and a digest of the text that they decode to.
+
+    A null text is empty, and repeated rows all stay.
+    """
     encoded = bpe.encode(docs, tokenizer_file(BYTE_TOKENIZER), with_decoded=True)
     return encoded.select("doc_id", "n_tokens", "token_ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
