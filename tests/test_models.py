@@ -133,7 +133,7 @@ def test_cross_generation(spark, warehouse):
 def test_subtrees_stay_json_whatever_they_hold(spark):
     raw = frame(spark, tables.RAW_POKEMON, [document({"types": "ember", "stats": [{"z": 1, "a": None}], "moves": 5})])
     assert rows(staging.stage_pokemon(raw), "types_json", "stats_json", "abilities_json", "moves_json") == [
-        ('"ember"', '[{"z":1,"a":null}]', None, "5")
+        ('"ember"', '[{"z": 1, "a": null}]', None, "5")
     ]
 
 
