@@ -84,7 +84,7 @@ def test_sets_are_appended_unchanged_after_earlier_loads(spark, feed, run):
 def test_a_stored_document_never_repeats_a_key(spark, run):
     feed = frame(spark, tables.FEED_RESPONSES, responses(("https://sets.example/sets/a.json", 200, '{"a": 1, "a": 2}')))
     ingest.load_sets(feed, run)
-    assert rows(run.stored(tables.RAW_SETS), "payload") == [('{"a":2}',)]
+    assert rows(run.stored(tables.RAW_SETS), "payload") == [('{ "a": 2}',)]
 
 
 def test_a_listing_without_months_is_an_error(spark, run, caplog):

@@ -28,23 +28,27 @@ def locate_snapshots(rows: DataFrame, location: str) -> DataFrame:
 
 
 def is_valid_snapshot(text: str) -> Column:
-    """Whether a text is one JSON object, without repeated keys, whose known fields are absent, null or well typed.
-
-    The keys are tested in up to three ways, from the fastest, which needs the whole text to fit in one variant, to the
-    slowest, which has no limit.
-    """
+    """Whether a text is one JSON object, without repeated keys, whose known fields are absent, null or well typed."""
     typed = parsed(text, _data(f"{_USAGE_FIELDS}, Teammates: {_WEIGHTS}, Moves: {_WEIGHTS}"))
-    is_sound = (
-        F.when(is_json_with_unique_keys(text), True)
-        .when(is_json_object(text), _has_unique_keys_by_entry(text) | F.expr(has_unique_keys(text)))
-        .otherwise(False)
-    )
+    is_sound = is_json_with_unique_keys(text) | has_unique_keys_entry_by_entry(text)
     return is_sound & F.expr(f"{typed}.mismatch IS NULL")
 
 
 def has_unique_keys_entry_by_entry(text: str) -> Column:
-    """Whether the parser takes a text as one JSON object without repeated keys, if it reads one entry at a time."""
-    return F.when(is_json_object(text), _has_unique_keys_by_entry(text)).otherwise(False)
+    """The slower test for one JSON object without repeated keys, for a snapshot that cannot be a single variant.
+
+    Only if the parser refuses it even one entry at a time is the text indexed.
+    """
+    is_distinct = "({0} IS NULL OR size(array_distinct(map_keys({0}))) = size({0}))".format
+    is_container = "left(member.value, 1) IN ('{', '[')"
+    is_sound = f"member.key = 'data' OR NOT ({is_container}) <=> true OR try_parse_json(member.value) IS NOT NULL"
+    are_sound = let(
+        f"entries.mismatch IS NULL AND {is_distinct('entries.data')} AND {is_distinct('members')}"
+        f" AND forall(map_entries(members), member -> {is_sound})",
+        entries=from_json(text, "data map<string, variant>, mismatch string"),
+        members=from_json(text, "map<string, string>"),
+    )
+    return is_json_object(text) & F.expr(f"if({are_sound}, true, {has_unique_keys(text)})")
 
 
 def shred_usage(snapshots: DataFrame) -> DataFrame:
@@ -109,19 +113,6 @@ def _shred_weights(snapshots: DataFrame, field: str, name: str, weight: str) ->
     )
 
 
-def _has_unique_keys_by_entry(text: str) -> Column:
-    is_distinct = "({0} IS NULL OR size(array_distinct(map_keys({0}))) = size({0}))".format
-    is_container = "left(member.value, 1) IN ('{', '[') AND right(member.value, 1) IN ('}', ']')"
-    is_sound = f"member.key = 'data' OR NOT ({is_container}) <=> true OR try_parse_json(member.value) IS NOT NULL"
-    are_sound = let(
-        f"entries.mismatch IS NULL AND {is_distinct('entries.data')} AND {is_distinct('members')}"
-        f" AND forall(map_entries(members), member -> {is_sound})",
-        entries=from_json(text, "data map<string, variant>, mismatch string"),
-        members=from_json(text, "map<string, string>"),
-    )
-    return F.expr(f"{are_sound} <=> true")
-
-
 def _data(fields: str) -> str:
     return f"data map<string, struct<{fields}>>"
 
