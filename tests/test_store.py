@@ -1,9 +1,12 @@
+from dataclasses import replace
+from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.comparison import rows
@@ -13,6 +16,12 @@ from tierlens.filesystem import Location
 from tierlens.sources.store import TableStore
 from tierlens.sources.tables import EDGE, RAW_TEAMMATES
 
+LAYOUTS = [
+    pytest.param(RAW_TEAMMATES, id="by month"),
+    pytest.param(replace(RAW_TEAMMATES, by_tier=True), id="by month and tier"),
+    pytest.param(replace(RAW_TEAMMATES, by_month=False), id="without folders"),
+]
+
 
 def data_files(store, month):
     return sorted(Path(store.path(RAW_TEAMMATES), f"month={month}").glob("*.parquet"))
@@ -58,18 +67,35 @@ def test_upsert_rewrites_only_the_months_it_touches(spark, store):
     assert data_files(store, "2026-01") == january
 
 
-def test_an_update_that_died_while_swapping_folders_is_completed_once(spark, store, monkeypatch):
-    def die_halfway(*_):
-        for replaced in data_files(store, "2026-03"):
-            replaced.unlink()
-        raise InterruptedError
+@pytest.mark.parametrize("table", LAYOUTS)
+def test_an_upsert_writes_its_rows_once_and_deletes_no_file(spark, store, monkeypatch, table):
+    def counted_write(writer, path, write=DataFrameWriter.parquet):
+        written.append(path)
+        write(writer, path)
+
+    store.append(table, frame(spark, table, [edge("A", "B", 1, ""), edge("A", "B", 2), edge("A", "C", 3)]))
+    written, stored = [], {file.name for file in Path(store.root).rglob("part-*")}
+    monkeypatch.setattr(DataFrameWriter, "parquet", counted_write)
+    store.upsert(table, frame(spark, table, [edge("A", "B", 4, ""), edge("A", "B", 5, "a/b=c")]), EDGE)
+    assert rows(store.read(table), "usage_rate") == [(2,), (3,), (4,), (5,)]
+    assert len(written) == 1 and stored <= {file.name for file in Path(store.root).rglob("part-*")}
+
+
+@pytest.mark.parametrize("table", LAYOUTS)
+@pytest.mark.parametrize("last_rename", [1, 2, 3, 4])
+def test_an_update_that_died_while_swapping_folders_is_completed_once(spark, store, monkeypatch, table, last_rename):
+    def rename_and_perhaps_die(location, path, move=Location.move_to):
+        move(location, path)
+        if next(renames) == last_rename:
+            raise InterruptedError
 
-    store.append(RAW_TEAMMATES, frame(spark, RAW_TEAMMATES, [edge("A", "B", 1), edge("A", "C", 2)]))
+    renames = count(1)
+    store.append(table, frame(spark, table, [edge("A", "B", 1), edge("A", "C", 2)]))
     with monkeypatch.context() as outage, pytest.raises(InterruptedError):
-        outage.setattr(TableStore, "_publish", die_halfway)
-        store.upsert(RAW_TEAMMATES, frame(spark, RAW_TEAMMATES, [edge("A", "B", 3)]), EDGE)
-    store.upsert(RAW_TEAMMATES, frame(spark, RAW_TEAMMATES, [edge("A", "D", 4)]), EDGE)
-    assert rows(store.read_for_update(RAW_TEAMMATES), "usage_rate") == [(2,), (3,), (4,)]
+        outage.setattr(Location, "move_to", rename_and_perhaps_die)
+        store.upsert(table, frame(spark, table, [edge("A", "B", 3), edge("A", "B", 5, "2026-04")]), EDGE)
+    store.upsert(table, frame(spark, table, [edge("A", "D", 4)]), EDGE)
+    assert rows(store.read_for_update(table), "usage_rate") == [(2,), (3,), (4,), (5,)]
 
 
 def test_a_replaced_table_is_complete_without_success_markers(spark, store):

@@ -142,8 +142,7 @@ class TableStore:
             self._writer(table, rows).parquet(f"{swap.path}/new")
         wanted = {MONTH_FOLDER + (month or EMPTY_MONTH) for month in months}
         outgoing = [name for name in self._data_names(self.path(table)) if unquote(name) in wanted]
-        Location(self.spark, f"{swap.path}/replaced/_PLAN").create_with(json.dumps(outgoing))
-        self._swap_months(table, swap.path)
+        self._start_swap(table, swap.path, outgoing, depth=1)
 
     def merge(self, table: Table, rows: DataFrame) -> None:
         """Store ``rows`` in place of all rows with the same ``merge_key``, by writing only them, as a delta."""
@@ -189,17 +188,20 @@ class TableStore:
     def replace_folders(self, table: Table, rows: DataFrame) -> None:
         """Replace the folders that ``rows`` belong in, and leave the others alone. The rows may be read from the table.
 
-        The rows are saved beside the table first. If the application dies while the folders are being swapped, the
-        next ``read_for_update`` finishes the swap from that copy.
+        They are written once and swapped in as by ``replace_months``. A table without folders counts as one.
         """
         if not self.exists(table):
             self.append(table, rows)
             return
-        pending = NewFolder(self.spark, self._beside(table, "pending"))
-        _stored_rows(table, rows).write.mode("append").parquet(pending.path)
-        Location(self.spark, f"{pending.path}/_READY").touch()
-        self._publish(table, pending.path)
-        pending.remove()
+        self._finish_interrupted_update(table)
+        with NewFolder(self.spark, self._beside(table, "swaps")) as swap:
+            self._writer(table, rows).parquet(f"{swap.path}/new")
+        if depth := len(_folder_columns(table)):
+            incoming = self._data_names(f"{swap.path}/new", depth)
+            outgoing = [name for name in incoming if Location(self.spark, f"{self.path(table)}/{name}").exists()]
+        else:
+            outgoing = self._data_names(self.path(table))
+        self._start_swap(table, swap.path, outgoing, depth or 1)
 
     def upsert(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
         """Store ``rows`` in place of all rows with the same ``keys``, which must decide a row's folder."""
@@ -224,8 +226,12 @@ class TableStore:
         """They lie inside the table's folder, so that ``replace`` swaps them out together with the rows."""
         return DeltaLog(self.spark, f"{self._readable_path(table)}/_deltas", table.schema)
 
-    def _data_names(self, folder: str) -> list[str]:
-        return [name for name in Location(self.spark, folder).names() if not name.startswith(("_", "."))]
+    def _data_names(self, folder: str, depth: int = 1) -> list[str]:
+        """The relative paths ``depth`` levels below a folder, without those that readers skip."""
+        names = [name for name in Location(self.spark, folder).names() if not name.startswith(("_", "."))]
+        if depth == 1:
+            return names
+        return [f"{name}/{inner}" for name in names for inner in self._data_names(f"{folder}/{name}", depth - 1)]
 
     def _has_only_month_folders(self, table: Table) -> bool:
         return all(name.startswith(MONTH_FOLDER) for name in self._data_names(self.path(table)))
@@ -241,10 +247,18 @@ class TableStore:
             Location(self.spark, self.path(table)).move_to(f"{version.path}/replaced")
         Location(self.spark, f"{version.path}/new").move_to(self.path(table))
 
-    def _swap_months(self, table: Table, swap: str) -> None:
-        outgoing = set(json.loads(Location(self.spark, f"{swap}/replaced/_PLAN").text()))
-        outgoing.difference_update(self._data_names(f"{swap}/replaced"))
-        incoming = set(self._data_names(f"{swap}/new"))
+    def _start_swap(self, table: Table, swap: str, outgoing: Sequence[str], depth: int) -> None:
+        """Once the plan is stored, the swap is bound to happen: now, or at the next update."""
+        Location(self.spark, f"{swap}/replaced/_PLAN").create_with(json.dumps({"outgoing": outgoing, "depth": depth}))
+        self._finish_swap(table, swap)
+
+    def _finish_swap(self, table: Table, swap: str) -> None:
+        plan = json.loads(Location(self.spark, f"{swap}/replaced/_PLAN").text())
+        outgoing = set(plan["outgoing"]).difference(self._data_names(f"{swap}/replaced", plan["depth"]))
+        incoming = set(self._data_names(f"{swap}/new", plan["depth"]))
+        for target, names in ((f"{swap}/replaced", outgoing), (self.path(table), incoming)):
+            for parent in {name.rpartition("/")[0] for name in names}:
+                Location(self.spark, f"{target}/{parent}").make_folder()
         for name in sorted(outgoing | incoming):
             if name in outgoing:
                 Location(self.spark, f"{self.path(table)}/{name}").move_to(f"{swap}/replaced/{name}")
@@ -288,21 +302,12 @@ class TableStore:
         # Rebalancing merges small folders and splits large ones. Sorting by tier lets a filter on it skip row groups.
         return rows.hint("rebalance", *folders).sortWithinPartitions(*folders, "tier").write.partitionBy(*folders)
 
-    def _publish(self, table: Table, pending: str) -> None:
-        writer = self._writer(table, self.spark.read.schema(table.schema).parquet(pending))
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path(table))
-        Location(self.spark, f"{pending}/_PUBLISHED").touch()
-
     def _finish_interrupted_update(self, table: Table) -> None:
         if (readable := self._readable_path(table)) != self.path(table):
             Location(self.spark, readable).move_to(self.path(table))
-        for pending in Location(self.spark, self._beside(table, "pending")).children():
-            ready, published = (Location(self.spark, f"{pending}/{marker}") for marker in ("_READY", "_PUBLISHED"))
-            if ready.exists() and not published.exists():
-                self._publish(table, pending)
         for swap in Location(self.spark, self._beside(table, "swaps")).children():
             if Location(self.spark, f"{swap}/replaced/_PLAN").exists():
-                self._swap_months(table, swap)
+                self._finish_swap(table, swap)
 
 
 def _clustered(table: Table, rows: DataFrame) -> DataFrame:
