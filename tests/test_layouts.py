@@ -122,6 +122,32 @@ def test_bucketed_pairs_need_no_shuffle_and_still_split_a_hub(spark, store):
     assert max(size for _, size in tasks.collect()) < len(spokes) / 4
 
 
+@pytest.mark.parametrize("fails_once", [False, True])
+def test_a_large_snapshot_of_a_later_batch_is_sliced_and_meets_its_earlier_usage(spark, store, monkeypatch, fails_once):
+    def die(*_):
+        raise InterruptedError
+
+    names = [f"n{number}" for number in range(600)]
+    history = frame(spark, RAW_TEAMMATES, [edge("A", "B", 1, "2026-02")])
+    shares = frame(spark, RAW_USAGE, [usage(name, "2026-03", 0.1) for name in ("Hub", *names[::2])])
+    spokes = frame(spark, RAW_TEAMMATES, [edge("Hub", name, 1) for name in names])
+    correction = frame(spark, RAW_TEAMMATES, [edge("Hub", name, 2, loaded=1) for name in names[:9]])
+    pair_store = PairStore(spark, store.root, buckets=16)
+    pair_store.append(history, shares, edges_per_slice=20)
+    if fails_once:
+        with monkeypatch.context() as outage, pytest.raises(InterruptedError):
+            outage.setattr(TableStore, "append", die)
+            pair_store.append(spokes, shares.limit(0), edges_per_slice=10)
+    for batch in (spokes, correction):
+        pair_store.append(batch, shares.limit(0), edges_per_slice=20)
+
+    edges, pairs = staging.stage_teammates(history.union(spokes).union(correction)), pair_store.teammate_pairs()
+    assert rows(pairs) == rows(intermediate.teammate_pairs(edges, staging.stage_usage(shares)))
+    assert "Exchange hashpartitioning" not in final_plan(pairs)
+    tasks = pairs.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert max(size for _, size in tasks.collect()) < len(names) / 4
+
+
 @pytest.fixture
 def documents(spark, tmp_path):
     """Reloads in other files, exact copies, and different documents of one second."""

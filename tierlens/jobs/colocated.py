@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tierlens.operators.joins import every_slice, lookup, one_slice
 from tierlens.operators.ranking import latest_per_key
 from tierlens.plans import intermediate, staging
+from tierlens.scratch import materialize, release
 from tierlens.session import run_together
 from tierlens.sources.buckets import BucketedStore
 from tierlens.sources.store import TableStore
@@ -19,7 +20,7 @@ from tierlens.sources.tables import EDGE, ENTITY, RAW_TEAMMATES, RAW_USAGE, SNAP
 SLICE = (*SNAPSHOT, "slice")
 SLICED_EDGES = Table("sliced_edges", {**RAW_TEAMMATES.columns, "slice": "bigint"})
 SLICED_USAGE = Table("sliced_usage", {**RAW_USAGE.columns, "slice": "bigint"})
-LARGE_SNAPSHOTS = Table("large_snapshots", {"tier": "string", "month": "string", "slices": "bigint"})
+SNAPSHOT_SLICES = Table("snapshot_slices", {"tier": "string", "month": "string", "slices": "bigint"})
 
 
 class PairStore:
@@ -32,12 +33,10 @@ class PairStore:
     def append(self, raw_edges: DataFrame, raw_usage: DataFrame, edges_per_slice: int = 1_000_000) -> None:
         """Add a batch of raw rows, in any order and as often as you like. Copies within it are dropped.
 
-        The first batch, normally the whole history, fixes the slices. A snapshot that it lacks has one.
+        The first batch that has edges of a snapshot fixes its slices, so a large month that arrives later is cut too.
         """
-        if not self._plain.is_complete(LARGE_SNAPSHOTS):
-            sizes = raw_edges.groupBy(*SNAPSHOT).agg(F.ceil(F.count("*") / edges_per_slice).alias("slices"))
-            self._plain.replace(LARGE_SNAPSHOTS, sizes.where("slices > 1"))
-        large, slices = self._plain.read(LARGE_SNAPSHOTS), F.coalesce("slices", F.lit(1))
+        self._slice_new_snapshots(raw_edges, edges_per_slice)
+        large, slices = self._plain.read(SNAPSHOT_SLICES).where("slices > 1"), F.coalesce("slices", F.lit(1))
         edges = lookup(latest_per_key(raw_edges, EDGE, staging.EDGE_PRECEDENCE), large, SNAPSHOT)
         edges = edges.withColumn("slice", one_slice(F.struct("pokemon_name", "teammate_name"), slices))
         usage = lookup(latest_per_key(raw_usage, ENTITY, staging.USAGE_PRECEDENCE), large, SNAPSHOT)
@@ -50,3 +49,18 @@ class PairStore:
         edges = staging.stage_teammates(self._bucketed.read(SLICED_EDGES), within=["slice"])
         usage = staging.stage_usage(self._bucketed.read(SLICED_USAGE), within=["slice"])
         return intermediate.teammate_pairs(edges, usage, SLICE, join=lambda rows, ends, on: rows.join(ends, on, "left"))
+
+    def _slice_new_snapshots(self, raw_edges: DataFrame, edges_per_slice: int) -> None:
+        """Usage that came before its edges lies in slice 0 alone.
+
+        It is copied to the other slices before they are recorded, so that a failure leaves only harmless copies.
+        """
+        sizes = raw_edges.groupBy(*SNAPSHOT).agg(F.ceil(F.count("*") / edges_per_slice).alias("slices"))
+        new = materialize(sizes.join(self._plain.read_for_update(SNAPSHOT_SLICES), list(SNAPSHOT), "left_anti"))
+        large = new.where("slices > 1")
+        if not large.isEmpty():
+            early = lookup(self._bucketed.read(SLICED_USAGE).where("slice = 0"), large, SNAPSHOT, "inner")
+            copies = early.withColumn("slice", every_slice(F.col("slices")))
+            self._bucketed.append(SLICED_USAGE, copies.where("slice > 0"))
+        self._plain.append(SNAPSHOT_SLICES, new)
+        release(new)
