@@ -76,5 +76,12 @@ def test_no_vectorizer_outgrows_its_bound(spark, monkeypatch, limit, vectorizers
     assert len(weights) == vectorizers and max(weights) <= limit
 
 
+def test_shares_are_exact_on_both_sides_of_the_largest_product_that_a_long_holds(spark):
+    cases = [(count, 3 * count + 1, 7) for count in (0, 1, *range(9_223_372_029, 9_223_372_034), 10**18)]
+    share = divergence.smoothed_share("count", "total", smoothing=5)
+    found = spark.createDataFrame(cases, "count long, total long, kept long").selectExpr("count", share)
+    same_rows(found, [(count, 1 + 10**9 * (count + 5) // (total + 5 * kept)) for count, total, kept in cases])
+
+
 def test_empty_table(spark):
     assert audit_sources(table(spark, [])).collect() == []

@@ -65,10 +65,7 @@ def audit_sources(
     must fit in a task some twenty times over. ``vocabulary_bytes`` bounds one vectorizer and changes no result.
     """
     groups, counts = term_counts(documents, min_documents, vocabulary_bytes)
-
-    def share(count: str, total: str) -> str:
-        return f"1 + CAST({count} + {smoothing} AS decimal(20)) * {SCALE} div nullif({total} + {smoothing} * kept, 0)"
-
+    share = partial(smoothed_share, smoothing=smoothing)
     terms = materialize(counts.groupBy("lang", "term").agg(F.sum("count").alias("uses"), F.count("*").alias("users")))
     languages = terms.groupBy("lang").agg(F.count("*").alias("kept"), F.sum("uses").alias("all_uses"))
     groups = groups.join(counts.groupBy(GROUP).agg(F.sum("count").alias("total")), GROUP, "left")
@@ -86,6 +83,13 @@ def audit_sources(
     return ranked_pairs.unionByName(overused.selectExpr("*", rank).where(f"rank <= {top_terms:d}"))
 
 
+def smoothed_share(count: str, total: str, smoothing: int) -> str:
+    """SQL for a term's share among ``kept`` terms. Decimals are slow, so they serve only where a long would overflow."""
+    part, whole = f"bigint({count} + {smoothing})", f"nullif({total} + {smoothing} * kept, 0)"
+    narrow, wide = (f"{value} * {SCALE} div {whole}" for value in (part, f"CAST({part} AS decimal(20))"))
+    return f"1 + if({part} <= {(2**63 - 1) // SCALE}, {narrow}, {wide})"
+
+
 def term_counts(documents: DataFrame, min_documents: int, vocabulary_bytes: int) -> tuple[DataFrame, DataFrame]:
     """Every ``lang`` and ``source``, and apart from those the non-zero ``count`` of each kept ``term`` in each."""
     names = [F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in GROUP]
