@@ -1,3 +1,4 @@
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -83,5 +84,20 @@ def test_shares_are_exact_on_both_sides_of_the_largest_product_that_a_long_holds
     same_rows(found, [(count, 1 + 10**9 * (count + 5) // (total + 5 * kept)) for count, total, kept in cases])
 
 
+@pytest.mark.parametrize("remembered", [divergence.REMEMBERED_TERMS, 40, 0])
+@pytest.mark.parametrize("tasks", [1, 7])
+def test_witnesses_keep_the_same_terms_as_whole_documents(monkeypatch, remembered, tasks):
+    monkeypatch.setattr(divergence, "REMEMBERED_TERMS", remembered)
+    chance, pickers = random.Random(0), [divergence.Witnesses(needed=5) for _ in range(tasks)]
+    frequencies, witnessed = Counter(), Counter()
+    for _ in range(1_000):
+        lang, terms = chance.choice("ab"), [b"%d" % chance.paretovariate(0.7) for _ in range(chance.randrange(20))]
+        frequencies.update((lang, term) for term in set(terms))
+        witnessed.update((lang, term) for term in chance.choice(pickers).pick(lang, terms))
+    assert witnessed <= frequencies and all(witnessed[term] >= min(count, 5) for term, count in frequencies.items())
+    if remembered >= len(frequencies):
+        assert max(witnessed.values()) == 5 * tasks
+
+
 def test_empty_table(spark):
     assert audit_sources(table(spark, [])).collect() == []

@@ -5,12 +5,17 @@
 3. The vectors are summed by source: by ``Summarizer`` while its dense buffers fit in a task, else entry by entry.
 4. Distances come from the non-zero counts alone. Two sources meet only on the terms that both have.
 
+To keep a term, a vectorizer need not see it in more documents than it asks for. So it is fitted on each document's
+*witnesses*: its distinct terms, less those that its task has already seen in enough documents. The vocabulary is the
+same, and the vectors are made from all terms.
+
 A vectorizer holds its vocabulary on the driver and broadcasts it. So a language whose vocabulary is too large for that
 is cut by the hash of its terms, and each piece gets a vectorizer of its own.
 """
 
 import math
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 
 import numpy as np
@@ -23,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierlens.llm.arrays import Words, changes, flatten, spelling
-from tierlens.llm.corpus import map_batches, map_texts, slices, utf8
+from tierlens.llm.corpus import map_batches, slices, utf8
 from tierlens.operators.joins import lookup, salted_join
 from tierlens.scratch import materialize, release
 from tierlens.session import run_together
@@ -37,6 +42,7 @@ LANGUAGES_AT_ONCE = 4
 SOURCES_PER_SLICE = 256
 DENSE_CELLS = 8_000_000
 MEASURED_AT_ONCE = 4_000_000
+REMEMBERED_TERMS = 500_000
 
 # What a term costs in a vectorizer beyond its own bytes.
 TERM_OVERHEAD = 64
@@ -45,6 +51,30 @@ TERM_OVERHEAD = 64
 _TERMS = "if(text = '', array(), split(text, ' '))"
 
 
+class Witnesses:
+    """Picks the terms of each document that fewer than ``needed`` earlier ones of its language had.
+
+    A term has ``needed`` witnesses exactly if that many documents have it, however they are dealt to tasks. Forgetting
+    the counts, which bounds the memory, only adds witnesses to terms that have enough.
+    """
+
+    def __init__(self, needed: int) -> None:
+        self._needed, self._remembered = needed, 0
+        self._languages: dict[str, tuple[Counter[bytes], set[bytes]]] = defaultdict(lambda: (Counter(), set()))
+
+    def pick(self, lang: str, terms: Iterable[bytes]) -> set[bytes]:
+        """The witnesses of the next document."""
+        if self._remembered > REMEMBERED_TERMS:
+            self._languages.clear()
+            self._remembered = 0
+        seen, settled = self._languages[lang]
+        witnesses, known = set(terms) - settled, len(seen)
+        seen.update(witnesses)
+        settled.update([term for term in witnesses if seen[term] >= self._needed])
+        self._remembered += len(seen) - known
+        return witnesses
+
+
 def audit_sources(
     documents: DataFrame,
     min_documents: int = 30,
@@ -84,7 +114,7 @@ def audit_sources(
 
 
 def smoothed_share(count: str, total: str, smoothing: int) -> str:
-    """SQL for a term's share among ``kept`` terms. Decimals are slow, so they serve only where a long would overflow."""
+    """SQL for a term's share among ``kept`` terms. Decimals are slow, so they serve only where longs overflow."""
     part, whole = f"bigint({count} + {smoothing})", f"nullif({total} + {smoothing} * kept, 0)"
     narrow, wide = (f"{value} * {SCALE} div {whole}" for value in (part, f"CAST({part} AS decimal(20))"))
     return f"1 + if({part} <= {(2**63 - 1) // SCALE}, {narrow}, {wide})"
@@ -93,8 +123,8 @@ def smoothed_share(count: str, total: str, smoothing: int) -> str:
 def term_counts(documents: DataFrame, min_documents: int, vocabulary_bytes: int) -> tuple[DataFrame, DataFrame]:
     """Every ``lang`` and ``source``, and apart from those the non-zero ``count`` of each kept ``term`` in each."""
     names = [F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in GROUP]
-    schema = "lang string, source string, text string, weight long"
-    split = map_texts(documents.select(*names, utf8("text").alias("text")), _split, schema)
+    schema = "lang string, source string, text string, witnesses string, weight long"
+    split = map_batches(documents.select(*names, utf8("text").alias("text")), partial(_split, min_documents), schema)
     split = materialize(split.withColumn("folder", F.pmod(F.hash("lang"), F.lit(LANGUAGE_FOLDERS))), ["folder"])
     groups = materialize(split.groupBy(*GROUP, "folder").agg(F.count("*").alias("n"), F.sum("weight").alias("weight")))
     sizes = (F.sum("n").alias("n"), F.sum("weight").alias("weight"), F.count("*").alias("sources"))
@@ -116,11 +146,14 @@ def term_counts(documents: DataFrame, min_documents: int, vocabulary_bytes: int)
     return groups.select(GROUP), reduce(DataFrame.unionByName, (rows for some in found for rows in some), nothing)
 
 
-def _split(batch: pa.RecordBatch) -> list:
-    terms = [text.translate(LETTERS).split() for text in batch["text"].to_pylist()]
-    texts = pa.array(map(b" ".join, terms), pa.binary())
-    weights = pc.binary_length(texts).to_numpy() + TERM_OVERHEAD * np.array(list(map(len, terms)))
-    return [batch["lang"], batch["source"], texts.view(pa.string()), weights]
+def _split(min_documents: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    picker = Witnesses(min_documents)
+    for batch in slices(batches):
+        terms = [text.translate(LETTERS).split() for text in batch["text"].to_pylist()]
+        picked = list(map(picker.pick, batch["lang"].to_pylist(), terms))
+        texts, witnesses = (pa.array(map(b" ".join, rows), pa.binary()) for rows in (terms, picked))
+        weights = pc.binary_length(witnesses).to_numpy() + TERM_OVERHEAD * np.array(list(map(len, picked)))
+        yield [batch["lang"], batch["source"], texts.view(pa.string()), witnesses.view(pa.string()), weights]
 
 
 def _term_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
@@ -145,11 +178,11 @@ def _term_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
 def _pieces(documents: DataFrame, weight: int, min_documents: int, limit: int) -> Iterator[DataFrame]:
     """The documents of one language, cut so that the kept terms of each piece weigh less than ``limit``.
 
-    Each kept term occurs ``min_documents`` times or more. Only if that bound is too loose are such terms counted.
+    Each kept term has ``min_documents`` witnesses or more. Only if that bound is too loose are such terms counted.
     """
     weight //= min_documents
     if weight > limit:
-        uses = map_batches(documents.select("text"), _term_uses, "term long, uses long").groupBy("term")
+        uses = map_batches(_as_witnesses(documents), _term_uses, "term long, uses long").groupBy("term")
         frequent = uses.agg(F.sum("uses").alias("uses")).where(F.col("uses") >= min_documents)
         weight = frequent.selectExpr("coalesce(sum(pow(2, (term & 255) / 8)), 0)").first()[0]
     if weight <= limit:
@@ -162,18 +195,21 @@ def _pieces(documents: DataFrame, weight: int, min_documents: int, limit: int) -
     runs = f"transform(slice(cuts, 1, size(cuts) - 1), (first, at) -> {run})"
     cut = documents.where("text != ''").selectExpr("source", f"{dealt} AS dealt").selectExpr("*", f"{cuts} AS cuts")
     cut = materialize(cut.selectExpr("source", f"inline_outer({runs})"), ["piece"])
-    yield from (cut.where(F.col("piece") == piece) for piece in range(pieces))
+    yield from (cut.where(F.col("piece") == piece).withColumn("witnesses", F.col("text")) for piece in range(pieces))
     release(cut)
 
 
+def _as_witnesses(documents: DataFrame) -> DataFrame:
+    return documents.selectExpr("witnesses AS text")
+
+
 def _count_by_source(documents: DataFrame, sources: int, min_documents: int) -> DataFrame:
     """``Summarizer`` derives its sums from rounded means, but adds up its L1 norms, which is exact below 2^53."""
-    documents = documents.selectExpr("source", f"{_TERMS} AS terms")
     vectorizer = CountVectorizer(inputCol="terms", outputCol="vector", minDF=min_documents, vocabSize=EVERY_TERM)
-    model = vectorizer.fit(documents)
+    model = vectorizer.fit(_as_witnesses(documents).selectExpr(f"{_TERMS} AS terms"))
     terms = pa.array(model.vocabulary, pa.string())
     vocabulary = documents.sparkSession.createDataFrame(pa.table({"index": np.arange(len(terms)), "term": terms}))
-    vectors = model.transform(documents)
+    vectors = model.transform(documents.selectExpr("source", f"{_TERMS} AS terms"))
     if 0 < sources * len(terms) <= DENSE_CELLS:
         sums = vectors.groupBy("source").agg(Summarizer.normL1(F.col("vector")).alias("vector"))
         sums = sums.select("source", F.posexplode(vector_to_array(F.col("vector"))).alias("index", "count"))
