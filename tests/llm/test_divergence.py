@@ -2,6 +2,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.ml.feature import CountVectorizer
 
@@ -84,19 +85,23 @@ def test_shares_are_exact_on_both_sides_of_the_largest_product_that_a_long_holds
     same_rows(found, [(count, 1 + 10**9 * (count + 5) // (total + 5 * kept)) for count, total, kept in cases])
 
 
-@pytest.mark.parametrize("remembered", [divergence.REMEMBERED_TERMS, 40, 0])
-@pytest.mark.parametrize("tasks", [1, 7])
-def test_witnesses_keep_the_same_terms_as_whole_documents(monkeypatch, remembered, tasks):
-    monkeypatch.setattr(divergence, "REMEMBERED_TERMS", remembered)
-    chance, pickers = random.Random(0), [divergence.Witnesses(needed=5) for _ in range(tasks)]
-    frequencies, witnessed = Counter(), Counter()
-    for _ in range(1_000):
-        lang, terms = chance.choice("ab"), [b"%d" % chance.paretovariate(0.7) for _ in range(chance.randrange(20))]
-        frequencies.update((lang, term) for term in set(terms))
-        witnessed.update((lang, term) for term in chance.choice(pickers).pick(lang, terms))
-    assert witnessed <= frequencies and all(witnessed[term] >= min(count, 5) for term, count in frequencies.items())
-    if remembered >= len(frequencies):
-        assert max(witnessed.values()) == 5 * tasks
+@pytest.mark.parametrize("needed", [1, 5, 10_000])
+@pytest.mark.parametrize("most_terms", [0, 20])
+def test_a_term_is_a_witness_in_exactly_its_first_documents(needed, most_terms):
+    chance, seen = random.Random(0), Counter()
+    documents = [[b"%d" % chance.paretovariate(0.7) for _ in range(chance.randint(0, most_terms))] for _ in range(500)]
+    texts = pa.array([b"".join(term + b" " for term in terms) for terms in documents])
+    for terms, witnesses in zip(documents, divergence.pick_witnesses(texts, needed).to_pylist(), strict=True):
+        assert sorted(witnesses.split()) == sorted(term for term in set(terms) if seen[term] < needed)
+        seen.update(set(terms))
+
+
+def test_blocks_hold_every_row_once_and_only_its_terms(monkeypatch):
+    monkeypatch.setattr(divergence, "BLOCK_BYTES", 40)
+    texts = [b"", b"  A,b  ", b"123", "\u00c9t\u00e9 x".encode(), b"last"]
+    batch = pa.record_batch({"lang": ["en"] * 5, "source": ["a"] * 5, "text": texts})
+    blocks = [block["text"].to_pylist() for block in divergence._blocks(iter([batch, batch.slice(4)]))]
+    assert blocks == [[b"", b"a b ", b"", "\u00c9t\u00e9 x ".encode(), b"last "], [b"last "]]
 
 
 def test_empty_table(spark):

@@ -6,7 +6,7 @@
 4. Distances come from the non-zero counts alone. Two sources meet only on the terms that both have.
 
 To keep a term, a vectorizer need not see it in more documents than it asks for. So it is fitted on each document's
-*witnesses*: its distinct terms, less those that its task has already seen in enough documents. The vocabulary is the
+*witnesses*: its distinct terms, less those that enough earlier documents of its block have. The vocabulary is the
 same, and the vectors are made from all terms.
 
 A vectorizer holds its vocabulary on the driver and broadcasts it. So a language whose vocabulary is too large for that
@@ -14,8 +14,7 @@ is cut by the hash of its terms, and each piece gets a vectorizer of its own.
 """
 
 import math
-from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import partial, reduce
 
 import numpy as np
@@ -27,7 +26,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierlens.llm.arrays import Words, changes, flatten, spelling
+from tierlens.llm.arrays import BLANK, Words, changes, flatten, spelling, to_binary
 from tierlens.llm.corpus import map_batches, slices, utf8
 from tierlens.operators.joins import lookup, salted_join
 from tierlens.scratch import materialize, release
@@ -42,7 +41,8 @@ LANGUAGES_AT_ONCE = 4
 SOURCES_PER_SLICE = 256
 DENSE_CELLS = 8_000_000
 MEASURED_AT_ONCE = 4_000_000
-REMEMBERED_TERMS = 500_000
+BLOCK_BYTES = 32 << 20
+LOW_HALF = 2**32 - 1
 
 # What a term costs in a vectorizer beyond its own bytes.
 TERM_OVERHEAD = 64
@@ -51,30 +51,6 @@ TERM_OVERHEAD = 64
 _TERMS = "if(text = '', array(), split(text, ' '))"
 
 
-class Witnesses:
-    """Picks the terms of each document that fewer than ``needed`` earlier ones of its language had.
-
-    A term has ``needed`` witnesses exactly if that many documents have it, however they are dealt to tasks. Forgetting
-    the counts, which bounds the memory, only adds witnesses to terms that have enough.
-    """
-
-    def __init__(self, needed: int) -> None:
-        self._needed, self._remembered = needed, 0
-        self._languages: dict[str, tuple[Counter[bytes], set[bytes]]] = defaultdict(lambda: (Counter(), set()))
-
-    def pick(self, lang: str, terms: Iterable[bytes]) -> set[bytes]:
-        """The witnesses of the next document."""
-        if self._remembered > REMEMBERED_TERMS:
-            self._languages.clear()
-            self._remembered = 0
-        seen, settled = self._languages[lang]
-        witnesses, known = set(terms) - settled, len(seen)
-        seen.update(witnesses)
-        settled.update([term for term in witnesses if seen[term] >= self._needed])
-        self._remembered += len(seen) - known
-        return witnesses
-
-
 def audit_sources(
     documents: DataFrame,
     min_documents: int = 30,
@@ -146,14 +122,52 @@ def term_counts(documents: DataFrame, min_documents: int, vocabulary_bytes: int)
     return groups.select(GROUP), reduce(DataFrame.unionByName, (rows for some in found for rows in some), nothing)
 
 
+def pick_witnesses(texts: pa.Array, needed: int) -> pa.Array:
+    """The distinct terms of each text that fewer than ``needed`` earlier texts have. A blank ends every term.
+
+    A term has ``needed`` witnesses or more exactly if that many texts have it, however they are dealt into blocks.
+    """
+    data, offsets = flatten(texts)
+    bounds = np.append(0, np.flatnonzero(data == BLANK) + 1).astype(np.int32)
+    terms = pc.dictionary_encode(to_binary(data, bounds))
+    uses = terms.indices.to_numpy().astype(np.int64) << 32
+    uses |= np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(np.searchsorted(bounds, offsets)))
+    uses.sort()
+    uses = uses[changes(uses)]
+    is_early = np.ones(len(uses), bool)
+    is_early[needed:] = uses[needed:] ^ uses[:-needed] > LOW_HALF
+    uses = uses[is_early]
+    by_text = np.sort((uses & LOW_HALF) << 32 | uses >> 32)
+    picked = flatten(terms.dictionary.take(by_text & LOW_HALF))
+    return to_binary(picked.values, picked.offsets[np.searchsorted(by_text >> 32, np.arange(len(texts) + 1))])
+
+
 def _split(min_documents: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-    picker = Witnesses(min_documents)
+    for block in _blocks(batches):
+        languages = pc.dictionary_encode(block["lang"].combine_chunks()).indices.to_numpy()
+        for rows in np.split(np.argsort(languages, kind="stable"), np.cumsum(np.bincount(languages))[:-1]):
+            lang, source, texts = (column.combine_chunks() for column in block.take(rows).columns)
+            witnesses = pick_witnesses(texts, max(min_documents, 1))
+            terms = pc.count_substring(witnesses, " ").to_numpy().astype(np.int64)
+            weights = pc.binary_length(witnesses).to_numpy() + TERM_OVERHEAD * terms
+            yield [lang, source, *(pc.ascii_rtrim(both.view(pa.string()), " ") for both in (texts, witnesses)), weights]
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """About ``BLOCK_BYTES`` of whole rows at a time, with each text reduced to its terms and one blank after each."""
+    held, size = [], 0
     for batch in slices(batches):
-        terms = [text.translate(LETTERS).split() for text in batch["text"].to_pylist()]
-        picked = list(map(picker.pick, batch["lang"].to_pylist(), terms))
-        texts, witnesses = (pa.array(map(b" ".join, rows), pa.binary()) for rows in (terms, picked))
-        weights = pc.binary_length(witnesses).to_numpy() + TERM_OVERHEAD * np.array(list(map(len, picked)))
-        yield [batch["lang"], batch["source"], texts.view(pa.string()), witnesses.view(pa.string()), weights]
+        data, offsets = flatten(pc.binary_join_element_wise(batch["text"].cast(pa.binary()), b"", b" "))
+        data = np.frombuffer(data.tobytes().translate(LETTERS), np.uint8)
+        is_spare = (data == BLANK) & np.append(True, data[:-1] == BLANK)
+        texts = to_binary(data[~is_spare], offsets - np.searchsorted(np.flatnonzero(is_spare), offsets))
+        held.append(batch.select(GROUP).append_column("text", texts))
+        size += held[-1].nbytes
+        if size > BLOCK_BYTES:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
 
 
 def _term_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
