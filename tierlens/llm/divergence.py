@@ -44,6 +44,9 @@ MEASURED_AT_ONCE = 4_000_000
 BLOCK_BYTES = 32 << 20
 LOW_HALF = 2**32 - 1
 
+# A fit shuffles each task's distinct terms, so its tasks are filled with witnesses of about this weight.
+FIT_TASK_WEIGHT = 384 << 20
+
 # What a term costs in a vectorizer beyond its own bytes.
 TERM_OVERHEAD = 64
 
@@ -111,8 +114,9 @@ def term_counts(documents: DataFrame, min_documents: int, vocabulary_bytes: int)
         found = []
         for lang, folder, _, weight, sources in languages[first::LANGUAGES_AT_ONCE]:
             own = split.where((F.col("folder") == folder) & (F.col("lang") == lang))
+            tasks = math.ceil(weight / FIT_TASK_WEIGHT)
             for piece in _pieces(own, weight, min_documents, vocabulary_bytes):
-                found.append(_count_by_source(piece, sources, min_documents).withColumn("lang", F.lit(lang)))
+                found.append(_count_by_source(piece, sources, min_documents, tasks).withColumn("lang", F.lit(lang)))
         return found
 
     spark = documents.sparkSession
@@ -217,10 +221,10 @@ def _as_witnesses(documents: DataFrame) -> DataFrame:
     return documents.selectExpr("witnesses AS text")
 
 
-def _count_by_source(documents: DataFrame, sources: int, min_documents: int) -> DataFrame:
+def _count_by_source(documents: DataFrame, sources: int, min_documents: int, fit_tasks: int) -> DataFrame:
     """``Summarizer`` derives its sums from rounded means, but adds up its L1 norms, which is exact below 2^53."""
     vectorizer = CountVectorizer(inputCol="terms", outputCol="vector", minDF=min_documents, vocabSize=EVERY_TERM)
-    model = vectorizer.fit(_as_witnesses(documents).selectExpr(f"{_TERMS} AS terms"))
+    model = vectorizer.fit(_as_witnesses(documents).selectExpr(f"{_TERMS} AS terms").coalesce(fit_tasks))
     terms = pa.array(model.vocabulary, pa.string())
     vocabulary = documents.sparkSession.createDataFrame(pa.table({"index": np.arange(len(terms)), "term": terms}))
     vectors = model.transform(documents.selectExpr("source", f"{_TERMS} AS terms"))
