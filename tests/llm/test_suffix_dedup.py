@@ -5,11 +5,20 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.texts import ODD_TEXTS, frame, generated, patchwork, place, prose, same_rows
 from tierlens.llm import queries
-from tierlens.llm.suffix_dedup import longest_previous_factors, remove_repeated_bytes, suffix_array
+from tierlens.llm.corpus import merge_spans
+from tierlens.llm.suffix_dedup import (
+    Removal,
+    compare_removals,
+    covered_runs,
+    longest_previous_factors,
+    remove_repeated_bytes,
+    suffix_array,
+)
 
 
 def brute_force(documents, length, keep_first):
@@ -74,6 +83,35 @@ def test_crowded_anchors_are_split_without_changing_the_result(spark, keep_first
     same_rows(outcome(result), list(brute_force(documents, 100, keep_first)))
 
 
+def test_longer_repeats_are_all_found_inside_the_shorter_ones(spark):
+    left, right, long_text = prose(5, 12), prose(6, 12), prose(2, 45_000)
+    documents = [
+        *patchwork(25),
+        *enumerate(ODD_TEXTS, 100),
+        # Two short repeats that touch are no long repeat.
+        *((200, left), (201, right), (202, left + right)),
+        *((203, f"<{'x' * 120}>"), (204, f"({'y' * 121})")),
+        *((205, f"one {long_text}"), (206, f"and two {long_text}!")),
+        *[(207, prose(3, 100))] * 2,
+        (None, prose(3, 90)),
+    ]
+    removals = {"long": Removal(120, False), "short": Removal(40, True), "long_later": Removal(120, True)}
+    result = compare_removals(frame(spark, documents), **removals)
+    for name, removal in removals.items():
+        own = result.selectExpr("doc_id", f"{name}.spans AS removed_spans", f"{name}.kept AS kept_bytes")
+        same_rows(outcome(own), list(brute_force(documents, removal.min_length, removal.keep_first)))
+
+
+def test_runs_join_the_ranges_that_overlap_or_touch_within_a_row():
+    chance = random.Random(0)
+    starts = [chance.choices(range(30), k=count) for count in range(9)]
+    lists = [[{"start": at, "end": at + chance.randint(1, 6)} for at in own] for own in starts]
+    lists = [*lists, None, *lists]
+    expected = [(row, *run) for row, spans in enumerate(lists[3:]) for run in merge_spans(spans)]
+    assert list(zip(*covered_runs(pa.array(lists)[3:]), strict=True)) == expected
+    assert list(zip(*covered_runs(pa.array(lists)[:1]), strict=True)) == []
+
+
 def test_empty_table(spark):
     assert remove_repeated_bytes(frame(spark, [])).collect() == []
 

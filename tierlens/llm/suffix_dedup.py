@@ -10,6 +10,9 @@ of their first ``min_length`` bytes, their *anchor*, so that any two which match
    suffix order give each suffix its longest earlier match (Crochemore and Ilie, 2008).
 4. The segments of an anchor that has too many suffixes for a task go round again with longer anchors. In the last
    pass an anchor is a whole window, so this always ends with nothing left.
+
+A long repeat consists of short ones. So of several lengths only the shortest is sought in whole texts, and each longer
+one in the stretches where the one before it found a copy, be it the first or a later one.
 """
 
 from collections.abc import Iterator
@@ -18,17 +21,18 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierlens.llm.arrays import GOLDEN, Ragged, changes, expand, flatten, minimizer_segments
+from tierlens.llm.arrays import GOLDEN, Ragged, changes, expand, flatten, minimizer_segments, window_hashes
 from tierlens.llm.corpus import (
     DOCUMENT,
     keyed,
     map_batches,
-    merge_spans,
+    map_texts,
     slices,
     store,
     unpack,
@@ -43,8 +47,8 @@ PIECE_BYTES = 1 << 18
 CACHED_BYTES = 1 << 15
 SUFFIXES_PER_BLOCK = 16_384
 REMEMBERED_SEGMENTS = 200_000
+LONGEST_TEXT = 1 << 32
 SEGMENT = ["anchor", "digest_high", "digest_low"]
-SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
 
 class Removal(NamedTuple):
@@ -108,41 +112,68 @@ def longest_previous_factors(order: np.ndarray, shared: np.ndarray, at_least: in
     return lengths, sources
 
 
+def covered_runs(spans: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, start and end of the maximal runs that each row's list of half-open ranges covers, in order."""
+    rows, _ = expand(pc.list_value_length(spans).fill_null(0).to_numpy())
+    starts, ends = (np.sort(rows * LONGEST_TEXT + spans.flatten().field(name).to_numpy()) for name in ("start", "end"))
+    opens = starts > np.append(-1, ends)[:-1]
+    rows, starts = np.divmod(starts[opens], LONGEST_TEXT)
+    return rows, starts, ends[np.roll(opens, -1)] % LONGEST_TEXT
+
+
 def _with_cuts(documents: DataFrame, removals: dict[str, Removal]) -> DataFrame:
     """The texts meet the spans of all removals in one join."""
-    with tracked_tables() as steps:
-        found = [
-            _repeated_spans(keyed(documents), removal).select(*DOCUMENT, F.struct("start", "end").alias(name))
-            for name, removal in removals.items()
-        ]
-    spans = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), found)
-    per_document = store(spans.groupBy(DOCUMENT).agg(*(F.collect_set(name).alias(name) for name in removals)))
-    release(*steps)
-    cut = F.arrow_udf(_cut_spans, "struct<spans: array<struct<start: long, end: long>>, kept: binary>")
-    cuts = {name: cut(utf8("row.text"), name, F.lit(removal.as_text)) for name, removal in removals.items()}
-    return with_findings(documents, per_document).withColumns(cuts)
-
-
-def _repeated_spans(texts: DataFrame, removal: Removal) -> DataFrame:
-    """Overlapping ranges from ``start`` to ``end`` that cover exactly the bytes to remove."""
-    length, keep_first, suffixes_per_anchor, _ = removal
+    texts, found = keyed(documents), {}
+    for length in sorted({removal.min_length for removal in removals.values()}):
+        crowd = min(removal.suffixes_per_anchor for removal in removals.values() if removal.min_length == length)
+        with tracked_tables() as steps:
+            stretches = _stretches(texts, found[max(found)], length) if found else texts.selectExpr("*", "0L AS piece")
+            spans = _repeated_spans(stretches, length, crowd)
+        found[length] = store(spans.groupBy(DOCUMENT).agg(F.collect_set("span").alias("spans")))
+        release(*steps)
+    chosen = (
+        found[length].selectExpr(*DOCUMENT, f"filter(spans, span -> span.is_later OR {not keep_first}) AS `{name}`")
+        for name, (length, keep_first, *_) in removals.items()
+    )
+    findings = reduce(lambda one, other: one.join(other, DOCUMENT, "full"), chosen)
+    cuts = {name: _cut(name, removal.as_text) for name, removal in removals.items()}
+    return with_findings(documents, findings).withColumns(cuts)
+
+
+def _cut(spans: str, as_text: bool) -> Column:
+    """A text that loses nothing never leaves the JVM."""
+    text = utf8("row.text")
+    cutter = F.arrow_udf(_cut_spans, "struct<spans: array<struct<start: long, end: long>>, kept: binary>")
+    cut = cutter(F.when(F.size(spans) > 0, text), spans, F.lit(as_text))
+    return F.struct(cut["spans"].alias("spans"), F.coalesce(cut["kept"], text).alias("kept"))
+
+
+def _stretches(texts: DataFrame, shorter: DataFrame, length: int) -> DataFrame:
+    """The runs of ``length`` bytes or more that shorter repeats cover, each with its offset as ``piece``."""
+    schema = "doc long, key long, piece long, text binary"
+    return store(map_texts(with_texts(shorter, texts), partial(_cut_stretches, length), schema))
+
+
+def _repeated_spans(stretches: DataFrame, length: int, suffixes_per_anchor: int) -> DataFrame:
+    """Overlapping ranges that cover exactly the repeated strings. A ``span`` that ``is_later`` has an earlier copy."""
     starts = f"sequence(0L, length(text), {PIECE_BYTES})"
-    piece = f"struct(at AS piece, substring(text, at + 1, {PIECE_BYTES + length - 1}) AS text)"
-    pieces = texts.selectExpr(*DOCUMENT, f"inline(transform({starts}, at -> {piece}))")
+    piece = f"struct(piece + at AS piece, substring(text, at + 1, {PIECE_BYTES + length - 1}) AS text)"
+    pieces = stretches.selectExpr(*DOCUMENT, f"inline(transform({starts}, at -> {piece}))")
     found, fetched = [], []
     for reach in sorted({max(1, length * 5 // 6), max(1, length // 25), 1}, reverse=True):
         segments = _shared_segments(pieces, length, reach)
         distinct = store(_fold_identical(segments))
         fetched.append(store(_fetch_contested(distinct, pieces, length)))
         is_crowded = (F.col("suffixes") > suffixes_per_anchor) & F.lit(reach > 1)
-        matches = _match_suffixes(fetched[-1].where(~is_crowded), length, keep_first)
-        found.append(store(matches.unionByName(_identical_copies(segments, distinct, keep_first))))
+        matches = _match_suffixes(fetched[-1].where(~is_crowded), length)
+        found.append(store(matches.unionByName(_identical_copies(segments, distinct))))
         release(segments, distinct)
         pieces = fetched[-1].where(is_crowded).selectExpr(*DOCUMENT, "start AS piece", "text")
         if pieces.isEmpty():
             break
     release(*fetched)
-    return reduce(DataFrame.unionByName, found).selectExpr(*DOCUMENT, "start", f"start + windows + {length - 1} AS end")
+    span = f"struct(start, start + windows + {length - 1} AS end, is_later) AS span"
+    return reduce(DataFrame.unionByName, found).selectExpr(*DOCUMENT, span)
 
 
 def _shared_segments(pieces: DataFrame, length: int, reach: int) -> DataFrame:
@@ -161,12 +192,11 @@ def _fold_identical(segments: DataFrame) -> DataFrame:
     return segments.where("NOT is_settled").groupBy(SEGMENT).agg(first, F.count("*").alias("copies"))
 
 
-def _identical_copies(segments: DataFrame, distinct: DataFrame, keep_first: bool) -> DataFrame:
+def _identical_copies(segments: DataFrame, distinct: DataFrame) -> DataFrame:
     copies = lookup(segments.where("NOT is_settled"), distinct.where("copies > 1"), SEGMENT, "inner")
-    if keep_first:
-        copies = copies.where("NOT (doc <=> first.doc AND key <=> first.key AND start <=> first.start)")
+    is_later = "NOT (doc <=> first.doc AND key <=> first.key AND start <=> first.start) AS is_later"
     span = [*DOCUMENT, "start", "windows"]
-    return copies.select(span).union(segments.where("is_settled").select(span))
+    return copies.selectExpr(*span, is_later).union(segments.where("is_settled").selectExpr(*span, "true"))
 
 
 def _fetch_contested(distinct: DataFrame, pieces: DataFrame, length: int) -> DataFrame:
@@ -181,10 +211,10 @@ def _fetch_contested(distinct: DataFrame, pieces: DataFrame, length: int) -> Dat
     return answered.select(*place, "text", F.inline("wanted")).withColumn("text", text).drop("piece")
 
 
-def _match_suffixes(segments: DataFrame, length: int, keep_first: bool) -> DataFrame:
-    match = partial(_repeated_windows, length, keep_first)
+def _match_suffixes(segments: DataFrame, length: int) -> DataFrame:
+    match = partial(_repeated_windows, length)
     by_anchor = segments.drop("suffixes").repartition("anchor").sortWithinPartitions("anchor")
-    schema = "doc long, key long, start long, windows long"
+    schema = "doc long, key long, start long, windows long, is_later boolean"
     return map_batches(by_anchor, lambda batches: map(match, _blocks(batches)), schema)
 
 
@@ -225,29 +255,50 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from unfinished
 
 
-def _repeated_windows(length: int, keep_first: bool, block: pa.RecordBatch) -> list[np.ndarray]:
-    """The runs of suffixes in a block that have an earlier match, or are another's earlier match."""
+def _repeated_windows(length: int, block: pa.RecordBatch) -> list[np.ndarray]:
+    """The runs of suffixes in a block that have an earlier match, and of those that have only later ones."""
     block = block.sort_by([(name, "ascending") for name in (*DOCUMENT, "start")])
     texts = flatten(block["text"])
     owners, offsets = expand(block["windows"].to_numpy())
-    factors, sources = longest_previous_factors(
-        *suffix_array(texts.values, texts.offsets[owners] + offsets, length), at_least=length
-    )
-    is_repeated = factors >= length
-    if not keep_first:
-        is_repeated[sources[is_repeated]] = True
-    bounds = np.append(np.flatnonzero(changes(owners, is_repeated)), len(owners))
+    starts = texts.offsets[owners] + offsets
+    # A suffix whose first bytes hash like no other's cannot match that far, so it need not be sorted.
+    alike = _not_alone(window_hashes(texts.values + GOLDEN, length)[starts])
+    factors, sources = longest_previous_factors(*suffix_array(texts.values, starts[alike], length), at_least=length)
+    is_later, is_source = np.zeros((2, len(starts)), bool)
+    is_later[alike[factors >= length]] = is_source[alike[sources[factors >= length]]] = True
+    is_repeated = is_later | is_source
+    bounds = np.append(np.flatnonzero(changes(owners, is_later, is_repeated)), len(owners))
     runs = np.flatnonzero(is_repeated[bounds[:-1]])
-    doc, key, start = (block[name].to_numpy()[owners[bounds[runs]]] for name in (*DOCUMENT, "start"))
-    return [doc, key, start + offsets[bounds[runs]], np.diff(bounds)[runs]]
+    heads = bounds[runs]
+    doc, key, start = (block[name].to_numpy()[owners[heads]] for name in (*DOCUMENT, "start"))
+    return [doc, key, start + offsets[heads], np.diff(bounds)[runs], is_later[heads]]
+
+
+def _not_alone(values: np.ndarray) -> np.ndarray:
+    """The positions of the values that occur more than once."""
+    kinds = pc.dictionary_encode(pa.array(values)).indices.to_numpy()
+    return np.flatnonzero(np.bincount(kinds)[kinds] > 1)
+
+
+def _cut_stretches(length: int, batch: pa.RecordBatch) -> list:
+    rows, starts, ends = covered_runs(batch["spans"])
+    is_long = ends - starts >= length
+    rows, starts, ends = rows[is_long], starts[is_long], ends[is_long]
+    texts = flatten(batch["text"])
+    stretches = [texts.row(row)[start:end].tobytes() for row, start, end in zip(rows, starts, ends, strict=True)]
+    return [*(batch[name].take(rows) for name in DOCUMENT), starts, stretches]
 
 
 def _cut_spans(texts: pa.Array, spans: pa.Array, as_text: pa.Array) -> pa.Array:
-    merged, kept = [], []
-    for text, ranges, is_text in zip(texts, spans, as_text.to_pylist(), strict=True):
-        text = text.as_py()
-        merged.append(merge_spans(ranges.as_py()))
-        bounds = [0, *(bound for span in merged[-1] for bound in span), len(text)]
+    """The merged spans of each text, and what they leave of it: null if there are none."""
+    rows, starts, ends = covered_runs(spans)
+    offsets = np.searchsorted(rows, np.arange(len(texts) + 1))
+    cuts = Ragged(np.column_stack([starts, ends]), offsets)
+    kept: list[bytes | None] = [None] * len(texts)
+    for row in np.unique(rows).tolist():
+        text, is_text = texts[row].as_py(), as_text[row].as_py()
+        bounds = [0, *cuts.row(row).ravel().tolist(), len(text)]
         pieces = [text[start:end] for start, end in zip(bounds[::2], bounds[1::2], strict=True)]
-        kept.append(b"".join(piece.decode(errors="ignore").encode() if is_text else piece for piece in pieces))
-    return pa.StructArray.from_arrays([pa.array(merged, SPANS), pa.array(kept, pa.binary())], ["spans", "kept"])
+        kept[row] = b"".join(piece.decode(errors="ignore").encode() if is_text else piece for piece in pieces)
+    merged = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays([starts, ends], ["start", "end"]))
+    return pa.StructArray.from_arrays([merged, pa.array(kept, pa.binary())], ["spans", "kept"])
