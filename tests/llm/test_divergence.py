@@ -1,6 +1,7 @@
 import random
 import re
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import pyarrow as pa
 import pytest
@@ -104,5 +105,30 @@ def test_blocks_hold_every_row_once_and_only_its_terms(monkeypatch):
     assert blocks == [[b"", b"a b ", b"", "\u00c9t\u00e9 x ".encode(), b"last "], [b"last "]]
 
 
+def test_few_contenders_hold_the_top_items_and_all_their_ties(spark):
+    chance = random.Random(0)
+    values = {"spread": chance.sample(range(10**6), 3_000), "tied": [7] * 40 + [1] * 500, "few": [3, 2, 1]}
+    items = [("en", source, f"term{at}", value) for source, own in values.items() for at, value in enumerate(own)]
+    rows = spark.createDataFrame(items, "lang string, source string, item string, value long")
+    found = {tuple(row) for row in divergence.contenders(rows, 10).collect()}
+    assert found >= {item for item in items if item[3] >= min(sorted(values[item[1]])[-10:])}
+    assert sum(source == "spread" for _, source, *_ in found) < 150
+
+
+def test_tiles_give_the_same_sums_wherever_a_batch_ends(monkeypatch):
+    def totals(cells_at_once):
+        monkeypatch.setattr(divergence, "CELLS_AT_ONCE", cells_at_once)
+        found = Counter()
+        for *names, corrections in divergence._sum_tiles(iter([batch])):
+            for lang, *pair, correction in zip(*(name.to_pylist() for name in names), corrections, strict=True):
+                found[lang, *sorted(pair)] += correction
+        return found
+
+    cells = [(lang, term, source, 0, 0, 1, 5) for lang in ("de", "en") for term in "xyz" for source in "abcde"]
+    batch = pa.record_batch(list(zip(*cells, strict=True)), ["lang", "term", "source", "tile", "side", "floor", "p"])
+    expected = {(lang, *pair): 3 * -8 for lang in ("de", "en") for pair in combinations("abcde", 2)}
+    assert totals(1) == totals(7) == totals(100) == expected
+
+
 def test_empty_table(spark):
     assert audit_sources(table(spark, [])).collect() == []

@@ -26,9 +26,9 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierlens.llm.arrays import BLANK, Words, changes, flatten, spelling, to_binary
+from tierlens.llm.arrays import BLANK, Words, changes, expand, flatten, spelling, to_binary
 from tierlens.llm.corpus import map_batches, slices, utf8
-from tierlens.operators.joins import lookup, salted_join
+from tierlens.operators.joins import every_slice, lookup, one_slice, salted_join
 from tierlens.scratch import materialize, release
 from tierlens.session import run_together
 
@@ -39,6 +39,7 @@ EVERY_TERM = 2**31 - 1
 LANGUAGE_FOLDERS = 1_024
 LANGUAGES_AT_ONCE = 4
 SOURCES_PER_SLICE = 256
+CELLS_AT_ONCE = 4_096
 DENSE_CELLS = 8_000_000
 MEASURED_AT_ONCE = 4_000_000
 BLOCK_BYTES = 32 << 20
@@ -89,7 +90,19 @@ def audit_sources(
     rank = "row_number() OVER (PARTITION BY lang, source ORDER BY value DESC, item) AS rank"
     overused = cells.where("p > q").selectExpr(*GROUP, "'term' AS part", "term AS item", "p - q AS value")
     ranked_pairs = _distances(groups, cells).selectExpr("*", rank)
-    return ranked_pairs.unionByName(overused.selectExpr("*", rank).where(f"rank <= {top_terms:d}"))
+    ranked_terms = contenders(overused, top_terms).selectExpr("*", rank).where(f"rank <= {top_terms:d}")
+    return ranked_pairs.unionByName(ranked_terms)
+
+
+def contenders(items: DataFrame, k: int) -> DataFrame:
+    """About ``k log k`` items of each source, among them all that reach its ``k``-th greatest ``value``.
+
+    The items are dealt into ``k`` hands. The hands' best are ``k`` different items, so nothing below the least of them
+    needs to be sorted. A source that leaves a hand empty keeps all its items.
+    """
+    hands = items.groupBy(*GROUP, one_slice("item", F.lit(max(k, 1)))).agg(F.max("value").alias("best"))
+    bars = hands.groupBy(GROUP).agg(F.when(F.count("*") >= k, F.min("best")).alias("bar"))
+    return lookup(items, bars, GROUP).where("bar IS NULL OR value >= bar").drop("bar")
 
 
 def smoothed_share(count: str, total: str, smoothing: int) -> str:
@@ -249,16 +262,56 @@ def _distances(groups: DataFrame, cells: DataFrame) -> DataFrame:
     others = groups.selectExpr("lang", "peers", "source AS other", "floor AS other_floor")
     levels = lookup(cells.groupBy(*GROUP, "p").count(), groups, GROUP)
     neither, one = (salted_join(rows, others, ["lang", "peers"], F.col("peers"), "source") for rows in (groups, levels))
-    shared = cells.where("users > 1")
-    partners = shared.selectExpr("lang", "term", "users", "source AS other", "floor AS other_floor", "p AS other_p")
-    both = salted_join(shared, partners, ["lang", "term"], F.ceil(F.col("users") / SOURCES_PER_SLICE), "source")
     corrections = (
         (neither, "source < other", f"kept * {apart}"),
         (one, "source != other", f"count * (abs(p - other_floor) - {apart})"),
-        (both, "source < other", f"abs(p - other_p) - abs(p - other_floor) - abs(floor - other_p) + {apart}"),
+        (_shared_corrections(cells), "source != other", "correction"),
     )
     pair = ("lang", "least(source, other) AS low", "greatest(source, other) AS high")
     amounts = (rows.where(wanted).selectExpr(*pair, f"{amount} AS value") for rows, wanted, amount in corrections)
     totals = reduce(DataFrame.union, amounts).groupBy("lang", "low", "high").agg(F.sum("value").alias("value"))
     directed = totals.selectExpr("lang", "value", "stack(2, low, high, high, low) AS (source, item)")
     return directed.selectExpr(*GROUP, "'pair' AS part", "item", "value")
+
+
+def _shared_corrections(cells: DataFrame) -> DataFrame:
+    """Partial sums of the ``correction`` that a ``source`` and an ``other`` get for the terms that both have.
+
+    The sources of a term are dealt into slices, and every two slices meet in one *tile*. So a term that all sources
+    have is spread over many tasks, and the pairs within a tile are added up there without ever becoming rows.
+    """
+    count = F.ceil(F.col("users") / SOURCES_PER_SLICE)
+    dealt = cells.where("users > 1").withColumn("own", one_slice("source", count)).withColumn("met", every_slice(count))
+    place = ("least(own, met) * users + greatest(own, met) AS tile", "tinyint(sign(own - met)) AS side")
+    tiles = dealt.selectExpr(*GROUP, "term", *place, "floor", "p").repartition("lang", "term", "tile")
+    # A leading number settles most comparisons of the sort without a look at the strings.
+    leading = F.expr("shiftleft(bigint(hash(lang)), 32) ^ hash(term, tile)")
+    ordered = tiles.sortWithinPartitions(leading, "lang", "term", "tile")
+    return map_batches(ordered, _sum_tiles, "lang string, source string, other string, correction long")
+
+
+def _sum_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    """Each cell meets the earlier ones of its tile: all if the tile has one slice, else those of the other side."""
+    unfinished: list[pa.RecordBatch] = []
+    for new in (batch.slice(at, CELLS_AT_ONCE) for batch in batches for at in range(0, len(batch), CELLS_AT_ONCE)):
+        cells = pa.concat_batches([*unfinished, new])
+        lang, source, term = (pc.dictionary_encode(cells[name]).indices.to_numpy() for name in (*GROUP, "term"))
+        tile, side, floor, p = (cells[name].to_numpy() for name in ("tile", "side", "floor", "p"))
+        firsts = np.flatnonzero(changes(lang, term, tile))
+        _, earlier = expand(np.diff(firsts, append=len(cells)))
+        earlier[: len(cells) - len(new)] = 0
+        unfinished = [cells.slice(firsts[-1])]
+
+        one, back = expand(earlier)
+        other = one - back - 1
+        meet = side[one] == -side[other]
+        one, other = one[meet], other[meet]
+        own_p, own_floor, other_p, other_floor = p[one], floor[one], p[other], floor[other]
+        assumed = abs(own_p - other_floor) + abs(own_floor - other_p) - abs(own_floor - other_floor)
+
+        _, heads, groups = np.unique(lang * np.int64(len(cells)) + source, return_index=True, return_inverse=True)
+        pairs = pc.dictionary_encode(pa.array(groups[one] * len(heads) + groups[other]))
+        totals = np.zeros(len(pairs.dictionary), np.int64)
+        np.add.at(totals, pairs.indices.to_numpy(), abs(own_p - other_p) - assumed)
+        one, other = (heads[group] for group in np.divmod(pairs.dictionary.to_numpy(), len(heads)))
+        yield [cells["lang"].take(one), cells["source"].take(one), cells["source"].take(other), totals]
