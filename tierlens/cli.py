@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tierlens.jobs import incremental, ingest, publish
 from tierlens.jobs.bootstrap import bootstrap
 from tierlens.jobs.build import build_marts, mart_summary
+from tierlens.jobs.colocated import EDGES_PER_SLICE, PairStore
 from tierlens.jobs.maintenance import compact_snapshot_tables
 from tierlens.jobs.refresh import check_models, refresh
 from tierlens.jobs.relink import refresh_catalog
@@ -92,6 +93,13 @@ def _parser() -> argparse.ArgumentParser:
     add("compact", _compact, "warehouse", "output")
     fold = add("fold-deltas", _fold_deltas, "warehouse")
     fold.add_argument("--tier-buckets", type=int, help="also rewrite the tables with this many folders per month")
+    store_pairs = add("store-pairs", _store_pairs, "warehouse", "output")
+    store_pairs.add_argument("--since", type=_instant, help="take only the loads from this stamp on")
+    store_pairs.add_argument("--buckets", type=int, default=8, help="how many buckets a new store gets")
+    compact_pairs = add("compact-pairs", _compact_pairs, "output")
+    compact_pairs.add_argument("--buckets", type=int, help="a new number of buckets")
+    for writer in (store_pairs, compact_pairs):
+        writer.add_argument("--edges-per-slice", type=int, default=EDGES_PER_SLICE, help="larger snapshots are cut")
     add("rollback", _rollback, "warehouse").add_argument("runs", nargs="+", type=_instant, help="stamps of the loads")
     publishers = add("publish", _publish, "warehouse"), add("publish-marts", _publish_marts, "warehouse", "output")
     publishers[0].add_argument("--prefix", default="", help="what the names of the three schemas start with")
@@ -202,6 +210,22 @@ def _fold_deltas(spark: SparkSession, options: argparse.Namespace) -> None:
             store.compact(table)
 
 
+def _store_pairs(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Add the raw edges and usage to a bucketed store, and compact it if it is worn. A load may be added twice."""
+    raw, stored = TableStore(spark, options.warehouse), PairStore(spark, options.output, options.buckets)
+    batch = [raw.read(table) for table in (tables.RAW_TEAMMATES, tables.RAW_USAGE)]
+    if options.since:
+        batch = [rows.where(rows.ingested_at >= options.since) for rows in batch]
+    stored.append(*batch, options.edges_per_slice)
+    if stored.is_worn(options.edges_per_slice):
+        stored.compact(edges_per_slice=options.edges_per_slice)
+
+
+def _compact_pairs(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Compact a bucketed store of edges and usage. Stop its writer first; readers may go on."""
+    PairStore(spark, options.output).compact(options.buckets, options.edges_per_slice)
+
+
 def _rollback(spark: SparkSession, options: argparse.Namespace) -> None:
     """Withdraw snapshot loads into a quarantine and repair the marts."""
     withdraw_loads(TableStore(spark, options.warehouse), options.runs).groupBy("model", "action").count().show()

@@ -3,6 +3,9 @@
 From plain tables the model shuffles the edges three times: to pick the current ones, and to join each end. Here both
 tables are bucketed by snapshot, which all three steps stay within. A hub is spread over the buckets by its snapshots.
 A snapshot with very many edges is cut into *slices* by the hash of both names, and its usage is copied to each slice.
+
+Batches wear such a *layout* out: they add files and superseded rows, and a snapshot can outgrow its slices. A
+compaction writes the current rows as a new layout beside the old one, and switches both tables at once.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,40 +19,89 @@ from tierlens.session import run_together
 from tierlens.sources.buckets import BucketedStore
 from tierlens.sources.store import TableStore
 from tierlens.sources.tables import EDGE, ENTITY, RAW_TEAMMATES, RAW_USAGE, SNAPSHOT, Table
+from tierlens.sources.versions import VersionedStore
 
 SLICE = (*SNAPSHOT, "slice")
 SLICED_EDGES = Table("sliced_edges", {**RAW_TEAMMATES.columns, "slice": "bigint"})
 SLICED_USAGE = Table("sliced_usage", {**RAW_USAGE.columns, "slice": "bigint"})
 SNAPSHOT_SLICES = Table("snapshot_slices", {"tier": "string", "month": "string", "slices": "bigint"})
 
+EDGES_PER_SLICE = 1_000_000
+FILES_PER_BUCKET = 32
+
+# A slice may grow to this multiple of its size, so that steady growth causes a logarithmic number of compactions.
+OVERGROWTH = 2
+
 
 class PairStore:
-    """The bucketed tables in ``root``. Choose ``buckets`` so that one holds about a task's worth at full size."""
+    """The bucketed tables in ``root``, for one writer at a time and any number of readers.
+
+    Choose ``buckets`` so that one holds about a task's worth. A store keeps its number until ``compact`` changes it.
+    """
 
     def __init__(self, spark: SparkSession, root: str, buckets: int = 8) -> None:
-        self._bucketed = BucketedStore(spark, root, SLICE, buckets)
-        self._plain = TableStore(spark, root)
+        self._spark, self._root, self._buckets = spark, root, buckets
+        self._compacted = VersionedStore(spark, f"{root}/compacted")
 
-    def append(self, raw_edges: DataFrame, raw_usage: DataFrame, edges_per_slice: int = 1_000_000) -> None:
+    def append(self, raw_edges: DataFrame, raw_usage: DataFrame, edges_per_slice: int = EDGES_PER_SLICE) -> None:
         """Add a batch of raw rows, in any order and as often as you like. Copies within it are dropped.
 
-        The first batch that has edges of a snapshot fixes its slices, so a large month that arrives later is cut too.
+        The first batch that has edges of a snapshot fixes its slices until the next compaction.
         """
-        self._slice_new_snapshots(raw_edges, edges_per_slice)
-        large, slices = self._plain.read(SNAPSHOT_SLICES).where("slices > 1"), F.coalesce("slices", F.lit(1))
-        edges = lookup(latest_per_key(raw_edges, EDGE, staging.EDGE_PRECEDENCE), large, SNAPSHOT)
-        edges = edges.withColumn("slice", one_slice(F.struct("pokemon_name", "teammate_name"), slices))
-        usage = lookup(latest_per_key(raw_usage, ENTITY, staging.USAGE_PRECEDENCE), large, SNAPSHOT)
-        usage = usage.withColumn("slice", every_slice(slices))
-        append = self._bucketed.append
-        run_together(self._plain.spark, [lambda: append(SLICED_EDGES, edges), lambda: append(SLICED_USAGE, usage)])
+        edges = latest_per_key(raw_edges, EDGE, staging.EDGE_PRECEDENCE)
+        self._layout().add(edges, latest_per_key(raw_usage, ENTITY, staging.USAGE_PRECEDENCE), edges_per_slice)
 
     def teammate_pairs(self) -> DataFrame:
         """The model ``teammate_pairs`` over all batches so far."""
-        edges = staging.stage_teammates(self._bucketed.read(SLICED_EDGES), within=["slice"])
-        usage = staging.stage_usage(self._bucketed.read(SLICED_USAGE), within=["slice"])
+        tables = self._layout().bucketed
+        edges = staging.stage_teammates(tables.read(SLICED_EDGES), within=["slice"])
+        usage = staging.stage_usage(tables.read(SLICED_USAGE), within=["slice"])
         return intermediate.teammate_pairs(edges, usage, SLICE, join=lambda rows, ends, on: rows.join(ends, on, "left"))
 
+    def is_worn(self, edges_per_slice: int = EDGES_PER_SLICE, files_per_bucket: int = FILES_PER_BUCKET) -> bool:
+        """Whether the buckets have too many files, or a slice too many rows. Only the bucket columns are read."""
+        tables = self._layout().bucketed
+        if max(map(tables.file_count, (SLICED_EDGES, SLICED_USAGE))) > files_per_bucket * tables.buckets:
+            return True
+        sizes = tables.read(SLICED_EDGES).groupBy(*SLICE).count()
+        return not sizes.where(F.col("count") > OVERGROWTH * edges_per_slice).isEmpty()
+
+    def compact(self, buckets: int | None = None, edges_per_slice: int = EDGES_PER_SLICE, keep: int = 2) -> None:
+        """Rewrite the current rows with one file for each bucket, and cut every snapshot by its present size.
+
+        The rows are chosen in their old buckets, so they are shuffled once. The pairs stay the same, also if this
+        fails. A reader that has started goes on with its layout, as long as that is among the newest ``keep``.
+        """
+        old = self._layout().bucketed
+        edges = latest_per_key(old.read(SLICED_EDGES), (*EDGE, "slice"), staging.EDGE_PRECEDENCE)
+        usage = latest_per_key(old.read(SLICED_USAGE).where("slice = 0"), (*ENTITY, "slice"), staging.USAGE_PRECEDENCE)
+        with self._compacted.next_version(keep) as version:
+            new = _Layout(self._spark, version.store.root, buckets or old.buckets)
+            new.add(edges.drop("slice"), usage.drop("slice"), edges_per_slice)
+
+    def _layout(self) -> "_Layout":
+        """It is looked up for every call, so that no batch goes to one that another application has replaced."""
+        root = self._compacted.open().store.root if self._compacted.kept() else self._root
+        return _Layout(self._spark, root, self._buckets)
+
+
+class _Layout:
+    """The two bucketed tables in one folder, and the number of slices of each of their snapshots."""
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int) -> None:
+        self.bucketed = BucketedStore(spark, root, SLICE, buckets)
+        self._plain = TableStore(spark, root)
+
+    def add(self, edges: DataFrame, usage: DataFrame, edges_per_slice: int) -> None:
+        """Store each edge in one slice of its snapshot, and each usage row in all."""
+        self._slice_new_snapshots(edges, edges_per_slice)
+        large, slices = self._plain.read(SNAPSHOT_SLICES).where("slices > 1"), F.coalesce("slices", F.lit(1))
+        own_slice = one_slice(F.struct("pokemon_name", "teammate_name"), slices)
+        edges = lookup(edges, large, SNAPSHOT).withColumn("slice", own_slice)
+        usage = lookup(usage, large, SNAPSHOT).withColumn("slice", every_slice(slices))
+        append = self.bucketed.append
+        run_together(self._plain.spark, [lambda: append(SLICED_EDGES, edges), lambda: append(SLICED_USAGE, usage)])
+
     def _slice_new_snapshots(self, raw_edges: DataFrame, edges_per_slice: int) -> None:
         """Usage that came before its edges lies in slice 0 alone.
 
@@ -59,8 +111,8 @@ class PairStore:
         new = materialize(sizes.join(self._plain.read_for_update(SNAPSHOT_SLICES), list(SNAPSHOT), "left_anti"))
         large = new.where("slices > 1")
         if not large.isEmpty():
-            early = lookup(self._bucketed.read(SLICED_USAGE).where("slice = 0"), large, SNAPSHOT, "inner")
+            early = lookup(self.bucketed.read(SLICED_USAGE).where("slice = 0"), large, SNAPSHOT, "inner")
             copies = early.withColumn("slice", every_slice(F.col("slices")))
-            self._bucketed.append(SLICED_USAGE, copies.where("slice > 0"))
+            self.bucketed.append(SLICED_USAGE, copies.where("slice > 0"))
         self._plain.append(SNAPSHOT_SLICES, new)
         release(new)

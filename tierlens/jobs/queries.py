@@ -253,10 +253,17 @@ def teammate_pairs_bucketed(
     spark: SparkSession, data_dir: str, batch_start: datetime = DEFAULT_BATCH_START
 ) -> DataFrame:
     """Store edges and usage in matching buckets, add a later batch, and join both ends of every edge in place."""
-    pairs = PairStore(spark, TableStore.temporary(spark).root, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    batches = (_split_loads(spark, data_dir, table, batch_start) for table in (tables.RAW_TEAMMATES, tables.RAW_USAGE))
-    for edges, usage in zip(*batches, strict=True):
-        pairs.append(edges, usage)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return _pairs_in_two_batches(spark, data_dir, batch_start, buckets).teammate_pairs()
+
+
+def teammate_pairs_compacted(
+    spark: SparkSession, data_dir: str, batch_start: datetime = DEFAULT_BATCH_START
+) -> DataFrame:
+    """Store two batches in matching buckets, compact them into twice as many, and join both ends of every edge."""
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    pairs = _pairs_in_two_batches(spark, data_dir, batch_start, buckets)
+    pairs.compact(2 * buckets)
     return pairs.teammate_pairs()
 
 
@@ -329,6 +336,14 @@ def _count_in_new_session(spark: SparkSession, warehouse: str) -> dict[tuple[str
             session.sql(f"DROP SCHEMA IF EXISTS {prefix}{layer} CASCADE")
 
 
+def _pairs_in_two_batches(spark: SparkSession, data_dir: str, batch_start: datetime, buckets: int) -> PairStore:
+    pairs = PairStore(spark, TableStore.temporary(spark).root, buckets)
+    batches = (_split_loads(spark, data_dir, table, batch_start) for table in (tables.RAW_TEAMMATES, tables.RAW_USAGE))
+    for edges, usage in zip(*batches, strict=True):
+        pairs.append(edges, usage)
+    return pairs
+
+
 def _split_loads(spark: SparkSession, data_dir: str, table: Table, at: datetime) -> tuple[DataFrame, DataFrame]:
     rows = TableStore(spark, data_dir).read(table)
     return rows.where(F.col("ingested_at") < at), rows.where(F.col("ingested_at") >= at)

@@ -37,8 +37,15 @@ class BucketedStore:
         self.spark.catalog.refreshTable(name)
         return self.spark.table(name)
 
+    def file_count(self, table: Table) -> int:
+        """How many data files the table has. Every append adds up to one for each bucket."""
+        return sum(not name.startswith(("_", ".")) for name in self._folder(table).names())
+
+    def _folder(self, table: Table) -> Location:
+        return Location(self.spark, f"{self.root}/{table.name}.parquet")
+
     def _entered(self, table: Table) -> str:
-        folder = Location(self.spark, f"{self.root}/{table.name}.parquet")
+        folder = self._folder(table)
         folder.make_folder()
         layout = f"CLUSTERED BY ({', '.join(self.by)}) INTO {self.buckets} BUCKETS LOCATION {folder.sql()}"
         name = f"default.{table.name}_{hashlib.sha256(layout.encode()).hexdigest()[:16]}"
