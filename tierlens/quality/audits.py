@@ -113,12 +113,16 @@ def name_resolution(usage: DataFrame, dim_pokemon: DataFrame) -> DataFrame:
 def move_legality(
     move_usage: DataFrame, dim_pokemon: DataFrame, dim_moves: DataFrame, movepool: DataFrame
 ) -> DataFrame:
-    """The catalog moves that catalog entities are reported to use although their movepools lack them."""
-    entities = dim_pokemon.withColumn("catalog_pokemon", F.col("pokemon_name"))
-    moves = dim_moves.withColumn("catalog_move", F.col("move_name"))
+    """The catalog moves that catalog entities are reported to use although their movepools lack them.
+
+    The catalog is never broadcast. Spark judges its size by the compressed documents and not by the rows unfolded from
+    them, and would collect millions of those on one machine.
+    """
+    entities = dim_pokemon.withColumn("catalog_pokemon", F.col("pokemon_name")).hint("merge")
+    moves = dim_moves.withColumn("catalog_move", F.col("move_name")).hint("merge")
     linked = with_entity(move_usage, entities, ["pokemon_id", "catalog_pokemon"], "inner")
     linked = with_move(linked, moves, ["move_id", "catalog_move"], "inner")
-    learnable = movepool.select("pokemon_id", F.col("move_name").alias("catalog_move"))
+    learnable = movepool.select("pokemon_id", F.col("move_name").alias("catalog_move")).hint("merge")
     return (
         lookup(linked, learnable, ["pokemon_id", "catalog_move"], "left_anti")
         .groupBy(
