@@ -1,13 +1,16 @@
 """What the queries shuffle, store and broadcast on the way to their results. All rows are made up for the tests."""
 
+import re
 from itertools import permutations
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from tests.comparison import rows
-from tests.samples import battle_type, edge, entity, move, snapshot, usage, write_tables
+from tests.samples import battle_type, edge, entity, frame, move, snapshot, usage, write_tables
+from tierlens.jobs import incremental
 from tierlens.registry import named_queries
+from tierlens.sources.tables import RAW_TEAMMATES
 
 QUERIES = named_queries()
 MONTHS = ("2026-02", "2026-03")
@@ -35,7 +38,40 @@ def plan_of(result: DataFrame) -> str:
     return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
 
 
+def shuffles(*results: DataFrame) -> list[set[str]]:
+    """The columns that each planned shuffle carries."""
+    inputs = re.findall(r"^\(\d+\) Exchange\nInput (.*)", "\n".join(map(plan_of, results)), re.MULTILINE)
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """Every DataFrame that is written during the test."""
+    frames = []
+
+    def record(writer, *arguments, write=DataFrameWriter.parquet):
+        frames.append(writer._df)
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return frames
+
+
 def test_move_legality_broadcasts_nothing_unfolded_from_documents(spark, folder):
     suspects = QUERIES["move_legality"](spark, folder)
     assert "Broadcast" not in plan_of(suspects)
     assert rows(suspects, "pokemon_name", "move_name", "fact_rows") == [("a", "leaf-cut", 1)]
+
+
+def test_large_deltas_are_merged_in_one_shuffle_and_folded_in_with_one_more(spark, store, written):
+    table = incremental.CURRENT_TEAMMATES
+    for rate, targets in enumerate(("BCD", "CD", "DE")):
+        batch = [edge("A", target, rate, loaded=rate) for target in targets]
+        incremental.merge_teammates(store, frame(spark, RAW_TEAMMATES, batch), str(rate))
+    expected = [("B", 0), ("C", 1), ("D", 2), ("E", 2)]
+    assert len(shuffles(store.read(table))) == 1
+    assert rows(store.read(table), "teammate_name", "usage_rate") == expected
+
+    store.compact(table)
+    assert len(shuffles(written[-1])) == 2
+    assert rows(store.read(table), "teammate_name", "usage_rate") == expected
