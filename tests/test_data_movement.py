@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from tests.comparison import rows
 from tests.samples import battle_type, edge, entity, frame, move, snapshot, usage, write_tables
 from tierlens.jobs import incremental
+from tierlens.operators import gathering
 from tierlens.registry import named_queries
 from tierlens.sources.tables import RAW_TEAMMATES
 
@@ -75,3 +76,27 @@ def test_large_deltas_are_merged_in_one_shuffle_and_folded_in_with_one_more(spar
     store.compact(table)
     assert len(shuffles(written[-1])) == 2
     assert rows(store.read(table), "teammate_name", "usage_rate") == expected
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_a_lookup_on_gathered_rows_equals_a_join_and_shuffles_each_side_once(spark, how):
+    spark = gathering.gathering_session(spark)
+    ids = [("a", 1), ("a", 2), ("b", 1), ("a", None), (None, 1)]
+    facts = frame(spark, "scope string, key int", [*ids, *ids, ("c", 1)])
+    table = frame(spark, "scope string, key bigint", [*ids, ("d", 1)]).selectExpr("*", "nullif(key, 2) AS value")
+    together = gathering.Gathering.fitted(facts, ["scope"])
+    found = together.lookup(together.gather(facts), table, ["scope", "key"], how)
+    assert len(shuffles(found.groupBy("scope", "key").count())) == 2
+    assert rows(found) == rows(facts.join(table, ["scope", "key"], how))
+
+
+def test_a_scope_that_is_too_large_for_a_task_is_not_gathered(spark, monkeypatch):
+    monkeypatch.setattr(gathering, "MAX_ROWS_PER_SCOPE", 9)
+    crowded = spark.range(20).selectExpr("least(id, 10) AS scope")
+    assert gathering.Gathering.fitted(crowded, ["scope"]) == gathering.UNGATHERED
+
+
+def test_archetypes_shuffle_the_edges_once(spark, folder, written):
+    styles = QUERIES["team_archetypes"](spark, folder)
+    assert sum({"pokemon_name", "teammate_name"} <= columns for columns in shuffles(*written)) == 1
+    assert rows(styles, "month", "core") == [(month, list(core)) for month in MONTHS for core in ("ABC", "DEF")]

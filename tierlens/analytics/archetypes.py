@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tierlens.analytics.network import by_pair, partnerships
 from tierlens.analytics.teams import TEAM_SIZE
 from tierlens.analytics.usage import played
+from tierlens.operators.gathering import UNGATHERED, Gathering
 from tierlens.operators.graphs.grouping import in_both_directions, label_communities, spread_labels
 from tierlens.operators.joins import lookup
 from tierlens.operators.ranking import top_per_group
@@ -17,7 +18,7 @@ from tierlens.scratch import materialize
 from tierlens.sources.tables import ENTITY, SNAPSHOT
 
 
-def affinities(edges: DataFrame, usage: DataFrame) -> DataFrame:
+def affinities(edges: DataFrame, usage: DataFrame, together: Gathering = UNGATHERED) -> DataFrame:
     """The pairs ``low`` < ``high`` that a snapshot teams up more than its typical pair, given both ends' usage.
 
     The ``weight`` is the logarithm of that excess. It keeps an entity that is on every team from merging all styles.
@@ -25,21 +26,22 @@ def affinities(edges: DataFrame, usage: DataFrame) -> DataFrame:
     popularity = played(usage).select(*ENTITY, F.log("usage_pct"))
     pairs = partnerships(edges)
     for end in ("pokemon_name", "teammate_name"):
-        pairs = lookup(pairs, popularity.toDF(*SNAPSHOT, end, f"{end}_log"), [*SNAPSHOT, end], "inner")
+        pairs = together.lookup(pairs, popularity.toDF(*SNAPSHOT, end, f"{end}_log"), [*SNAPSHOT, end], "inner")
     excess = F.log("usage_rate") - F.col("pokemon_name_log") - F.col("teammate_name_log")
     pairs = materialize(by_pair(pairs).agg(F.avg(excess).alias("excess")))
     typical = pairs.groupBy(*SNAPSHOT).agg(F.avg("excess").alias("typical"))
     weight = F.round(F.col("excess") - F.col("typical"), 9).alias("weight")
-    compared = lookup(pairs, materialize(typical), SNAPSHOT, "inner")
+    compared = together.lookup(together.gather(pairs), materialize(typical), SNAPSHOT, "inner")
     return compared.select(*SNAPSHOT, "low", "high", weight).where("weight > 0")
 
 
-def archetype_members(edges: DataFrame, usage: DataFrame) -> DataFrame:
+def archetype_members(edges: DataFrame, usage: DataFrame, together: Gathering = UNGATHERED) -> DataFrame:
     """Each played entity of each snapshot with its ``archetype``, which is named after the style's most used member.
 
-    An entity that favours no partner in any month of the tier has a null archetype.
+    An entity that favours no partner in any month of the tier has a null archetype. If the edges are gathered by
+    snapshot, pass that gathering as ``together``.
     """
-    monthly = affinities(edges, usage)
+    monthly = affinities(edges, usage, together)
     pooled = monthly.groupBy("tier", "low", "high").agg(F.sum("weight").alias("weight"))
     styles = label_communities(in_both_directions(pooled), ["tier"])
 

@@ -20,6 +20,7 @@ from tierlens.analytics import (
 )
 from tierlens.analytics.type_chart import TypeChart
 from tierlens.functions.tiers import MAIN_FORMAT
+from tierlens.operators.gathering import gathering_session
 from tierlens.plans.warehouse import Warehouse
 from tierlens.sources.store import TableStore
 from tierlens.sources.tables import RAW_TEAMMATES, SNAPSHOT, TEAM_ROSTERS
@@ -210,8 +211,9 @@ def teammate_centrality(spark: SparkSession, data_dir: str, damping: float = 0.8
 
 def archetype_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The play style that each entity belongs to in every tier and month."""
-    warehouse = Warehouse.at(spark, data_dir)
-    return archetypes.archetype_members(warehouse.stage_teammates, warehouse.usage)
+    warehouse = Warehouse.at(gathering_session(spark), data_dir)
+    edges, together = warehouse.gathered_teammates()
+    return archetypes.archetype_members(edges, warehouse.usage, together)
 
 
 def team_archetypes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierlens.operators.gathering import UNGATHERED, Gathering
 from tierlens.operators.joins import lookup
 from tierlens.operators.ranking import first_per_key
 from tierlens.scratch import materialize, materialize_measured, release
@@ -71,22 +72,25 @@ def label_communities(links: DataFrame, scope: Sequence[str]) -> DataFrame:
     swinging = labels.where("label != previous").select(*scope).distinct()
     if not swinging.isEmpty():
         restless, calm = (lookup(labels, swinging, scope, how) for how in ("left_semi", "left_anti"))
-        labels = calm.unionByName(_until_settled(votes, restless, scope, _move_in_turns))
+        contested = materialize(lookup(votes, swinging, scope, "left_semi"))
+        labels = calm.unionByName(_until_settled(contested, restless, scope, _move_in_turns))
+        release(contested)
     release(votes)
     return labels.drop("previous")
 
 
 def spread_labels(links: DataFrame, labels: DataFrame, scope: Sequence[str]) -> DataFrame:
     """One step of label propagation: each linked node takes the label with the most weight among its neighbours."""
-    wishes = _count_votes(_with_own_votes(links, scope), labels, scope)
+    wishes = _count_votes(_with_own_votes(links, scope), labels, scope, UNGATHERED)
     return wishes.withColumnRenamed("wanted", "label")
 
 
 def _until_settled(votes: DataFrame, labels: DataFrame, scope: Sequence[str], step: Callable) -> DataFrame:
     """Repeat a step until no node ``is_restless``."""
     settled, held, voting = [], [], votes
+    together = Gathering.fitted(votes, scope)
     while True:
-        stepped = materialize(step(voting, labels, scope))
+        stepped = materialize(step(together.gather(voting), labels, scope, together))
         release(*held)
         graphs = stepped.groupBy(*scope).agg(F.count("*").alias("nodes"), F.max("is_restless").alias("is_restless"))
         nodes = dict(graphs.groupBy("is_restless").sum("nodes").collect())
@@ -105,19 +109,20 @@ def _until_settled(votes: DataFrame, labels: DataFrame, scope: Sequence[str], st
     return reduce(DataFrame.unionByName, settled, labels)
 
 
-def _move_together(votes: DataFrame, labels: DataFrame, scope: Sequence[str]) -> DataFrame:
+def _move_together(votes: DataFrame, labels: DataFrame, scope: Sequence[str], together: Gathering) -> DataFrame:
     """Every node takes the label it wants. It is restless unless that is where it was two steps ago."""
-    wishes = labels.join(_count_votes(votes, labels, scope), [*scope, "node"])
+    wishes = labels.join(_count_votes(votes, labels, scope, together), [*scope, "node"])
     moves = ("wanted AS label", "label AS previous", "wanted != previous AS is_restless")
     return wishes.selectExpr(*scope, "node", *moves)
 
 
-def _move_in_turns(votes: DataFrame, labels: DataFrame, scope: Sequence[str]) -> DataFrame:
+def _move_in_turns(votes: DataFrame, labels: DataFrame, scope: Sequence[str], together: Gathering) -> DataFrame:
     """A node takes the label it wants unless a neighbour whose turn comes first wants to move as well."""
-    wishes = labels.join(_count_votes(votes, labels, scope), [*scope, "node"])
+    wishes = labels.join(_count_votes(votes, labels, scope, together), [*scope, "node"])
     rivals = wishes.where("wanted != label").selectExpr(*scope, "node AS neighbour")
     comes_first = "(xxhash64(neighbour), neighbour) < (xxhash64(node), node)"
-    waiting = lookup(votes.where(comes_first), rivals, [*scope, "neighbour"], "left_semi").groupBy(*scope, "node")
+    blocked = together.lookup(votes.where(comes_first), rivals, [*scope, "neighbour"], "left_semi")
+    waiting = blocked.groupBy(*scope, "node")
     moves = ("if(count IS NULL, wanted, label) AS label", "label AS previous", "wanted != label AS is_restless")
     return wishes.join(waiting.count(), [*scope, "node"], "left").selectExpr(*scope, "node", *moves)
 
@@ -138,9 +143,9 @@ def _with_own_votes(links: DataFrame, scope: Sequence[str]) -> DataFrame:
     return links.unionByName(own.withColumn("neighbour", F.col("node")))
 
 
-def _count_votes(votes: DataFrame, labels: DataFrame, scope: Sequence[str]) -> DataFrame:
+def _count_votes(votes: DataFrame, labels: DataFrame, scope: Sequence[str], together: Gathering) -> DataFrame:
     """The label that each node has ``wanted``: the heaviest around it, and of those the least."""
     voters = labels.selectExpr(*scope, "node AS neighbour", "label AS wanted")
-    tallies = lookup(votes, voters, [*scope, "neighbour"], "inner").groupBy(*scope, "node", "wanted")
+    tallies = together.lookup(votes, voters, [*scope, "neighbour"], "inner").groupBy(*scope, "node", "wanted")
     tallies = tallies.agg(F.expr("-sum(weight) AS lightness"))
     return first_per_key(tallies, [*scope, "node"], ["lightness", "wanted"]).drop("lightness")
