@@ -100,3 +100,21 @@ def test_archetypes_shuffle_the_edges_once(spark, folder, written):
     styles = QUERIES["team_archetypes"](spark, folder)
     assert sum({"pokemon_name", "teammate_name"} <= columns for columns in shuffles(*written)) == 1
     assert rows(styles, "month", "core") == [(month, list(core)) for month in MONTHS for core in ("ABC", "DEF")]
+
+
+def test_monthly_votes_for_an_archetype_are_counted_where_the_links_lie(spark, folder):
+    members = QUERIES["archetype_members"](spark, folder)
+    assert not any({"node", "neighbour"} <= columns or {"node", "wanted"} <= columns for columns in shuffles(members))
+    assert rows(members, "pokemon_name", "archetype") == sorted([*zip("ABCDEF", "AAADDD", strict=True)] * 2)
+
+
+def test_an_entity_changes_archetype_in_the_month_that_it_sides_with_the_other(spark, tmp_path):
+    teams = {"2026-01": ("ABC", "DEF"), "2026-02": ("ABC", "DEF"), "2026-03": ("ABC", "DEF"), "2026-04": ("AB", "CDEF")}
+    edges = [
+        edge(source, target, 9 if (source in first) == (target in first) else 1, month)
+        for month, (first, _) in teams.items()
+        for source, target in permutations("ABCDEF", 2)
+    ]
+    shares = [usage(name, month, 0.5) for name in "ABCDEF" for month in teams]
+    styles = QUERIES["team_archetypes"](spark, write_tables(tmp_path, {"raw_teammates": edges, "raw_usage": shares}))
+    assert rows(styles, "month", "core") == [(month, list(core)) for month, cores in teams.items() for core in cores]

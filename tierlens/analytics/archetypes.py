@@ -53,8 +53,9 @@ def archetype_members(edges: DataFrame, usage: DataFrame, together: Gathering =
         .groupBy("tier", "label")
         .agg(F.min(F.struct(-F.col("usage"), "node"))["node"].alias("archetype"))
     )
-    moved = spread_labels(in_both_directions(monthly), entities, SNAPSHOT).withColumnRenamed("label", "monthly_label")
-    members = entities.join(moved, [*SNAPSHOT, "node"], "left")
+    moved = spread_labels(in_both_directions(monthly), entities, SNAPSHOT, together)
+    moved = moved.withColumnRenamed("label", "monthly_label")
+    members = together.lookup(together.gather(entities), moved, [*SNAPSHOT, "node"])
     members = members.withColumn("label", F.coalesce("monthly_label", "label"))
     return lookup(members, names, ["tier", "label"]).select(
         *SNAPSHOT, F.col("node").alias("pokemon_name"), "archetype", "usage_pct"

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierlens.operators.gathering import UNGATHERED, Gathering
@@ -79,9 +79,14 @@ def label_communities(links: DataFrame, scope: Sequence[str]) -> DataFrame:
     return labels.drop("previous")
 
 
-def spread_labels(links: DataFrame, labels: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """One step of label propagation: each linked node takes the label with the most weight among its neighbours."""
-    wishes = _count_votes(_with_own_votes(links, scope), labels, scope, UNGATHERED)
+def spread_labels(
+    links: DataFrame, labels: DataFrame, scope: Sequence[str], together: Gathering = UNGATHERED
+) -> DataFrame:
+    """One step of label propagation: each linked node takes the label with the most weight among its neighbours.
+
+    Links that are gathered by ``together`` stay where they are.
+    """
+    wishes = _count_votes(_with_own_votes(links, scope, together), labels, scope, together)
     return wishes.withColumnRenamed("wanted", "label")
 
 
@@ -133,12 +138,16 @@ def _relabel(rows: DataFrame, labels: DataFrame, scope: Sequence[str], column: s
     return lookup(rows, renaming, [*scope, column]).withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 
-def _with_own_votes(links: DataFrame, scope: Sequence[str]) -> DataFrame:
+def _with_own_votes(links: DataFrame, scope: Sequence[str], together: Gathering = UNGATHERED) -> DataFrame:
     """A node's own label counts as much as its heaviest link, so that two nodes agree on one instead of swapping.
 
     Weights become whole millionths, whose sums do not depend on the order of addition.
     """
     links = links.selectExpr(*scope, "node", "neighbour", "greatest(bigint(round(weight * 1e6)), 1) AS weight")
+    if together.scope:
+        is_heaviest = F.row_number().over(Window.partitionBy(*scope, "node").orderBy(F.desc("weight"))) == 1
+        voters = F.expr("explode(if(is_heaviest, array(neighbour, node), array(neighbour)))")
+        return links.withColumn("is_heaviest", is_heaviest).withColumn("neighbour", voters).drop("is_heaviest")
     own = links.groupBy(*scope, "node").agg(F.max("weight").alias("weight"))
     return links.unionByName(own.withColumn("neighbour", F.col("node")))
 
