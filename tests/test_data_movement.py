@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from tests.comparison import rows
 from tests.samples import battle_type, edge, entity, frame, move, snapshot, usage, write_tables
 from tierlens.jobs import incremental
+from tierlens.jobs.build import build_marts
 from tierlens.operators import gathering
 from tierlens.registry import named_queries
+from tierlens.sources.store import TableStore
 from tierlens.sources.tables import RAW_TEAMMATES
 
 QUERIES = named_queries()
@@ -118,3 +120,10 @@ def test_an_entity_changes_archetype_in_the_month_that_it_sides_with_the_other(s
     shares = [usage(name, month, 0.5) for name in "ABCDEF" for month in teams]
     styles = QUERIES["team_archetypes"](spark, write_tables(tmp_path, {"raw_teammates": edges, "raw_usage": shares}))
     assert rows(styles, "month", "core") == [(month, list(core)) for month, cores in teams.items() for core in cores]
+
+
+def test_facts_get_their_keys_after_their_last_shuffle(spark, folder, store, written):
+    built = build_marts(TableStore(spark, folder), store)
+    assert not any(name.endswith("_key") for columns in shuffles(*written) for name in columns)
+    assert rows(built.fct_moveset, "move_key") == rows(built.dim_moves, "move_key")
+    assert set(rows(built.fct_usage, "pokemon_key")) == {(None,), *rows(built.dim_pokemon, "pokemon_key")}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tierlens.plans.marts import DIMENSIONS, FACTS, MARTS
 from tierlens.plans.warehouse import INTERMEDIATE_MODELS, STAGING_MODELS, Warehouse
 from tierlens.session import run_together
-from tierlens.sources.store import TableStore
+from tierlens.sources.store import TableStore, arranged
 from tierlens.sources.tables import Table
 
 
@@ -31,7 +31,7 @@ def store_marts(warehouse: Warehouse, *groups: Sequence[Table]) -> None:
     """Derive marts into the warehouse's ``built`` store, group after group, and those of a group side by side."""
 
     def rebuild(mart: Table) -> None:
-        warehouse.built.replace(mart, warehouse.derive(mart))
+        warehouse.built.replace(mart, warehouse.derive(mart, partial(arranged, mart)), is_arranged=mart in FACTS)
 
     for group in groups:
         run_together(warehouse.raw.spark, (partial(rebuild, mart) for mart in group))

@@ -122,12 +122,13 @@ def refresh_restart(spark: SparkSession, data_dir: str, run_time: datetime = DEF
     refresh(source, store, run_time)
 
     warehouse = Warehouse(store, built=store)
+    edges, _ = warehouse.gathered_teammates()
     counts = [
         warehouse.fct_usage.groupBy(*SNAPSHOT).agg(
             F.count("*").alias("usage_rows"), F.sum("raw_count").alias("raw_count_total")
         ),
         warehouse.fct_moveset.groupBy(*SNAPSHOT).agg(F.count("*").alias("move_rows")),
-        warehouse.stage_teammates.groupBy(*SNAPSHOT).agg(F.count("*").alias("teammate_rows")),
+        edges.groupBy(*SNAPSHOT).agg(F.count("*").alias("teammate_rows")),
     ]
     combined = reduce(lambda left, right: left.join(right, list(SNAPSHOT), "full"), counts)
     return combined.select(*SNAPSHOT, "usage_rows", "move_rows", "teammate_rows", "raw_count_total").fillna(0)
@@ -314,11 +315,11 @@ class _StoreAsOf(TableStore):
 class _StoreThatFailsOnMoves(TableStore):
     """Stands in for a task that dies while the moveset fact is being written."""
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
+    def replace(self, table: Table, rows: DataFrame, is_arranged: bool = False) -> None:
         if table == FCT_MOVESET:
             outage = self.spark.range(1).selectExpr("string(raise_error('Outage in task ' || id)) AS moveset_key")
             rows = rows.unionByName(outage, allowMissingColumns=True)
-        super().replace(table, rows)
+        super().replace(table, rows, is_arranged)
 
 
 def _count_in_new_session(spark: SparkSession, warehouse: str) -> dict[tuple[str, str, str], int]:
