@@ -127,3 +127,13 @@ def test_facts_get_their_keys_after_their_last_shuffle(spark, folder, store, wri
     assert not any(name.endswith("_key") for columns in shuffles(*written) for name in columns)
     assert rows(built.fct_moveset, "move_key") == rows(built.dim_moves, "move_key")
     assert set(rows(built.fct_usage, "pokemon_key")) == {(None,), *rows(built.dim_pokemon, "pokemon_key")}
+
+
+def test_streamed_pairs_are_reduced_in_as_many_tasks_as_their_rows_need(spark, folder, written, monkeypatch):
+    monkeypatch.setattr(gathering, "ROWS_PER_TASK", 1)
+    pairs = QUERIES["stream_teammate_pairs"](spark, folder)
+    for result in (written[-1], pairs):
+        steps = plan_of(result).partition("\n\n")[2]
+        sized = re.search(r"(\d+)\), REPARTITION_BY_NUM", steps)
+        assert sized and int(sized[1]) >= len(EDGES) and sized.start() < steps.index("partial_max")
+    assert pairs.count() == len(EDGES)

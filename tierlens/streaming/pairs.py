@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tierlens.operators.gathering import Gathering
 from tierlens.operators.joins import lookup
 from tierlens.sources.store import TableStore
 from tierlens.sources.tables import LOAD, Table
@@ -43,7 +44,9 @@ def match_teammate_pairs(
 
 def matched_pairs(store: TableStore) -> DataFrame:
     """Every matched edge with the greatest rate and usage that its load has delivered so far."""
-    return store.read(PAIR_REVISIONS).groupBy(*_PAIR_KEY).agg(*(F.max(value).alias(value) for value in _PAIR_VALUES))
+    revisions = store.read(PAIR_REVISIONS)
+    revisions = Gathering.fitted(revisions, LOAD).gather(revisions)
+    return revisions.groupBy(*_PAIR_KEY).agg(*(F.max(value).alias(value) for value in _PAIR_VALUES))
 
 
 def _match(batch: Batch) -> None:
@@ -53,10 +56,13 @@ def _match(batch: Batch) -> None:
         lookup(batch.target.read_for_update(table, touched_by=loads), loads, LOAD, "left_semi")
         for table in (PAIR_INPUTS, PAIR_REVISIONS)
     )
+    together = Gathering.fitted(inputs, LOAD)
+    inputs = together.gather(inputs)
     pairs = _greatest(inputs.where(F.isnotnull("teammate_name"))).withColumnRenamed("value", "co_occurrence_rate")
     usage = batch.keep("usage", _greatest(inputs.where(F.isnull("teammate_name"))).drop("teammate_name"))
     for end in ("pokemon", "teammate"):
-        pairs = lookup(pairs, usage.toDF(*LOAD, f"{end}_name", f"{end}_usage_pct"), [*LOAD, f"{end}_name"], "inner")
+        shares = usage.toDF(*LOAD, f"{end}_name", f"{end}_usage_pct")
+        pairs = together.lookup(pairs, shares, [*LOAD, f"{end}_name"], "inner")
     batch.append(PAIR_REVISIONS, pairs.join(delivered, list(PAIR_REVISIONS.columns), "left_anti"))
 
 

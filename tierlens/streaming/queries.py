@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierlens.operators.gathering import gathering_session
 from tierlens.plans.warehouse import Warehouse
 from tierlens.sources import tables
 from tierlens.sources.store import TableStore
@@ -31,7 +32,7 @@ def stream_usage_movers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_teammate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edges of each load, matched with that load's usage rows from a second stream."""
-    source, target = TableStore(spark, data_dir), TableStore.temporary(spark)
+    source, target = TableStore(spark, data_dir), TableStore.temporary(gathering_session(spark))
     edges, usage_rows = source.stream(tables.RAW_TEAMMATES), source.stream(tables.RAW_USAGE)
     pairs.match_teammate_pairs(edges, usage_rows, target).awaitTermination()
     return pairs.matched_pairs(target)
