@@ -137,3 +137,10 @@ def test_streamed_pairs_are_reduced_in_as_many_tasks_as_their_rows_need(spark, f
         sized = re.search(r"(\d+)\), REPARTITION_BY_NUM", steps)
         assert sized and int(sized[1]) >= len(EDGES) and sized.start() < steps.index("partial_max")
     assert pairs.count() == len(EDGES)
+
+
+def test_a_rollback_picks_the_edges_to_compare_by_snapshot(spark, folder, written):
+    changes = QUERIES["load_rollback"](spark, folder, [day(1)])
+    picked_by = re.findall(r"Right keys (.*)\nJoin type: LeftSemi", "".join(map(plan_of, written)))
+    assert picked_by and all(keys.startswith("[3]") for keys in picked_by), "tier, month and their hash"
+    assert rows(changes, "model", "action") == [("stage_teammates", "deleted")] * (len(EDGES) // 2)

@@ -53,17 +53,17 @@ class _Scope:
 
 
 def _roll_back_edges(store: TableStore, is_bad: Column) -> DataFrame:
-    edges = _set_aside(store, RAW_TEAMMATES, is_bad, EDGE)
-    loads = edges.rows(RAW_TEAMMATES)
+    snapshots = _set_aside(store, RAW_TEAMMATES, is_bad)
+    loads = snapshots.rows(RAW_TEAMMATES)
     before, after = staging.stage_teammates(loads), staging.stage_teammates(loads.where(~is_bad))
     changes = materialize(_differences("stage_teammates", before, after, EDGE, "usage_rate").drop("month"))
-    _take_out(edges, RAW_TEAMMATES, is_bad)
+    _take_out(snapshots, RAW_TEAMMATES, is_bad)
     return changes
 
 
 def _roll_back_marts(store: TableStore, is_bad: Column) -> DataFrame:
     def withdraw(table: Table) -> _Scope:
-        snapshots = _set_aside(store, table, is_bad, SNAPSHOT)
+        snapshots = _set_aside(store, table, is_bad)
         _take_out(snapshots, table, is_bad)
         return snapshots
 
@@ -88,10 +88,10 @@ def _roll_back_marts(store: TableStore, is_bad: Column) -> DataFrame:
     return reduce(DataFrame.union, changes + run_together(store.spark, updates))
 
 
-def _set_aside(store: TableStore, table: Table, is_bad: Column, keys: Sequence[str]) -> _Scope:
-    """Copy the bad rows to the quarantine, and give the keys of all that it holds of these runs."""
+def _set_aside(store: TableStore, table: Table, is_bad: Column) -> _Scope:
+    """Copy the bad rows to the quarantine, and give the snapshots of all that it holds of these runs."""
     store.append_once(quarantine(table), store.read_for_update(table).where(is_bad), this_load=is_bad)
-    return _Scope(store, store.read(quarantine(table)).where(is_bad).select(*keys))
+    return _Scope(store, store.read(quarantine(table)).where(is_bad).select(*SNAPSHOT))
 
 
 def _take_out(scope: _Scope, table: Table, is_bad: Column) -> None:
