@@ -11,6 +11,7 @@ from tests.samples import battle_type, edge, entity, frame, move, snapshot, usag
 from tierlens.jobs import incremental
 from tierlens.jobs.build import build_marts
 from tierlens.operators import gathering
+from tierlens.plans.warehouse import SHARED_STAGING, Warehouse
 from tierlens.registry import named_queries
 from tierlens.sources.store import TableStore
 from tierlens.sources.tables import RAW_TEAMMATES
@@ -144,3 +145,11 @@ def test_a_rollback_picks_the_edges_to_compare_by_snapshot(spark, folder, writte
     picked_by = re.findall(r"Right keys (.*)\nJoin type: LeftSemi", "".join(map(plan_of, written)))
     assert picked_by and all(keys.startswith("[3]") for keys in picked_by), "tier, month and their hash"
     assert rows(changes, "model", "action") == [("stage_teammates", "deleted")] * (len(EDGES) // 2)
+
+
+def test_shared_staging_is_stored_without_ids_and_its_pairs_are_checked_without_a_shuffle(spark, folder, written):
+    plain, shared = Warehouse.at(spark, folder), Warehouse.at(spark, folder).store_staged(*SHARED_STAGING)
+    assert len(written) == 2 and not any(name.endswith("_id") for table in written for name in table.columns)
+    assert not shuffles(shared.teammate_pairs.select("teammate_id", "co_occurrence_rate"))
+    for name in (*SHARED_STAGING, "teammate_pairs"):
+        assert rows(shared.model(name)) == rows(plain.model(name))

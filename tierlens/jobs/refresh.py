@@ -55,7 +55,7 @@ def refresh(landing: TableStore, store: TableStore, run_time: datetime) -> Refre
 
 def check_models(warehouse: Warehouse, store: TableStore, checked_at: datetime) -> QualityReport:
     """Run all declared checks and add their results to ``quality_results``."""
-    report = quality_report(store.spark, warehouse.model, rules.ALL)
+    report = quality_report(store.spark, warehouse.whole_model, rules.ALL)
     results = report.as_dataframe(store.spark).withColumn("checked_at", F.lit(checked_at))
     store.append_once(QUALITY_RESULTS, results, this_load=F.col("checked_at") == checked_at)
     return report

@@ -121,7 +121,7 @@ def catalog_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _report(spark: SparkSession, data_dir: str, expectations: Iterable[rules.Expectations], *shared: str) -> DataFrame:
     warehouse = Warehouse.at(spark, data_dir).store_staged(*shared)
-    return report.quality_report(spark, warehouse.model, expectations).as_dataframe(spark)
+    return report.quality_report(spark, warehouse.whole_model, expectations).as_dataframe(spark)
 
 
 def _combine(violations: dict[tuple[str, str], DataFrame]) -> DataFrame:
