@@ -153,3 +153,18 @@ def test_shared_staging_is_stored_without_ids_and_its_pairs_are_checked_without_
     assert not shuffles(shared.teammate_pairs.select("teammate_id", "co_occurrence_rate"))
     for name in (*SHARED_STAGING, "teammate_pairs"):
         assert rows(shared.model(name)) == rows(plain.model(name))
+
+
+def test_published_views_share_one_shuffle_of_the_edges_by_snapshot(spark, folder, monkeypatch):
+    executed = []
+
+    def record(result, collect=type(spark.range(0)).collect):
+        found = collect(result)
+        executed.append(result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0])
+        return found
+
+    monkeypatch.setattr(type(spark.range(0)), "collect", record)
+    counts = QUERIES["publish_models"](spark, folder, day(1))
+    assert len(re.findall(r"FileScan parquet \[[^\]]*teammate_name", "".join(executed))) == 3
+    seen = rows(counts.where("model LIKE '%teammate%'"), "rows_published", "rows_after_append")
+    assert seen == [(len(EDGES) // 2, len(EDGES))] * 2

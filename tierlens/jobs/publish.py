@@ -10,11 +10,12 @@ from pyspark.sql import SparkSession
 
 from tierlens.filesystem import Location
 from tierlens.jobs.build import store_marts
+from tierlens.operators.gathering import tasks_for_bytes
 from tierlens.plans import views
 from tierlens.plans.marts import DIMENSIONS, FACTS, MARTS
 from tierlens.plans.warehouse import Warehouse
 from tierlens.sources.store import EMPTY_MONTH, MONTH_FOLDER, TableStore
-from tierlens.sources.tables import RAW_TABLES
+from tierlens.sources.tables import RAW_TABLES, RAW_TEAMMATES
 from tierlens.sources.versions import Version, VersionedStore
 
 LAYERS = ("staging", "intermediate", "marts")
@@ -55,7 +56,7 @@ def publish_models(store: TableStore, keep: int = 2) -> Version:
             # Other readers would take the folder of an empty month for null, so such a fact gets no folders.
             if Location(store.spark, f"{version.store.path(fact)}/{MONTH_FOLDER}{EMPTY_MONTH}").exists():
                 version.store.replace(replace(fact, by_month=False), version.store.read(fact))
-        definitions = json.dumps([definition._asdict() for definition in _definitions()], indent=1)
+        definitions = json.dumps([definition._asdict() for definition in _definitions(store)], indent=1)
         Location(store.spark, f"{version.store.root}/{DEFINITIONS}").create_with(definitions)
     return version
 
@@ -88,7 +89,8 @@ def attach(spark: SparkSession, warehouse: str, prefix: str = "", version: int |
     return definitions
 
 
-def _definitions() -> Iterator[Definition]:
-    for layer, queries in (("staging", views.staging_views()), ("intermediate", views.intermediate_views())):
+def _definitions(store: TableStore) -> Iterator[Definition]:
+    staging = views.staging_views(tasks_for_bytes(store.spark, store.size(RAW_TEAMMATES)))
+    for layer, queries in (("staging", staging), ("intermediate", views.intermediate_views())):
         yield from (Definition(model, layer, "view", query) for model, query in queries.items())
     yield from (Definition(mart.name, "marts", "table", mart.schema) for mart in MARTS)

@@ -10,6 +10,7 @@ from contextlib import suppress
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial, reduce
+from itertools import chain
 
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
@@ -326,12 +327,17 @@ def _count_in_new_session(spark: SparkSession, warehouse: str) -> dict[tuple[str
     """Sessions of one application share a catalog, so this one takes schemas of its own and can find nothing there."""
     session, prefix = sibling_session(spark), f"trial_{uuid.uuid4().hex}_"
 
-    def count(model: str, layer: str, _: str) -> int:
-        return session.sql(f"SELECT count(*) FROM {prefix}{layer}.{model}").first()[0]
+    def count(group: Sequence[tuple[str, str, str]]) -> list[tuple[str, int]]:
+        each = (f"SELECT '{model}', count(*) FROM {prefix}{layer}.{model}" for model, layer, _ in group)
+        return session.sql(" UNION ALL ".join(each)).collect()
 
     try:
         models = [definition[:3] for definition in publish.attach(session, warehouse, prefix)]
-        return dict(zip(models, run_together(session, (partial(count, *model) for model in models)), strict=True))
+        # Within one statement, the two views of the edges share their shuffle.
+        of_edges = [model for model in models if model[0] in ("stage_teammates", "teammate_pairs")]
+        groups = [of_edges, *([model] for model in models if model not in of_edges)]
+        counts = dict(chain.from_iterable(run_together(session, (partial(count, group) for group in groups))))
+        return {model: counts[model[0]] for model in models}
     finally:
         for layer in publish.LAYERS:
             session.sql(f"DROP SCHEMA IF EXISTS {prefix}{layer} CASCADE")

@@ -19,9 +19,10 @@ STAGING = "<staging>"
 _DOCUMENT_ORDER = (*staging.DOCUMENT_PRECEDENCE, "source_url")
 
 
-def staging_views() -> dict[str, str]:
-    """The query of each staging model."""
+def staging_views(edge_tasks: int) -> dict[str, str]:
+    """The query of each staging model. The edges are staged in ``edge_tasks`` tasks, a snapshot's in the same one."""
     usage, edge = staging.USAGE_KEY, staging.EDGE_KEY
+    edges = f"SELECT /*+ REPARTITION({edge_tasks:d}, tier, month) */ * FROM ({_raw(tables.RAW_TEAMMATES)})"
     return {
         "stage_pokemon": catalog_models.POKEMON.query(_raw(tables.RAW_POKEMON)),
         "stage_moves": catalog_models.MOVES.query(_raw(tables.RAW_MOVES)),
@@ -33,7 +34,7 @@ def staging_views() -> dict[str, str]:
             FROM ({_latest(_raw(tables.RAW_USAGE), usage, staging.USAGE_PRECEDENCE)})""",
         "stage_teammates": f"""
             SELECT {surrogate_key_sql(*edge)} AS teammate_id, {", ".join(edge)}, usage_rate, ingested_at
-            FROM ({_latest(_raw(tables.RAW_TEAMMATES), edge, staging.EDGE_PRECEDENCE)})""",
+            FROM ({_latest(edges, edge, staging.EDGE_PRECEDENCE)})""",
         "stage_movesets": f"""
             SELECT {surrogate_key_sql(*tables.SNAPSHOT)} AS moveset_file_id, tier, month,
                 source_url, payload, ingested_at
