@@ -13,10 +13,12 @@ from tierlens.jobs.build import build_marts
 from tierlens.operators import gathering
 from tierlens.plans.warehouse import SHARED_STAGING, Warehouse
 from tierlens.registry import named_queries
+from tierlens.session import sibling_session
 from tierlens.sources.store import TableStore
 from tierlens.sources.tables import RAW_TEAMMATES
 
 QUERIES = named_queries()
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 MONTHS = ("2026-02", "2026-03")
 EDGES = [
     edge(source, target, 9 if (source in "ABC") == (target in "ABC") else 1, month, loaded=loaded)
@@ -168,3 +170,9 @@ def test_published_views_share_one_shuffle_of_the_edges_by_snapshot(spark, folde
     assert len(re.findall(r"FileScan parquet \[[^\]]*teammate_name", "".join(executed))) == 3
     seen = rows(counts.where("model LIKE '%teammate%'"), "rows_published", "rows_after_append")
     assert seen == [(len(EDGES) // 2, len(EDGES))] * 2
+
+
+def test_pairs_shuffle_the_edges_once_even_if_usage_is_too_large_to_broadcast(spark, folder):
+    pairs = QUERIES["teammate_pairs"](sibling_session(spark, NO_BROADCASTS), folder)
+    assert sum({"pokemon_name", "teammate_name"} <= columns for columns in shuffles(pairs)) == 1
+    assert rows(pairs, "pokemon_usage_pct", "teammate_usage_pct") == [(0.5, 0.5)] * len(EDGES)

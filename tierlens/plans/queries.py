@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierlens.operators.gathering import gathering_session
 from tierlens.plans import abilities, history, staging
 from tierlens.plans.warehouse import Warehouse
 from tierlens.sources.store import TableStore
@@ -75,7 +76,7 @@ def usage_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def teammate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every teammate edge with the usage and rank of both ends."""
-    return Warehouse.at(spark, data_dir).teammate_pairs
+    return Warehouse.at(gathering_session(spark), data_dir).all_teammate_pairs
 
 
 def dim_pokemon(spark: SparkSession, data_dir: str) -> DataFrame:
