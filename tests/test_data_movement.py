@@ -176,3 +176,14 @@ def test_pairs_shuffle_the_edges_once_even_if_usage_is_too_large_to_broadcast(sp
     pairs = QUERIES["teammate_pairs"](sibling_session(spark, NO_BROADCASTS), folder)
     assert sum({"pokemon_name", "teammate_name"} <= columns for columns in shuffles(pairs)) == 1
     assert rows(pairs, "pokemon_usage_pct", "teammate_usage_pct") == [(0.5, 0.5)] * len(EDGES)
+
+
+def test_recommendations_do_not_shuffle_their_offers_and_are_the_same_for_crowded_tiers(
+    spark, folder, written, monkeypatch
+):
+    gathered = rows(QUERIES["teammate_recommendations"](sibling_session(spark, NO_BROADCASTS), folder))
+    assert not any({"pokemon_name", "place"} <= columns for columns in shuffles(*written))
+    assert len(gathered) == 16
+
+    monkeypatch.setattr(gathering, "MAX_ROWS_PER_SCOPE", 1)
+    assert rows(QUERIES["teammate_recommendations"](spark, folder)) == gathered

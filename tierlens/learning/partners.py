@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tierlens.analytics.network import partnerships
 from tierlens.analytics.usage import latest_months
 from tierlens.learning.scoring import Scored
+from tierlens.operators.gathering import Gathering
 from tierlens.operators.graphs.grouping import above_chance, label_communities
 from tierlens.operators.joins import lookup
 from tierlens.operators.ranking import number_in_blocks, top_per_group
@@ -37,17 +38,20 @@ def recommend_partners(edges: DataFrame, k: int) -> Scored:
     """
     history, held_out = _split_off_latest_month(edges)
     sources, popular = run_together(edges.sparkSession, [lambda: _sources(history), lambda: _by_popularity(history)])
-    baseline = materialize(_first_new(sources, popular, ["tier"], history, k))
-    favoured = _first_new(sources, _by_community(history, sources, popular), _COMMUNITY, history, k)
+    together = Gathering.fitted(history, ["tier"])
+    baseline = materialize(_first_new(sources, popular, ["tier"], history, k, together))
+    favoured = _first_new(sources, _by_community(history, sources, popular, together), _COMMUNITY, history, k, together)
 
     # The popular targets fill the slots that a small community leaves open.
-    candidates = favoured.union(baseline).groupBy(*_PAIR, "label").agg(F.max("strength").alias("strength"))
+    offers = together.gather(favoured.union(baseline))
+    candidates = offers.groupBy(*_PAIR, "label").agg(F.max("strength").alias("strength"))
     sizes = sources.groupBy(_COMMUNITY).agg(F.sum("edges").alias("edges"))
-    best = lookup(_best(candidates, held_out, k), sizes, _COMMUNITY, "inner").selectExpr(
+    best = together.lookup(_best(candidates, held_out, k, together), sizes, _COMMUNITY, "inner").selectExpr(
         *SERIES, "position", "teammate_name", "strength / (edges + 1) AS score", "hit"
     )
     best, metrics = materialize_measured(best, model_hits=F.count_if("hit"))
-    return Scored(best, {**metrics, "popularity_hits": _best(baseline, held_out, k).where("hit").count()})
+    popularity_hits = _best(together.gather(baseline), held_out, k, together).where("hit").count()
+    return Scored(best, {**metrics, "popularity_hits": popularity_hits})
 
 
 def fit_communities(history: DataFrame) -> DataFrame:
@@ -79,11 +83,11 @@ def _by_popularity(history: DataFrame) -> DataFrame:
     return _ranked(lookup(incoming, totals, ["tier"]).withColumn("strength", F.expr("incoming / total")), ["tier"])
 
 
-def _by_community(history: DataFrame, sources: DataFrame, popular: DataFrame) -> DataFrame:
-    labelled = lookup(history, sources, SERIES)
+def _by_community(history: DataFrame, sources: DataFrame, popular: DataFrame, together: Gathering) -> DataFrame:
+    labelled = together.lookup(together.gather(history), sources, SERIES)
     incoming = labelled.groupBy(*_COMMUNITY, "teammate_name").agg(F.sum("months").alias("edges"))
-    smoothed = lookup(incoming, popular, ["tier", "teammate_name"]).withColumn("strength", F.expr("edges + strength"))
-    return _ranked(smoothed, _COMMUNITY)
+    smoothed = together.lookup(incoming, popular, ["tier", "teammate_name"])
+    return _ranked(smoothed.withColumn("strength", F.expr("edges + strength")), _COMMUNITY)
 
 
 def _ranked(targets: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -92,22 +96,26 @@ def _ranked(targets: DataFrame, group: Sequence[str]) -> DataFrame:
     return materialize(number_in_blocks(targets, group, block, ["teammate_name"], "place"))
 
 
-def _first_new(sources: DataFrame, ranking: DataFrame, group: Sequence[str], history: DataFrame, k: int) -> DataFrame:
+def _first_new(
+    sources: DataFrame, ranking: DataFrame, group: Sequence[str], history: DataFrame, k: int, together: Gathering
+) -> DataFrame:
     """At least the first ``k`` targets in a ranking that are new to each source.
 
-    At most a source's partners and itself are ruled out. A hub's long run of places is dealt out to tasks in pieces.
+    At most a source's partners and itself are ruled out. Where tiers are too large to be gathered, a hub's long run of
+    places is dealt out to tasks in pieces.
     """
     last = f"partners + 1 + {k}"
     piece = f"sequence(start, least(start + {PLACES_PER_PIECE} - 1, {last}))"
     places = (
         sources.selectExpr("*", f"explode(sequence(1, {last}, {PLACES_PER_PIECE})) AS start")
         .repartition(*SERIES, "start")
+        .transform(together.gather)
         .selectExpr(*SERIES, "label", f"explode({piece}) AS place")
     )
-    offered = lookup(places, ranking, [*group, "place"], "inner").where("NOT pokemon_name <=> teammate_name")
-    return offered.join(history, _PAIR, "left_anti").select(*_PAIR, "label", "strength")
+    offered = together.lookup(places, ranking, [*group, "place"], "inner").where("NOT pokemon_name <=> teammate_name")
+    return together.lookup(offered, history, _PAIR, "left_anti").select(*_PAIR, "label", "strength")
 
 
-def _best(candidates: DataFrame, held_out: DataFrame, k: int) -> DataFrame:
+def _best(candidates: DataFrame, held_out: DataFrame, k: int, together: Gathering) -> DataFrame:
     best = top_per_group(candidates, SERIES, [F.desc("strength"), "teammate_name"], k)
-    return best.join(held_out, _PAIR, "left").fillna({"hit": False})
+    return together.lookup(best, held_out, _PAIR).fillna({"hit": False})

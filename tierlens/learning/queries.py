@@ -7,7 +7,9 @@ from tierlens.learning.forecast import forecast_usage
 from tierlens.learning.partners import recommend_partners
 from tierlens.learning.roles import stat_roles
 from tierlens.learning.viability import classify_viability
+from tierlens.operators.gathering import gathering_session
 from tierlens.plans.warehouse import Warehouse
+from tierlens.sources.tables import SERIES
 
 
 def usage_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +24,8 @@ def stat_role_clusters(spark: SparkSession, data_dir: str, roles: int = 6) -> Da
 
 def teammate_recommendations(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The new partners that each entity is most likely to take up, and whether it did in the latest month."""
-    return recommend_partners(Warehouse.at(spark, data_dir).stage_teammates, k).logged("Teammate recommendations")
+    edges, _ = Warehouse.at(gathering_session(spark), data_dir).gathered_teammates(SERIES)
+    return recommend_partners(edges, k).logged("Teammate recommendations")
 
 
 def viability_classifier(spark: SparkSession, data_dir: str, top_rank: int = 6) -> DataFrame:

@@ -24,11 +24,12 @@ def above_chance(links: DataFrame, scope: Sequence[str]) -> DataFrame:
     This is each link's part in the graph's modularity. Without it, a hub would pull all nodes into one community.
     """
     pair = [*scope, "node", "neighbour"]
-    links = materialize(in_both_directions(links).groupBy(pair).agg(F.sum("weight").alias("weight")))
-    compared = lookup(links, links.groupBy(*scope).agg(F.sum("weight").alias("total")), scope)
+    together = Gathering.fitted(links, scope)
+    links = materialize(in_both_directions(together.gather(links)).groupBy(pair).agg(F.sum("weight").alias("weight")))
+    compared = together.lookup(together.gather(links), links.groupBy(*scope).agg(F.sum("weight").alias("total")), scope)
     for end in ("node", "neighbour"):
         totals = links.groupBy(*scope, "node").sum("weight").toDF(*scope, end, f"{end}_total")
-        compared = lookup(compared, totals, [*scope, end])
+        compared = together.lookup(compared, totals, [*scope, end])
     return compared.selectExpr(*pair, "weight - node_total / total * neighbour_total AS weight").where("weight > 0")
 
 
