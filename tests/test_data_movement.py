@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from tests.comparison import rows
 from tests.samples import battle_type, edge, entity, frame, move, snapshot, usage, write_tables
+from tierlens.functions import keys
 from tierlens.jobs import incremental
 from tierlens.jobs.build import build_marts
 from tierlens.operators import gathering
 from tierlens.plans.warehouse import SHARED_STAGING, Warehouse
+from tierlens.quality.report import quality_report
+from tierlens.quality.rules import Expectations
 from tierlens.registry import named_queries
 from tierlens.session import sibling_session
 from tierlens.sources.store import TableStore
@@ -187,3 +190,12 @@ def test_recommendations_do_not_shuffle_their_offers_and_are_the_same_for_crowde
 
     monkeypatch.setattr(gathering, "MAX_ROWS_PER_SCOPE", 1)
     assert rows(QUERIES["teammate_recommendations"](spark, folder)) == gathered
+
+
+def test_keys_are_checked_as_bytes_without_confusing_any_two_texts(spark):
+    key = "0123456789abcdef" * 2
+    texts = [key, key, key.upper(), key + "\n", key[1:], "0" + key, "", "x", "x", None]
+    model = frame(spark, "id string", zip(texts))
+    assert rows(model.select(*keys.packed("id")).where("digest IS NOT NULL")) == [(None, bytes.fromhex(key))] * 2
+    report = quality_report(spark, lambda _: model, [Expectations("model", keys=["id"])])
+    assert [result[2:] for result in report.results] == [("not_null", 1, 10), ("unique", 2, 10)]

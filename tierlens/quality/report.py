@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierlens.functions.keys import packed
 from tierlens.quality.rules import Expectations
 from tierlens.session import run_together
 
@@ -110,7 +111,7 @@ def _tally(model: ModelByName, name: str, required: Sequence[str], checks: Seque
         counts.append(f"sum(if(check = {len(checks)}, rows * getbit(bigint(value), {bit}), 0)) AS null_{bit}")
     return (
         evidence.where("value IS NOT NULL")
-        .groupBy("check", "value")
+        .groupBy("check", *packed("value"))
         .agg(F.expr("count(*) AS rows"), F.expr("max(is_parent) AS has_parent"))
         .where("NOT has_parent")
         .groupBy("check")
