@@ -12,6 +12,7 @@ from tierlens.functions import keys
 from tierlens.jobs import incremental
 from tierlens.jobs.build import build_marts
 from tierlens.operators import gathering
+from tierlens.operators.graphs.centrality import pagerank
 from tierlens.plans.warehouse import SHARED_STAGING, Warehouse
 from tierlens.quality.report import quality_report
 from tierlens.quality.rules import Expectations
@@ -199,3 +200,9 @@ def test_keys_are_checked_as_bytes_without_confusing_any_two_texts(spark):
     assert rows(model.select(*keys.packed("id")).where("digest IS NOT NULL")) == [(None, bytes.fromhex(key))] * 2
     report = quality_report(spark, lambda _: model, [Expectations("model", keys=["id"])])
     assert [result[2:] for result in report.results] == [("not_null", 1, 10), ("unique", 2, 10)]
+
+
+def test_pagerank_never_broadcasts_its_scores(spark, written):
+    ring = spark.range(5).selectExpr("id AS source", "(id + 1) % 5 AS target", "1 AS weight")
+    assert [score for (score,) in rows(pagerank(ring), "score")] == pytest.approx([0.2] * 5)
+    assert not any("Broadcast" in plan_of(step) for step in written)

@@ -61,7 +61,7 @@ def _link_shares(links: DataFrame, nodes: DataFrame) -> DataFrame:
     A hub's links are cut into slices. Every node also gets an empty link to itself that carries its ``own_links``, so
     that it stays in the result even if nothing points at it.
     """
-    shares = lookup(links, nodes, ["node"], "inner").select(
+    shares = lookup(links, nodes.hint("merge"), ["node"], "inner").select(
         "node",
         "target",
         one_slice("target", _slices()).alias("slice"),
@@ -72,8 +72,10 @@ def _link_shares(links: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def _pass_on_scores(shares: DataFrame, scores: DataFrame, damping: float, restart: float) -> DataFrame:
+    # The scores go to the sorted links. A broadcast would collect all of them on one machine at every step.
+    sliced = scores.select("node", "score", every_slice(_slices()).alias("slice")).hint("merge")
     return (
-        shares.join(scores.select("node", "score", every_slice(_slices()).alias("slice")), _SLICE)
+        shares.join(sliced, _SLICE)
         .groupBy("target")
         .agg(
             restart + damping * F.expr("sum(score * share)"),
