@@ -206,3 +206,9 @@ def test_pagerank_never_broadcasts_its_scores(spark, written):
     ring = spark.range(5).selectExpr("id AS source", "(id + 1) % 5 AS target", "1 AS weight")
     assert [score for (score,) in rows(pagerank(ring), "score")] == pytest.approx([0.2] * 5)
     assert not any("Broadcast" in plan_of(step) for step in written)
+
+
+def test_the_team_search_never_shuffles_links_in_both_directions(spark, folder, written):
+    teams = QUERIES["balanced_team_search"](spark, folder)
+    assert not any("gain" in columns for columns in shuffles(teams, *written))
+    assert rows(teams, "month", "members") == [(month, list("ABCDEF")) for month in MONTHS]

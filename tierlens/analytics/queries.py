@@ -133,9 +133,10 @@ def greedy_team(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balanced_team_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The team of every tier and month that best balances usage, teammate strength and type coverage."""
-    warehouse = Warehouse.at(spark, data_dir)
+    warehouse = Warehouse.at(gathering_session(spark), data_dir)
+    edges, together = warehouse.gathered_teammates()
     return team_search.balanced_teams(
-        warehouse.usage, warehouse.stage_teammates, warehouse.dim_pokemon, warehouse.type_matchups
+        warehouse.usage, edges, warehouse.dim_pokemon, warehouse.type_matchups, together=together
     )
 
 

@@ -21,6 +21,7 @@ from tierlens.analytics.network import by_pair, partnerships
 from tierlens.analytics.teams import TEAM_SIZE
 from tierlens.analytics.type_chart import TypeChart
 from tierlens.analytics.usage import played
+from tierlens.operators.gathering import UNGATHERED, Gathering
 from tierlens.operators.graphs.grouping import in_both_directions
 from tierlens.operators.joins import lookup
 from tierlens.operators.ranking import top_per_group
@@ -52,31 +53,39 @@ def balanced_teams(
     matchups: DataFrame,
     balance: Balance = EVEN_BALANCE,
     size: int = TEAM_SIZE,
+    together: Gathering = UNGATHERED,
 ) -> DataFrame:
-    """The best team of each snapshot, with its score and the parts of it. Fewer entities give a smaller team."""
+    """The best team of each snapshot, with its score and the parts of it. Fewer entities give a smaller team.
+
+    If the edges are gathered by snapshot, pass that gathering as ``together``.
+    """
     chart = TypeChart(matchups)
     candidates, links = run_together(
         usage.sparkSession,
-        [partial(_candidates, usage, dim_pokemon, chart, balance, size), partial(_links, edges, balance, size)],
+        [
+            partial(_candidates, usage, dim_pokemon, chart, balance, size),
+            partial(_links, edges, balance, size, together),
+        ],
     )
     per_type = balance.coverage / max(len(chart), 1)
-    teams = best_subsets(contenders(candidates, links, size), links, SNAPSHOT, size, per_type)
+    teams = best_subsets(contenders(candidates, links, size, together), links, SNAPSHOT, size, per_type, together)
     values = [F.col(name) for name in ("node_value", "link_value", "cover_value")]
     parts = ((value / weight).alias(part) for value, weight, part in zip(values, balance, _PARTS, strict=True))
     return teams.select(*SNAPSHOT, "members", (sum(values) / sum(balance)).alias("score"), *parts)
 
 
-def contenders(candidates: DataFrame, links: DataFrame, size: int) -> DataFrame:
+def contenders(candidates: DataFrame, links: DataFrame, size: int, together: Gathering = UNGATHERED) -> DataFrame:
     """The candidates that a best team may need.
 
     If ``size`` entities with the same coverage each have more value than another has with its best links, one of them
     is always free to take its place.
     """
+    candidates = together.gather(candidates)
     heaviest = top_per_group(links, _NODE, [F.desc("gain")], size - 1)
-    rated = candidates.join(heaviest.groupBy(_NODE).agg(F.sum("gain").alias("gains")), _NODE, "left")
+    rated = together.lookup(candidates, heaviest.groupBy(_NODE).agg(F.sum("gain").alias("gains")), _NODE)
     alike = [*SNAPSHOT, "covers"]
     last_seats = top_per_group(candidates, alike, [F.desc("value"), "node"], size).where(F.col("position") == size)
-    compared = lookup(rated, last_seats.selectExpr(*alike, "struct(-value, node) AS last_seat"), alike)
+    compared = together.lookup(rated, last_seats.selectExpr(*alike, "struct(-value, node) AS last_seat"), alike)
     needed = compared.where("last_seat IS NULL OR struct(-value - coalesce(gains, 0), node) <= last_seat")
     return materialize(needed.select(candidates.columns))
 
@@ -97,10 +106,10 @@ def _candidates(usage: DataFrame, dim_pokemon: DataFrame, chart: TypeChart, bala
     )
 
 
-def _links(edges: DataFrame, balance: Balance, size: int) -> DataFrame:
+def _links(edges: DataFrame, balance: Balance, size: int, together: Gathering) -> DataFrame:
     """The synergy that a ``node`` adds to a team for each ``neighbour`` on it."""
     pairs = materialize(by_pair(partnerships(edges)).agg(F.sum("usage_rate").alias("rate")))
     heaviest = pairs.groupBy(*SNAPSHOT).agg(F.max("rate").alias("heaviest"))
     gain = balance.synergy * F.col("rate") / F.col("heaviest") / max(math.comb(size, 2), 1)
-    scaled = lookup(pairs, materialize(heaviest), SNAPSHOT, "inner")
+    scaled = together.lookup(together.gather(pairs), materialize(heaviest), SNAPSHOT, "inner")
     return in_both_directions(scaled.select(*SNAPSHOT, "low", "high", gain.alias("gain")))

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-from tierlens.operators.joins import lookup
+from tierlens.operators.gathering import UNGATHERED, Gathering
 
 # The search travels with its tasks, so that executors need no copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -18,12 +18,19 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 TOLERANCE = 1e-12
 
 
-def best_subsets(nodes: DataFrame, links: DataFrame, scope: Sequence[str], size: int, per_bit: float) -> DataFrame:
+def best_subsets(
+    nodes: DataFrame,
+    links: DataFrame,
+    scope: Sequence[str],
+    size: int,
+    per_bit: float,
+    together: Gathering = UNGATHERED,
+) -> DataFrame:
     """For each graph, the ``members`` with the greatest sum of ``node_value``, ``link_value`` and ``cover_value``.
 
     ``nodes`` has a text ``node``, its ``value`` and the bit set that it ``covers``; each bit that any member covers is
     worth ``per_bit``. ``links`` has a non-negative ``gain`` for each ``node`` and ``neighbour``, in both directions.
-    A task holds the nodes of one graph and the links among them.
+    A task holds the nodes of one graph and the links among them. Links gathered by ``together`` stay where they are.
     """
 
     def solve(own: pa.Table, among: pa.Table) -> pa.Table:
@@ -42,9 +49,9 @@ def best_subsets(nodes: DataFrame, links: DataFrame, scope: Sequence[str], size:
         return pa.table({name: own[name][:1] for name in scope} | {name: [value] for name, value in result.items()})
 
     for end in ("node", "neighbour"):
-        links = lookup(links, nodes.selectExpr(*scope, f"node AS {end}"), [*scope, end], "left_semi")
+        links = together.lookup(links, nodes.selectExpr(*scope, f"node AS {end}"), [*scope, end], "left_semi")
     schema = f"{nodes.select(*scope).schema.toDDL()}, members array<string>"
-    graphs = nodes.groupBy(*scope).cogroup(links.groupBy(*scope))
+    graphs = together.gather(nodes).groupBy(*scope).cogroup(links.groupBy(*scope))
     return graphs.applyInArrow(solve, f"{schema}, node_value double, link_value double, cover_value double")
 
 
