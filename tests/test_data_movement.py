@@ -10,7 +10,7 @@ from tests.comparison import rows
 from tests.samples import battle_type, edge, entity, frame, move, snapshot, usage, write_tables
 from tierlens.functions import keys
 from tierlens.jobs import incremental
-from tierlens.jobs.build import build_marts
+from tierlens.jobs.build import build_marts, mart_summary
 from tierlens.operators import gathering
 from tierlens.operators.graphs.centrality import pagerank
 from tierlens.plans.warehouse import SHARED_STAGING, Warehouse
@@ -212,3 +212,11 @@ def test_the_team_search_never_shuffles_links_in_both_directions(spark, folder,
     teams = QUERIES["balanced_team_search"](spark, folder)
     assert not any("gain" in columns for columns in shuffles(teams, *written))
     assert rows(teams, "month", "members") == [(month, list("ABCDEF")) for month in MONTHS]
+
+
+def test_a_summary_counts_keys_as_bytes_and_reports_them_as_text(spark, folder):
+    warehouse = Warehouse.at(spark, folder)
+    summary = mart_summary(warehouse).where("mart = 'fct_usage'")
+    own = [key for (key,) in rows(warehouse.fct_usage, "usage_key")]
+    assert "unhex" in plan_of(summary)
+    assert rows(summary, "distinct_keys", "min_key", "max_key") == [(12, min(own), max(own))]

@@ -6,6 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierlens.functions.keys import packed, unpacked
 from tierlens.plans.marts import DIMENSIONS, FACTS, MARTS
 from tierlens.plans.warehouse import INTERMEDIATE_MODELS, STAGING_MODELS, Warehouse
 from tierlens.session import run_together
@@ -45,7 +46,8 @@ def mart_summary(warehouse: Warehouse) -> DataFrame:
 def _summarize(mart: Table, rows: DataFrame) -> DataFrame:
     own_key, *dimension_keys = (column for column in mart.columns if column.endswith("_key"))
     is_unlinked = " OR ".join(f"{key} IS NULL" for key in dimension_keys) or "false"
-    per_key = rows.groupBy(own_key).agg(F.expr("count(*) AS rows"), F.expr(f"count_if({is_unlinked}) AS unlinked"))
+    counts = F.expr("count(*) AS rows"), F.expr(f"count_if({is_unlinked}) AS unlinked")
+    per_key = rows.groupBy(*packed(own_key)).agg(*counts).withColumn(own_key, unpacked(own_key))
     return per_key.selectExpr(
         f"'{mart.name}' AS mart",
         "coalesce(sum(rows), 0) AS row_count",
