@@ -13,6 +13,7 @@ from tierlens.jobs import incremental
 from tierlens.jobs.build import build_marts, mart_summary
 from tierlens.operators import gathering
 from tierlens.operators.graphs.centrality import pagerank
+from tierlens.plans.marts import FCT_MOVESET
 from tierlens.plans.warehouse import SHARED_STAGING, Warehouse
 from tierlens.quality.report import quality_report
 from tierlens.quality.rules import Expectations
@@ -220,3 +221,9 @@ def test_a_summary_counts_keys_as_bytes_and_reports_them_as_text(spark, folder):
     own = [key for (key,) in rows(warehouse.fct_usage, "usage_key")]
     assert "unhex" in plan_of(summary)
     assert rows(summary, "distinct_keys", "min_key", "max_key") == [(12, min(own), max(own))]
+
+
+def test_a_stored_fact_takes_far_less_space_than_the_text_of_its_keys(spark, store):
+    keyed = spark.range(20_000).selectExpr("md5(string(id)) AS moveset_key", "'2026-03' AS month")
+    store.replace(FCT_MOVESET, frame(spark, FCT_MOVESET, []).unionByName(keyed, allowMissingColumns=True))
+    assert store.size(FCT_MOVESET) < 20 * store.read(FCT_MOVESET).count() == 400_000
