@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from tests.comparison import rows
-from tests.samples import battle_type, edge, entity, frame, move, snapshot, usage, write_tables
+from tests.samples import battle_type, day, edge, entity, frame, move, snapshot, usage, write_tables
 from tierlens.functions import keys
 from tierlens.jobs import incremental
 from tierlens.jobs.build import build_marts, mart_summary
@@ -140,11 +140,12 @@ def test_facts_get_their_keys_after_their_last_shuffle(spark, folder, store, wri
 def test_streamed_pairs_are_reduced_in_as_many_tasks_as_their_rows_need(spark, folder, written, monkeypatch):
     monkeypatch.setattr(gathering, "ROWS_PER_TASK", 1)
     pairs = QUERIES["stream_teammate_pairs"](spark, folder)
-    for result in (written[-1], pairs):
+    inputs, loaded_with_usage = len(EDGES) + 12, len(EDGES) // 2
+    for result, tasks in ((written[-1], inputs), (pairs, loaded_with_usage)):
         steps = plan_of(result).partition("\n\n")[2]
         sized = re.search(r"(\d+)\), REPARTITION_BY_NUM", steps)
-        assert sized and int(sized[1]) >= len(EDGES) and sized.start() < steps.index("partial_max")
-    assert pairs.count() == len(EDGES)
+        assert sized and int(sized[1]) == tasks and sized.start() < steps.index("partial_max")
+    assert pairs.count() == loaded_with_usage
 
 
 def test_a_rollback_picks_the_edges_to_compare_by_snapshot(spark, folder, written):
